@@ -1,0 +1,42 @@
+"""Merging freshly extracted rows into stored tables. Only the change is written."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from touchline.operators.changes import UNCHANGED, changed_rows
+from touchline.operators.dedupe import first_per_group
+from touchline.operators.joins import join_null_safe, replace_keys
+from touchline.sources.documents import newest_first
+from touchline.sources.keyed_table import KeyedTable
+
+ADDED, REPLACED, KEPT = "added", "replaced", "kept"
+
+
+def last_word(extracted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of several extracted rows for a key, the one from the newest file, and there the last item."""
+    return first_per_group(extracted, key, [*newest_first(), F.desc("item_number")])
+
+
+def upsert(table: KeyedTable, updates: DataFrame, compared: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Insert new keys and update those that differ; nothing is deleted.
+
+    ``updates`` has one row per key, and ``compared`` is as in ``changed_rows``. Returns the whole
+    merged table with ``change``.
+    """
+    stored = table.read()
+    patch = table.write_patch(changed_rows(stored, updates.select(*stored.columns), table.key, compared))
+    return replace_keys(stored.withColumn("change", F.lit(UNCHANGED)), patch, table.key)
+
+
+def replace_groups(table: KeyedTable, groups: DataFrame) -> DataFrame:
+    """Exchange all stored rows of each key in ``groups`` for the rows given there.
+
+    Returns the whole merged table with ``change``: ``added``, ``replaced`` or ``kept``.
+    """
+    stored = table.read()
+    known = stored.select(*table.key).distinct().withColumn("change", F.lit(REPLACED))
+    labelled = join_null_safe(groups.select(*stored.columns), known, table.key, "left")
+    patch = table.write_patch(labelled.fillna({"change": ADDED}))
+    return replace_keys(stored.withColumn("change", F.lit(KEPT)), patch, table.key)

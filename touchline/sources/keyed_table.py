@@ -1,0 +1,108 @@
+"""A Parquet table that takes atomic updates by key without being rewritten.
+
+Every write goes to a numbered subfolder and counts only once its marker file exists, so a reader
+sees the table as it was before a write or after it, never in between. A *full* version holds the
+whole table. A *patch* holds all current rows of the keys it touches, so an update costs what the
+change costs. Readers combine the last full version with the patches after it.
+"""
+
+import re
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from touchline.operators.joins import replace_keys
+from touchline.sources.filesystem import StoragePath
+
+MARKER = "_COMMITTED"
+_FOLDER_NAME = re.compile(r"v([0-9]+)-(full|patch)")
+
+
+class Version(NamedTuple):
+    number: int
+    is_full: bool
+
+    @property
+    def folder_name(self) -> str:
+        return f"v{self.number:010d}-{'full' if self.is_full else 'patch'}"
+
+
+class KeyedTable:
+    """The table in ``folder``. A key may own several rows. One writer at a time."""
+
+    def __init__(self, folder: StoragePath, key: Sequence[str], schema: StructType | None = None):
+        self.folder = folder
+        self.key = list(key)
+        self.schema = schema
+
+    def versions(self) -> list[Version]:
+        """The committed versions that make up the current table, oldest first."""
+        names = filter(None, map(_FOLDER_NAME.fullmatch, self.folder.children()))
+        current = []
+        for version in sorted((Version(int(name[1]), name[2] == "full") for name in names), reverse=True):
+            if (self.folder / version.folder_name / MARKER).exists():
+                current.insert(0, version)
+                if version.is_full:
+                    break
+        return current
+
+    def last_number(self) -> int:
+        """The number of the newest committed version; -1 before the first write."""
+        versions = self.versions()
+        return versions[-1].number if versions else -1
+
+    def exists(self) -> bool:
+        return bool(self.versions())
+
+    def read(self) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned frame."""
+        versions = self.versions()
+        if not versions:
+            if self.schema is None:
+                raise FileNotFoundError(f"No table has been written to {self.folder}.")
+            return self.folder.spark.createDataFrame([], self.schema)
+        if not versions[0].is_full:
+            return self._newest_per_key(versions)
+        base, patches = self._load(versions[:1]), versions[1:]
+        return replace_keys(base, self._newest_per_key(patches), self.key) if patches else base
+
+    def write_full(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as written."""
+        return self._commit(rows, Version(self.last_number() + 1, is_full=True))
+
+    def write_patch(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+        """Replace the rows of every key in ``rows``, and return them as written."""
+        number = self.last_number() + 1 if number is None else number
+        return self._commit(rows, Version(number, is_full=False))
+
+    def compact(self, max_patches: int = 0) -> None:
+        """Fold the patches into a full version once there are more than ``max_patches`` of them."""
+        patches = [version for version in self.versions() if not version.is_full]
+        if len(patches) > max_patches:
+            self._commit(self.read(), Version(patches[-1].number, is_full=True))
+
+    def _commit(self, rows: DataFrame, version: Version) -> DataFrame:
+        folder = self.folder / version.folder_name
+        if (folder / MARKER).exists():
+            raise FileExistsError(f"{folder} is already committed.")
+        rows.write.mode("overwrite").parquet(str(folder))
+        (folder / MARKER).write_text("")
+        self.schema = self.schema or rows.schema
+        return self.folder.spark.read.schema(rows.schema).parquet(str(folder))
+
+    def _load(self, versions: list[Version]) -> DataFrame:
+        paths = [str(self.folder / version.folder_name) for version in versions]
+        self.schema = self.schema or self.folder.spark.read.parquet(paths[0]).schema
+        return self.folder.spark.read.schema(self.schema).parquet(*paths)
+
+    def _newest_per_key(self, patches: list[Version]) -> DataFrame:
+        rows = self._load(patches)
+        if len(patches) == 1:
+            return rows
+        folder_name = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+        aged = rows.withColumn("_version", folder_name).withColumn("_age", age)
+        return aged.where(F.col("_age") == 1).drop("_version", "_age")
