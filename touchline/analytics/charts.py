@@ -12,7 +12,7 @@ from touchline.analytics.basics import members
 from touchline.functions.game import bench_label
 from touchline.operators.histogram import histogram
 from touchline.operators.reshape import pivot_values, with_zero_period
-from touchline.rules import GAMEWEEKS, LEAGUE, LEAGUE_WEEK, MANAGER, SQUAD
+from touchline.rules import GAMEWEEK_COLUMNS, LEAGUE, LEAGUE_WEEK, MANAGER, SQUAD
 
 HEAT_MAP_METRICS = ("gw_points", "points_on_bench", "attempted_transfers", "successful_transfers")
 # The gameweek that was cancelled. ``audits.scoreless_gameweeks`` finds such weeks in any season.
@@ -21,12 +21,11 @@ CANCELLED_GAMEWEEKS = (7,)
 
 def heat_maps(summary: DataFrame, metrics: Sequence[str] = HEAT_MAP_METRICS) -> DataFrame:
     """One row per manager and ``metric``, with a column per gameweek; null where the manager has no score."""
-    labels = {event: f"gw_{event}" for event in range(1, GAMEWEEKS + 1)}
     seasons = pivot_values(
-        summary.withColumn("values", F.array(*metrics)), [*MANAGER, "manager"], "event", "values", labels
+        summary.withColumn("values", F.array(*metrics)), [*MANAGER, "manager"], "event", "values", GAMEWEEK_COLUMNS
     )
     per_metric = seasons.select("*", F.posexplode(F.lit(list(metrics))).alias("place", "metric"))
-    cells = [F.get(label, "place").alias(label) for label in labels.values()]
+    cells = [F.get(label, "place").alias(label) for label in GAMEWEEK_COLUMNS.values()]
     return per_metric.select(*MANAGER, "metric", "manager", *cells)
 
 

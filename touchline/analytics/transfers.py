@@ -16,7 +16,7 @@ SWAP = ["element_in", "element_out"]
 REGRET_GAMEWEEKS = 4
 
 
-def _transfer_counts() -> list[Column]:
+def transfer_counts() -> list[Column]:
     """Pending transactions, which have no result yet, are not attempts."""
     return [
         F.count("result").alias("attempted_transfers"),
@@ -26,7 +26,7 @@ def _transfer_counts() -> list[Column]:
 
 def weekly_transfer_counts(transactions: DataFrame) -> DataFrame:
     """Attempted and successful transfers of every manager and gameweek that has a transaction."""
-    return distinct_transactions(transactions, *SQUAD, "result").groupBy(*SQUAD).agg(*_transfer_counts())
+    return distinct_transactions(transactions, *SQUAD, "result").groupBy(*SQUAD).agg(*transfer_counts())
 
 
 def with_player_names(transactions: DataFrame, elements: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.numbers import sum_or_zero
 from touchline.operators.reshape import stack
-from touchline.rules import GAMEWEEKS
+from touchline.rules import GAMEWEEK_COLUMNS
 from touchline.sources.output import Output
 
 
@@ -20,7 +20,7 @@ class Placement(NamedTuple):
     partition_by: tuple[str, ...] = ()
 
 
-_ALL_CELLS = " + ".join(f"coalesce(gw_{event}, 0)" for event in range(1, GAMEWEEKS + 1))
+_ALL_CELLS = " + ".join(f"coalesce({name}, 0)" for name in GAMEWEEK_COLUMNS.values())
 
 PLACEMENTS = {
     "annotated_players": Placement("players/annotated_players", "total_points"),

@@ -75,7 +75,7 @@ def stream_transfer_success(
 ) -> DataFrame:
     """Keep each manager's transfer counts as transactions arrive, ignoring redelivered ones."""
     job = _Job(spark, source, target, batches)
-    counts = transfers.transfer_counts(job.stream("league_transactions"), job.tables.league_entries)
+    counts = transfers.running_transfer_counts(job.stream("league_transactions"), job.tables.league_entries)
     return job.keep("transfer_success", counts, MANAGER)
 
 

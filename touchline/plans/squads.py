@@ -15,8 +15,8 @@ _MATCH_OWNER = ["history_id", "league_id", "entry", "slot", "element", "event",
 _ABOUT_PLAYER = ["web_name", "team_short_name", "position", "current_points"]
 
 
-def _lineup_inputs(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    tables = Tables(spark, source)
+def lineup_inputs(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Picks, matches and players with their position."""
     return tables.manager_picks, tables.player_history, with_positions(tables.elements, tables.element_types)
 
 
@@ -41,22 +41,22 @@ def auto_sub_gains(spark: SparkSession, source: str) -> DataFrame:
 
 def best_lineup(spark: SparkSession, source: str) -> DataFrame:
     """The highest-scoring legal eleven that each manager could have fielded in each gameweek."""
-    return lineups.best_sides(*_lineup_inputs(spark, source))
+    return lineups.best_sides(*lineup_inputs(Tables(spark, source)))
 
 
 def best_free_agent_lineup(spark: SparkSession, source: str) -> DataFrame:
     """The best legal eleven among the footballers whom nobody in a league owned, for each gameweek."""
-    return lineups.best_unowned_sides(*_lineup_inputs(spark, source))
+    return lineups.best_unowned_sides(*lineup_inputs(Tables(spark, source)))
 
 
 def lineup_efficiency(spark: SparkSession, source: str) -> DataFrame:
     """Rank managers by how many points their starters gave away against their best possible sides."""
-    return lineups.rate_selections(*_lineup_inputs(spark, source))
+    return lineups.rate_selections(*lineup_inputs(Tables(spark, source)))
 
 
 def position_ranks(spark: SparkSession, source: str) -> DataFrame:
     """Number each squad's footballers within their position by the points they scored that gameweek."""
-    return lineups.rank_within_positions(*_lineup_inputs(spark, source))
+    return lineups.rank_within_positions(*lineup_inputs(Tables(spark, source)))
 
 
 def ownership_history(spark: SparkSession, source: str) -> DataFrame:

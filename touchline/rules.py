@@ -12,6 +12,7 @@ SQUAD = ["league_id", "entry", "event"]
 PLAYER_WEEK = ["element", "event"]
 
 GAMEWEEKS = 38
+GAMEWEEK_COLUMNS = {event: f"gw_{event}" for event in range(1, GAMEWEEKS + 1)}
 SQUAD_SIZE = 15
 STARTERS = 11
 

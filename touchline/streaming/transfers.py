@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.analytics.basics import members
+from touchline.analytics.transfers import transfer_counts
 from touchline.functions.game import is_accepted, is_starter, is_waiver
 from touchline.functions.text import utc_time
 from touchline.operators.reshape import stack
@@ -20,17 +21,13 @@ def _timed_once(transactions: DataFrame, *columns: str) -> DataFrame:
     return timed.dropna(subset="asked").dropDuplicates(["id"])
 
 
-def transfer_counts(transactions: DataFrame, entries: DataFrame) -> DataFrame:
+def running_transfer_counts(transactions: DataFrame, entries: DataFrame) -> DataFrame:
     """Updates of each listed manager's attempted, successful and pending transfers, keyed by manager."""
     counts = (
         transactions.select("id", *MANAGER, "result")
         .dropDuplicates(["id"])
         .groupBy(*MANAGER)
-        .agg(
-            F.count("result").alias("attempted_transfers"),
-            F.count_if(is_accepted()).alias("successful_transfers"),
-            F.count_if(F.col("result").isNull()).alias("pending_transfers"),
-        )
+        .agg(*transfer_counts(), F.count_if(F.col("result").isNull()).alias("pending_transfers"))
     )
     proportion = F.try_divide("successful_transfers", "attempted_transfers")
     return members(entries).join(counts, MANAGER).withColumn("successful_proportion", proportion)
