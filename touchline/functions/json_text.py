@@ -7,21 +7,21 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 VALID = "valid"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = '{"end_of_text":true}'
 
 
 def _is_one_value(text: Column) -> Column:
     """Whether ``text`` is exactly one well-formed JSON value.
 
     Spark's parsers stop after the first value and ignore what follows. Parsing ``[text, mark]``
-    exposes it: the mark must come out as the second and last item. Objects, the usual case, are
-    skipped over without being copied.
+    exposes it: the mark, a hash that the text cannot hold itself, must come out as the second and
+    last item. Objects, the usual case, are skipped over without being copied.
     """
-    marked = F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]"))
-    objects = F.from_json(marked, "array<struct<end_of_text: boolean>>", _STRICT)["end_of_text"]
+    digest = F.xxhash64(text)
+    mark = F.concat(F.lit('{"end_of_text":'), digest, F.lit("}"))
+    marked = F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]"))
+    objects = F.from_json(marked, "array<struct<end_of_text: bigint>>", _STRICT)["end_of_text"]
     values = F.from_json(marked, "array<string>", _STRICT)
-    is_object = F.slice(objects, 2, 2).eqNullSafe(F.array(F.lit(True)))
-    return is_object | F.slice(values, 2, 2).eqNullSafe(F.array(F.lit(_END_MARK)))
+    return F.slice(objects, 2, 2).eqNullSafe(F.array(digest)) | F.slice(values, 2, 2).eqNullSafe(F.array(mark))
 
 
 def shape_verdict(body: Column, required_key: Column) -> Column:

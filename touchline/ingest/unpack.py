@@ -89,12 +89,27 @@ def _as_column(shape: str) -> Column:
     return F.col("record").try_cast(table_type)
 
 
+def _column_names(fields: list[str]) -> list[str]:
+    """JSON tells ``id`` from ``ID`` and Spark does not, so a clashing name gets underscores appended."""
+    taken, names = {"_league_id", "_file_id", "_value"}, []
+    for name in fields:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        names.append(name)
+    return names
+
+
 def _write(records: DataFrame, output: Output, name: str, objects: str, others: str) -> Unpacked:
     rows = records.where(F.col("table_name") == name)
-    columns, fields = [F.col("league_id").alias("_league_id"), F.col("file_id").alias("_file_id")], []
-    if objects not in ("VOID", "OBJECT<>"):
-        rows = rows.withColumn("fields", _as_column(objects))
-        columns, fields = [*columns, F.col("fields.*")], rows.schema["fields"].dataType.names
+    columns, fields = {"_league_id": F.col("league_id"), "_file_id": F.col("file_id")}, []
     if others != "VOID":
-        columns.append(_as_column(others).alias("_value"))
-    return Unpacked(output.table(f"{quote(name, safe='')}.parquet", rows.select(*columns)), fields)
+        columns["_value"] = _as_column(others)
+    if objects in ("VOID", "OBJECT<>"):
+        table = rows.select(*columns.values())
+    else:
+        typed = rows.withColumn("fields", _as_column(objects))
+        table, fields = typed.select(*columns.values(), "fields.*"), typed.schema["fields"].dataType.names
+    # Table names come from the data; escaping keeps each a visible folder of its own.
+    folder = re.sub(r"\A[._]", lambda first: f"%{ord(first[0]):X}", quote(name, safe=""))
+    return Unpacked(output.table(f"{folder}.parquet", table.toDF(*columns, *_column_names(fields))), fields)

@@ -20,6 +20,7 @@ from touchline.rules import MANAGER, PLAYER_WEEK, SQUAD
 from touchline.runtime import materialize
 
 HELD_OUT_GAMEWEEKS = 4
+SIDE_FEATURES = ["season_points", "season_minutes", "last_minutes"]
 
 
 def forecast_matches(
@@ -36,38 +37,49 @@ def forecast_matches(
     return examples.where("NOT is_past").select(*outcomes.columns, predicted.alias("predicted_points"))
 
 
-def forecast_scores(history: DataFrame, picks: DataFrame, matches: DataFrame) -> DataFrame:
-    """Predict every manager's score in the gameweek after the last one on record.
-
-    The model weighs the form of the side they last fielded against their own ``mean_points``. It
-    learns from each earlier gameweek and the score that followed. A score of 0 means a cancelled
-    gameweek or a stale download, so it counts neither as form nor as an outcome.
-    """
-    after_the_gameweek = player_form(matches).withColumn("event", F.col("event") - 1)
-    side_features = ["season_points", "recent_points", "last_minutes"]
+def _manager_weeks(history: DataFrame, picks: DataFrame, matches: DataFrame) -> DataFrame:
+    """After each of a manager's gameweeks: the form of their latest side, their mean so far, and what followed."""
+    form_afterwards = player_form(matches).withColumn("event", F.col("event") - 1)
     sides = (
         distinct_picks(picks.where(is_starter()))
-        .join(broadcast_if_small(after_the_gameweek), PLAYER_WEEK)
+        .join(broadcast_if_small(form_afterwards), PLAYER_WEEK)
         .groupBy(*SQUAD)
-        .agg(*[F.sum(name).alias(name) for name in side_features])
+        .agg(*[F.avg(name).alias(name) for name in SIDE_FEATURES])
     )
     season, score = Window.partitionBy(*MANAGER).orderBy("event"), F.nullifzero("points")
-    last_side = {name: F.last(name, ignorenulls=True).over(season) for name in side_features}
-    weeks = distinct_scores(history).join(sides, SQUAD, "left").select(
-        *MANAGER,
-        *[or_zero(value).alias(name) for name, value in last_side.items()],
-        last_side["season_points"].isNull().alias("side_unknown"),
-        or_zero(F.avg(score).over(season)).alias("mean_points"),
-        F.lead(score).over(season).alias("next_points"),
-        F.lead("event").over(season).isNull().alias("is_latest"),
+    return (
+        distinct_scores(history)
+        .join(sides, SQUAD, "left")
+        .select(
+            *SQUAD,
+            score.alias("points"),
+            *[F.last(name, ignorenulls=True).over(season).alias(name) for name in SIDE_FEATURES],
+            F.avg(score).over(season).alias("mean_points"),
+            F.lead(score).over(season).alias("next_points"),
+            F.lead("event").over(season).isNull().alias("is_latest"),
+        )
+    )
+
+
+def forecast_scores(history: DataFrame, picks: DataFrame, matches: DataFrame) -> DataFrame:
+    """Predict every manager's score in the gameweek after the last one on record.
+
+    A good or bad week for the whole game cannot be foreseen, so the model learns only each manager's
+    edge over that week's average, from the form of their latest side and their own ``mean_points``.
+    The edge is added to the game's mean score. A score of 0 means a cancelled gameweek or a stale
+    download, and counts neither as form nor as an outcome.
+    """
+    weeks, features = materialize(_manager_weeks(history, picks, matches)), [*SIDE_FEATURES, "mean_points"]
+    centred = [*features, "next_points"]
+    averages = weeks.groupBy("event").agg(F.struct(*[F.avg(name).alias(name) for name in centred]).alias("par"))
+    edges = weeks.join(materialize(averages), "event").withColumns(
+        {f"{name}_edge": or_zero(F.col(name) - F.col("par")[name]) for name in centred}
     )
-    weeks = materialize(weeks)
-    features = [*side_features, "side_unknown", "mean_points"]
-    predicted = fit_predictor(weeks.dropna(subset="next_points"), features, F.col("next_points"), "gaussian")
-    return weeks.where("is_latest").select(
+    examples, inputs = edges.dropna(subset="next_points"), [f"{name}_edge" for name in features]
+    edge = fit_predictor(examples, inputs, F.col("next_points_edge"), "gaussian")
+    return edges.where("is_latest").select(
         *MANAGER,
-        (highest(history, "event") + 1).alias("event"),
-        F.col("season_points").alias("side_points"),
-        "mean_points",
-        predicted.alias("predicted_points"),
+        (highest(weeks, "event") + 1).alias("event"),
+        or_zero("mean_points").alias("mean_points"),
+        (or_zero(weeks.agg(F.avg("points")).scalar()) + edge).alias("predicted_points"),
     )

@@ -12,7 +12,7 @@ from touchline.runtime import materialize
 
 RECOMMENDATIONS = 5
 # How much a weak spot in the squad counts beside the newcomer's own appeal.
-NEED_WEIGHT = 0.25
+NEED_WEIGHT = 0.5
 
 
 def player_appeal(

@@ -101,14 +101,24 @@ class SeasonRun:
         chart_tables_run(self.spark, source, target, self.excluded_gameweeks)
 
 
-def season_refresh(spark: SparkSession, source: str, target: str | None = None, **settings) -> DataFrame:
+def season_refresh(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    leagues: Sequence[int] | None = None,
+    first_gameweek: int | None = None,
+    last_gameweek: int | None = None,
+    excluded_gameweeks: Sequence[int] = CANCELLED_GAMEWEEKS,
+    export_csv: bool = True,
+) -> DataFrame:
     """Run or resume extraction, analysis and chart tables; return the written manager summary.
 
-    ``settings`` are those of :class:`SeasonRun`. Extraction is a run of its own, and a second run
-    picks up from its marker, exactly as it would after a crash.
+    Extraction is a run of its own, and a second run picks up from its marker. Every refresh thus
+    takes the same path as a restart after a crash.
     """
-    extraction = SeasonRun(spark, source, target, **settings)
-    extraction.run(through="extracts")
-    resumed = SeasonRun(spark, source, str(extraction.folder), **settings)
+    folder = str(Output(spark, target).folder)
+    settings = (leagues, first_gameweek, last_gameweek, excluded_gameweeks, export_csv)
+    SeasonRun(spark, source, folder, *settings).run(through="extracts")
+    resumed = SeasonRun(spark, source, folder, *settings)
     resumed.run()
     return resumed.summary()

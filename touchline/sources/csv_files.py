@@ -26,7 +26,8 @@ WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-READ_OPTIONS = {**WRITE_OPTIONS, "multiLine": True}
+# Left unset, the escape for the escape is the NUL character, which the reader then swallows.
+READ_OPTIONS = {**WRITE_OPTIONS, "multiLine": True, "charToEscapeQuoteEscaping": '"'}
 
 MAX_INFERRED_COLUMNS = 10_000
 

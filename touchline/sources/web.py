@@ -9,13 +9,17 @@ from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.request import urlopen
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from touchline.sources.documents import FILE_KEY
+from touchline.sources.schemas import BIGINT, INT, TEXT, TIME, as_struct
 
-_RESULT = "league_id bigint, path string, fetched_at timestamp_ntz, status int, attempts int, body string"
+_RESULT = as_struct(
+    {"league_id": BIGINT, "path": TEXT, "fetched_at": TIME, "status": INT, "attempts": INT, "body": TEXT}
+)
 _ROWS_PER_BATCH = 200
 
 
@@ -77,17 +81,16 @@ def fetch(manifest: DataFrame, service: WebService) -> DataFrame:
     the service again, so write it once and read what was written.
     """
 
-    def answered(endpoint: str) -> tuple:
-        answer, attempts = service.ask(endpoint)
-        return datetime.now(timezone.utc).replace(tzinfo=None), answer.status, attempts, answer.body
+    def answered(wanted: dict) -> dict:
+        answer, attempts = service.ask(wanted["endpoint"])
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        return {**wanted, "fetched_at": now, "attempts": attempts, "status": answer.status, "body": answer.body}
 
-    def download(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), _ROWS_PER_BATCH):
-                wanted = batch.iloc[start : start + _ROWS_PER_BATCH]
-                answers = map(answered, wanted["endpoint"])
-                columns = ["fetched_at", "status", "attempts", "body"]
-                yield wanted[FILE_KEY].join(pd.DataFrame(answers, wanted.index, columns))
+            for start in range(0, batch.num_rows, _ROWS_PER_BATCH):
+                wanted = batch.slice(start, _ROWS_PER_BATCH).to_pylist()
+                yield pa.RecordBatch.from_pylist(list(map(answered, wanted)), to_arrow_schema(_RESULT))
 
     requests = manifest.select(*FILE_KEY, "endpoint").repartition(service.connections, *FILE_KEY)
-    return requests.mapInPandas(download, _RESULT).withColumn("file_id", F.xxhash64(*FILE_KEY, "fetched_at"))
+    return requests.mapInArrow(download, _RESULT).withColumn("file_id", F.xxhash64(*FILE_KEY, "fetched_at"))
