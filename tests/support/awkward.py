@@ -11,7 +11,7 @@ from datetime import timedelta
 from itertools import count
 
 from tests.support.tables import SEASON_START
-from touchline.sources.schemas import MATCH_FIGURES, SEASON_FIGURES
+from touchline.sources.schemas import CHOOSER, MATCH_FIGURES, SEASON_FIGURES
 
 NAMES = ["AB", "AB", " ab ", "", None, "None", "null", "Åö😀", 'a,"b"', "x\\", "two\nlines", "cr\r\nlf", "\ttab", "#1"]
 EVENTS = [0, 1, 2, 3, 5, 6, 7, 8, 9, 38, 39]
@@ -78,7 +78,7 @@ class _Season:
         listed = [(league, entry) for league, entries in LEAGUES.items() for entry in entries if entry not in (16, 21)]
         return [
             {"id": next(self.ids), "league_id": league, "entry_id": entry, "waiver_pick": self.maybe(1)}
-            | {name: self.pick(*NAMES) for name in ("entry_name", "player_first_name", "player_last_name", "short_name")}
+            | {name: self.pick(*NAMES) for name in (*CHOOSER, "short_name")}
             for league, entry in [*listed, (1, 11), (1, None), (2, 29), (4, None)]
         ]
 

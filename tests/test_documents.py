@@ -57,7 +57,8 @@ def test_a_failed_fetch_is_quarantined_and_supersedes_nothing(spark, tmp_path):
     squads = [{"picks": [{"element": element, "position": 12}, {"element": 9}]} for element in (1, 2)]
     source = write_tables(tmp_path / "in", league_files=fetches(*[(PICKS, body) for body in (*squads, "<html>")]))
     picks = extract.ingest_picks(spark, source, tmp_path / "out")
-    assert rows_of(picks, "entry", "event", "slot", "element", "played") == [(5, 2, None, 9, False), (5, 2, 12, 2, False)]
+    got = rows_of(picks, "entry", "event", "slot", "element", "played")
+    assert got == [(5, 2, None, 9, False), (5, 2, 12, 2, False)]
     quarantine = spark.read.parquet(str(tmp_path / "out/quarantine/picks"))
     assert rows_of(quarantine, "path", "body", "verdict") == [(PICKS, "<html>", "malformed")]
     assert "played" not in spark.read.parquet(str(tmp_path / "out/manager_picks_as_sent.parquet")).columns
@@ -65,7 +66,8 @@ def test_a_failed_fetch_is_quarantined_and_supersedes_nothing(spark, tmp_path):
 
 def test_a_field_of_the_wrong_type_costs_only_that_field(spark, tmp_path):
     picks = [{"element": {"id": [1]}, "position": 1}, {"element": 2, "position": "first"}, 3, {"element": 4}]
-    source = write_tables(tmp_path, league_files=fetches((PICKS, {"picks": picks}), ("manager_6_2.json", {"picks": picks[:2]})))
+    landed = fetches((PICKS, {"picks": picks}), ("manager_6_2.json", {"picks": picks[:2]}))
+    source = write_tables(tmp_path, league_files=landed)
     assert rows_of(extract.ingest_picks(spark, source), "entry", "slot", "element") == [
         (5, None, None),
         (5, None, 2),
@@ -97,7 +99,8 @@ def test_a_tree_holds_exactly_the_newest_bytes(spark, tmp_path):
     assert lay_out(landed_files(spark, source), StoragePath(spark, str(tree))) == 3
     ids = {"division_9/manager_5_2.json": (5, 2), "manager_5.json": (5, None), "a/gw_3.json": (None, None)}
     assert rows_of(files.document_inventory(spark, str(tree))) == [
-        (1, path, *ids[path], len(body.encode()), md5(body.encode()).hexdigest()) for path, body in sorted(bodies.items())
+        (1, path, *ids[path], len(body.encode()), md5(body.encode()).hexdigest())
+        for path, body in sorted(bodies.items())
     ]
 
 
@@ -127,7 +130,8 @@ def test_the_archive_holds_the_same_json_values(spark, awkward, small_season, tm
 
 def test_profiles_keep_every_field_but_the_league_list(spark, tmp_path):
     document = {"history": [], "entry": {"id": 5, "league_set": [1], "motto": {"é": None}}}
-    source = write_tables(tmp_path, league_files=fetches(("manager_5.json", document), ("manager_6.json", {"history": 1})))
+    landed = fetches(("manager_5.json", document), ("manager_6.json", {"history": 1}))
+    source = write_tables(tmp_path, league_files=landed)
     (_, profile), without = rows_of(views.manager_profiles(spark, source), "entry", "profile")
     assert (json.loads(profile), without) == ({"id": 5, "motto": {"é": None}}, (6, None))
 
@@ -148,7 +152,7 @@ def test_each_key_with_records_becomes_a_table(spark, irregular, tmp_path):
     ]
     assert len(list((tmp_path / "out").iterdir())) == 4
     assert [row["_value"] for row in read_table(tmp_path / "out", "e")] == ["text"]
-    assert read_table(tmp_path / "out", "b") == [{"_league_id": 1, "_file_id": 1, "y": 3}]
+    assert read_table(tmp_path / "out", "b") == [{"_league_id": 1, "_path": "transactions.json", "y": 3}]
 
 
 def test_keys_and_names_can_be_chosen(spark, irregular):

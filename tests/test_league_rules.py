@@ -134,5 +134,6 @@ def test_blank_and_double_gameweeks(table, entries):
     picks = table("manager_picks", "slot element", [(12, 7), (1, 8)], entry=1, event=2)
     assert rows_of(ownership.latest_owners(matches, picks, elements, entries), "element", "entry") == [(7, 1)]
     timeline = charts.ownership_timeline(matches, picks, elements, entries, 7)
-    assert rows_of(timeline, "event", "manager", "points", "bench_label") == [(1, "None", 3, None), (2, "AB", 5.5, "Sub")]
+    bars = rows_of(timeline, "event", "manager", "points", "bench_label")
+    assert bars == [(1, "None", 3, None), (2, "AB", 5.5, "Sub")]
     assert charts.ownership_timeline(matches, picks, elements, entries, 99).isEmpty()

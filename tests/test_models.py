@@ -90,7 +90,8 @@ def test_waiver_chances_separate_outcomes_without_seeing_them(spark, medium_seas
     area_under_curve = (settled.probability.rank()[settled.accepted].sum() - won * (won + 1) / 2) / (won * lost)
     assert len(settled) > 1000 and area_under_curve > 0.95
     assert abs(settled.probability.mean() - settled.accepted.mean()) < 0.03
-    assert_same_rows(waivers.score_claims(from_gameweek(transactions, 17, result="do")).drop("accepted"), scored.drop("accepted"))
+    blind = waivers.score_claims(from_gameweek(transactions, 17, result="do"))
+    assert_same_rows(blind.drop("accepted"), scored.drop("accepted"))
 
 
 def test_match_forecasts_beat_the_mean_without_seeing_their_gameweek(spark, medium_season):
@@ -110,7 +111,7 @@ def test_match_forecasts_beat_the_mean_without_seeing_their_gameweek(spark, medi
 
 def test_score_forecasts_beat_the_mean_on_an_unseen_gameweek(spark, medium_season):
     tables = Tables(spark, medium_season)
-    known = [table.where("event < 20") for table in (tables.manager_history, tables.manager_picks, tables.player_history)]
+    known = [t.where("event < 20") for t in (tables.manager_history, tables.manager_picks, tables.player_history)]
     scores = query(medium_season, f"FROM {SCORES} WHERE points <> 0")
     checked = forecasts.forecast_scores(*known).toPandas().merge(scores, on=[*MANAGER, "event"])
     error = rmse(checked.predicted_points, checked.points)

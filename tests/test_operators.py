@@ -20,7 +20,14 @@ from touchline.operators.pagerank import page_rank
 from touchline.operators.ranking import Rank, Total, with_group_columns, with_overall_ranks
 from touchline.operators.reshape import fill_grid, pivot_values, with_zero_period
 from touchline.operators.sequences import with_previous, with_row_number
-from touchline.operators.statistics import STATISTICS, describe, describe_subsets, sum_subsets
+from touchline.operators.statistics import (
+    STATISTICS,
+    describe,
+    describe_single_rows,
+    describe_subsets,
+    sum_subsets,
+)
+from touchline.runtime import materialize
 
 
 def lopsided(session, rows: int = 120):
@@ -85,11 +92,26 @@ def test_previous_values_cross_slices(sliced):
     np.testing.assert_array_equal(got.before, got.groupby("g", dropna=False).v.shift())
 
 
-@pytest.mark.parametrize("few_groups", [False, True])
-def test_statistics_match_pandas(either, few_groups):
+def assert_described_as_by_pandas(described, frame, keys: list[str]):
+    got = described.toPandas().set_index(keys).sort_index()
+    np.testing.assert_allclose(got.filter(like="v_").astype(float), by_id(frame).groupby(keys).v.agg(list(STATISTICS)))
+
+
+def test_statistics_match_pandas(either):
     frame = lopsided(either).fillna({"g": 0})
-    got = describe(frame, ["g"], {"v": STATISTICS}, few_groups).toPandas().set_index("g").sort_index()
-    np.testing.assert_allclose(got.astype(float), by_id(frame).groupby("g").v.agg(list(STATISTICS)))
+    assert_described_as_by_pandas(describe(frame, ["g"], {"v": STATISTICS}), frame, ["g"])
+
+
+def test_statistics_of_every_subset_match_pandas(spark):
+    frame = lopsided(spark)
+    described = materialize(describe_subsets(frame, ["g", "week"], {"v": STATISTICS}))
+    for level in ("g", "week", "g_week"):
+        assert_described_as_by_pandas(described.where(F.col("level") == level), frame, level.split("_"))
+
+
+def test_statistics_of_single_rows_match_pandas(spark):
+    frame = lopsided(spark)
+    assert_described_as_by_pandas(describe_single_rows(frame, ["id"], {"v": STATISTICS}), frame, ["id"])
 
 
 def test_statistics_follow_the_column_types(spark):

@@ -51,12 +51,16 @@ def annotated_history(t: Tables) -> DataFrame:
     return ownership.annotate_matches(t.player_history, t.manager_picks, known, t.league_entries)
 
 
+def timeline(t: Tables) -> DataFrame:
+    return charts.ownership_timeline(t.player_history, t.manager_picks, t.elements, t.league_entries, 30)
+
+
 LAZY_RESULTS = {
     "manager summary": lambda t: managers.summarize_managers(summary_inputs(t)),
     "annotated history": annotated_history,
     "squad totals": lambda t: squads.total_squads(t.manager_picks, t.player_history),
     "waivers": lambda t: transfers.summarize_waivers(t.league_transactions, t.league_entries),
-    "timeline": lambda t: charts.ownership_timeline(t.player_history, t.manager_picks, t.elements, t.league_entries, 30),
+    "timeline": timeline,
     "free agents": report(squad_reports.best_free_agent_lineup),
     "origins": report(squad_reports.points_by_origin),
     "owners": report(squad_reports.current_owners),

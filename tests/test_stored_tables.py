@@ -4,7 +4,6 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
 from touchline.plans import merges
@@ -34,7 +33,7 @@ def test_a_patch_replaces_all_rows_of_its_keys(spark, keyed):
 
 def test_a_write_that_stops_leaves_the_old_table(spark, keyed, tmp_path):
     before = rows_of(keyed.read())
-    failing = spark.range(4).select(F.lit(1).alias("k"), F.when(F.col("id") > 2, F.raise_error("lost")).otherwise("x").alias("v"))
+    failing = spark.range(4).selectExpr("1 AS k", "if(id > 2, raise_error('lost'), 'x') AS v")
     with pytest.raises(PySparkException):
         keyed.write_patch(failing)
     assert rows_of(keyed.read()) == before
@@ -48,7 +47,12 @@ def test_a_write_that_stops_leaves_the_old_table(spark, keyed, tmp_path):
 
 @pytest.mark.parametrize(
     "merge",
-    [merges.manager_history_upsert, merges.transactions_merge, merges.squad_replace_merge, merges.manager_summary_refresh],
+    [
+        merges.manager_history_upsert,
+        merges.transactions_merge,
+        merges.squad_replace_merge,
+        merges.manager_summary_refresh,
+    ],
 )
 def test_merging_the_same_input_again_changes_nothing(spark, awkward, tmp_path, merge):
     first, second = (merge(spark, awkward, tmp_path).toArrow() for _ in range(2))

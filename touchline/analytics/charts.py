@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from touchline.analytics.basics import members
 from touchline.functions.game import bench_label
 from touchline.operators.histogram import histogram
-from touchline.operators.reshape import pivot_values, with_zero_period
+from touchline.operators.joins import join_summary
+from touchline.operators.reshape import pivot_values, stack, with_zero_period
+from touchline.operators.sizing import broadcast_if_small
 from touchline.rules import GAMEWEEK_COLUMNS, LEAGUE, LEAGUE_WEEK, MANAGER, SQUAD
+from touchline.runtime import materialize
 
 HEAT_MAP_METRICS = ("gw_points", "points_on_bench", "attempted_transfers", "successful_transfers")
-# The gameweek that was cancelled. ``audits.scoreless_gameweeks`` finds such weeks in any season.
+# The gameweek that was cancelled this season.
 CANCELLED_GAMEWEEKS = (7,)
 
 
@@ -46,10 +49,18 @@ def rank_lines(summary: DataFrame) -> DataFrame:
 
 
 def score_histograms(
-    summary: DataFrame, excluded: Sequence[int] = CANCELLED_GAMEWEEKS, bins: int | None = None
+    summary: DataFrame, excluded: Sequence[int] | None = CANCELLED_GAMEWEEKS, bins: int | None = None
 ) -> DataFrame:
-    """A histogram of each league's gameweek scores, without the ``excluded`` gameweeks."""
-    return histogram(summary.where(~F.col("event").isin(list(excluded))), "gw_points", LEAGUE, bins)
+    """A histogram of each league's gameweek scores, without the ``excluded`` gameweeks.
+
+    With ``excluded=None``, each league leaves out the gameweeks in which none of its managers scored.
+    """
+    if excluded is None:
+        played = summary.where(F.col("gw_points") != 0).select(*LEAGUE_WEEK).distinct()
+        scores = join_summary(summary, played, LEAGUE_WEEK, "left_semi")
+    else:
+        scores = summary.where(~F.col("event").isin(list(excluded)))
+    return histogram(scores, "gw_points", LEAGUE, bins)
 
 
 def ownership_timeline(
@@ -58,24 +69,26 @@ def ownership_timeline(
     """One footballer's points per gameweek against who owned or benched them, in every league.
 
     Two matches in a gameweek show as their mean. ``manager`` is the text ``None`` where there is
-    no name to show. The player's season is one short array that each league unfolds.
+    no name to show.
     """
     is_player = F.col("element") == element
     named = elements.select(F.col("id").alias("element"), "web_name").where(is_player)
     weeks = matches.join(named, "element").groupBy("event", "web_name").agg(F.avg("total_points").alias("points"))
-    season = weeks.agg(F.collect_list(F.struct("event", "web_name", "points"))).scalar()
-    owners = (
-        picks.where(is_player)
-        .groupBy(*SQUAD)
-        .agg(bench_label(F.min("slot")).alias("bench_label"))
-        .join(members(entries), MANAGER, "left")
+    held = picks.where(is_player).select(*SQUAD, "slot")
+    owned = held.groupBy(*SQUAD).agg(bench_label(F.min("slot")).alias("bench_label"))
+    # The player's gameweeks are one short array, from which each league takes those without an owner.
+    season = matches.where(is_player).agg(F.collect_set("event")).scalar()
+    leagues = materialize(
+        stack([held, entries.select(*LEAGUE, "id")])
+        .groupBy(*LEAGUE)
+        .agg(F.collect_set("event").alias("owned_in"), F.count("id").alias("members"))
+        .where(F.col("members") > 0)
+        .select(*LEAGUE, F.array_except(season, "owned_in").alias("free_in"))
     )
+    owners = owned.join(leagues, LEAGUE, "left_semi").join(members(entries), MANAGER, "left")
     return (
-        entries.select(*LEAGUE)
-        .distinct()
-        .withColumn("season", season)
-        .select(*LEAGUE, F.inline("season"))
-        .join(owners, LEAGUE_WEEK, "left")
+        stack([owners, leagues.select(*LEAGUE, F.explode("free_in").alias("event"))])
+        .join(broadcast_if_small(weeks), "event")
         .fillna({"manager": "None"})
         .select(*LEAGUE_WEEK, "entry", "web_name", "manager", "points", "bench_label")
     )

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from touchline.analytics.basics import distinct_transactions, look_up, members, weekly_points
 from touchline.functions.game import is_accepted, is_waiver
 from touchline.functions.numbers import or_zero, round_half_even
+from touchline.operators.joins import join_summary
 from touchline.operators.reshape import counts_by_code, fill_grid
 from touchline.operators.sequences import with_row_number
 from touchline.operators.sizing import broadcast_if_small
-from touchline.operators.statistics import with_subset_levels
+from touchline.operators.statistics import all_subsets, with_levels
 from touchline.rules import IN_UNAVAILABLE, LEAGUE, LEAGUE_WEEK, MANAGER, RESULT_NAMES, SQUAD
 
 SWAP = ["element_in", "element_out"]
@@ -37,7 +38,7 @@ def with_player_names(transactions: DataFrame, elements: DataFrame) -> DataFrame
 def name_transfers(transactions: DataFrame, entries: DataFrame, elements: DataFrame) -> DataFrame:
     """Every transaction of a listed manager, with ``manager``, ``player_in`` and ``player_out``."""
     once = distinct_transactions(transactions, *SQUAD, *SWAP, "kind", "result", "priority", "added")
-    return with_player_names(once.join(members(entries), MANAGER).select(*once.columns, "manager"), elements)
+    return with_player_names(join_summary(once, members(entries), MANAGER, "inner"), elements)
 
 
 def success_rates(transactions: DataFrame, entries: DataFrame, keep_zero: bool = False) -> DataFrame:
@@ -48,7 +49,7 @@ def success_rates(transactions: DataFrame, entries: DataFrame, keep_zero: bool =
     counts = ["attempted_transfers", "successful_transfers"]
     weekly = weekly_transfer_counts(transactions).join(members(entries), MANAGER)
     totals = (
-        with_subset_levels(weekly, ["entry", "event"])
+        with_levels(weekly, all_subsets(["entry", "event"]))
         .groupBy("level", *SQUAD, F.when(F.col("entry").isNotNull(), F.col("manager")).alias("manager"))
         .agg(*[F.sum(name).alias(name) for name in counts])
         .withColumn("successful_proportion", F.try_divide("successful_transfers", "attempted_transfers"))

@@ -15,17 +15,16 @@ _DECIMAL = r"\A(-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)\z"
 
 def records(body: Column) -> Column:
     """The records of a file, header included, without byte-order mark and blank lines."""
-    text = F.ltrim(body, F.lit(BYTE_ORDER_MARK))
+    text = F.regexp_replace(body, rf"\A{BYTE_ORDER_MARK}", "")
     return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
 
 
 def fields(record: Column) -> Column:
-    """The fields of a record, still quoted."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    """The text of each field of a record; null where it is empty."""
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), _unquote)
 
 
-def unquote(field: Column) -> Column:
-    """The text of a field; null if it is empty."""
+def _unquote(field: Column) -> Column:
     inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 

@@ -26,11 +26,11 @@ def _is_one_value(text: Column) -> Column:
 
 def shape_verdict(body: Column, required_key: Column) -> Column:
     """``valid`` for one JSON object that has ``required_key`` (null: any object), else what is wrong."""
-    content = F.ltrim(body, F.lit(" \t\r\n"))
+    opening = F.regexp_extract(body, r"(?s)\A[ \t\r\n]*+(.?)", 1)
     return (
-        F.when(body.isNull() | (content == ""), "empty")
+        F.when(body.isNull() | (opening == ""), "empty")
         .when(~_is_one_value(body), "malformed")
-        .when(~content.startswith("{"), "not_object")
+        .when(opening != "{", "not_object")
         .when(~F.array_contains(F.json_object_keys(body), required_key), "missing_key")
         .otherwise(VALID)
     )

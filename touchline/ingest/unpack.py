@@ -49,20 +49,18 @@ def table_records(
     else:
         table_name = key
     members = F.try_variant_get(F.try_parse_json("body"), "$", "map<string, variant>")
-    entries = documents.select("league_id", "file_id", "path", F.explode(members))
+    entries = documents.select("league_id", "path", F.explode(members))
     if keys is not None:
         entries = entries.where(key.isin(list(keys)))
     records = F.when(_is_object(value), F.array(value)).otherwise(value.try_cast("array<variant>"))
-    return entries.select(
-        table_name.alias("table_name"), "league_id", "file_id", F.explode(records).alias("record")
-    )
+    return entries.select(table_name.alias("table_name"), "league_id", "path", F.explode(records).alias("record"))
 
 
 def write_unpacked(records: DataFrame, output: Output) -> dict[str, Unpacked]:
     """Write each table that has records, with columns inferred from all of them in one pass.
 
     Nested values stay nested. Records that are not objects go into a column ``_value``, and
-    ``_league_id`` and ``_file_id`` say where a row came from.
+    ``_league_id`` and ``_path`` say where a row came from.
     """
     record = F.col("record")
     with cached(records):
@@ -91,7 +89,7 @@ def _as_column(shape: str) -> Column:
 
 def _column_names(fields: list[str]) -> list[str]:
     """JSON tells ``id`` from ``ID`` and Spark does not, so a clashing name gets underscores appended."""
-    taken, names = {"_league_id", "_file_id", "_value"}, []
+    taken, names = {"_league_id", "_path", "_value"}, []
     for name in fields:
         while name.lower() in taken:
             name += "_"
@@ -102,7 +100,7 @@ def _column_names(fields: list[str]) -> list[str]:
 
 def _write(records: DataFrame, output: Output, name: str, objects: str, others: str) -> Unpacked:
     rows = records.where(F.col("table_name") == name)
-    columns, fields = {"_league_id": F.col("league_id"), "_file_id": F.col("file_id")}, []
+    columns, fields = {"_league_id": F.col("league_id"), "_path": F.col("path")}, []
     if others != "VOID":
         columns["_value"] = _as_column(others)
     if objects in ("VOID", "OBJECT<>"):

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.analytics.standings import weekly_meetings
+from touchline.operators.joins import join_summary
 from touchline.operators.sizing import by_group_size
 from touchline.rules import LEAGUE, MANAGER
 from touchline.runtime import materialize
@@ -77,10 +78,18 @@ def _league_by_league(managers: DataFrame) -> DataFrame:
 
 
 def _week_by_week(managers: DataFrame) -> DataFrame:
-    """Take one distributed step per gameweek, for leagues too large for one task."""
-    events = managers.select(F.explode(F.map_keys("manager.results"))).distinct().collect()
-    for event in sorted(row[0] for row in events):
-        sums = managers.groupBy(*LEAGUE).agg(F.sum(_stake(F.col("manager"), F.lit(event))).alias("league_sum"))
-        updated = _after_gameweek(F.col("manager"), F.lit(event), F.col("league_sum"))
-        managers = materialize(managers.join(materialize(sums), LEAGUE).select(*LEAGUE, updated.alias("manager")))
-    return managers
+    """For leagues too large for one task: find the sums of ratings one gameweek at a time.
+
+    Given the sums so far, each manager's rating can be replayed on their own row. So only a small
+    table of sums per league is written at each step, and the managers are never shuffled.
+    """
+    managers = materialize(managers)
+    events = sorted(row[0] for row in managers.select(F.explode(F.map_keys("manager.results"))).distinct().collect())
+    no_sums = F.array().cast("array<struct<event: int, total: double>>")
+    replayed = F.aggregate("sums", "manager", lambda one, week: _after_gameweek(one, week["event"], week["total"]))
+    current = managers.withColumn("sums", no_sums)
+    for event in map(F.lit, events):
+        week = F.struct(event.alias("event"), F.sum(_stake(F.col("manager"), event)).alias("total"))
+        sums = current.groupBy(*LEAGUE).agg(F.array_append(F.first("sums"), week).alias("sums"))
+        current = join_summary(managers, sums, LEAGUE, "inner").withColumn("manager", replayed)
+    return current.drop("sums")

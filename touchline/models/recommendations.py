@@ -7,6 +7,7 @@ from touchline.functions.numbers import or_zero
 from touchline.models.features import CROWD_FEATURES, FORM_FEATURES, weekly_claims, with_player_features
 from touchline.models.linear import fit_predictor
 from touchline.operators.dedupe import top_per_group
+from touchline.operators.joins import join_summary
 from touchline.rules import LEAGUE, MANAGER, PLAYER_WEEK
 from touchline.runtime import materialize
 
@@ -78,7 +79,7 @@ def recommend(
     )
     merit = F.col("appeal") - NEED_WEIGHT * or_zero(F.try_element_at("weakest", F.col("element_type")))
     options = (
-        managers.join(materialize(shortlists), LEAGUE)
+        join_summary(managers, shortlists, LEAGUE, "inner")
         .withColumn("element", F.explode("shortlist"))
         .join(players, "element")
         .select(*MANAGER, "element", merit.alias("merit"))

@@ -2,29 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.functions.numbers import or_zero
+from touchline.operators.frequencies import frequencies, quantile, with_running_count
 
 # Keeps a bin count that is whole but for rounding error from gaining a bin.
 _ROUNDING_SLACK = 1e-9
 
 
-def _quartile(share: float, group) -> Column:
-    """The linearly interpolated quantile, from each distinct value's running count."""
-    position = (F.col("_size") - 1) * share
-    below, above = (
-        F.min(F.when(F.col("_through") > index, F.col("_value"))).over(group)
-        for index in (F.floor(position), F.ceil(position))
-    )
-    return below + (above - below) * (position - F.floor(position))
-
-
-def _automatic_bins(group) -> Column:
+def _automatic_bins(group: WindowSpec) -> Column:
     """The finer of Sturges' rule and the Freedman-Diaconis rule."""
-    spread = _quartile(0.75, group) - _quartile(0.25, group)
-    freedman_diaconis = F.try_divide(F.col("_range") * F.cbrt("_size"), 2 * spread)
+    first, third = (quantile(share, lambda value: F.min(value).over(group)) for share in (0.25, 0.75))
+    freedman_diaconis = F.try_divide(F.col("_range") * F.cbrt("_size"), 2 * (third - first))
     return F.ceil(F.greatest(F.log2("_size") + 1, freedman_diaconis) - _ROUNDING_SLACK)
 
 
@@ -38,19 +29,9 @@ def histogram(frame: DataFrame, value: str, within: Sequence[str], bins: int | N
     if bins is not None and bins < 1:
         raise ValueError("A histogram needs at least one bin.")
     group = Window.partitionBy(*within)
-    counts = (
-        frame.where(F.col(value).isNotNull())
-        .groupBy(*within, F.col(value).cast("bigint").alias("_value"))
-        .agg(F.count("*").alias("_rows"))
-        .withColumns(
-            {
-                "_through": F.sum("_rows").over(group.orderBy("_value")),
-                "_size": F.sum("_rows").over(group),
-                "_low": F.min("_value").over(group),
-                "_range": F.max("_value").over(group) - F.min("_value").over(group),
-            }
-        )
-    )
+    counted = frequencies(frame.dropna(subset=value), within, F.col(value).cast("bigint"))
+    lowest, highest = F.min("_value").over(group), F.max("_value").over(group)
+    counts = with_running_count(counted, within).withColumns({"_low": lowest, "_range": highest - lowest})
     low, span, bin_count = F.col("_low"), F.col("_range"), F.col("_bins")
     chosen = F.when(span == 0, 1).otherwise(_automatic_bins(group) if bins is None else F.lit(bins))
     # Whole-number division puts a value that lies exactly on an edge into the upper bin.

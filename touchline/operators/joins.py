@@ -1,16 +1,27 @@
-"""Joins in which a null key is a value like any other."""
+"""Joins for null keys and for hot keys."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.runtime import materialize
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *also: Column) -> DataFrame:
     """Join on equally named keys, matching null with null as ``groupBy`` does; keeps the left keys."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    return left.join(right.withColumnsRenamed(renamed), [*matches, *also], how).drop(*renamed.values())
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join rows, of which one key may hold any share, to a table that was just grouped by those keys.
+
+    Spark would keep the grouping's partitions and so could not split a hot key. The summary is
+    written first: a small one is then broadcast, and a large one takes a shuffle that Spark splits.
+    """
+    return join_null_safe(rows, materialize(summary), keys, how)
 
 
 def replace_keys(base: DataFrame, replacements: DataFrame, keys: Sequence[str]) -> DataFrame:

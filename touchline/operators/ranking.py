@@ -11,8 +11,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import join_null_safe
-from touchline.operators.sizing import by_group_size
+from touchline.operators.frequencies import frequencies
+from touchline.operators.joins import join_null_safe, join_summary
+from touchline.operators.sizing import by_group_size, gather
 from touchline.runtime import materialize
 
 
@@ -58,56 +59,86 @@ def with_overall_ranks(frame: DataFrame, ranks: Sequence[Rank]) -> DataFrame:
     return _by_lookup(frame, [], ranks)
 
 
-def _by_window(frame: DataFrame, within: Sequence[str], columns: Sequence[Rank | Total]) -> DataFrame:
-    def evaluate(spec: Rank | Total) -> Column:
-        group = Window.partitionBy(*within, *spec.per)
-        if isinstance(spec, Total):
-            return spec.aggregate.over(group)
-        value = F.col(f"_{spec.name}")
-        ordered = group.orderBy(value.desc_nulls_last())
-        first_tied, last_tied = F.rank().over(ordered), F.count("*").over(ordered)
-        return F.when(value.isNotNull(), (first_tied + last_tied) / 2)
-
-    values = [spec.value.alias(f"_{spec.name}") for spec in columns if isinstance(spec, Rank)]
-    grouped = frame.repartition(*within).select("*", *values)
-    return grouped.select(*frame.columns, *[evaluate(spec).alias(spec.name) for spec in columns])
+def _of_type(kind: type, columns: Sequence[Rank | Total]) -> list:
+    return [spec for spec in columns if isinstance(spec, kind)]
 
 
-def _by_lookup(frame: DataFrame, within: Sequence[str], columns: Sequence[Rank | Total]) -> DataFrame:
-    """Join small written lookup tables, which Spark broadcasts if their files are small enough."""
-    result = frame
-    totals = [spec for spec in columns if isinstance(spec, Total)]
-    for per in dict.fromkeys(total.per for total in totals):
-        aggregates = [total.aggregate.alias(total.name) for total in totals if total.per == per]
-        lookup = materialize(frame.groupBy(*within, *per).agg(*aggregates))
-        result = join_null_safe(result, lookup, [*within, *per], "left")
+def _narrowing(ranks: Sequence[Rank]) -> list[str]:
+    return list(dict.fromkeys(key for rank in ranks for key in rank.per))
 
-    ranks = [spec for spec in columns if isinstance(spec, Rank)]
-    ranked_values = materialize(_rank_distinct_values(frame, within, ranks)) if ranks else None
-    for number, rank in enumerate(ranks):
-        keys = [*within, *rank.per, "_value"]
-        lookup = ranked_values.where(F.col("_number") == number).select(*keys, F.col("_rank").alias(rank.name))
-        result = join_null_safe(result.withColumn("_value", rank.value), lookup, keys, "left")
-    return result.select(*frame.columns, *[spec.name for spec in columns])
 
+def _cells(ranks: Sequence[Rank]) -> tuple[Column, list[str]]:
+    """A generator of one ``_value`` per rank, and its columns that tell the rankings of a group apart.
 
-def _rank_distinct_values(frame: DataFrame, within: Sequence[str], ranks: Sequence[Rank]) -> DataFrame:
-    """The rank of each distinct value, for all ``ranks`` in one pass. The window sees no repeated value."""
-    narrowing = list(dict.fromkeys(key for rank in ranks for key in rank.per))
+    In this long form any number of ranks share one sort and one window.
+    """
+    narrowing = _narrowing(ranks)
     cells = [
         F.struct(
             F.lit(number).alias("_number"),
-            *[(F.col(key) if key in rank.per else F.lit(None)).alias(key) for key in narrowing],
+            *[(F.col(key) if key in rank.per else F.lit(None)).alias(f"_per_{key}") for key in narrowing],
             rank.value.alias("_value"),
         )
         for number, rank in enumerate(ranks)
     ]
-    group = [*within, "_number", *narrowing]
-    counts = (
-        frame.select(*within, F.inline(F.array(*cells)))
-        .where(F.col("_value").isNotNull())
-        .groupBy(*group, "_value")
-        .agg(F.count("*").alias("_tied"))
+    return F.inline(F.array(*cells)), ["_number", *[f"_per_{key}" for key in narrowing]]
+
+
+def _mean_position(value: Column, group: Sequence[str]) -> Column:
+    ordered = Window.partitionBy(*group).orderBy(value.desc_nulls_last())
+    first_tied, last_tied = F.rank().over(ordered), F.count("*").over(ordered)
+    return F.when(value.isNotNull(), (first_tied + last_tied) / 2)
+
+
+def _several_ranks(gathered: DataFrame, within: Sequence[str], ranks: Sequence[Rank]) -> DataFrame:
+    """Unfold each row into a cell per rank, rank the cells, and fold them back, all inside one task.
+
+    Sorting the rows first leaves the many more cells nearly in order.
+    """
+    cells, ranking = _cells(ranks)
+    folded = [F.max(F.when(F.col("_number") == n, F.col("_rank"))).alias(rank.name) for n, rank in enumerate(ranks)]
+    return (
+        gathered.sortWithinPartitions(*within, *_narrowing(ranks))
+        .withColumn("_row", F.monotonically_increasing_id())
+        .select("*", cells)
+        .withColumn("_rank", _mean_position(F.col("_value"), [*within, *ranking]))
+        .groupBy("_row", *gathered.columns)
+        .agg(*folded)
     )
-    last_tied = F.sum("_tied").over(Window.partitionBy(*group).orderBy(F.desc("_value")))
-    return counts.select(*group, "_value", (last_tied - (F.col("_tied") - 1) / 2).alias("_rank"))
+
+
+def _by_window(frame: DataFrame, within: Sequence[str], columns: Sequence[Rank | Total]) -> DataFrame:
+    rows, ranks = gather(frame, within), _of_type(Rank, columns)
+    if len(ranks) > 1:
+        rows = _several_ranks(rows, within, ranks)
+    elif ranks:
+        rows = rows.withColumn(ranks[0].name, _mean_position(ranks[0].value, [*within, *ranks[0].per]))
+    for total in _of_type(Total, columns):
+        rows = rows.withColumn(total.name, total.aggregate.over(Window.partitionBy(*within, *total.per)))
+    return rows.select(*frame.columns, *[spec.name for spec in columns])
+
+
+def _by_lookup(frame: DataFrame, within: Sequence[str], columns: Sequence[Rank | Total]) -> DataFrame:
+    """Join small written lookup tables, which Spark broadcasts if their files are small enough."""
+    rows, totals, ranks = frame, _of_type(Total, columns), _of_type(Rank, columns)
+    for per in dict.fromkeys(total.per for total in totals):
+        aggregates = [total.aggregate.alias(total.name) for total in totals if total.per == per]
+        rows = join_summary(rows, frame.groupBy(*within, *per).agg(*aggregates), [*within, *per], "left")
+
+    ranked_values = materialize(_rank_distinct_values(frame, within, ranks)) if ranks else None
+    for number, rank in enumerate(ranks):
+        keys = [*within, *rank.per]
+        own = ranked_values.where(F.col("_number") == number)
+        lookup = own.select(*within, *[f"_per_{key}" for key in rank.per], "_value", "_rank")
+        same_value = rank.value == F.col("_value")
+        rows = join_null_safe(rows, lookup.toDF(*keys, "_value", rank.name), keys, "left", same_value).drop("_value")
+    return rows.select(*frame.columns, *[spec.name for spec in columns])
+
+
+def _rank_distinct_values(frame: DataFrame, within: Sequence[str], ranks: Sequence[Rank]) -> DataFrame:
+    """The rank of each distinct value, from its count. The window never sees a value twice."""
+    cells, ranking = _cells(ranks)
+    group = [*within, *ranking]
+    counted = frequencies(frame.select(*within, cells).dropna(subset="_value"), group, F.col("_value"))
+    last_tied = F.sum("_rows").over(Window.partitionBy(*group).orderBy(F.desc("_value")))
+    return counted.select(*group, "_value", (last_tied - (F.col("_rows") - 1) / 2).alias("_rank"))

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import join_null_safe
+from touchline.operators.joins import join_null_safe, join_summary
 from touchline.operators.sizing import by_group_size
 from touchline.runtime import materialize
 
@@ -25,7 +25,7 @@ def number_across_tasks(frame: DataFrame, keys: Sequence[str], order: Order, nam
     rows_before = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_slice")) - F.col("_rows")
     offsets = sizes.select(*slice_keys, rows_before.alias("_offset"))
     placed = sliced.withColumn("_place", F.row_number().over(Window.partitionBy(*slice_keys).orderBy(*order)))
-    numbered = join_null_safe(placed, materialize(offsets), slice_keys, "inner")
+    numbered = join_summary(placed, offsets, slice_keys, "inner")
     return numbered.select(*frame.columns, (F.col("_offset") + F.col("_place")).alias(name))
 
 
@@ -50,6 +50,7 @@ def with_previous(
     value: str,
     name: str,
     sized_by: DataFrame | None = None,
+    row_weight: int = 1,
 ) -> DataFrame:
     """Append the ``value`` of the row before, as ``name``; null for the first row of a group."""
 
@@ -61,4 +62,4 @@ def with_previous(
         handed_on = numbered.select(*keys, (F.col("_number") + 1).alias("_number"), F.col(value).alias(name))
         return join_null_safe(numbered, handed_on, [*keys, "_number"], "left").drop("_number")
 
-    return by_group_size(frame, keys, small=by_window, large=by_number, sized_by=sized_by)
+    return by_group_size(frame, keys, small=by_window, large=by_number, sized_by=sized_by, row_weight=row_weight)

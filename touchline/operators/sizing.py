@@ -43,6 +43,12 @@ def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return frame.repartition(tasks, *keys) if size <= SMALL_INPUT_BYTES and tasks > 1 else frame
 
 
+def gather(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each group's rows into one partition. Only for groups whose size is bounded or checked."""
+    shared = spread(frame, keys)
+    return frame.repartition(*keys) if shared is frame else shared
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task may be given."""
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
@@ -54,6 +60,7 @@ def by_group_size(
     small: Transform,
     large: Transform,
     sized_by: DataFrame | None = None,
+    row_weight: int = 1,
 ) -> DataFrame:
     """Send ordinary groups through ``small`` and oversized ones through ``large``, and unite the results.
 
@@ -61,10 +68,11 @@ def by_group_size(
     ``large`` must give the same result without doing so. One count per group decides.
 
     If ``frame`` is costly to compute, pass a plain table whose groups are at least as large as
-    ``sized_by``. It is counted instead, and ``frame`` is computed only once.
+    ``sized_by``. It is counted instead, and ``frame`` is computed only once. Rows that hold
+    arrays can be made to count ``row_weight`` times.
     """
     counted = (frame if sized_by is None else sized_by).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    oversized = counted.where(F.col("_rows") > max_group_rows(frame.sparkSession)).select(*keys)
+    oversized = counted.where(F.col("_rows") * row_weight > max_group_rows(frame.sparkSession)).select(*keys)
     if oversized.isEmpty():
         return small(frame)
     oversized = materialize(oversized)

@@ -1,16 +1,22 @@
-"""Exact grouped statistics, for one set of keys or for every non-empty subset of them."""
+"""Exact grouped statistics, for one set of keys or for every non-empty subset of them.
 
-from collections.abc import Mapping, Sequence
+Results have a column ``<measure>_<statistic>`` for each statistic, and nulls are ignored.
+``statistics`` maps measures to names from ``STATISTICS``. A plain list of names applies to every
+column that is not a key and has a suitable type. Booleans count as 0 and 1.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from touchline.functions.numbers import sum_or_zero
-from touchline.operators.joins import join_null_safe
-from touchline.operators.sizing import by_group_size
+from touchline.functions.numbers import or_zero, sum_or_zero
+from touchline.operators.frequencies import frequencies, quantile, with_running_count
+from touchline.operators.reshape import stack
+from touchline.operators.sizing import by_group_size, gather
 
 # These fit in a fixed-size buffer, whatever the size of the group.
 _RUNNING = {"sum": sum_or_zero, "max": F.max, "min": F.min, "count": F.count, "mean": F.avg, "std": F.std}
@@ -19,104 +25,117 @@ DEFAULT_STATISTICS = ("sum", "max", "min", "mean", "median", "nunique", "std")
 _FOR_ANY_TYPE = ("count", "nunique")
 
 Statistics = Sequence[str] | Mapping[str, Sequence[str]]
-_Wanted = list[tuple[str, str]]
+_Wanted = dict[str, Sequence[str]]
 
 
-def with_subset_levels(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Repeat each row for every non-empty subset of ``keys``, with the keys outside the subset blanked.
+def with_levels(frame: DataFrame, subsets: Sequence[Sequence[str]]) -> DataFrame:
+    """Repeat each row for every subset of keys, with the keys outside the subset blanked.
 
     ``level`` names the subset, like ``entry_event``. A row is left out of the subsets in which it
     has a null key, so a null in the result always means "not part of this level".
     """
-    levels = {"_".join(subset): subset for n in range(len(keys)) for subset in combinations(keys, n + 1)}
+    levels = {"_".join(subset): subset for subset in subsets}
     expanded = frame.withColumn("level", F.explode(F.lit(list(levels))))
-    for key in keys:
+    for key in dict.fromkeys(key for subset in subsets for key in subset):
         used = F.col("level").isin([level for level, subset in levels.items() if key in subset])
         expanded = expanded.where(~used | F.col(key).isNotNull()).withColumn(key, F.when(used, F.col(key)))
     return expanded
 
 
+def all_subsets(keys: Sequence[str]) -> list[tuple[str, ...]]:
+    return [subset for size in range(1, len(keys) + 1) for subset in combinations(keys, size)]
+
+
 def sum_subsets(
     frame: DataFrame, keys: Sequence[str], measures: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
-    """Sum ``measures`` for every non-empty subset of ``keys``, in one pass."""
+    """Sum ``measures`` for every non-empty subset of ``keys``; ``within`` is part of every group."""
     sums = [sum_or_zero(measure).alias(measure) for measure in measures]
-    return with_subset_levels(frame, keys).groupBy("level", *within, *keys).agg(*sums)
+    return with_levels(frame, all_subsets(keys)).groupBy("level", *within, *keys).agg(*sums)
 
 
-def describe_subsets(
-    frame: DataFrame,
-    keys: Sequence[str],
-    statistics: Statistics = DEFAULT_STATISTICS,
-    within: Sequence[str] = (),
-    few_groups: bool = False,
-) -> DataFrame:
-    """:func:`describe` for every non-empty subset of ``keys``; ``within`` is part of every group."""
-    return describe(with_subset_levels(frame, keys), ["level", *within, *keys], statistics, few_groups)
+def describe(frame: DataFrame, keys: Sequence[str], statistics: Statistics = DEFAULT_STATISTICS) -> DataFrame:
+    """The statistics of each group.
 
+    Medians and distinct counts of ordinary groups come from the group's sorted values, and those
+    of oversized groups from frequency tables.
+    """
+    frame, wanted = _prepare(frame, keys, statistics)
+    if all(statistic in _RUNNING for listed in wanted.values() for statistic in listed):
+        return frame.groupBy(*keys).agg(*_columns(wanted, _RUNNING))
 
-def describe(
-    frame: DataFrame,
-    keys: Sequence[str],
-    statistics: Statistics = DEFAULT_STATISTICS,
-    few_groups: bool = False,
-) -> DataFrame:
-    """One row per group with a column ``<measure>_<statistic>`` for each statistic, ignoring nulls.
+    def from_frequencies(rows: DataFrame) -> DataFrame:
+        return _from_frequencies({name: frequencies(rows, keys, F.col(name)) for name in wanted}, keys, wanted)
 
-    ``statistics`` maps measures to names from ``STATISTICS``. A plain list of names applies to every
-    column that is not a key and has a suitable type. Booleans count as 0 and 1.
+    from_sorted_values = partial(_from_sorted_values, keys=keys, wanted=wanted)
+    return by_group_size(frame, keys, small=from_sorted_values, large=from_frequencies)
 
-    Medians and distinct counts of ordinary groups come from the group's sorted values, and those of
-    oversized groups from counts per distinct value. ``few_groups`` takes the latter way for all
-    groups without measuring them.
+
+def describe_subsets(
+    frame: DataFrame, keys: Sequence[str], statistics: Statistics = DEFAULT_STATISTICS
+) -> DataFrame:
+    """The statistics for every non-empty subset of ``keys``, which should not be nearly unique.
+
+    Values are counted once, for all keys together. Those counts are partitioned by value and only
+    then repeated for each subset, so the repeats are summed without another shuffle.
     """
-    wanted = _resolve(frame, keys, statistics)
-    flags = {name for name, _ in wanted if isinstance(frame.schema[name].dataType, BooleanType)}
-    if flags:
-        frame = frame.withColumns({name: F.col(name).cast("int") for name in flags})
-    from_counts = partial(_from_counts, keys=keys, wanted=wanted)
-    if few_groups or all(statistic in _RUNNING for _, statistic in wanted):
-        described = from_counts(frame)
-    else:
-        from_sorted_values = partial(_from_sorted_values, keys=keys, wanted=wanted)
-        described = by_group_size(frame, keys, small=from_sorted_values, large=from_counts)
-    return described.select(*keys, *[f"{name}_{statistic}" for name, statistic in wanted])
+    frame, wanted = _prepare(frame, keys, statistics)
+    group = ["level", *keys]
+
+    def counted(name: str) -> DataFrame:
+        finest = gather(frequencies(frame, keys, F.col(name)), ["_value"])
+        return with_levels(finest, all_subsets(keys)).groupBy(*group, "_value").agg(F.sum("_rows").alias("_rows"))
 
+    return _from_frequencies({name: counted(name) for name in wanted}, group, wanted)
 
-def _resolve(frame: DataFrame, keys: Sequence[str], statistics: Statistics) -> _Wanted:
+
+def describe_single_rows(
+    frame: DataFrame, keys: Sequence[str], statistics: Statistics = DEFAULT_STATISTICS
+) -> DataFrame:
+    """What :func:`describe` gives when no two rows share their ``keys``, without grouping."""
+    frame, wanted = _prepare(frame, keys, statistics)
+    of_one = {
+        "sum": or_zero,
+        **dict.fromkeys(["max", "min"], F.col),
+        **dict.fromkeys(["mean", "median"], lambda name: F.col(name).cast("double")),
+        **dict.fromkeys(["count", "nunique"], lambda name: F.isnotnull(name).cast("bigint")),
+        "std": lambda _: F.lit(None).cast("double"),
+    }
+    return frame.select(*keys, *_columns(wanted, of_one))
+
+
+def _prepare(frame: DataFrame, keys: Sequence[str], statistics: Statistics) -> tuple[DataFrame, _Wanted]:
+    types = {field.name: field.dataType for field in frame.schema}
     if isinstance(statistics, Mapping):
-        wanted = [(name, statistic) for name, listed in statistics.items() for statistic in listed]
-        named = {statistic for _, statistic in wanted}
+        wanted, named = statistics, {statistic for listed in statistics.values() for statistic in listed}
     else:
-        named = set(statistics)
-        wanted = [
-            (field.name, statistic)
-            for field in frame.schema
-            if field.name not in keys
-            for statistic in statistics
-            if statistic in _FOR_ANY_TYPE or isinstance(field.dataType, (NumericType, BooleanType))
-        ]
+        for_any_type, named = [name for name in statistics if name in _FOR_ANY_TYPE], set(statistics)
+        wanted = {
+            name: statistics if isinstance(data_type, (NumericType, BooleanType)) else for_any_type
+            for name, data_type in types.items()
+            if name not in keys
+        }
     if unknown := sorted(named - set(STATISTICS)):
         raise ValueError(f"Unknown statistic(s) {', '.join(unknown)}; choose from {', '.join(STATISTICS)}.")
-    if not wanted:
-        raise ValueError("There is no column to describe.")
-    return wanted
+    wanted = {name: listed for name, listed in wanted.items() if listed}
+    if not wanted or not wanted.keys().isdisjoint(keys):
+        raise ValueError("Describe at least one column, and none that is a key.")
+    flags = {name: F.col(name).cast("int") for name in wanted if isinstance(types[name], BooleanType)}
+    return frame.withColumns(flags) if flags else frame, wanted
 
 
-def _aggregates(wanted: _Wanted, functions: Mapping) -> list[Column]:
-    return [functions[stat](name).alias(f"{name}_{stat}") for name, stat in wanted if stat in functions]
+def _names(wanted: _Wanted) -> list[str]:
+    return [f"{name}_{statistic}" for name, listed in wanted.items() for statistic in listed]
 
 
-def _from_counts(frame: DataFrame, keys: Sequence[str], wanted: _Wanted) -> DataFrame:
-    """Distinct counts shuffle by value and medians keep one counter per distinct value.
-
-    The two are aggregated apart, or Spark would carry a median buffer for every distinct value.
-    """
-    passes = _aggregates(wanted, {**_RUNNING, "median": F.median}), _aggregates(
-        wanted, {"nunique": F.count_distinct}
-    )
-    first, *second = [frame.groupBy(*keys).agg(*aggregates) for aggregates in passes if aggregates]
-    return join_null_safe(first, second[0], keys, "inner") if second else first
+def _columns(wanted: _Wanted, functions: Mapping[str, Callable[[str], Column]]) -> list[Column]:
+    """Those of the wanted statistics that ``functions`` can compute."""
+    return [
+        functions[statistic](name).alias(f"{name}_{statistic}")
+        for name, listed in wanted.items()
+        for statistic in listed
+        if statistic in functions
+    ]
 
 
 def _middle(sorted_values: str) -> Column:
@@ -131,8 +150,32 @@ def _count_different(values: str) -> Column:
 
 def _from_sorted_values(frame: DataFrame, keys: Sequence[str], wanted: _Wanted) -> DataFrame:
     """Rows are shuffled as they are, because for small groups they are narrower than the buffers."""
-    listed = dict.fromkeys(name for name, statistic in wanted if statistic not in _RUNNING)
-    lists = [F.sort_array(F.collect_list(name)).alias(name) for name in listed]
-    groups = frame.repartition(*keys).groupBy(*keys).agg(*_aggregates(wanted, _RUNNING), *lists)
-    from_lists = _aggregates(wanted, {"median": _middle, "nunique": _count_different})
-    return groups.select("*", *from_lists).drop(*listed)
+    lists = [F.sort_array(F.collect_list(name)).alias(name) for name in wanted]
+    groups = gather(frame, keys).groupBy(*keys).agg(*_columns(wanted, _RUNNING), *lists)
+    from_lists = _columns(wanted, {"median": _middle, "nunique": _count_different})
+    return groups.select("*", *from_lists).select(*keys, *_names(wanted))
+
+
+def _from_frequencies(counted: Mapping[str, DataFrame], keys: Sequence[str], wanted: _Wanted) -> DataFrame:
+    """Each measure is summarized from its own frequency table, and the summaries are laid side by side."""
+    value, rows, group = F.col("_value"), F.col("_rows"), Window.partitionBy(*keys)
+    size, mass = F.sum(rows), F.sum(value.cast("double") * rows)
+    weighted = {
+        "sum": sum_or_zero(value * rows),
+        "max": F.max(value),
+        "min": F.min(value),
+        "count": size,
+        "mean": F.try_divide(mass, size),
+        "std": F.sqrt(F.try_divide(F.sum((value - F.col("_mean")) ** 2 * rows), size - 1)),
+        "median": quantile(0.5),
+        "nunique": F.count(value),
+    }
+
+    def summarized(name: str) -> DataFrame:
+        table = with_running_count(counted[name], keys) if "median" in wanted[name] else counted[name]
+        if "std" in wanted[name]:
+            table = table.withColumn("_mean", F.try_divide(mass.over(group), size.over(group)))
+        return table.groupBy(*keys).agg(*[weighted[kind].alias(f"{name}_{kind}") for kind in wanted[name]])
+
+    side_by_side = [F.max(name).alias(name) for name in _names(wanted)]
+    return stack(map(summarized, wanted)).groupBy(*keys).agg(*side_by_side)

@@ -26,7 +26,7 @@ def chart_tables_run(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    excluded_gameweeks: Sequence[int] = CANCELLED_GAMEWEEKS,
+    excluded_gameweeks: Sequence[int] | None = CANCELLED_GAMEWEEKS,
     export_csv: bool = False,
 ) -> DataFrame:
     """Write the tables behind every league's heat maps, line charts and histogram; return control totals.
@@ -85,7 +85,7 @@ def score_distribution(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    excluded_gameweeks: Sequence[int] = CANCELLED_GAMEWEEKS,
+    excluded_gameweeks: Sequence[int] | None = CANCELLED_GAMEWEEKS,
     bins: int | None = None,
 ) -> DataFrame:
     """Write a histogram of each league's gameweek scores, without cancelled gameweeks."""

@@ -22,13 +22,7 @@ DRAFT_EXPORT = "initial_draft_picks_choices.csv"
 DRAFT_EXPORT_COLUMNS: Columns = {**schemas.CHOICE, "choice_time": TEXT, "entry_name": TEXT, "player_last_name": TEXT}
 TRANSACTIONS_EXPORT = "transactions_transactions.csv"
 
-UNPACKED_KINDS = (
-    documents.BOOTSTRAP,
-    documents.TRANSACTIONS,
-    documents.LEAGUE_DETAILS,
-    documents.OWNERSHIP,
-    documents.DRAFT,
-)
+UNPACKED_KINDS = ("bootstrap", "transactions", "league", "element_status", "choices")
 
 
 def document_inventory(spark: SparkSession, source: str) -> DataFrame:
@@ -76,9 +70,14 @@ def json_unpack_tables(
     keys: Sequence[str] | None = None,
     names: Sequence[str] | None = None,
     prefix: bool = True,
+    kinds: Sequence[str] = UNPACKED_KINDS,
 ) -> DataFrame:
-    """Write a table with inferred columns for each top-level key; return each one's size and fields."""
-    current = current_documents(landed_files(spark, source, UNPACKED_KINDS), *UNPACKED_KINDS)
+    """Write a table with inferred columns for each top-level key; return each one's size and fields.
+
+    Unlike the extract job, this keeps every field that the documents of the named ``kinds`` have.
+    """
+    chosen = [documents.KINDS_BY_NAME[name] for name in kinds]
+    current = current_documents(landed_files(spark, source, chosen), *chosen)
     written = write_unpacked(table_records(current, keys, names, prefix), Output(spark, target))
     rows = [
         unpacked.table.select(

@@ -18,8 +18,9 @@ from touchline.ingest import extracts
 from touchline.ingest.intake import intake
 from touchline.ingest.merge import last_word, replace_groups, upsert
 from touchline.operators.changes import UPDATED
+from touchline.operators.dedupe import distinct_within
+from touchline.operators.joins import join_summary
 from touchline.operators.reshape import highest, stack
-from touchline.operators.sizing import spread
 from touchline.plans.managers import summary_inputs
 from touchline.rules import LEAGUE, SQUAD
 from touchline.runtime import materialize
@@ -71,7 +72,7 @@ def squad_replace_merge(spark: SparkSession, source: str, target: str | None = N
     A document without a usable pick leaves the stored squad as it is.
     """
     output, stored = Output(spark, target), Tables(spark, source).manager_picks
-    table = _stored_table(output, "manager_picks", SQUAD, spread(stored, SQUAD).distinct())
+    table = _stored_table(output, "manager_picks", SQUAD, distinct_within(stored, SQUAD))
     with _arrivals(source, output, extracts.MANAGER_PICKS, key=SQUAD) as documents:
         merged = replace_groups(table, extracts.MANAGER_PICKS.rows(documents).dropna(subset=["slot", "element"]))
     in_slot_order = F.sort_array(F.collect_list(F.struct("slot", "element")))
@@ -103,7 +104,7 @@ def manager_summary_refresh(
     touched = materialize(stack([arrived.history, arrived.picks, arrived.transactions]).distinct())
     affected = inputs.narrowed(lambda rows: rows.join(touched, SQUAD, "left_semi"))
     metrics.write_patch(managers.measure_gameweeks(affected))
-    leagues = metrics.read().join(touched.select(*LEAGUE).distinct(), LEAGUE, "left_semi")
+    leagues = join_summary(metrics.read(), touched.select(*LEAGUE).distinct(), LEAGUE, "left_semi")
     ranks = [*managers.GAMEWEEK_RANKS.values(), *managers.SEASON_RANKS.values()]
     ranked = managers.rank_gameweeks(leagues, sized_by=inputs.history)
     return upsert(summary, ranked, {UPDATED: managers.METRICS, RERANKED: ranks})

@@ -39,13 +39,13 @@ class SeasonRun:
         leagues: Sequence[int] | None = None,
         first_gameweek: int | None = None,
         last_gameweek: int | None = None,
-        excluded_gameweeks: Sequence[int] = CANCELLED_GAMEWEEKS,
+        excluded_gameweeks: Sequence[int] | None = CANCELLED_GAMEWEEKS,
         export_csv: bool = True,
     ):
         self.spark, self.source, self.folder = spark, str(source), Output(spark, target).folder
         self.leagues = None if leagues is None else sorted(leagues)
         self.first_gameweek, self.last_gameweek = first_gameweek, last_gameweek
-        self.excluded_gameweeks, self.export_csv = sorted(excluded_gameweeks), export_csv
+        self.excluded_gameweeks, self.export_csv = excluded_gameweeks and sorted(excluded_gameweeks), export_csv
         settings = [self.leagues, first_gameweek, last_gameweek, self.excluded_gameweeks, export_csv]
         self.fingerprint = json.dumps([self.source, landing_signature(spark, source), settings])
 
@@ -108,7 +108,7 @@ def season_refresh(
     leagues: Sequence[int] | None = None,
     first_gameweek: int | None = None,
     last_gameweek: int | None = None,
-    excluded_gameweeks: Sequence[int] = CANCELLED_GAMEWEEKS,
+    excluded_gameweeks: Sequence[int] | None = CANCELLED_GAMEWEEKS,
     export_csv: bool = True,
 ) -> DataFrame:
     """Run or resume extraction, analysis and chart tables; return the written manager summary.

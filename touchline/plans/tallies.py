@@ -1,6 +1,6 @@
 """One-step summaries of scores, transactions and the draft."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,11 +38,13 @@ def transaction_profile(
     keys: Sequence[str] = PROFILE_KEYS,
     statistics: Statistics = PROFILE_STATISTICS,
 ) -> DataFrame:
-    """Statistics of all leagues' transactions for every non-empty subset of ``keys``."""
-    transactions = Tables(spark, source).league_transactions.drop("id", "fetched_at").columns
-    measures = statistics if isinstance(statistics, dict) else transactions
-    once = _transactions(spark, source, *dict.fromkeys([*keys, *measures])).drop("id")
-    return describe_subsets(once, keys, statistics, few_groups=not set(keys) & set(MANAGER))
+    """Statistics of all leagues' transactions for every non-empty subset of ``keys``.
+
+    A plain list of ``statistics`` applies to ``priority``, ``entry`` and ``added``.
+    """
+    measures = statistics if isinstance(statistics, Mapping) else PROFILE_STATISTICS
+    once = _transactions(spark, source, *dict.fromkeys([*keys, *measures]))
+    return describe_subsets(once.drop("id"), keys, statistics)
 
 
 def league_week_points(spark: SparkSession, source: str) -> DataFrame:

@@ -16,13 +16,15 @@ T = TypeVar("T")
 
 CONCURRENT_JOBS = 8
 
-# Results never depend on these; they suit many small groups and well-compressed input.
+# Results never depend on these; they let Spark split hot keys and plan many small jobs quickly.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -7,7 +7,7 @@ its own file's header.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
@@ -60,7 +60,7 @@ def split_files(files: DataFrame) -> DataFrame:
     """
     kept = [name for name in files.columns if name != "body"]
     lines = spread(files, kept).select(*kept, csv_text.records(F.col("body")).alias("lines"))
-    headed = lines.withColumn("header", F.transform(csv_text.fields(F.get("lines", 0)), csv_text.unquote))
+    headed = lines.withColumn("header", csv_text.fields(F.get("lines", 0)))
     after_header = F.slice("lines", 2, F.greatest(F.size("lines"), F.lit(1)))
     records = headed.select(*kept, "header", F.posexplode(after_header).alias("record_number", "record"))
     return records.withColumns(
@@ -68,7 +68,7 @@ def split_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _fits_header():
+def _fits_header() -> Column:
     return F.size("fields") == F.size("header")
 
 
@@ -82,7 +82,7 @@ def infer_columns(records: DataFrame) -> Columns:
     """Give each named column the narrowest type that all of its values fit."""
     candidates = [BIGINT, DOUBLE, BOOLEAN]
     cells = records.where(_fits_header()).select(F.posexplode(F.arrays_zip("header", "fields")))
-    value = csv_text.unquote(F.col("col.fields"))
+    value = F.col("col.fields")
     fits = [F.count(csv_text.parse(value, data_type)) for data_type in candidates]
     profile = (
         cells.where(F.col("col.header").isNotNull())
@@ -107,8 +107,8 @@ def typed_records(records: DataFrame, columns: Columns | None = None, keep: Sequ
     if columns is None:
         columns = {name: kind for name, kind in infer_columns(records).items() if name not in keep}
 
-    def cell(name: str):
-        return csv_text.unquote(F.get("fields", (F.array_position("header", name) - 1).cast("int")))
+    def cell(name: str) -> Column:
+        return F.get("fields", (F.array_position("header", name) - 1).cast("int"))
 
     typed = [csv_text.parse(cell(name), data_type).alias(name) for name, data_type in columns.items()]
     return records.where(_fits_header()).select(*keep, *typed)

@@ -91,6 +91,7 @@ GAME_KINDS = (*SUMMARY_KINDS, PLAYER, GAMEWEEK)
 LEAGUE_WIDE_KINDS = (TRANSACTIONS, LEAGUE_DETAILS, OWNERSHIP, DRAFT, TRADES)
 LEAGUE_KINDS = (*LEAGUE_WIDE_KINDS, MANAGER_HISTORY, MANAGER_PICKS)
 ALL_KINDS = (*GAME_KINDS, *LEAGUE_KINDS)
+KINDS_BY_NAME = {kind.name: kind for kind in ALL_KINDS}
 
 
 def is_kind(*kinds: DocumentKind) -> Column:

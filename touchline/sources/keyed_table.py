@@ -18,6 +18,7 @@ from touchline.operators.joins import replace_keys
 from touchline.sources.filesystem import StoragePath
 
 MARKER = "_COMMITTED"
+MAX_PATCHES = 32
 _FOLDER_NAME = re.compile(r"v([0-9]+)-(full|patch)")
 
 
@@ -31,12 +32,22 @@ class Version(NamedTuple):
 
 
 class KeyedTable:
-    """The table in ``folder``. A key may own several rows. One writer at a time."""
-
-    def __init__(self, folder: StoragePath, key: Sequence[str], schema: StructType | None = None):
+    """The table in ``folder``. A key may own several rows. One writer at a time.
+
+    Superseded versions stay for readers that still use them; expire them with the storage's own tools.
+    """
+
+    def __init__(
+        self,
+        folder: StoragePath,
+        key: Sequence[str],
+        schema: StructType | None = None,
+        max_patches: int = MAX_PATCHES,
+    ):
         self.folder = folder
         self.key = list(key)
         self.schema = schema
+        self.max_patches = max_patches
 
     def versions(self) -> list[Version]:
         """The committed versions that make up the current table, oldest first."""
@@ -76,7 +87,9 @@ class KeyedTable:
     def write_patch(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Replace the rows of every key in ``rows``, and return them as written."""
         number = self.last_number() + 1 if number is None else number
-        return self._commit(rows, Version(number, is_full=False))
+        written = self._commit(rows, Version(number, is_full=False))
+        self.compact(self.max_patches)
+        return written
 
     def compact(self, max_patches: int = 0) -> None:
         """Fold the patches into a full version once there are more than ``max_patches`` of them."""

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.sources.filesystem import StoragePath
-from touchline.sources.keyed_table import KeyedTable
-
-MAX_PATCHES = 32
+from touchline.sources.keyed_table import MAX_PATCHES, KeyedTable
 
 
 class LiveTable:
@@ -21,9 +19,8 @@ class LiveTable:
 
     def __init__(self, updates: DataFrame, key: Sequence[str], folder: StoragePath, max_patches: int = MAX_PATCHES):
         self.updates = updates
-        self.table = KeyedTable(folder / "table", key, updates.schema.toNullable())
+        self.table = KeyedTable(folder / "table", key, updates.schema.toNullable(), max_patches)
         self.checkpoint = folder / "checkpoint"
-        self.max_patches = max_patches
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the stream. Without a ``trigger`` it stops when all present input is done."""
@@ -54,4 +51,3 @@ class LiveTable:
         else:
             # The state stores commit a batch only if its rows are consumed.
             rows.write.format("noop").mode("append").save()
-        self.table.compact(self.max_patches)
