@@ -20,13 +20,7 @@ from touchline.operators.pagerank import page_rank
 from touchline.operators.ranking import Rank, Total, with_group_columns, with_overall_ranks
 from touchline.operators.reshape import fill_grid, pivot_values, with_zero_period
 from touchline.operators.sequences import with_previous, with_row_number
-from touchline.operators.statistics import (
-    STATISTICS,
-    describe,
-    describe_single_rows,
-    describe_subsets,
-    sum_subsets,
-)
+from touchline.operators.statistics import STATISTICS, describe, describe_single_rows, describe_subsets, sum_subsets
 from touchline.runtime import materialize
 
 

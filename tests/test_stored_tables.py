@@ -6,10 +6,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support.compare import assert_same_rows, rows_of
+from touchline.incremental.keyed_table import KeyedTable
 from touchline.plans import merges
 from touchline.runtime import materialize, shared_folder
 from touchline.sources.filesystem import StoragePath
-from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.output import Output
 
 

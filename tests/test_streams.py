@@ -10,10 +10,11 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.catalog import STATED_IN_SQL
 from tests.support.compare import assert_same_rows, rows_of, run_sql
-from tests.support.tables import as_arrow, read_table
+from tests.support.tables import as_arrow, fetches, read_table
+from touchline.incremental.keyed_table import KeyedTable
 from touchline.plans import live
+from touchline.rules import SQUAD
 from touchline.sources.filesystem import StoragePath
-from touchline.sources.keyed_table import KeyedTable
 from touchline.streaming.sink import LiveTable
 
 STREAMED_TABLES = {
@@ -71,16 +72,45 @@ def test_a_late_request_joins_two_sessions(spark, tmp_path):
     assert session_sizes() == [3, 1]
 
 
-def test_a_running_stream_compacts_its_table(spark, tmp_path):
+def test_a_document_without_picks_empties_the_squad(spark, tmp_path):
+    def kept(name: str, key: list[str]):
+        return KeyedTable(StoragePath(spark, str(tmp_path / "out" / name)), key).read()
+
+    squad = {"picks": [{"element": 7, "position": 1}, {"element": 8, "position": 12}]}
+    landed = fetches(
+        ("manager_1_1.json", squad),
+        ("manager_2_1.json", squad),
+        ("manager_1_1.json", {"picks": []}),
+        ("manager_2_1.json", "{"),
+    )
+    for arrivals in (landed[:2], landed[2:]):
+        deliver(tmp_path / "in", "league_files", arrivals)
+        live.stream_picks_ingest(spark, tmp_path / "in", tmp_path / "out", batches=1)
+    assert rows_of(kept("manager_picks", SQUAD), "entry", "element", "played") == [(2, 7, True), (2, 8, False)]
+    assert rows_of(kept("quarantine/table", ["file_id"]), "file_id", "verdict") == [(4, "malformed")]
+
+
+def test_a_running_stream_compacts_its_table_and_updates_what_is_derived(spark, tmp_path):
     for entry in range(4):
         deliver(tmp_path, "manager_history", [{"entry": entry}, {"entry": 0}])
     scores = spark.readStream.schema("entry bigint").option("maxFilesPerTrigger", 1)
     counts = scores.parquet(str(tmp_path / "manager_history.parquet")).groupBy("entry").count()
-    kept = LiveTable(counts, ["entry"], StoragePath(spark, str(tmp_path / "out")), max_patches=2)
-    query = kept.start(processingTime="0 seconds")
+    folder = StoragePath(spark, str(tmp_path))
+    kept = LiveTable(counts, ["entry"], folder / "counts", max_patches=2)
+    doubled = kept.derive(folder / "doubled", ["entry"], lambda rows: rows.selectExpr("entry", "count * 2 AS twice"))
+    query = kept.follow("0 seconds")
     try:
         query.processAllAvailable()
-        assert rows_of(kept.read()) == [(0, 5), (1, 1), (2, 1), (3, 1)]
+        assert rows_of(kept.table.read()) == [(0, 5), (1, 1), (2, 1), (3, 1)]
+        assert rows_of(doubled.table.read()) == [(0, 10), (1, 2), (2, 2), (3, 2)]
     finally:
         query.stop()
-    assert [version.is_full for version in kept.table.versions()] == [True, False]
+    for table in (kept.table, doubled.table):
+        assert [version.is_full for version in table.versions()] == [True, False]
+
+
+def test_a_table_without_its_checkpoint_is_not_continued(spark, tmp_path):
+    kept = LiveTable(spark.readStream.format("rate").load(), ["value"], StoragePath(spark, str(tmp_path)))
+    kept.table.write_full(spark.createDataFrame([], kept.table.schema))
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        kept.catch_up()

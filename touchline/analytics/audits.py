@@ -14,7 +14,7 @@ from touchline.functions.game import is_accepted, is_starter
 from touchline.functions.numbers import or_zero
 from touchline.operators.reshape import stack
 from touchline.operators.sizing import broadcast_if_small, spread
-from touchline.rules import LEAGUE_WEEK, MANAGER, POSITION_QUOTAS, SQUAD, SQUAD_SIZE, STARTERS
+from touchline.rules import BY_SQUAD, LEAGUE_WEEK, MANAGER, POSITION_QUOTAS, SQUAD, SQUAD_SIZE, STARTERS
 
 # For each table: the columns that identify a row, and those that refer to a player or a manager.
 REFERRING_COLUMNS = {
@@ -78,9 +78,9 @@ def faulty_squads(picks: DataFrame, players: DataFrame) -> DataFrame:
     """The squads that are repeated, incomplete, hold unknown players or do not field a legal side."""
     known = positions_of(players).where(F.col("position").isin(list(POSITION_QUOTAS)))
     squads = (
-        spread(picks.select(*SQUAD, "slot", "element"), SQUAD)
+        spread(picks.select(*SQUAD, "slot", "element"), BY_SQUAD)
         .join(broadcast_if_small(known), "element", "left")
-        .groupBy(*SQUAD)
+        .groupBy(*BY_SQUAD)
         .agg(F.count("*").alias("rows"), F.collect_set(F.struct("slot", "element", "position")).alias("held"))
         .withColumn("side", F.filter("held", lambda pick: is_starter(pick["slot"]))["position"])
     )

@@ -8,7 +8,7 @@ from touchline.functions.game import is_accepted
 from touchline.operators.cooccurrence import frequent_pairs
 from touchline.operators.pagerank import page_rank
 from touchline.operators.sizing import spread
-from touchline.rules import MANAGER, PLAYER_WEEK, SQUAD
+from touchline.rules import BY_SQUAD, MANAGER, PLAYER_WEEK, SQUAD
 
 # 2^14 registers give a standard error of 0.8%, which puts an error of 5% six deviations away.
 SKETCH_PRECISION = 14
@@ -43,8 +43,8 @@ def estimate_percentiles(history: DataFrame) -> DataFrame:
 
 def held_together(picks: DataFrame, min_share: float = MIN_PAIR_SHARE) -> DataFrame:
     """The pairs of footballers that share at least ``min_share`` of all squads, with exact counts."""
-    slots = spread(picks.select(*SQUAD, "element"), SQUAD)
-    squads = slots.groupBy(*SQUAD).agg(F.collect_set("element").alias("held")).select("held")
+    slots = spread(picks.select(*SQUAD, "element"), BY_SQUAD)
+    squads = slots.groupBy(*BY_SQUAD).agg(F.collect_set("element").alias("held")).select("held")
     return frequent_pairs(squads, min_share).toDF("element_a", "element_b", "squads", "total_squads")
 
 

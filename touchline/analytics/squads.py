@@ -10,7 +10,7 @@ from touchline.operators.ranking import Rank, with_group_columns
 from touchline.operators.reshape import stack
 from touchline.operators.sizing import broadcast_if_small
 from touchline.operators.statistics import sum_subsets
-from touchline.rules import LEAGUE, LEAGUE_WEEK, MANAGER, PLAYER_WEEK, SQUAD
+from touchline.rules import BY_SQUAD, LEAGUE, LEAGUE_WEEK, MANAGER, PLAYER_WEEK, SQUAD
 from touchline.sources.schemas import MATCH_FIGURES
 
 
@@ -47,7 +47,7 @@ def total_squads(picks: DataFrame, matches: DataFrame) -> DataFrame:
     sums = [sum_or_zero(name).alias(name) for name in figures]
     weekly = broadcast_if_small(matches.groupBy(*PLAYER_WEEK).agg(*sums))
     halves = (
-        distinct_picks(picks)
+        distinct_picks(picks, BY_SQUAD)
         .join(weekly, PLAYER_WEEK)
         .groupBy(*SQUAD, F.when(is_starter(), "played").otherwise("subs").alias("half"))
         .agg(*sums)

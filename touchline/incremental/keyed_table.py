@@ -18,6 +18,8 @@ from touchline.operators.joins import replace_keys
 from touchline.sources.filesystem import StoragePath
 
 MARKER = "_COMMITTED"
+# In a table with this boolean column, a row where it is true stands for a key that has no rows.
+DELETED = "_deleted"
 MAX_PATCHES = 32
 _FOLDER_NAME = re.compile(r"v([0-9]+)-(full|patch)")
 
@@ -70,24 +72,21 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned frame."""
-        versions = self.versions()
-        if not versions:
-            if self.schema is None:
-                raise FileNotFoundError(f"No table has been written to {self.folder}.")
-            return self.folder.spark.createDataFrame([], self.schema)
-        if not versions[0].is_full:
-            return self._newest_per_key(versions)
-        base, patches = self._load(versions[:1]), versions[1:]
-        return replace_keys(base, self._newest_per_key(patches), self.key) if patches else base
+        rows = self._current_rows()
+        return rows.where(~F.col(DELETED)).drop(DELETED) if DELETED in rows.columns else rows
 
-    def write_full(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as written."""
-        return self._commit(rows, Version(self.last_number() + 1, is_full=True))
+    def patched_since(self, number: int) -> DataFrame | None:
+        """The rows of the patches after version ``number``; None if there are none or a full version came since."""
+        later = [version for version in self.versions() if version.number > number]
+        return self._load(later) if later and not later[0].is_full else None
+
+    def write_full(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+        """Make ``rows`` the whole table, as version ``number`` or the next, and return them as written."""
+        return self._commit(rows, Version(self._next_or(number), is_full=True))
 
     def write_patch(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Replace the rows of every key in ``rows``, and return them as written."""
-        number = self.last_number() + 1 if number is None else number
-        written = self._commit(rows, Version(number, is_full=False))
+        written = self._commit(rows, Version(self._next_or(number), is_full=False))
         self.compact(self.max_patches)
         return written
 
@@ -95,7 +94,10 @@ class KeyedTable:
         """Fold the patches into a full version once there are more than ``max_patches`` of them."""
         patches = [version for version in self.versions() if not version.is_full]
         if len(patches) > max_patches:
-            self._commit(self.read(), Version(patches[-1].number, is_full=True))
+            self._commit(self._current_rows(), Version(patches[-1].number, is_full=True))
+
+    def _next_or(self, number: int | None) -> int:
+        return self.last_number() + 1 if number is None else number
 
     def _commit(self, rows: DataFrame, version: Version) -> DataFrame:
         folder = self.folder / version.folder_name
@@ -106,6 +108,17 @@ class KeyedTable:
         self.schema = self.schema or rows.schema
         return self.folder.spark.read.schema(rows.schema).parquet(str(folder))
 
+    def _current_rows(self) -> DataFrame:
+        versions = self.versions()
+        if not versions:
+            if self.schema is None:
+                raise FileNotFoundError(f"No table has been written to {self.folder}.")
+            return self.folder.spark.createDataFrame([], self.schema)
+        if not versions[0].is_full:
+            return self._newest_per_key(versions)
+        base, patches = self._load(versions[:1]), versions[1:]
+        return replace_keys(base, self._newest_per_key(patches), self.key) if patches else base
+
     def _load(self, versions: list[Version]) -> DataFrame:
         paths = [str(self.folder / version.folder_name) for version in versions]
         self.schema = self.schema or self.folder.spark.read.parquet(paths[0]).schema

@@ -5,11 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.incremental.keyed_table import KeyedTable
 from touchline.operators.changes import UNCHANGED, changed_rows
 from touchline.operators.dedupe import first_per_group
 from touchline.operators.joins import join_null_safe, replace_keys
 from touchline.sources.documents import newest_first
-from touchline.sources.keyed_table import KeyedTable
 
 ADDED, REPLACED, KEPT = "added", "replaced", "kept"
 

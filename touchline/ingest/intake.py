@@ -1,7 +1,6 @@
 """One pass over landed files that feeds the quarantine and any number of raw tables."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,35 +8,40 @@ from pyspark.sql import functions as F
 
 from touchline.ingest.extracts import Extract
 from touchline.operators.reshape import stack
-from touchline.runtime import cached, run_together
-from touchline.sources.documents import FILE_KEY, DocumentKind, accepted, drop_superseded, rejected, screen
+from touchline.runtime import materialize, run_together
+from touchline.sources.documents import FILE_KEY, DocumentKind, drop_superseded, is_valid, rejected, screen
 from touchline.sources.output import Output
 
 
-@contextmanager
-def intake(
-    files: DataFrame,
-    kinds: Sequence[DocumentKind] | None,
-    output: Output,
-    quarantine: str,
-    key: Sequence[str] = FILE_KEY,
-) -> Iterator[DataFrame]:
-    """Write failed fetches to ``quarantine/<quarantine>`` and hand over the newest valid file per ``key``.
+class Intake:
+    """Landed files of some ``kinds`` (default: all), checked once and sorted by kind.
 
-    The files are read and checked once, however many tables are made inside the block.
+    ``current`` holds the newest valid file per ``key``, and ``failed`` every fetch that is not
+    valid. They are kept in the shared folder with one subfolder per kind, so that each table made
+    from them reads only its own documents.
     """
-    with cached(drop_superseded(screen(files, kinds), key)) as screened:
-        Output(output.spark, str(output.folder)).table(f"quarantine/{quarantine}", rejected(screened))
-        yield accepted(screened)
 
+    def __init__(self, files: DataFrame, kinds: Sequence[DocumentKind] | None = None, key: Sequence[str] = FILE_KEY):
+        kind = F.col("document")
+        checked = drop_superseded(screen(files, kinds), key).withColumn("document", F.when(is_valid(), kind))
+        sorted_by_kind = materialize(checked, partition_by=["document"])
+        self.current = sorted_by_kind.where(kind.isNotNull())
+        self.failed = rejected(sorted_by_kind.where(kind.isNull()))
 
-def write_extracts(current: DataFrame, extracts: Sequence[Extract], output: Output) -> dict[Extract, DataFrame]:
-    """Write each raw table as ``<name>.parquet``, which makes the output folder an input for analysis."""
+    def write(
+        self, output: Output, subject: str, extracts: Sequence[Extract] = (), *also: Callable[[], object]
+    ) -> dict[Extract, DataFrame]:
+        """Write ``quarantine/<subject>`` and each raw table side by side, along with the actions in ``also``.
 
-    def write(extract: Extract) -> DataFrame:
-        return output.table(f"{extract.name}.parquet", extract.rows(current))
+        Tables are named ``<name>.parquet``, which makes the output folder an input for analysis.
+        """
 
-    return dict(zip(extracts, run_together(output.spark, [partial(write, extract) for extract in extracts])))
+        def write_table(extract: Extract) -> DataFrame:
+            return output.table(f"{extract.name}.parquet", extract.rows(self.current))
+
+        tables = [partial(write_table, extract) for extract in extracts]
+        quarantine = partial(output.parquet, f"quarantine/{subject}", self.failed)
+        return dict(zip(extracts, run_together(output.spark, [*tables, quarantine, *also])))
 
 
 def extract_counts(written: dict[Extract, DataFrame]) -> DataFrame:

@@ -6,13 +6,7 @@ from pyspark.sql import functions as F
 from touchline.analytics.basics import distinct_picks, distinct_scores
 from touchline.functions.game import is_starter
 from touchline.functions.numbers import or_zero
-from touchline.models.features import (
-    CROWD_FEATURES,
-    FORM_FEATURES,
-    player_form,
-    weekly_claims,
-    with_player_features,
-)
+from touchline.models.features import CROWD_FEATURES, FORM_FEATURES, player_form, weekly_claims, with_player_features
 from touchline.models.linear import fit_predictor
 from touchline.operators.reshape import highest
 from touchline.operators.sizing import broadcast_if_small

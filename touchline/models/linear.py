@@ -7,7 +7,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.runtime import cached
+from touchline.runtime import cached, materialize
 
 RIDGE = 1e-3
 # The order in which tasks finish moves only digits beyond these, so a rerun gives the same model.
@@ -30,7 +30,9 @@ def fit_predictor(
     prior = examples.sparkSession.range(2, numPartitions=1).select(*blank, "id", F.lit(0.01))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=RIDGE, tol=1e-4)
-    with cached(assembler.transform(observed.union(prior)).drop(*features)) as training:
+    # Each step of the fit is a Spark job, so the examples are first packed into as few tasks as they need.
+    packed = materialize(observed.union(prior).hint("rebalance"))
+    with cached(assembler.transform(packed).drop(*features)) as training:
         model = regression.fit(training)
     terms = [value * round(float(slope), _DIGITS) for value, slope in zip(values, model.coefficients)]
     return sum(terms, F.lit(round(model.intercept, _DIGITS)))

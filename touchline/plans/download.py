@@ -63,8 +63,7 @@ def _fetch_and_land(wanted: DataFrame, service: WebService, output: Output) -> D
 
     A failed answer therefore never replaces a good file.
     """
-    logged = output.table(f"fetches/{uuid.uuid4().hex}", fetch(wanted, service))
-    checked = documents.screen(logged)
+    checked = output.table(f"fetches/{uuid.uuid4().hex}", documents.screen(fetch(wanted, service)))
     lay_out(documents.accepted(checked), output.folder / "landed")
     return checked
 

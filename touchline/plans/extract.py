@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.ingest import extracts
 from touchline.ingest.extracts import Extract
-from touchline.ingest.intake import extract_counts, intake, write_extracts
+from touchline.ingest.intake import Intake, extract_counts
 from touchline.ingest.unpack import table_records, write_unpacked
-from touchline.runtime import run_together
 from touchline.sources import documents
 from touchline.sources.archive import write_archive
 from touchline.sources.documents import DocumentKind
@@ -30,10 +29,9 @@ def extract_all(
 ) -> DataFrame:
     """Archive the accepted documents of ``kinds`` (default: all), write all their tables, and count the rows."""
     wanted = [extract for extract in extracts.ALL_EXTRACTS if kinds is None or extract.kind in kinds]
-    with intake(files, kinds, output, subject) as current:
-        archive = partial(write_archive, current, output, f"raw/{subject}")
-        _, written = run_together(output.spark, [archive, partial(write_extracts, current, wanted, output)])
-    return extract_counts(written)
+    intake = Intake(files, kinds)
+    archive = partial(write_archive, intake.current, output, f"raw/{subject}")
+    return extract_counts(intake.write(output, subject, wanted, archive))
 
 
 def extract_run(spark: SparkSession, source: str, target: str | None = None, export_csv: bool = True) -> DataFrame:
@@ -62,8 +60,8 @@ def ingest_managers(spark: SparkSession, source: str, target: str | None = None)
 def _ingest(source: str, output: Output, extract: Extract, *companions: Extract) -> DataFrame:
     """Write one table, and any others from the same documents; return the first as written."""
     kinds = [extract.kind]
-    with intake(landed_files(output.spark, source, kinds), kinds, output, extract.kind.name) as current:
-        return write_extracts(current, [extract, *companions], output)[extract]
+    intake = Intake(landed_files(output.spark, source, kinds), kinds)
+    return intake.write(output, extract.kind.name, [extract, *companions])[extract]
 
 
 def ingest_bootstrap(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -73,10 +71,9 @@ def ingest_bootstrap(spark: SparkSession, source: str, target: str | None = None
     """
     kinds, output = documents.SUMMARY_KINDS, Output(spark, target)
     flat = [extracts.ELEMENTS, extracts.TEAMS, extracts.ELEMENT_TYPES]
-    with intake(landed_files(spark, source, kinds), kinds, output, "summary") as current:
-        nested = table_records(current.where(documents.is_kind(documents.BOOTSTRAP)), NESTED_BOOTSTRAP_KEYS)
-        jobs = [partial(write_extracts, current, flat, output), partial(write_unpacked, nested, output)]
-        written, _ = run_together(spark, jobs)
+    intake = Intake(landed_files(spark, source, kinds), kinds)
+    nested = table_records(intake.current.where(documents.is_kind(documents.BOOTSTRAP)), NESTED_BOOTSTRAP_KEYS)
+    written = intake.write(output, "summary", flat, partial(write_unpacked, nested, output))
     return written[extracts.ELEMENTS].drop(*_PROVENANCE)
 
 

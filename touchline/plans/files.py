@@ -116,8 +116,10 @@ def all_transactions(spark: SparkSession, source: str, target: str | None = None
 
 
 def export_members(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Export the member lists as CSV for spreadsheets, and return the rows read back."""
-    return Output(spark, target).csv("csv/league_entries", Tables(spark, source).league_entries, skip_empty=True)
+    """Export the member lists with all their columns as CSV for spreadsheets; return the names as read back."""
+    entries = Tables(spark, source, inspect=True).league_entries
+    written = Output(spark, target).csv("csv/league_entries", entries, skip_empty=True)
+    return written.select(*schemas.TABLES["league_entries"])
 
 
 def export_trades(

@@ -6,7 +6,7 @@ result never depends on how the rows were cut into batches, or on their order.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.rules import MANAGER, SQUAD
+from touchline.rules import LEAGUE, MANAGER, SQUAD
 from touchline.runtime import run_together
 from touchline.sources import documents
 from touchline.sources.output import Output
@@ -17,14 +17,16 @@ from touchline.streaming.source import BACKLOG_BATCHES, table_stream
 
 
 class _Job:
+    """The input streams and the output folder of one streaming job."""
+
     def __init__(self, spark: SparkSession, source: str, target: str | None, batches: int):
-        self.tables, self.output, self.batches = Tables(spark, source), Output(spark, target), batches
+        self.tables, self.folder, self.batches = Tables(spark, source), Output(spark, target).folder, batches
 
     def stream(self, name: str) -> DataFrame:
-        return table_stream(self.tables, name, self.output.folder / "staging", self.batches)
+        return table_stream(self.tables, name, self.folder / "staging", self.batches)
 
-    def keep(self, name: str, updates: DataFrame, key: list[str]) -> DataFrame:
-        return LiveTable(updates, key, self.output.folder / "live" / name).catch_up()
+    def keep(self, name: str, updates: DataFrame, key: list[str]) -> LiveTable:
+        return LiveTable(updates, key, self.folder / name)
 
 
 def stream_picks_ingest(
@@ -33,15 +35,11 @@ def stream_picks_ingest(
     """Keep each manager's newest good squad per gameweek, a table of its picks, and the failed fetches."""
     job = _Job(spark, source, target, batches)
     screened = documents.screen(job.stream("league_files"), [documents.MANAGER_PICKS])
-    squads, _ = run_together(
-        spark,
-        [
-            lambda: job.keep("squads", picks.newest_squads(screened), SQUAD),
-            lambda: job.keep("quarantine", documents.rejected(screened), ["file_id"]),
-        ],
-    )
-    job.output.table("manager_picks.parquet", picks.current_picks(squads))
-    return picks.squad_overview(squads)
+    squads = job.keep("squads", picks.newest_squads(screened), SQUAD)
+    quarantine = job.keep("quarantine", documents.rejected(screened), ["file_id"])
+    newest, _ = run_together(spark, [squads.catch_up, quarantine.catch_up])
+    squads.derive(job.folder / "manager_picks", SQUAD, picks.current_picks).catch_up()
+    return picks.squad_overview(newest)
 
 
 def stream_standings(
@@ -50,7 +48,8 @@ def stream_standings(
     """Keep every manager's latest total, best gameweek and league position as scores arrive."""
     job = _Job(spark, source, target, batches)
     progress = job.keep("progress", scores.manager_progress(job.stream("manager_history")), MANAGER)
-    return job.output.table("standings", scores.with_league_rank(progress))
+    progress.catch_up()
+    return progress.derive(job.folder / "standings", LEAGUE, scores.with_league_rank).catch_up()
 
 
 def stream_bench_points(
@@ -59,7 +58,7 @@ def stream_bench_points(
     """Score picks as they arrive and keep each manager's season totals for starters and bench."""
     job = _Job(spark, source, target, batches)
     totals = picks.season_totals(job.stream("manager_picks"), job.tables.player_history)
-    return job.keep("bench_points", totals, MANAGER)
+    return job.keep("bench_points", totals, MANAGER).catch_up()
 
 
 def stream_squad_changes(
@@ -67,7 +66,7 @@ def stream_squad_changes(
 ) -> DataFrame:
     """Keep track of how each squad differs from the one before: players in, out and promoted."""
     job = _Job(spark, source, target, batches)
-    return job.keep("squad_changes", picks.squad_changes(job.stream("manager_picks")), MANAGER)
+    return job.keep("squad_changes", picks.squad_changes(job.stream("manager_picks")), MANAGER).catch_up()
 
 
 def stream_transfer_success(
@@ -76,7 +75,7 @@ def stream_transfer_success(
     """Keep each manager's transfer counts as transactions arrive, ignoring redelivered ones."""
     job = _Job(spark, source, target, batches)
     counts = transfers.running_transfer_counts(job.stream("league_transactions"), job.tables.league_entries)
-    return job.keep("transfer_success", counts, MANAGER)
+    return job.keep("transfer_success", counts, MANAGER).catch_up()
 
 
 def stream_waiver_demand(
@@ -85,7 +84,7 @@ def stream_waiver_demand(
     """Keep the waiver claims for each footballer in 24-hour windows that start every six hours."""
     job = _Job(spark, source, target, batches)
     demand = transfers.waiver_demand(job.stream("league_transactions"))
-    return job.keep("waiver_demand", demand, ["window_start", "element_in"])
+    return job.keep("waiver_demand", demand, ["window_start", "element_in"]).catch_up()
 
 
 def stream_transfer_sessions(
@@ -94,7 +93,8 @@ def stream_transfer_sessions(
     """Group each manager's transfer requests into sittings; a late request can join two of them."""
     job = _Job(spark, source, target, batches)
     bursts = job.keep("bursts", transfers.request_bursts(job.stream("league_transactions")), [*MANAGER, "frame"])
-    return job.output.table("transfer_sessions", transfers.sessions(bursts))
+    bursts.catch_up()
+    return bursts.derive(job.folder / "transfer_sessions", MANAGER, transfers.sessions).catch_up()
 
 
 def stream_signing_usage(
@@ -104,4 +104,5 @@ def stream_signing_usage(
     job = _Job(spark, source, target, batches)
     both = transfers.signings_and_squads(job.stream("league_transactions"), job.stream("manager_picks"))
     sides = job.keep("signings_and_squads", both, [*SQUAD, "id"])
-    return job.output.table("signing_usage", transfers.signing_usage(sides))
+    sides.catch_up()
+    return sides.derive(job.folder / "signing_usage", SQUAD, transfers.signing_usage).catch_up()

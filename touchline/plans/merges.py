@@ -7,63 +7,66 @@ each row in ``change``.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.analytics import managers
 from touchline.functions.arrays import comma_joined
+from touchline.incremental.keyed_table import KeyedTable
+from touchline.incremental.merge import last_word, replace_groups, upsert
+from touchline.incremental.summary import StoredSummary
 from touchline.ingest import extracts
-from touchline.ingest.intake import intake
-from touchline.ingest.merge import last_word, replace_groups, upsert
+from touchline.ingest.intake import Intake
 from touchline.operators.changes import UPDATED
 from touchline.operators.dedupe import distinct_within
-from touchline.operators.joins import join_summary
-from touchline.operators.reshape import highest, stack
 from touchline.plans.managers import summary_inputs
-from touchline.rules import LEAGUE, SQUAD
-from touchline.runtime import materialize
+from touchline.rules import BY_SQUAD, SQUAD
+from touchline.runtime import run_together
 from touchline.sources.documents import FILE_KEY
-from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.landing import landed_files
 from touchline.sources.output import Output
 from touchline.sources.tables import Tables
 
-RERANKED = "reranked"
 
+def _stored_and_landed(
+    source: str,
+    output: Output,
+    extract: extracts.Extract,
+    key: Sequence[str],
+    first_rows: DataFrame,
+    newest_per: Sequence[str] = FILE_KEY,
+) -> tuple[KeyedTable, DataFrame]:
+    """The stored table, begun with ``first_rows`` if new, and the rows of the newest valid documents."""
+    spark, kinds = output.spark, [extract.kind]
+    table = KeyedTable(output.folder / extract.name, key, first_rows.schema.toNullable())
 
-def _stored_table(output: Output, name: str, key: Sequence[str], first_rows: DataFrame) -> KeyedTable:
-    table = KeyedTable(output.folder / name, key, first_rows.schema.toNullable())
-    if not table.exists():
-        table.write_full(first_rows)
-    return table
+    def begin_table() -> None:
+        if not table.exists():
+            table.write_full(first_rows)
 
+    def landed_rows() -> DataFrame:
+        intake = Intake(landed_files(spark, source, kinds), kinds, newest_per)
+        intake.write(output, extract.kind.name)
+        return extract.rows(intake.current)
 
-def _arrivals(source: str, output: Output, extract: extracts.Extract, key: Sequence[str] = FILE_KEY):
-    kinds = [extract.kind]
-    return intake(landed_files(output.spark, source, kinds), kinds, output, extract.kind.name, key)
+    return table, run_together(spark, [landed_rows, begin_table])[0]
 
 
 def manager_history_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge landed manager documents into the stored scores: new gameweeks, new leagues and corrections."""
-    output, values = Output(spark, target), ["points", "total_points"]
-    table = _stored_table(output, "manager_history", SQUAD, Tables(spark, source).manager_history.distinct())
-    with _arrivals(source, output, extracts.MANAGER_HISTORY) as documents:
-        scores = extracts.MANAGER_HISTORY.rows(documents).dropna(subset=[*SQUAD, *values])
-        merged = upsert(table, last_word(scores, SQUAD), {UPDATED: values})
-    return merged.select(*SQUAD, *values, "change")
+    stored, values = Tables(spark, source).manager_history.distinct(), ["points", "total_points"]
+    table, landed = _stored_and_landed(source, Output(spark, target), extracts.MANAGER_HISTORY, SQUAD, stored)
+    updates = last_word(landed.dropna(subset=[*SQUAD, *values]), SQUAD)
+    return upsert(table, updates, {UPDATED: values}).select(*SQUAD, *values, "change")
 
 
 def transactions_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge landed transaction documents into the stored ones: add the new and settle the pending."""
-    output, stored = Output(spark, target), Tables(spark, source).league_transactions
+    stored = Tables(spark, source).league_transactions.distinct()
+    table, landed = _stored_and_landed(source, Output(spark, target), extracts.TRANSACTIONS, ["id"], stored)
     values = [name for name in stored.columns if name not in ("id", "fetched_at")]
-    table = _stored_table(output, "league_transactions", ["id"], stored.distinct())
-    with _arrivals(source, output, extracts.TRANSACTIONS) as documents:
-        transactions = extracts.TRANSACTIONS.rows(documents).dropna(subset="id")
-        merged = upsert(table, last_word(transactions, ["id"]), {UPDATED: values})
-    return merged.drop("fetched_at")
+    return upsert(table, last_word(landed.dropna(subset="id"), ["id"]), {UPDATED: values}).drop("fetched_at")
 
 
 def squad_replace_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -71,10 +74,9 @@ def squad_replace_merge(spark: SparkSession, source: str, target: str | None = N
 
     A document without a usable pick leaves the stored squad as it is.
     """
-    output, stored = Output(spark, target), Tables(spark, source).manager_picks
-    table = _stored_table(output, "manager_picks", SQUAD, distinct_within(stored, SQUAD))
-    with _arrivals(source, output, extracts.MANAGER_PICKS, key=SQUAD) as documents:
-        merged = replace_groups(table, extracts.MANAGER_PICKS.rows(documents).dropna(subset=["slot", "element"]))
+    output, stored = Output(spark, target), distinct_within(Tables(spark, source).manager_picks, BY_SQUAD)
+    table, landed = _stored_and_landed(source, output, extracts.MANAGER_PICKS, SQUAD, stored, newest_per=SQUAD)
+    merged = replace_groups(table, landed.dropna(subset=["slot", "element"]))
     in_slot_order = F.sort_array(F.collect_list(F.struct("slot", "element")))
     squads = merged.groupBy(*SQUAD, "change").agg(
         F.count("*").alias("pick_count"), comma_joined(in_slot_order["element"]).alias("squad")
@@ -82,29 +84,15 @@ def squad_replace_merge(spark: SparkSession, source: str, target: str | None = N
     return squads.select(*SQUAD, "pick_count", "squad", "change")
 
 
-def manager_summary_refresh(
-    spark: SparkSession, source: str, target: str | None = None, days: float = 7
-) -> DataFrame:
-    """Update the stored manager summary with the rows of the last ``days`` before the newest score.
+def manager_summary_refresh(spark: SparkSession, source: str, target: str | None = None, days: float = 7) -> DataFrame:
+    """Bring the stored manager summary up to date with recent arrivals, late rows included.
 
-    The unranked metrics are stored beside the summary. Only the squads that received a row, for
-    whatever gameweek, are measured again, and only their leagues are ranked again. A row whose
-    metrics stand but whose ranks moved is ``reranked``. A new ``target`` starts from the older rows.
-
-    Corrected matches or member lists touch every league and call for a new ``target``.
+    Rows count as recent for ``days`` before the newest score, and a new ``target`` is begun with the
+    older ones. A row whose metrics stand but whose ranks moved is ``reranked``.
     """
-    inputs, output = summary_inputs(Tables(spark, source)), Output(spark, target)
-    is_old = F.col("fetched_at") <= highest(inputs.history, "fetched_at") - F.lit(timedelta(days=days))
-    metrics, summary = (KeyedTable(output.folder / name, SQUAD) for name in ("manager_metrics", "manager_summary"))
-    if not summary.exists():
-        measured = metrics.write_full(managers.measure_gameweeks(inputs.narrowed(lambda rows: rows.where(is_old))))
-        summary.write_full(managers.rank_gameweeks(measured))
-
-    arrived = inputs.narrowed(lambda rows: rows.where(~is_old).select(*SQUAD))
-    touched = materialize(stack([arrived.history, arrived.picks, arrived.transactions]).distinct())
-    affected = inputs.narrowed(lambda rows: rows.join(touched, SQUAD, "left_semi"))
-    metrics.write_patch(managers.measure_gameweeks(affected))
-    leagues = join_summary(metrics.read(), touched.select(*LEAGUE).distinct(), LEAGUE, "left_semi")
-    ranks = [*managers.GAMEWEEK_RANKS.values(), *managers.SEASON_RANKS.values()]
-    ranked = managers.rank_gameweeks(leagues, sized_by=inputs.history)
-    return upsert(summary, ranked, {UPDATED: managers.METRICS, RERANKED: ranks})
+    inputs, stored = summary_inputs(Tables(spark, source)), StoredSummary(Output(spark, target).folder)
+    newest = inputs.history.agg(F.max("fetched_at")).first()[0]
+    cut_off = newest - timedelta(days=days) if newest else datetime.min
+    if not stored.exists():
+        stored.begin(inputs, cut_off)
+    return stored.refresh(inputs, cut_off)

@@ -9,6 +9,8 @@ LEAGUE = ["league_id"]
 LEAGUE_WEEK = ["league_id", "event"]
 MANAGER = ["league_id", "entry"]
 SQUAD = ["league_id", "entry", "event"]
+# For gathering picks: Spark sorts fastest on the first key, and entries vary far more than leagues.
+BY_SQUAD = ["entry", "league_id", "event"]
 PLAYER_WEEK = ["element", "event"]
 
 GAMEWEEKS = 38

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -14,7 +14,7 @@ from touchline.sources.filesystem import StoragePath
 
 T = TypeVar("T")
 
-CONCURRENT_JOBS = 8
+CONCURRENT_JOBS = 20
 
 # Results never depend on these; they let Spark split hot keys and plan many small jobs quickly.
 SESSION_DEFAULTS = {
@@ -32,7 +32,22 @@ SESSION_DEFAULTS = {
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults; ``settings`` override them."""
     builder = SparkSession.builder.appName("touchline").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    fit_partitions_to_machine(spark)
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def fit_partitions_to_machine(spark: SparkSession) -> None:
+    """Give a local session one shuffle partition per core, unless somebody chose a number.
+
+    Spark's default of 200 would give every stream 200 state stores to commit in each batch.
+    """
+    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,7 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
     return context.getCheckpointDir()
@@ -55,7 +70,7 @@ def new_work_folder(spark: SparkSession, label: str) -> StoragePath:
     return StoragePath(spark, shared_folder(spark)) / "touchline" / f"{label}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``frame`` to the shared folder and read it back.
 
     This cuts the lineage in a way that outlives executors, and it tells Spark the true size of
@@ -64,14 +79,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = new_work_folder(spark, "step")
-    frame.write.parquet(str(folder))
+    frame.write.partitionBy(*partition_by).parquet(str(folder))
     folder.discard_on_exit()
     return spark.read.schema(frame.schema).parquet(str(folder))
 
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` cached while several outputs are written from it."""
+    """Keep ``frame`` cached while several jobs read it."""
     frame.persist()
     try:
         yield frame

@@ -21,7 +21,7 @@ class StoragePath:
         return StoragePath(self.spark, f"{self.location.rstrip('/')}/{child}")
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.location)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def absolute(self) -> str:

@@ -11,6 +11,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.numbers import or_zero
 from touchline.operators.dedupe import first_per_group
 from touchline.operators.reshape import stack
 from touchline.operators.sizing import spread
@@ -21,7 +22,9 @@ from touchline.sources.documents import (
     GAME_KINDS,
     LEAGUE_KINDS,
     DocumentKind,
+    is_kind,
     newest_first,
+    tag,
 )
 from touchline.sources.filesystem import StoragePath
 from touchline.sources.tables import Tables
@@ -45,10 +48,13 @@ def landed_files(spark: SparkSession, folder: str, kinds: Sequence[DocumentKind]
     """The fetches in ``folder`` that can be of the given kinds.
 
     Reads ``game_files`` and ``league_files`` if the folder has either, and scans it as a tree if not.
+    In a tree, a game-wide document belongs to no league wherever it lies, and the files of a single
+    league that has no folder of its own count as league 0.
     """
     tables = Tables(spark, folder)
     if not _packed(tables):
-        return scan_tree(spark, folder)
+        league = F.when(~is_kind(*GAME_KINDS).eqNullSafe(True), or_zero("league_id"))
+        return tag(scan_tree(spark, folder)).withColumn("league_id", league).select(*FILE_COLUMNS)
     parts = []
     if any(kind in GAME_KINDS for kind in kinds):
         parts.append(tables.game_files.withColumn("league_id", F.lit(None).cast("bigint")))

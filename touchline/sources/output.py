@@ -30,14 +30,16 @@ class Output:
 
     def table(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table, and a copy under ``csv/`` if this output exports CSV."""
-        self._writer(name, frame, partition_by).format("parquet").save()
-        written = self.spark.read.schema(frame.schema).parquet(str(self.folder / name))
-        if partition_by:
-            written = written.select(*map(column, frame.columns))
+        written = self.parquet(name, frame, partition_by)
         if self.export_csv:
             self.csv(f"csv/{name.removesuffix('.parquet')}", written, partition_by)
         return written
 
+    def parquet(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        self._writer(name, frame, partition_by).format("parquet").save()
+        written = self.spark.read.schema(frame.schema).parquet(str(self.folder / name))
+        return written.select(*map(column, frame.columns)) if partition_by else written
+
     def csv(
         self,
         name: str,

@@ -8,6 +8,7 @@ from touchline.functions.arrays import array_sum, comma_joined
 from touchline.functions.game import is_starter
 from touchline.functions.json_text import json_records
 from touchline.functions.numbers import or_zero
+from touchline.incremental.keyed_table import DELETED
 from touchline.ingest.extracts import AUTO_SUBS, MANAGER_PICKS
 from touchline.rules import MANAGER, PLAYER_WEEK, SQUAD
 from touchline.sources.documents import accepted
@@ -29,8 +30,9 @@ def newest_squads(screened: DataFrame) -> DataFrame:
 
 
 def current_picks(squads: DataFrame) -> DataFrame:
-    """The written :func:`newest_squads` as one row per pick."""
-    return MANAGER_PICKS.finish(squads.select(*SQUAD, F.inline("picks"), "file_id", "fetched_at"))
+    """The written :func:`newest_squads` as one row per pick; a document without picks deletes the older ones."""
+    emptied = (F.size("picks") == 0).alias(DELETED)
+    return MANAGER_PICKS.finish(squads.select(*SQUAD, F.inline_outer("picks"), "file_id", "fetched_at", emptied))
 
 
 def squad_overview(squads: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
 """A written table that a stream keeps current, exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from touchline.incremental.derived import DerivedTable
+from touchline.incremental.keyed_table import MAX_PATCHES, KeyedTable
+from touchline.operators.sizing import Transform
+from touchline.runtime import fit_partitions_to_machine
 from touchline.sources.filesystem import StoragePath
-from touchline.sources.keyed_table import MAX_PATCHES, KeyedTable
 
 
 class LiveTable:
@@ -21,29 +24,38 @@ class LiveTable:
         self.updates = updates
         self.table = KeyedTable(folder / "table", key, updates.schema.toNullable(), max_patches)
         self.checkpoint = folder / "checkpoint"
+        self.derived: list[DerivedTable] = []
 
-    def start(self, **trigger) -> StreamingQuery:
-        """Start or resume the stream. Without a ``trigger`` it stops when all present input is done."""
-        return (
-            self.updates.writeStream.outputMode("update")
-            .option("checkpointLocation", str(self.checkpoint))
-            .trigger(**(trigger or {"availableNow": True}))
-            .foreachBatch(self._write_batch)
-            .start()
-        )
-
-    def read(self) -> DataFrame:
-        """The table as of the last finished micro-batch; safe to call while the stream runs."""
-        return self.table.read()
+    def derive(self, folder: StoragePath, scope: Sequence[str], compute: Transform) -> DerivedTable:
+        """Add a table that is computed from this one."""
+        self.derived.append(DerivedTable(self.table, folder, scope, compute))
+        return self.derived[-1]
 
     def catch_up(self) -> DataFrame:
-        """Process everything that has arrived, and return the table."""
-        query = self.start()
+        """Process everything that has arrived, then stop, and return the table."""
+        query = self._start(self._write_batch, availableNow=True)
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        return self.read()
+        return self.table.read()
+
+    def follow(self, interval: str) -> StreamingQuery:
+        """Keep running with a micro-batch every ``interval``, updating the derived tables after each."""
+
+        def write_all(rows: DataFrame, batch_id: int) -> None:
+            self._write_batch(rows, batch_id)
+            for table in self.derived:
+                table.catch_up()
+
+        return self._start(write_all, processingTime=interval)
+
+    def _start(self, write: Callable[[DataFrame, int], None], **trigger) -> StreamingQuery:
+        if self.table.exists() and not self.checkpoint.exists():
+            raise FileNotFoundError(f"{self.checkpoint} is gone, so the table cannot be continued; use a new folder.")
+        fit_partitions_to_machine(self.updates.sparkSession)
+        writer = self.updates.writeStream.outputMode("update").option("checkpointLocation", str(self.checkpoint))
+        return writer.trigger(**trigger).foreachBatch(write).start()
 
     def _write_batch(self, rows: DataFrame, batch_id: int) -> None:
         if batch_id > self.table.last_number():
