@@ -159,3 +159,17 @@ def test_keys_and_names_can_be_chosen(spark, irregular):
     assert rows_of(files.json_unpack_tables(spark, irregular, keys=["b"], names=["mine"])) == [("mine", 1, "y")]
     with pytest.raises(ValueError, match="one output name for each key"):
         files.json_unpack_tables(spark, irregular, keys=["b", "c"], names=["mine"])
+
+
+def test_any_kind_of_document_can_be_unpacked_with_all_its_fields(spark, tmp_path):
+    landed = fetches((PICKS, {"picks": [{"element": 1}]}), ("manager_6_3.json", {"picks": [{"locked": True}]}))
+    unpacked = files.json_unpack_tables(spark, write_tables(tmp_path, league_files=landed), kinds=["picks"])
+    assert rows_of(unpacked) == [("manager_picks", 2, "element,locked")]
+
+
+def test_leagues_in_a_tree_come_from_folders_and_kinds(spark, tmp_path):
+    for place in ("manager_1.json", "league_id=7/manager_2.json", "league_id=7/bootstrap.json"):
+        (tmp_path / place).parent.mkdir(exist_ok=True)
+        (tmp_path / place).write_text("{}")
+    found = rows_of(landed_files(spark, tmp_path), "league_id", "path")
+    assert found == [(None, "bootstrap.json"), (0, "manager_1.json"), (7, "manager_2.json")]

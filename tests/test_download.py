@@ -7,6 +7,7 @@ import pytest
 
 from tests.support.compare import rows_of
 from touchline.plans import download, extract
+from touchline.sources.landing import landing_signature
 from touchline.sources.web import Answer, WebService
 
 SERVED = {
@@ -29,17 +30,20 @@ def serve(mirror, documents: dict) -> WebService:
 
 def test_a_download_lands_good_answers_and_resumes_with_the_rest(spark, tmp_path):
     league, target = 2**53 + 1, tmp_path / "out"
-    landed, service = str(target / "landed"), serve(tmp_path / "mirror", SERVED)
+    service = serve(tmp_path / "mirror", SERVED)
     report = download.download_leagues(spark, [league], service, target)
     outcomes = Counter(rows_of(report, "status", "verdict"))
     assert outcomes == {(200, "valid"): 6, (200, "not_object"): 1, (404, "empty"): 4 + 38 + 5 + 2 + 3 - 7}
-    assert rows_of(download.refetch_backlog(spark, landed), "league_id", "entry", "event") == [(league, 5, 2)]
+    assert rows_of(download.refetch_backlog(spark, target)) == [(league, 5, 2, 1, "invalid")]
+    signature = landing_signature(spark, target)
 
     serve(tmp_path / "mirror", {"entry/5/event/1": "Try later.", "entry/5/event/2": {"picks": [{"element": 1}]}})
-    assert rows_of(download.fetch_backlog(spark, landed, service, target), "verdict") == [("valid",)]
+    assert rows_of(download.fetch_backlog(spark, target, service), "verdict") == [("valid",)]
+    assert landing_signature(spark, target) != signature
     download.download_leagues(spark, [league], service, target)
-    picks = extract.ingest_picks(spark, landed)
-    assert rows_of(picks, "league_id", "event", "element") == [(league, 1, 7), (league, 2, 1)]
+    for landed in (target, target / "landed"):
+        picks = extract.ingest_picks(spark, landed)
+        assert rows_of(picks, "league_id", "event", "element") == [(league, 1, 7), (league, 2, 1)]
 
 
 @pytest.mark.parametrize(

@@ -6,10 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import assert_same_rows, rows_of, run_sql
-from touchline.plans import charts, charts_sql, players, season, season_sql, wrangle, wrangle_sql
+from touchline.plans import audits, charts, charts_sql, players, season, season_sql, transfers, wrangle, wrangle_sql
 from touchline.plans.layout import PLACEMENTS
 from touchline.plans.season import SeasonRun
-from touchline.sources.tables import MissingColumnsError
+from touchline.rules import MANAGER, SQUAD
+from touchline.sources.tables import MissingColumnsError, Tables
 
 
 def test_a_rerun_replaces_the_analysis_and_the_charts_follow(spark, small_season, awkward, tmp_path):
@@ -84,3 +85,24 @@ def test_a_season_run_resumes_after_a_crash(spark, awkward, tmp_path, monkeypatc
     assert not resumed.is_finished("charts")
     picks = spark.read.parquet(str(tmp_path / "extracts/manager_picks.parquet"))
     assert set(rows_of(picks, "league_id", "event")) == {(2, 2), (2, 3)}
+
+
+def test_every_pick_is_either_clean_or_quarantined_with_its_squad(spark, small_season, tmp_path):
+    faulty = audits.squad_validation(spark, small_season, tmp_path)
+    clean, held_back = (spark.read.parquet(f"{tmp_path}/audits/picks/status={s}") for s in ("clean", "quarantine"))
+    assert_same_rows(clean.union(held_back), Tables(spark, small_season).manager_picks)
+    assert_same_rows(held_back.select(*SQUAD).distinct(), faulty.select(*SQUAD))
+    assert clean.join(faulty, SQUAD).isEmpty()
+
+
+def test_each_managers_waivers_are_written_in_gameweek_order(either, awkward, tmp_path):
+    transfers.waiver_summary(either, awkward, tmp_path)
+    written = pq.read_table(tmp_path / PLACEMENTS["waiver_summary"].folder).to_pandas()
+    assert written.groupby(MANAGER).event.is_monotonic_increasing.all()
+
+
+def test_histograms_can_find_the_scoreless_gameweeks_themselves(spark, awkward):
+    played = f"""SELECT league_id, gw_points AS points FROM ({charts_sql.LISTED_SCORES})
+        QUALIFY bool_or(gw_points <> 0) OVER (PARTITION BY league_id, event)"""
+    found = charts.score_distribution(spark, awkward, excluded_gameweeks=None)
+    assert_same_rows(found, run_sql(awkward, charts_sql.histograms(played, "league_id")))

@@ -14,7 +14,7 @@ from tests.support.compare import rows_of
 from touchline.operators.chains import follow_chains
 from touchline.operators.changes import changed_rows
 from touchline.operators.cooccurrence import frequent_pairs
-from touchline.operators.dedupe import distinct_within, top_per_group
+from touchline.operators.dedupe import count_once, distinct_within, top_per_group
 from touchline.operators.histogram import histogram
 from touchline.operators.pagerank import page_rank
 from touchline.operators.ranking import Rank, Total, with_group_columns, with_overall_ranks
@@ -169,6 +169,12 @@ def test_copies_are_dropped_and_nulls_kept(spark):
     assert rows_of(top_per_group(frame, ["g"], [F.desc("v")], 1, "place")) == [(None, 2, 1), (1, 2, 1)]
 
 
+def test_rows_are_counted_once_at_any_number(spark):
+    numbers = [-(2**63), -65, -64, -1, 0, 31, 32, 63, 64, 2**40, 2**63 - 1]
+    frame = spark.createDataFrame([(1, part, n) for part in (None, 2) for n in numbers * 2], "g int, part int, n long")
+    assert rows_of(count_once(frame, ["g"], ["part", "n"], "rows")) == [(1, 2 * len(numbers))]
+
+
 def test_changes_take_the_first_label_that_applies(spark):
     stored = spark.createDataFrame([(1, 1, 1), (2, None, 1), (3, 1, 1), (4, None, None)], "k int, a int, b int")
     fresh = spark.createDataFrame([(1, 2, 2), (2, None, 2), (3, 1, 1), (4, None, None), (5, 0, 0)], stored.schema)

@@ -1,13 +1,17 @@
 """Output folders, keyed tables and the merges on top of them."""
 
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.awkward import awkward_season
+from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.tables import SEASON_START, write_tables
 from touchline.incremental.keyed_table import KeyedTable
 from touchline.plans import merges
+from touchline.plans.managers_sql import MANAGER_SUMMARY
 from touchline.runtime import materialize, shared_folder
 from touchline.sources.filesystem import StoragePath
 from touchline.sources.output import Output
@@ -61,6 +65,15 @@ def test_merging_the_same_input_again_changes_nothing(spark, awkward, tmp_path,
     assert set(second["change"].to_pylist()) in ({"unchanged"}, {"kept", "replaced"})
 
 
+def test_a_refresh_after_a_long_pause_misses_nothing(spark, awkward, tmp_path):
+    season = awkward_season()
+    for name in ("manager_history", "manager_picks", "league_transactions"):
+        season[name] = [row for row in season[name] if row["fetched_at"] < SEASON_START + timedelta(weeks=4)]
+    merges.manager_summary_refresh(spark, write_tables(tmp_path / "early", **season), tmp_path / "out")
+    refreshed = merges.manager_summary_refresh(spark, awkward, tmp_path / "out")
+    assert_same_rows(refreshed.drop("change"), run_sql(awkward, MANAGER_SUMMARY))
+
+
 def test_output_replaces_only_earlier_tables(spark, tmp_path):
     output = Output(spark, tmp_path)
     (tmp_path / "mine").mkdir()

@@ -12,17 +12,18 @@ from touchline.analytics.players import positions_of
 from touchline.analytics.squads import starter_totals
 from touchline.functions.game import is_accepted, is_starter
 from touchline.functions.numbers import or_zero
+from touchline.operators.dedupe import count_once
 from touchline.operators.reshape import stack
 from touchline.operators.sizing import broadcast_if_small, spread
 from touchline.rules import BY_SQUAD, LEAGUE_WEEK, MANAGER, POSITION_QUOTAS, SQUAD, SQUAD_SIZE, STARTERS
 
-# For each table: the columns that identify a row, and those that refer to a player or a manager.
+# The columns of each table that refer to a player or a manager.
 REFERRING_COLUMNS = {
-    "player_history": (["id"], ["element"]),
-    "manager_picks": (["entry", "event", "slot"], ["element", "entry"]),
-    "manager_history": (["entry", "event"], ["entry"]),
-    "league_transactions": (["id"], ["element_in", "element_out", "entry"]),
-    "draft_choices": (["id"], ["element", "entry"]),
+    "player_history": ["element"],
+    "manager_picks": ["element", "entry"],
+    "manager_history": ["entry"],
+    "league_transactions": ["element_in", "element_out", "entry"],
+    "draft_choices": ["element", "entry"],
 }
 
 
@@ -114,24 +115,27 @@ def sort_out_picks(picks: DataFrame, faulty: DataFrame) -> DataFrame:
 def orphans(tables: Mapping[str, DataFrame], elements: DataFrame, entries: DataFrame) -> DataFrame:
     """The unknown players and managers in ``tables``, named as in ``REFERRING_COLUMNS``, with row counts.
 
-    Known ids are filtered out first, so only orphaned rows are deduplicated.
+    Known players are few and are filtered out at the scan. Managers are many, so their rows are
+    counted first and only the counts meet the member list.
     """
     players = broadcast_if_small(elements.select(F.col("id").alias("missing_id")))
-    managers = entries.select("league_id", F.col("entry_id").alias("missing_id"))
-
-    def unmatched(name: str, column: str) -> DataFrame:
-        table, known = tables[name], managers if column == "entry" else players
-        league = F.col("league_id") if "league_id" in table.columns else F.lit(None).cast("bigint")
-        row = F.array(*REFERRING_COLUMNS[name][0]).cast("array<bigint>")
-        values = table.select(league.alias("league_id"), F.col(column).alias("missing_id"), row.alias("row"))
-        unknown = values.dropna(subset="missing_id").join(known, known.columns, "left_anti")
-        return unknown.withColumn("source_column", F.lit(f"{name}.{column}"))
-
-    return (
-        stack(unmatched(name, column) for name in tables for column in REFERRING_COLUMNS[name][1])
-        .groupBy("source_column", "league_id", "missing_id")
-        .agg(F.count_distinct("row").alias("row_count"))
-    )
+    managers = entries.select("league_id", F.col("entry_id").alias("missing_id"), F.lit(True).alias("is_manager"))
+
+    def suspects(name: str, column: str) -> DataFrame:
+        present = [key for key in LEAGUE_WEEK if key in tables[name].columns]
+        values = tables[name].select(
+            F.lit(f"{name}.{column}").alias("source_column"),
+            F.lit(column == "entry").alias("is_manager"),
+            F.col(column).alias("missing_id"),
+            *present,
+            F.col("slot" if name == "manager_picks" else "id").cast("bigint").alias("row"),
+        )
+        return values if column == "entry" else values.join(players, "missing_id", "left_anti")
+
+    rows = stack(suspects(name, column) for name in tables for column in REFERRING_COLUMNS[name])
+    counted = count_once(rows, ["source_column", *managers.columns], ["event", "row"], "row_count")
+    unknown = counted.dropna(subset="missing_id").join(managers, managers.columns, "left_anti")
+    return unknown.select("source_column", "league_id", "missing_id", "row_count")
 
 
 def replay_squads(choices: DataFrame, transactions: DataFrame, picks: DataFrame) -> DataFrame:

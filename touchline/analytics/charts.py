@@ -12,10 +12,9 @@ from touchline.analytics.basics import members
 from touchline.functions.game import bench_label
 from touchline.operators.histogram import histogram
 from touchline.operators.joins import join_summary
-from touchline.operators.reshape import pivot_values, stack, with_zero_period
+from touchline.operators.reshape import axis_values, pivot_values, stack, with_zero_period
 from touchline.operators.sizing import broadcast_if_small
 from touchline.rules import GAMEWEEK_COLUMNS, LEAGUE, LEAGUE_WEEK, MANAGER, SQUAD
-from touchline.runtime import materialize
 
 HEAT_MAP_METRICS = ("gw_points", "points_on_bench", "attempted_transfers", "successful_transfers")
 # The gameweek that was cancelled this season.
@@ -74,20 +73,14 @@ def ownership_timeline(
     is_player = F.col("element") == element
     named = elements.select(F.col("id").alias("element"), "web_name").where(is_player)
     weeks = matches.join(named, "element").groupBy("event", "web_name").agg(F.avg("total_points").alias("points"))
-    held = picks.where(is_player).select(*SQUAD, "slot")
+    leagues, held = entries.select(*LEAGUE).distinct(), picks.where(is_player)
     owned = held.groupBy(*SQUAD).agg(bench_label(F.min("slot")).alias("bench_label"))
-    # The player's gameweeks are one short array, from which each league takes those without an owner.
-    season = matches.where(is_player).agg(F.collect_set("event")).scalar()
-    leagues = materialize(
-        stack([held, entries.select(*LEAGUE, "id")])
-        .groupBy(*LEAGUE)
-        .agg(F.collect_set("event").alias("owned_in"), F.count("id").alias("members"))
-        .where(F.col("members") > 0)
-        .select(*LEAGUE, F.array_except(season, "owned_in").alias("free_in"))
-    )
-    owners = owned.join(leagues, LEAGUE, "left_semi").join(members(entries), MANAGER, "left")
+    owners = join_summary(owned, leagues, LEAGUE, "left_semi").join(members(entries), MANAGER, "left")
+    # Not one outer join, which would bring all of a huge league's owners in a gameweek to one task.
+    league_weeks = leagues.withColumn("event", F.explode(axis_values(matches.where(is_player), "event")))
+    unowned = league_weeks.join(held.select(*LEAGUE_WEEK).distinct(), LEAGUE_WEEK, "left_anti")
     return (
-        stack([owners, leagues.select(*LEAGUE, F.explode("free_in").alias("event"))])
+        stack([owners, unowned])
         .join(broadcast_if_small(weeks), "event")
         .fillna({"manager": "None"})
         .select(*LEAGUE_WEEK, "entry", "web_name", "manager", "points", "bench_label")

@@ -18,13 +18,14 @@ class Intake:
 
     ``current`` holds the newest valid file per ``key``, and ``failed`` every fetch that is not
     valid. They are kept in the shared folder with one subfolder per kind, so that each table made
-    from them reads only its own documents.
+    from them reads only its own documents. Inside a file they are in gameweek order, and so are the
+    tables, which lets Parquet skip to the gameweek that a reader asks for.
     """
 
     def __init__(self, files: DataFrame, kinds: Sequence[DocumentKind] | None = None, key: Sequence[str] = FILE_KEY):
         kind = F.col("document")
         checked = drop_superseded(screen(files, kinds), key).withColumn("document", F.when(is_valid(), kind))
-        sorted_by_kind = materialize(checked, partition_by=["document"])
+        sorted_by_kind = materialize(checked.sortWithinPartitions("document", "event"), partition_by=["document"])
         self.current = sorted_by_kind.where(kind.isNotNull())
         self.failed = rejected(sorted_by_kind.where(kind.isNull()))
 

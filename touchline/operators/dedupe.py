@@ -19,6 +19,18 @@ def distinct_within(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return packed.select(*keys, F.inline("_rows")).select(*frame.columns)
 
 
+def count_once(frame: DataFrame, keys: Sequence[str], identity: Sequence[str], name: str) -> DataFrame:
+    """Count each group's distinct rows exactly, where ``identity`` tells rows apart and ends in an integer.
+
+    Neighbouring integers share a 64-bit mask before the shuffle, so a squad's fifteen slots and all
+    their copies cross it as one number.
+    """
+    *others, number = identity
+    mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(number).bitwiseAND(63).cast("int")))
+    masks = frame.groupBy(*keys, *others, F.shiftright(number, 6)).agg(F.bit_count(mask).alias(name))
+    return masks.groupBy(*keys).agg(F.sum(name).alias(name))
+
+
 def top_per_group(
     frame: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], count: int, place: str
 ) -> DataFrame:

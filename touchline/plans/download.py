@@ -1,6 +1,10 @@
-"""The download job: work out which documents are needed, fetch them, check them and land them."""
+"""The download job: work out which documents are needed, fetch them, check them and land them.
+
+Every answer is added to the target's ``game_files`` and ``league_files``, which the extract job
+reads. With ``as_files``, the valid ones also become a tree of JSON files under ``landed/``; turn it
+off for more documents than a file system likes. The jobs return each document's status and verdict.
+"""
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +12,11 @@ from pyspark.sql import functions as F
 
 from touchline.ingest import extracts, manifest
 from touchline.operators.reshape import stack
+from touchline.runtime import materialize
 from touchline.sources import documents
 from touchline.sources.documents import current_documents
-from touchline.sources.landing import landed_files, lay_out
+from touchline.sources.filesystem import StoragePath
+from touchline.sources.landing import append_fetches, landed_files, lay_out
 from touchline.sources.output import Output
 from touchline.sources.tables import Tables
 from touchline.sources.web import WebService, fetch
@@ -58,14 +64,12 @@ def _backlog(spark: SparkSession, source: str) -> DataFrame:
     return manifest.backlog(league_files, manifest.listed_managers(entries), gameweek)
 
 
-def _fetch_and_land(wanted: DataFrame, service: WebService, output: Output) -> DataFrame:
-    """Log every answer with its verdict under ``fetches/``, and put the valid ones into ``landed/``.
-
-    A failed answer therefore never replaces a good file.
-    """
-    checked = output.table(f"fetches/{uuid.uuid4().hex}", documents.screen(fetch(wanted, service)))
-    lay_out(documents.accepted(checked), output.folder / "landed")
-    return checked
+def _fetch_and_land(wanted: DataFrame, service: WebService, folder: StoragePath, as_files: bool) -> DataFrame:
+    answers = materialize(documents.screen(fetch(wanted, service)))
+    append_fetches(answers, folder)
+    if as_files:
+        lay_out(documents.accepted(answers), folder / "landed")
+    return answers
 
 
 def document_manifest(
@@ -88,14 +92,18 @@ def refetch_backlog(spark: SparkSession, source: str, target: str | None = None)
     return Output(spark, target).table("backlog", _backlog(spark, source)).drop("file_name", "path", "endpoint")
 
 
-def fetch_backlog(spark: SparkSession, source: str, service: WebService, target: str | None = None) -> DataFrame:
-    """Resume a stopped download: fetch only the manager documents without a valid copy in ``source``."""
-    return _fetch_and_land(_backlog(spark, source), service, Output(spark, target)).select(*_REPORT)
+def fetch_backlog(spark: SparkSession, source: str, service: WebService, as_files: bool = True) -> DataFrame:
+    """Resume a stopped download into ``source``: fetch only the manager documents without a valid copy."""
+    answers = _fetch_and_land(_backlog(spark, source), service, StoragePath(spark, str(source)), as_files)
+    return answers.select(*_REPORT)
 
 
-def fetch_documents(spark: SparkSession, source: str, service: WebService, target: str | None = None) -> DataFrame:
-    """Fetch the whole manifest of the stored leagues again; return each document's status and verdict."""
-    return _fetch_and_land(_stored_manifest(spark, source), service, Output(spark, target)).select(*_REPORT)
+def fetch_documents(
+    spark: SparkSession, source: str, service: WebService, target: str | None = None, as_files: bool = True
+) -> DataFrame:
+    """Fetch the whole manifest of the stored leagues again."""
+    answers = _fetch_and_land(_stored_manifest(spark, source), service, Output(spark, target).folder, as_files)
+    return answers.select(*_REPORT)
 
 
 def download_leagues(
@@ -106,16 +114,17 @@ def download_leagues(
     managers: Sequence[int] | None = None,
     first_gameweek: int = 1,
     last_gameweek: int | None = None,
+    as_files: bool = True,
 ) -> DataFrame:
-    """Download the given leagues from nothing but their ids; return each document's status and verdict.
+    """Download the given leagues from nothing but their ids.
 
     The game's and the leagues' own documents come first, because they say which players, managers
     and gameweeks there are.
     """
-    output = Output(spark, target)
+    folder = Output(spark, target).folder
     league_ids = spark.createDataFrame([(league,) for league in leagues], "league_id bigint")
     overviews = stack([manifest.game_manifest(spark, first_gameweek), manifest.league_manifest(league_ids)])
-    first = _fetch_and_land(overviews, service, output)
+    first = _fetch_and_land(overviews, service, folder, as_files)
     sound = documents.accepted(first)
     entries, game_files = extracts.LEAGUE_ENTRIES.rows(sound), first.select(*documents.FILE_COLUMNS)
     details = stack(
@@ -124,4 +133,4 @@ def download_leagues(
             _manager_documents(entries, game_files, managers, first_gameweek, last_gameweek),
         ]
     )
-    return stack([first, _fetch_and_land(details, service, output)]).select(*_REPORT)
+    return stack([first, _fetch_and_land(details, service, folder, as_files)]).select(*_REPORT)

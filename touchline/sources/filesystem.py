@@ -44,12 +44,6 @@ class StoragePath:
             return []
         return sorted(status.getPath().getName() for status in store.listStatus(path))
 
-    def signature(self) -> tuple[int, int, int]:
-        """File count, byte count and modification time: enough to notice that input has changed."""
-        store, path = self._resolve()
-        content = store.getContentSummary(path)
-        return content.getFileCount(), content.getLength(), store.getFileStatus(path).getModificationTime()
-
     def write_text(self, text: str) -> None:
         store, path = self._resolve()
         stream = store.create(path, True)

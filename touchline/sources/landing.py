@@ -38,10 +38,11 @@ def _packed(tables: Tables) -> list[StoragePath]:
     return [path for path in map(tables.path, ("game_files", "league_files")) if path.exists()]
 
 
-def landing_signature(spark: SparkSession, folder: str) -> list:
-    """A value that changes when documents land in ``folder``."""
-    tables = Tables(spark, folder)
-    return [path.signature() for path in _packed(tables) or [tables.folder]]
+def landing_signature(spark: SparkSession, folder: str) -> int | None:
+    """A hash of the names, sizes and times of the landed files; it changes when anything lands."""
+    paths = [str(path) for path in _packed(Tables(spark, folder))] or [str(folder)]
+    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
 def landed_files(spark: SparkSession, folder: str, kinds: Sequence[DocumentKind] = ALL_KINDS) -> DataFrame:
@@ -88,6 +89,13 @@ def scan_tree(spark: SparkSession, folder: str, pattern: str = "*.json") -> Data
     )
 
 
+def append_fetches(files: DataFrame, folder: StoragePath) -> None:
+    """Add fetches to the two files tables. Earlier fetches stay, so a failed one never costs a good copy."""
+    tables, is_game_wide = Tables(folder.spark, str(folder)), F.col("league_id").isNull()
+    files.where(is_game_wide).drop("league_id").write.parquet(str(tables.path("game_files")), mode="append")
+    files.where(~is_game_wide).write.parquet(str(tables.path("league_files")), mode="append")
+
+
 def lay_out(files: DataFrame, folder: StoragePath) -> int:
     """Write the newest non-empty body of each league and plain path as a file; return how many."""
     usable = files.where((F.col("body") != "") & F.col("path").rlike(PLAIN_JSON_PATH))

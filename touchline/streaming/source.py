@@ -10,6 +10,7 @@ from touchline.sources.tables import Tables
 
 BACKLOG_BATCHES = 3
 MAX_BATCH_BYTES = 64 * 2**30
+MAX_PIECE_ROWS = 100_000
 
 
 def table_stream(tables: Tables, name: str, staging: StoragePath, batches: int = BACKLOG_BATCHES) -> DataFrame:
@@ -25,6 +26,7 @@ def table_stream(tables: Tables, name: str, staging: StoragePath, batches: int =
         return reader.option("maxBytesPerTrigger", batch_bytes or MAX_BATCH_BYTES).parquet(str(folder))
     pieces = staging / name
     if not (pieces / "_SUCCESS").exists():
-        table.write.mode("overwrite").option("maxRecordsPerFile", ceil(table.count() / batches)).parquet(str(pieces))
+        piece_rows = min(ceil(table.count() / batches), MAX_PIECE_ROWS)
+        table.write.mode("overwrite").option("maxRecordsPerFile", piece_rows).parquet(str(pieces))
     files = sum(child.startswith("part-") for child in pieces.children())
     return reader.option("maxFilesPerTrigger", max(ceil(files / batches), 1)).parquet(str(pieces))
