@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support.compare import rows_of
+from touchline.operators import sizing
 from touchline.operators.chains import follow_chains
 from touchline.operators.changes import changed_rows
 from touchline.operators.cooccurrence import frequent_pairs
@@ -60,6 +61,12 @@ def test_ranks_and_totals_match_pandas(either):
     np.testing.assert_array_equal(got.rows, groups.transform("size"))
 
 
+def test_too_many_oversized_groups_to_broadcast_are_ranked_alike(cramped, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_KEYS", 1)
+    got = by_id(with_group_columns(lopsided(cramped), ["g", "week"], [Rank("place", F.col("v"))]))
+    np.testing.assert_array_equal(got.place, got.groupby(["g", "week"], dropna=False).v.rank(ascending=False))
+
+
 def test_overall_ranks_sum_to_the_triangular_number(spark):
     got = by_id(with_overall_ranks(lopsided(spark), [Rank("place", F.col("v"))]))
     ranked = got.v.count()

@@ -15,6 +15,7 @@ SPREAD_BYTES_PER_TASK = 64 * 2**10
 
 MAX_GROUP_ROWS_SETTING = "spark.touchline.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
+MAX_BROADCAST_KEYS = 10_000
 
 
 def input_bytes(frame: DataFrame) -> int:
@@ -73,9 +74,11 @@ def by_group_size(
     """
     counted = (frame if sized_by is None else sized_by).groupBy(*keys).agg(F.count("*").alias("_rows"))
     oversized = counted.where(F.col("_rows") * row_weight > max_group_rows(frame.sparkSession)).select(*keys)
-    if oversized.isEmpty():
+    listed = oversized.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    if listed.num_rows == 0:
         return small(frame)
-    oversized = materialize(oversized)
+    is_complete = listed.num_rows <= MAX_BROADCAST_KEYS
+    oversized = F.broadcast(frame.sparkSession.createDataFrame(listed)) if is_complete else materialize(oversized)
     if sized_by is not None:
         frame = materialize(frame)
     ordinary = small(join_null_safe(frame, oversized, keys, "left_anti"))

@@ -59,11 +59,12 @@ def listed_scores(spark: SparkSession, source: str) -> DataFrame:
     return scores.join(members(tables.league_entries), MANAGER)
 
 
-def manager_heatmap(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Write four tables of managers by gameweeks: points, bench points, attempted and successful transfers."""
-    measured = measure_gameweeks(summary_inputs(Tables(spark, source)))
-    summary = measured.where("is_listed").fillna(0, charts.HEAT_MAP_METRICS)
-    return write_processed(Output(spark, target), "manager_heatmap", charts.heat_maps(summary))
+def manager_heatmap(
+    spark: SparkSession, source: str, target: str | None = None, metrics: Sequence[str] = charts.HEAT_MAP_METRICS
+) -> DataFrame:
+    """Write a table of managers by gameweeks for points, bench points, attempted and successful transfers."""
+    summary = measure_gameweeks(summary_inputs(Tables(spark, source))).where("is_listed").fillna(0, metrics)
+    return write_processed(Output(spark, target), "manager_heatmap", charts.heat_maps(summary, metrics))
 
 
 def points_race(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

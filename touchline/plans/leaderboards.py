@@ -47,8 +47,8 @@ def transfer_activity_ranks(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _chosen_rows(spark: SparkSession, source: str, quotas: lineups.Quotas, size: int) -> DataFrame:
-    sides = lineups.choose_sides(*lineup_inputs(Tables(spark, source)), quotas, size)
-    rows = sides.select(*SQUAD, F.inline("chosen"))
+    squads = lineups.squad_candidates(*lineup_inputs(Tables(spark, source)))
+    rows = lineups.choose_sides(squads, quotas, size).select(*SQUAD, F.inline("chosen"))
     return rows.withColumn("total_points", -F.col("shortfall")).drop("shortfall")
 
 

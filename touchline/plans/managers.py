@@ -18,9 +18,14 @@ def summary_inputs(tables: Tables) -> managers.SummaryInputs:
     )
 
 
-def manager_summary(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Write seven metrics per manager and gameweek, each ranked within the gameweek and the season."""
-    summary = managers.summarize_managers(summary_inputs(Tables(spark, source)))
+def manager_summary(
+    spark: SparkSession, source: str, target: str | None = None, whole_values: bool = True
+) -> DataFrame:
+    """Write seven metrics per manager and gameweek, each ranked within the gameweek and the season.
+
+    Turn ``whole_values`` off to let the season ranks tell fractional bench ratios apart.
+    """
+    summary = managers.summarize_managers(summary_inputs(Tables(spark, source)), whole_values)
     return write_processed(Output(spark, target), "manager_summary", summary)
 
 

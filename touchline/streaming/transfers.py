@@ -11,6 +11,7 @@ from touchline.functions.game import is_accepted, is_starter, is_waiver
 from touchline.functions.text import utc_time
 from touchline.operators.reshape import stack
 from touchline.rules import MANAGER, SQUAD
+from touchline.runtime import materialize
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -30,7 +31,7 @@ def running_transfer_counts(transactions: DataFrame, entries: DataFrame) -> Data
         .agg(*transfer_counts(), F.count_if(F.col("result").isNull()).alias("pending_transfers"))
     )
     proportion = F.try_divide("successful_transfers", "attempted_transfers")
-    return members(entries).join(counts, MANAGER).withColumn("successful_proportion", proportion)
+    return materialize(members(entries)).join(counts, MANAGER).withColumn("successful_proportion", proportion)
 
 
 def waiver_demand(transactions: DataFrame, length: str = "24 hours", slide: str = "6 hours") -> DataFrame:
