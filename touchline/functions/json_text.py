@@ -50,6 +50,11 @@ def json_records(body: Column, key: str, record: StructType) -> Column:
     )
 
 
+def without_escapes(body: Column) -> Column:
+    """The same JSON value with non-ASCII characters unescaped. A document without escapes stays as it is."""
+    return F.when(body.contains("\\u"), F.to_json(F.parse_json(body))).otherwise(body)
+
+
 def json_item_count(body: Column, key: Column) -> Column:
     """The length of the array under a top-level key; null if it holds anything else."""
     items = F.try_variant_get(F.try_parse_json(body), F.format_string("$['%s']", key), "array<boolean>")

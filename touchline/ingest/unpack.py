@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.text import decode, file_name
-from touchline.runtime import cached, run_together
+from touchline.runtime import materialize, run_together
 from touchline.sources.output import Output
 
 MAX_TABLES = 1_000
@@ -62,19 +62,15 @@ def write_unpacked(records: DataFrame, output: Output) -> dict[str, Unpacked]:
     Nested values stay nested. Records that are not objects go into a column ``_value``, and
     ``_league_id`` and ``_path`` say where a row came from.
     """
+    # One subfolder per table, so that each is written from its own records only.
+    records = materialize(records.withColumn("shelf", F.xxhash64("table_name")), partition_by=["shelf"])
     record = F.col("record")
-    with cached(records):
-        shapes = (
-            records.groupBy("table_name")
-            .agg(
-                F.schema_of_variant_agg(F.when(_is_object(record), record)),
-                F.schema_of_variant_agg(F.when(~_is_object(record), record)),
-            )
-            .take(MAX_TABLES + 1)
-        )
-        if len(shapes) > MAX_TABLES:
-            raise ValueError(f"The documents have over {MAX_TABLES} different top-level keys; choose some.")
-        tables = run_together(output.spark, [partial(_write, records, output, *shape) for shape in shapes])
+    objects, others = F.when(_is_object(record), record), F.when(~_is_object(record), record)
+    inferred = records.groupBy("table_name").agg(F.schema_of_variant_agg(objects), F.schema_of_variant_agg(others))
+    shapes = inferred.take(MAX_TABLES + 1)
+    if len(shapes) > MAX_TABLES:
+        raise ValueError(f"The documents have over {MAX_TABLES} different top-level keys; choose some.")
+    tables = run_together(output.spark, [partial(_write, records, output, *shape) for shape in shapes])
     return {shape.table_name: table for shape, table in zip(shapes, tables)}
 
 
@@ -99,7 +95,7 @@ def _column_names(fields: list[str]) -> list[str]:
 
 
 def _write(records: DataFrame, output: Output, name: str, objects: str, others: str) -> Unpacked:
-    rows = records.where(F.col("table_name") == name)
+    rows = records.where((F.col("shelf") == F.xxhash64(F.lit(name))) & (F.col("table_name") == name))
     columns, fields = {"_league_id": F.col("league_id"), "_path": F.col("path")}, []
     if others != "VOID":
         columns["_value"] = _as_column(others)
