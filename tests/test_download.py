@@ -6,9 +6,10 @@ from collections import Counter
 import pytest
 
 from tests.support.compare import rows_of
+from touchline.ingest.manifest import game_manifest
 from touchline.plans import download, extract
 from touchline.sources.landing import landing_signature
-from touchline.sources.web import Answer, WebService
+from touchline.sources.web import Answer, WebService, in_portions
 
 SERVED = {
     "game": {"current_event": 2},
@@ -55,6 +56,12 @@ def test_only_passing_faults_are_retried(statuses, expected):
     assert (answer.status, attempts) == expected
 
 
+def test_the_portions_of_a_long_download_make_up_the_manifest(spark):
+    manifest = game_manifest(spark)
+    portions = [rows_of(part, "path") for part in in_portions(manifest, WebService("mirror", documents_per_commit=15))]
+    assert len(portions) == 3 and sorted(sum(portions, [])) == rows_of(manifest, "path")
+
+
 def test_managers_and_gameweeks_of_the_manifest_can_be_chosen(spark, awkward):
     chosen = download.document_manifest(spark, awkward, managers=[20], first_gameweek=36, last_gameweek=37)
     names = {name for _, name in rows_of(chosen) if name.startswith(("manager", "gw"))}

@@ -82,14 +82,24 @@ def test_percentiles_are_scores_of_nearly_the_right_rank(spark, request, folder)
             assert (points < value).mean() <= share + 0.005 and (points <= value).mean() >= share - 0.005
 
 
-def test_waiver_chances_separate_outcomes_without_seeing_them(spark, medium_season):
-    transactions = Tables(spark, medium_season).league_transactions
-    scored = waivers.score_claims(transactions).toArrow()
-    settled = scored.to_pandas().dropna(subset="accepted").astype({"accepted": bool})
+def assert_good_chances(scored: pd.DataFrame, least_area_under_curve: float):
+    settled = scored.dropna(subset="accepted").astype({"accepted": bool})
     won, lost = settled.accepted.sum(), (~settled.accepted).sum()
     area_under_curve = (settled.probability.rank()[settled.accepted].sum() - won * (won + 1) / 2) / (won * lost)
-    assert len(settled) > 1000 and area_under_curve > 0.95
+    assert len(settled) > 1000 and area_under_curve > least_area_under_curve
     assert abs(settled.probability.mean() - settled.accepted.mean()) < 0.03
+
+
+def test_waiver_chances_hold_when_many_leagues_are_divisions_of_one(spark, medium_season):
+    merged = F.when(F.col("league_id") < 1070, 1).otherwise(F.col("league_id"))
+    transactions = Tables(spark, medium_season).league_transactions.withColumn("league_id", merged)
+    assert_good_chances(waivers.score_claims(transactions).toPandas(), 0.9)
+
+
+def test_waiver_chances_separate_outcomes_without_seeing_them(spark, medium_season):
+    transactions = Tables(spark, medium_season).league_transactions
+    scored = waivers.score_claims(transactions).toArrow()
+    assert_good_chances(scored.to_pandas(), 0.95)
     blind = waivers.score_claims(from_gameweek(transactions, 17, result="do"))
     assert_same_rows(blind.drop("accepted"), scored.drop("accepted"))
 

@@ -7,7 +7,7 @@ from touchline.analytics.basics import distinct_picks, distinct_scores
 from touchline.functions.game import is_starter
 from touchline.functions.numbers import or_zero
 from touchline.models.features import CROWD_FEATURES, FORM_FEATURES, player_form, weekly_claims, with_player_features
-from touchline.models.linear import fit_predictor
+from touchline.models.linear import fit_amount
 from touchline.operators.reshape import highest
 from touchline.operators.sizing import broadcast_if_small
 from touchline.rules import MANAGER, PLAYER_WEEK, SQUAD
@@ -27,7 +27,7 @@ def forecast_matches(
     described = with_player_features(outcomes, matches, picks, weekly_claims(transactions))
     examples = materialize(described.withColumn("is_past", F.col("event") <= highest(matches, "event") - held_out))
     features = [*FORM_FEATURES, *CROWD_FEATURES]
-    predicted = fit_predictor(examples.where("is_past"), features, F.col("actual_points"), "gaussian")
+    predicted = fit_amount(examples.where("is_past"), features, "actual_points")
     return examples.where("NOT is_past").select(*outcomes.columns, predicted.alias("predicted_points"))
 
 
@@ -69,8 +69,7 @@ def forecast_scores(history: DataFrame, picks: DataFrame, matches: DataFrame) ->
     edges = weeks.join(materialize(averages), "event").withColumns(
         {f"{name}_edge": or_zero(F.col(name) - F.col("par")[name]) for name in centred}
     )
-    examples, inputs = edges.dropna(subset="next_points"), [f"{name}_edge" for name in features]
-    edge = fit_predictor(examples, inputs, F.col("next_points_edge"), "gaussian")
+    edge = fit_amount(edges.dropna(subset="next_points"), [f"{name}_edge" for name in features], "next_points_edge")
     return edges.where("is_latest").select(
         *MANAGER,
         (highest(weeks, "event") + 1).alias("event"),

@@ -1,7 +1,13 @@
-"""Linear models that MLlib fits and a plain column expression applies."""
+"""Ridge models that MLlib fits and a plain column expression applies.
+
+Features must not be null. Two faint examples, labelled 0 and 1, act as a prior, so a season that
+has barely started still gives a finite model.
+"""
 
 from collections.abc import Sequence
 
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -9,34 +15,44 @@ from pyspark.sql import functions as F
 
 from touchline.runtime import cached, materialize
 
-RIDGE = 1e-3
+_SETTINGS = {"weightCol": "weight", "regParam": 1e-3}
 # The order in which tasks finish moves only digits beyond these, so a rerun gives the same model.
 _DIGITS = 8
 
 
-def fit_predictor(
-    examples: DataFrame, features: Sequence[str], label: Column, family: str, weight: Column | None = None
-) -> Column:
-    """Fit a ridge model of an MLlib ``family`` and return its linear predictor over ``features``.
+def fit_amount(examples: DataFrame, features: Sequence[str], label: str) -> Column:
+    """The least-squares prediction of ``label``."""
+    return _linear_predictor(GeneralizedLinearRegression(family="gaussian", **_SETTINGS), examples, features, label)
+
+
+def fit_log_rate(examples: DataFrame, features: Sequence[str], label: str) -> Column:
+    """The logarithm of the expected ``label``, by Poisson regression."""
+    poisson = GeneralizedLinearRegression(family="poisson", tol=1e-4, **_SETTINGS)
+    return _linear_predictor(poisson, examples, features, label)
 
-    That is the prediction itself for ``gaussian``, the log-odds for ``binomial`` and the log of
-    the rate for ``poisson``. Features must not be null. Two faint examples, labelled 0 and 1, act
-    as a prior, so a season that has barely started still gives a finite model.
+
+def fit_chance(examples: DataFrame, features: Sequence[str], label: str) -> Column:
+    """The probability that ``label`` is true, by logistic regression.
+
+    Equal examples are counted first. With coarse features the fit then iterates over a few hundred
+    weighted rows, however many examples there are.
     """
+    counted = examples.groupBy(*features, label).count()
+    log_odds = _linear_predictor(LogisticRegression(**_SETTINGS), counted, features, label, weight="count")
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _linear_predictor(
+    learner: Estimator, examples: DataFrame, features: Sequence[str], label: str, weight: str | None = None
+) -> Column:
     values = [F.col(name).cast("double") for name in features]
-    weight = F.lit(1) if weight is None else weight
-    observed = examples.select(*values, label.cast("double").alias("label"), weight.cast("double").alias("weight"))
-    blank = [F.lit(0.0)] * len(features)
-    prior = examples.sparkSession.range(2, numPartitions=1).select(*blank, "id", F.lit(0.01))
+    observed = examples.select(*values, F.col(label).cast("double"), weight or F.lit(1))
+    prior = examples.sparkSession.range(2, numPartitions=1).select(*[F.lit(0.0)] * len(features), "id", F.lit(0.01))
+    rows = observed.toDF(*features, "label", "weight").union(prior)
+    # Each step of a fit is a Spark job, so the rows are packed into as few tasks as they need, in a fixed order.
+    packed = materialize(rows.hint("rebalance").sortWithinPartitions(*rows.columns))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=RIDGE, tol=1e-4)
-    # Each step of the fit is a Spark job, so the examples are first packed into as few tasks as they need.
-    packed = materialize(observed.union(prior).hint("rebalance"))
     with cached(assembler.transform(packed).drop(*features)) as training:
-        model = regression.fit(training)
+        model = learner.fit(training)
     terms = [value * round(float(slope), _DIGITS) for value, slope in zip(values, model.coefficients)]
     return sum(terms, F.lit(round(model.intercept, _DIGITS)))
-
-
-def chance(log_odds: Column) -> Column:
-    return 1 / (1 + F.exp(-log_odds))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.numbers import or_zero
 from touchline.models.features import CROWD_FEATURES, FORM_FEATURES, weekly_claims, with_player_features
-from touchline.models.linear import fit_predictor
+from touchline.models.linear import fit_log_rate
 from touchline.operators.dedupe import top_per_group
 from touchline.operators.joins import join_summary
 from touchline.rules import LEAGUE, MANAGER, PLAYER_WEEK
@@ -40,7 +40,7 @@ def player_appeal(
         .withColumn("recent_points", F.sqrt(F.greatest("recent_points", F.lit(0))))
     )
     features = [*FORM_FEATURES, *CROWD_FEATURES]
-    appeal = fit_predictor(examples.dropna(subset="demand"), features, F.col("demand"), "poisson")
+    appeal = fit_log_rate(examples.dropna(subset="demand"), features, "demand")
     return examples.where(F.col("event") == gameweek).select("element", "element_type", appeal.alias("appeal"))
 
 

@@ -1,5 +1,7 @@
 """Playing styles: managers clustered by how they score and how they trade."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,7 +12,7 @@ from touchline.functions.game import is_accepted
 from touchline.functions.numbers import or_zero
 from touchline.operators.reshape import counts_by_code
 from touchline.rules import FREE_AGENT, MANAGER, WAIVER
-from touchline.runtime import materialize
+from touchline.runtime import cached, materialize, run_together
 
 HABITS = ["mean_points", "waiver_rate", "free_agent_rate", "success_share"]
 STYLES = 4
@@ -40,13 +42,19 @@ def manager_habits(history: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
-def cluster_styles(habits: DataFrame, styles: int = STYLES, seed: int = 0) -> DataFrame:
-    """Add a ``cluster`` from 0 by k-means on the standardized habits; a constant habit counts as 0."""
+def cluster_styles(habits: DataFrame, styles: int = STYLES, starts: int = 3) -> DataFrame:
+    """Add a ``cluster`` from 0 by k-means on the standardized habits; a constant habit counts as 0.
+
+    One start can end in a poor local optimum, so the tightest of several is kept.
+    """
     habits = materialize(habits)
     scales = habits.agg(*[F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in HABITS])
     varying = [(F.col(name) - mean) / spread for name, (mean, spread, varies) in zip(HABITS, scales.first()) if varies]
     if not varying:
         return habits.withColumn("cluster", F.lit(0))
     points = habits.withColumn("features", array_to_vector(F.array(*varying)))
-    model = KMeans(k=styles, seed=seed, maxIter=100, tol=0.005, predictionCol="cluster").fit(points)
-    return model.transform(points).drop("features")
+    attempts = [KMeans(k=styles, seed=seed, maxIter=100, tol=0.005, predictionCol="cluster") for seed in range(starts)]
+    with cached(points.select("features")) as training:
+        models = run_together(habits.sparkSession, [partial(attempt.fit, training) for attempt in attempts])
+        tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(points).drop("features")

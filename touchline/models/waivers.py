@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from touchline.analytics.basics import distinct_transactions
 from touchline.functions.game import is_accepted, is_waiver
 from touchline.models.forecasts import HELD_OUT_GAMEWEEKS
-from touchline.models.linear import chance, fit_predictor
+from touchline.models.linear import fit_chance
 from touchline.operators.ranking import Total, with_group_columns
 from touchline.operators.reshape import highest
 from touchline.rules import LEAGUE_WEEK, SQUAD
@@ -37,11 +37,7 @@ def _claim_features() -> dict[str, Column]:
 
 
 def score_claims(transactions: DataFrame, held_out: int = HELD_OUT_GAMEWEEKS) -> DataFrame:
-    """The ``probability`` of each claim of the last ``held_out`` gameweeks, learned from settled ones before.
-
-    Claims with equal features and outcome are counted first, so the fit iterates over a few hundred
-    weighted rows however many claims there are.
-    """
+    """The ``probability`` of each claim of the last ``held_out`` gameweeks, learned from settled ones before."""
     waivers = transactions.where(is_waiver())
     claims = distinct_transactions(waivers, *SQUAD, "element_in", "element_out", "priority", "result")
     same_in, same_out = ("element_in",), ("entry", "element_out")
@@ -61,6 +57,5 @@ def score_claims(transactions: DataFrame, held_out: int = HELD_OUT_GAMEWEEKS) ->
         *[value.alias(name) for name, value in features.items()],
     )
     described = materialize(described)
-    settled = described.where("is_past AND accepted IS NOT NULL").groupBy(*features, "accepted").count()
-    log_odds = fit_predictor(settled, list(features), F.col("accepted"), "binomial", weight=F.col("count"))
-    return described.where("NOT is_past").select("id", *SQUAD, "accepted", chance(log_odds).alias("probability"))
+    probability = fit_chance(described.where("is_past AND accepted IS NOT NULL"), list(features), "accepted")
+    return described.where("NOT is_past").select("id", *SQUAD, "accepted", probability.alias("probability"))

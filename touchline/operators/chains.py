@@ -11,6 +11,9 @@ from touchline.operators.sequences import number_across_tasks
 from touchline.operators.sizing import by_group_size
 from touchline.runtime import materialize
 
+# Walking costs starts times steps, so it is kept to groups this many times smaller than a task could sort.
+_WALKING_WEIGHT = 50
+
 
 def follow_chains(starts: DataFrame, steps: DataFrame, within: Sequence[str]) -> DataFrame:
     """From each start, keep taking the earliest later step that leaves the current node.
@@ -25,6 +28,7 @@ def follow_chains(starts: DataFrame, steps: DataFrame, within: Sequence[str]) ->
         within,
         small=partial(_by_walking, within=within),
         large=partial(_by_doubling, within=within),
+        row_weight=_WALKING_WEIGHT,
     )
 
 

@@ -19,7 +19,7 @@ from touchline.sources.filesystem import StoragePath
 from touchline.sources.landing import append_fetches, landed_files, lay_out
 from touchline.sources.output import Output
 from touchline.sources.tables import Tables
-from touchline.sources.web import WebService, fetch
+from touchline.sources.web import WebService, fetch, in_portions
 
 _REPORT = ["league_id", "path", "status", "attempts", "verdict"]
 
@@ -65,11 +65,14 @@ def _backlog(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _fetch_and_land(wanted: DataFrame, service: WebService, folder: StoragePath, as_files: bool) -> DataFrame:
-    answers = materialize(documents.screen(fetch(wanted, service)))
-    append_fetches(answers, folder)
-    if as_files:
-        lay_out(documents.accepted(answers), folder / "landed")
-    return answers
+    def land(portion: DataFrame) -> DataFrame:
+        answers = materialize(documents.screen(fetch(portion, service)))
+        append_fetches(answers, folder)
+        if as_files:
+            lay_out(documents.accepted(answers), folder / "landed")
+        return answers
+
+    return stack(map(land, in_portions(wanted, service)))
 
 
 def document_manifest(

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from http.client import HTTPException
+from math import ceil
 from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.request import urlopen
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from touchline.runtime import materialize
 from touchline.sources.documents import FILE_KEY
 from touchline.sources.schemas import BIGINT, INT, TEXT, TIME, as_struct
 
@@ -52,6 +54,7 @@ class WebService:
 
     At most ``connections`` requests are in flight, and each connection waits ``pause`` seconds
     between documents. A failed request is repeated after ``backoff`` seconds, doubling each time.
+    A download that is stopped loses at most about ``documents_per_commit`` answers.
     """
 
     base_url: str
@@ -60,6 +63,7 @@ class WebService:
     max_attempts: int = 4
     backoff: float = 1.0
     timeout: float = 30.0
+    documents_per_commit: int = 1_000_000
     request: Callable[[str, float], Answer] = get
 
     def ask(self, endpoint: str) -> tuple[Answer, int]:
@@ -74,6 +78,17 @@ class WebService:
         return answer, attempts
 
 
+def in_portions(manifest: DataFrame, service: WebService) -> list[DataFrame]:
+    """The whole manifest, cut into parts that are fetched and stored one after the other."""
+    manifest = materialize(manifest)
+    count = max(ceil(manifest.count() / service.documents_per_commit), 1)
+    if count == 1:
+        return [manifest]
+    portion = F.pmod(F.xxhash64(*FILE_KEY), F.lit(count))
+    portioned = materialize(manifest.withColumn("portion", portion), partition_by=["portion"])
+    return [portioned.where(F.col("portion") == number) for number in range(count)]
+
+
 def fetch(manifest: DataFrame, service: WebService) -> DataFrame:
     """Request every ``endpoint`` of the manifest; gives a files table with ``status`` and ``attempts``.
 
