@@ -29,7 +29,7 @@ def test_a_patch_replaces_all_rows_of_its_keys(spark, keyed):
     keyed.write_patch(spark.createDataFrame([(1, "x"), (3, "y")], keyed.schema))
     keyed.write_patch(spark.createDataFrame([(3, "z"), (3, "z"), (None, "n")], keyed.schema))
     expected = [(None, "n"), (1, "x"), (2, "c"), (3, "z"), (3, "z")]
-    assert rows_of(KeyedTable(keyed.folder, ["k"]).read()) == expected
+    assert rows_of(KeyedTable.open(keyed.folder).read()) == expected
     assert before.count() == 4
     keyed.compact()
     assert len(keyed.versions()) == 1 and rows_of(keyed.read()) == expected

@@ -13,7 +13,6 @@ from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.tables import as_arrow, fetches, read_table
 from touchline.incremental.keyed_table import KeyedTable
 from touchline.plans import live
-from touchline.rules import SQUAD
 from touchline.sources.filesystem import StoragePath
 from touchline.streaming.sink import LiveTable
 
@@ -73,8 +72,8 @@ def test_a_late_request_joins_two_sessions(spark, tmp_path):
 
 
 def test_a_document_without_picks_empties_the_squad(spark, tmp_path):
-    def kept(name: str, key: list[str]):
-        return KeyedTable(StoragePath(spark, str(tmp_path / "out" / name)), key).read()
+    def kept(name: str):
+        return KeyedTable.open(StoragePath(spark, str(tmp_path / "out" / name))).read()
 
     squad = {"picks": [{"element": 7, "position": 1}, {"element": 8, "position": 12}]}
     landed = fetches(
@@ -86,8 +85,8 @@ def test_a_document_without_picks_empties_the_squad(spark, tmp_path):
     for arrivals in (landed[:2], landed[2:]):
         deliver(tmp_path / "in", "league_files", arrivals)
         live.stream_picks_ingest(spark, tmp_path / "in", tmp_path / "out", batches=1)
-    assert rows_of(kept("manager_picks", SQUAD), "entry", "element", "played") == [(2, 7, True), (2, 8, False)]
-    assert rows_of(kept("quarantine/table", ["file_id"]), "file_id", "verdict") == [(4, "malformed")]
+    assert rows_of(kept("manager_picks"), "entry", "element", "played") == [(2, 7, True), (2, 8, False)]
+    assert rows_of(kept("quarantine"), "file_id", "verdict") == [(4, "malformed")]
 
 
 def test_a_running_stream_compacts_its_table_and_updates_what_is_derived(spark, tmp_path):

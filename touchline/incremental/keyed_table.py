@@ -2,13 +2,14 @@
 
 Every write goes to a numbered subfolder and counts only once its marker file exists, so a reader
 sees the table as it was before a write or after it, never in between. A *full* version holds the
-whole table. A *patch* holds all current rows of the keys it touches, so an update costs what the
-change costs. Readers combine the last full version with the patches after it.
+whole table. A *patch* holds all current rows of the keys it touches, so an update writes only the
+change. Readers combine the last full version with the patches after it.
 """
 
+import json
 import re
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from touchline.operators.joins import replace_keys
 from touchline.sources.filesystem import StoragePath
 
 MARKER = "_COMMITTED"
+KEY_FILE = "_KEY"
 # In a table with this boolean column, a row where it is true stands for a key that has no rows.
 DELETED = "_deleted"
 MAX_PATCHES = 32
@@ -51,6 +53,14 @@ class KeyedTable:
         self.schema = schema
         self.max_patches = max_patches
 
+    @classmethod
+    def open(cls, folder: StoragePath) -> Self:
+        """A table that has been written before, with the key it was written with."""
+        versions = cls(folder, key=[]).versions()
+        if not versions:
+            raise FileNotFoundError(f"No table has been written to {folder}.")
+        return cls(folder, json.loads((folder / versions[-1].folder_name / KEY_FILE).read_text()))
+
     def versions(self) -> list[Version]:
         """The committed versions that make up the current table, oldest first."""
         names = filter(None, map(_FOLDER_NAME.fullmatch, self.folder.children()))
@@ -104,6 +114,7 @@ class KeyedTable:
         if (folder / MARKER).exists():
             raise FileExistsError(f"{folder} is already committed.")
         rows.write.mode("overwrite").parquet(str(folder))
+        (folder / KEY_FILE).write_text(json.dumps(self.key))
         (folder / MARKER).write_text("")
         self.schema = self.schema or rows.schema
         return self.folder.spark.read.schema(rows.schema).parquet(str(folder))

@@ -18,9 +18,8 @@ from touchline.sources.archive import write_archive
 from touchline.sources.documents import DocumentKind
 from touchline.sources.landing import landed_files
 from touchline.sources.output import Output
-from touchline.sources.schemas import MATCH
+from touchline.sources.schemas import MATCH, PROVENANCE
 
-_PROVENANCE = ["file_id", "fetched_at", "item_number"]
 NESTED_BOOTSTRAP_KEYS = ("events", "fixtures", "settings")
 
 
@@ -74,7 +73,7 @@ def ingest_bootstrap(spark: SparkSession, source: str, target: str | None = None
     intake = Intake(landed_files(spark, source, kinds), kinds)
     nested = table_records(intake.current.where(documents.is_kind(documents.BOOTSTRAP)), NESTED_BOOTSTRAP_KEYS)
     written = intake.write(output, "summary", flat, partial(write_unpacked, nested, output))
-    return written[extracts.ELEMENTS].drop(*_PROVENANCE)
+    return written[extracts.ELEMENTS].drop(*PROVENANCE)
 
 
 def ingest_player_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -84,22 +83,22 @@ def ingest_player_history(spark: SparkSession, source: str, target: str | None =
 
 def ingest_player_fixtures(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write every footballer's coming matches; a postponed one has no gameweek."""
-    return _ingest(source, Output(spark, target), extracts.PLAYER_FIXTURES).drop(*_PROVENANCE)
+    return _ingest(source, Output(spark, target), extracts.PLAYER_FIXTURES).drop(*PROVENANCE)
 
 
 def ingest_fixtures(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the season's fixture list, played or not, from the documents of all gameweeks."""
-    return _ingest(source, Output(spark, target), extracts.FIXTURES).drop(*_PROVENANCE)
+    return _ingest(source, Output(spark, target), extracts.FIXTURES).drop(*PROVENANCE)
 
 
 def ingest_league_entries(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the leagues and their members; return the members, placeholders included."""
-    return _ingest(source, Output(spark, target), extracts.LEAGUE_ENTRIES, extracts.LEAGUES).drop(*_PROVENANCE)
+    return _ingest(source, Output(spark, target), extracts.LEAGUE_ENTRIES, extracts.LEAGUES).drop(*PROVENANCE)
 
 
 def ingest_transactions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write every league's waiver claims and free-agent moves, whatever their result."""
-    return _ingest(source, Output(spark, target), extracts.TRANSACTIONS).drop(*_PROVENANCE)
+    return _ingest(source, Output(spark, target), extracts.TRANSACTIONS).drop(*PROVENANCE)
 
 
 def ingest_ownership_status(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -110,13 +109,13 @@ def ingest_ownership_status(spark: SparkSession, source: str, target: str | None
 
 def ingest_draft_choices(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write every league's opening draft."""
-    return _ingest(source, Output(spark, target), extracts.DRAFT_CHOICES).drop(*_PROVENANCE)
+    return _ingest(source, Output(spark, target), extracts.DRAFT_CHOICES).drop(*PROVENANCE)
 
 
 def ingest_manager_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write every manager's gameweek scores as the game reports them."""
     written = _ingest(source, Output(spark, target), extracts.MANAGER_HISTORY)
-    return written.drop("file_entry", "rank", "rank_sort", *_PROVENANCE)
+    return written.drop("file_entry", "rank", "rank_sort", *PROVENANCE)
 
 
 def ingest_manager_entries(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -130,7 +129,7 @@ def ingest_picks(spark: SparkSession, source: str, target: str | None = None) ->
     output = Output(spark, target)
     written = _ingest(source, output, extracts.MANAGER_PICKS)
     output.table("manager_picks_as_sent.parquet", written.drop("played"))
-    return written.drop(*_PROVENANCE)
+    return written.drop(*PROVENANCE)
 
 
 def ingest_auto_subs(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from touchline.plans.managers_sql import MANAGER_SUMMARY
 LANDED_MANAGER_SUMMARY = f"""
 WITH manager_history AS ({extract_sql.MANAGER_HISTORY}),
 manager_picks AS ({extract_sql.MANAGER_PICKS}),
-player_history AS ({extract_sql.PLAYER_HISTORY}),
+player_history AS (SELECT DISTINCT * FROM ({extract_sql.PLAYER_HISTORY})),
 league_transactions AS ({extract_sql.LEAGUE_TRANSACTIONS}),
 league_entries AS ({extract_sql.LEAGUE_ENTRIES})
 {MANAGER_SUMMARY}

@@ -110,6 +110,11 @@ CHOICE: Columns = {
 }
 CHOOSER: Columns = {"entry_name": TEXT, "player_first_name": TEXT, "player_last_name": TEXT}
 
+# What extraction adds to each row, to trace it to its document.
+PROVENANCE = ("file_id", "fetched_at", "item_number")
+# The tables that the analysis expects without copies. It drops those of the others itself.
+COPY_FREE_TABLES = ("teams", "element_types", "elements", "player_history", "draft_choices")
+
 _LEAGUE_ROW: Columns = {"id": BIGINT, "league_id": BIGINT}
 _FETCH: Columns = {"path": TEXT, "fetched_at": TIME, "body": TEXT}
 

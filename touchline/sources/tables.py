@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.sources.filesystem import StoragePath
-from touchline.sources.schemas import TABLES, as_struct
+from touchline.sources.schemas import COPY_FREE_TABLES, PROVENANCE, TABLES, as_struct
 
 
 class MissingColumnsError(ValueError):
@@ -28,7 +28,8 @@ class Tables:
     """Lazy access to the tables of one folder, each with its declared columns and types.
 
     With ``inspect``, the files' own schema is read first: a missing column is an error instead
-    of a column of nulls, and columns beyond the declared ones pass through.
+    of a column of nulls, columns beyond the declared ones pass through, and an item that a
+    document repeated counts once.
     """
 
     def __init__(self, spark: SparkSession, folder: str, inspect: bool = False):
@@ -45,6 +46,8 @@ class Tables:
             return self.spark.read.schema(as_struct(declared)).parquet(path)
         frame = self.spark.read.parquet(path)
         require_columns(frame, name, declared)
+        if name in COPY_FREE_TABLES and set(PROVENANCE) <= set(frame.columns):
+            frame = frame.drop(*PROVENANCE).distinct()
         retyped = {
             column: F.col(column).cast(data_type)
             for column, data_type in declared.items()

@@ -22,8 +22,8 @@ class LiveTable:
 
     def __init__(self, updates: DataFrame, key: Sequence[str], folder: StoragePath, max_patches: int = MAX_PATCHES):
         self.updates = updates
-        self.table = KeyedTable(folder / "table", key, updates.schema.toNullable(), max_patches)
-        self.checkpoint = folder / "checkpoint"
+        self.table = KeyedTable(folder, key, updates.schema.toNullable(), max_patches)
+        self.checkpoint = folder / "_checkpoint"
         self.derived: list[DerivedTable] = []
 
     def derive(self, folder: StoragePath, scope: Sequence[str], compute: Transform) -> DerivedTable:
