@@ -14,6 +14,7 @@ from tests.support.tables import as_arrow, fetches, read_table
 from touchline.incremental.keyed_table import KeyedTable
 from touchline.plans import live
 from touchline.sources.filesystem import StoragePath
+from touchline.streaming.dedupe import once_per_id
 from touchline.streaming.sink import LiveTable
 
 STREAMED_TABLES = {
@@ -56,6 +57,19 @@ def test_a_crash_after_a_write_loses_and_doubles_nothing(spark, awkward, tmp_pat
     assert_same_rows(job(spark, inbox, target, batches=1), run_sql(awkward, STATED_IN_SQL[job]))
 
 
+def test_a_storm_of_redeliveries_is_thinned_before_the_state_store(spark, tmp_path):
+    deliver(tmp_path, "league_transactions", [{"id": 2**53 + number} for number in [0, 1, *[2] * 30_000]])
+    ids = once_per_id(spark.readStream.schema("id bigint").parquet(str(tmp_path / "league_transactions.parquet")))
+    kept = LiveTable(ids, ["id"], StoragePath(spark, str(tmp_path / "ids")))
+    query = kept.follow("0 seconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(kept.table.read()) == [(2**53,), (2**53 + 1,), (2**53 + 2,)]
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_late_request_joins_two_sessions(spark, tmp_path):
     def requests(*times: str) -> list[dict]:
         return [{"id": hash(time), "league_id": 1, "entry": 1, "added": f"2025-08-01T{time}Z"} for time in times]

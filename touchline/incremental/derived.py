@@ -14,22 +14,30 @@ class DerivedTable:
     """Keeps ``compute(source)`` in ``folder``, where each ``scope`` depends only on its own source rows.
 
     Its versions carry the numbers of the source versions they reflect. So it knows after any stop
-    which scopes are out of date, and computes only those again.
+    which scopes are out of date, and computes only those again. Where one scope can have very many
+    rows and none ever disappears, give their ``key``, so that they are replaced one by one.
     """
 
-    def __init__(self, source: KeyedTable, folder: StoragePath, scope: Sequence[str], compute: Transform):
-        self.source, self.compute = source, compute
-        self.table = KeyedTable(folder, scope)
+    def __init__(
+        self,
+        source: KeyedTable,
+        folder: StoragePath,
+        scope: Sequence[str],
+        compute: Transform,
+        key: Sequence[str] | None = None,
+    ):
+        self.source, self.scope, self.compute = source, scope, compute
+        self.table = KeyedTable(folder, key or scope)
 
     def catch_up(self) -> DataFrame:
         """Reflect everything that the source has committed, and return the table."""
         reflected, latest = self.table.last_number(), self.source.last_number()
         if reflected < latest:
-            rows, scope = self.source.read(), self.table.key
+            rows = self.source.read()
             changed = self.source.patched_since(reflected) if self.table.exists() else None
             if changed is None:
                 self.table.write_full(self.compute(rows), latest)
             else:
-                outdated = join_summary(rows, changed.select(*scope).distinct(), scope, "left_semi")
+                outdated = join_summary(rows, changed.select(*self.scope).distinct(), self.scope, "left_semi")
                 self.table.write_patch(self.compute(outdated), latest)
         return self.table.read() if self.table.exists() else self.compute(self.source.read())

@@ -36,7 +36,7 @@ class Version(NamedTuple):
 
 
 class KeyedTable:
-    """The table in ``folder``. A key may own several rows. One writer at a time.
+    """The table in ``folder``. A key may own a handful of rows. One writer at a time.
 
     Superseded versions stay for readers that still use them; expire them with the storage's own tools.
     """

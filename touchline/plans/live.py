@@ -49,7 +49,7 @@ def stream_standings(
     job = _Job(spark, source, target, batches)
     progress = job.keep("progress", scores.manager_progress(job.stream("manager_history")), MANAGER)
     progress.catch_up()
-    return progress.derive(job.folder / "standings", LEAGUE, scores.with_league_rank).catch_up()
+    return progress.derive(job.folder / "standings", LEAGUE, scores.with_league_rank, key=MANAGER).catch_up()
 
 
 def stream_bench_points(
@@ -105,4 +105,4 @@ def stream_signing_usage(
     both = transfers.signings_and_squads(job.stream("league_transactions"), job.stream("manager_picks"))
     sides = job.keep("signings_and_squads", both, [*SQUAD, "id"])
     sides.catch_up()
-    return sides.derive(job.folder / "signing_usage", SQUAD, transfers.signing_usage).catch_up()
+    return sides.derive(job.folder / "signing_usage", SQUAD, transfers.signing_usage, key=["id"]).catch_up()

@@ -26,9 +26,11 @@ class LiveTable:
         self.checkpoint = folder / "_checkpoint"
         self.derived: list[DerivedTable] = []
 
-    def derive(self, folder: StoragePath, scope: Sequence[str], compute: Transform) -> DerivedTable:
+    def derive(
+        self, folder: StoragePath, scope: Sequence[str], compute: Transform, key: Sequence[str] | None = None
+    ) -> DerivedTable:
         """Add a table that is computed from this one."""
-        self.derived.append(DerivedTable(self.table, folder, scope, compute))
+        self.derived.append(DerivedTable(self.table, folder, scope, compute, key))
         return self.derived[-1]
 
     def catch_up(self) -> DataFrame:

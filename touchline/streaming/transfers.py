@@ -12,6 +12,7 @@ from touchline.functions.text import utc_time
 from touchline.operators.reshape import stack
 from touchline.rules import MANAGER, SQUAD
 from touchline.runtime import materialize
+from touchline.streaming.dedupe import once_per_id
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -19,14 +20,13 @@ SESSION_GAP = timedelta(minutes=30)
 def _timed_once(transactions: DataFrame, *columns: str) -> DataFrame:
     """Each transaction with a readable time once, with that time as ``asked``."""
     timed = transactions.select("id", *columns, utc_time(F.col("added")).alias("asked"))
-    return timed.dropna(subset="asked").dropDuplicates(["id"])
+    return once_per_id(timed.dropna(subset="asked"))
 
 
 def running_transfer_counts(transactions: DataFrame, entries: DataFrame) -> DataFrame:
     """Updates of each listed manager's attempted, successful and pending transfers, keyed by manager."""
     counts = (
-        transactions.select("id", *MANAGER, "result")
-        .dropDuplicates(["id"])
+        once_per_id(transactions.select("id", *MANAGER, "result"))
         .groupBy(*MANAGER)
         .agg(*transfer_counts(), F.count_if(F.col("result").isNull()).alias("pending_transfers"))
     )
