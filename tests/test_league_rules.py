@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
-from touchline.analytics import charts, lineups, managers, ownership, transfers
+from touchline.analytics import audits, charts, lineups, managers, ownership, transfers
 from touchline.plans.managers import summary_inputs
 from touchline.rules import POSITION_QUOTAS
 from touchline.sources.tables import Tables
@@ -137,3 +137,11 @@ def test_blank_and_double_gameweeks(table, entries):
     bars = rows_of(timeline, "event", "manager", "points", "bench_label")
     assert bars == [(1, "None", 3, None), (2, "AB", 5.5, "Sub")]
     assert charts.ownership_timeline(matches, picks, elements, entries, 99).isEmpty()
+
+
+def test_an_unknown_player_counts_once_for_each_manager_who_holds_them(table, entries):
+    picks = table("manager_picks", "entry event", [(1, 1), (1, 1), (1, 2), (2, 1), (9, 1)], slot=3, element=99)
+    assert rows_of(audits.orphans({"manager_picks": picks}, table("elements", "id", [(7,)]), entries)) == [
+        ("manager_picks.element", 1, 99, 4),
+        ("manager_picks.entry", 1, 9, 1),
+    ]

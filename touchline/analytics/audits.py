@@ -122,18 +122,20 @@ def orphans(tables: Mapping[str, DataFrame], elements: DataFrame, entries: DataF
     managers = entries.select("league_id", F.col("entry_id").alias("missing_id"), F.lit(True).alias("is_manager"))
 
     def suspects(name: str, column: str) -> DataFrame:
-        present = [key for key in LEAGUE_WEEK if key in tables[name].columns]
-        values = tables[name].select(
+        table = tables[name]
+        # A pick is identified by its squad and slot, and every other row by its id.
+        squad = [key if key in table.columns else F.lit(None).cast("bigint").alias(key) for key in SQUAD]
+        values = table.select(
             F.lit(f"{name}.{column}").alias("source_column"),
             F.lit(column == "entry").alias("is_manager"),
             F.col(column).alias("missing_id"),
-            *present,
-            F.col("slot" if name == "manager_picks" else "id").cast("bigint").alias("row"),
+            *squad,
+            F.col("slot" if name == "manager_picks" else "id").alias("row"),
         )
         return values if column == "entry" else values.join(players, "missing_id", "left_anti")
 
     rows = stack(suspects(name, column) for name in tables for column in REFERRING_COLUMNS[name])
-    counted = count_once(rows, ["source_column", *managers.columns], ["event", "row"], "row_count")
+    counted = count_once(rows, ["source_column", *managers.columns], ["entry", "event", "row"], "row_count")
     unknown = counted.dropna(subset="missing_id").join(managers, managers.columns, "left_anti")
     return unknown.select("source_column", "league_id", "missing_id", "row_count")
 
