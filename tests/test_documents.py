@@ -155,8 +155,11 @@ def test_each_key_with_records_becomes_a_table(spark, irregular, tmp_path):
     assert read_table(tmp_path / "out", "b") == [{"_league_id": 1, "_path": "transactions.json", "y": 3}]
 
 
-def test_keys_and_names_can_be_chosen(spark, irregular):
-    assert rows_of(files.json_unpack_tables(spark, irregular, keys=["b"], names=["mine"])) == [("mine", 1, "y")]
+def test_keys_and_names_can_be_chosen(spark, irregular, tmp_path):
+    chosen = {"keys": ["b", "transactions"], "names": ["mine", "odd"]}
+    unpacked = files.json_unpack_tables(spark, irregular, tmp_path / "out", export_csv=True, **chosen)
+    assert rows_of(unpacked) == [("mine", 1, "y"), ("odd", 2, "OBJECT<,VOID,X,a.b,x")]
+    assert spark.read.csv(str(tmp_path / "out/csv/mine"), header=True).first().y == "3"
     with pytest.raises(ValueError, match="one output name for each key"):
         files.json_unpack_tables(spark, irregular, keys=["b", "c"], names=["mine"])
 

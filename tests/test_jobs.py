@@ -8,7 +8,7 @@ import pytest
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from touchline.plans import audits, charts, charts_sql, players, season, season_sql, transfers, wrangle, wrangle_sql
 from touchline.plans.layout import PLACEMENTS
-from touchline.plans.season import SeasonRun
+from touchline.plans.season import SeasonRun, SeasonSettings
 from touchline.rules import MANAGER, SQUAD
 from touchline.sources.tables import MissingColumnsError, Tables
 
@@ -80,7 +80,7 @@ def test_a_season_run_resumes_after_a_crash(spark, awkward, tmp_path, monkeypatc
     reasons = spark.read.parquet(str(tmp_path / "extracts/quarantine/all")).select("verdict").distinct()
     assert reasons.count() == 5
 
-    narrowed = SeasonRun(spark, awkward, tmp_path, leagues=[2], first_gameweek=2, last_gameweek=3, export_csv=False)
+    narrowed = SeasonRun(spark, awkward, tmp_path, SeasonSettings(leagues=[2], first_gameweek=2, last_gameweek=3))
     assert narrowed.run(through="extracts") == ["extracts"]
     assert not resumed.is_finished("charts")
     picks = spark.read.parquet(str(tmp_path / "extracts/manager_picks.parquet"))

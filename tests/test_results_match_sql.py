@@ -44,7 +44,7 @@ class Case(NamedTuple):
 
 
 CASES = [
-    *[Case(job, folder) for job in STATED_IN_SQL for folder in ("small_season", "awkward")],
+    *[Case(job, folder) for job in STATED_IN_SQL for folder in ("medium_season", "awkward")],
     *[Case(job, "awkward", "cramped") for job in SPLITS_OVERSIZED_GROUPS],
     *[Case(job, "empty_season") for job in KEEPS_TABLES],
 ]

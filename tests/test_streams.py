@@ -70,6 +70,14 @@ def test_a_storm_of_redeliveries_is_thinned_before_the_state_store(spark, tmp_pa
     assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
 
 
+def test_a_replaced_single_file_arrives_again(spark, awkward, tmp_path):
+    scores = read_table(awkward, "manager_history")
+    for rows in (scores[:40], scores):
+        pq.write_table(as_arrow("manager_history", rows), tmp_path / "manager_history.parquet")
+        standings = live.stream_standings(spark, tmp_path, tmp_path / "out", batches=1)
+    assert_same_rows(standings, run_sql(awkward, STATED_IN_SQL[live.stream_standings]))
+
+
 def test_a_late_request_joins_two_sessions(spark, tmp_path):
     def requests(*times: str) -> list[dict]:
         return [{"id": hash(time), "league_id": 1, "entry": 1, "added": f"2025-08-01T{time}Z"} for time in times]

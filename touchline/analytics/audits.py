@@ -44,9 +44,7 @@ def reconcile_scores(history: DataFrame, picks: DataFrame, matches: DataFrame) -
 def reconcile_players(elements: DataFrame, matches: DataFrame) -> DataFrame:
     """Each footballer's reported season total against the sum of their matches."""
     reported = elements.select(F.col("id").alias("element"), "id", F.col("total_points").alias("reported_points"))
-    played = matches.groupBy("element").agg(
-        F.count("*").alias("matches"), F.sum("total_points").alias("match_points")
-    )
+    played = matches.groupBy("element").agg(F.count("*").alias("matches"), F.sum("total_points").alias("match_points"))
     difference = F.col("reported_points") - F.col("match_points")
     status = (
         F.when(F.col("id").isNull(), "unlisted")
@@ -101,9 +99,7 @@ def faulty_squads(picks: DataFrame, players: DataFrame) -> DataFrame:
         (F.size(F.array_distinct("held.element")) < size).alias("repeated_player"),
         (~reduce(and_, within_quotas, is_full_side)).alias("bad_formation"),
     )
-    return checked.where(
-        "repeated_rows > 0 OR unknown_players > 0 OR bad_slots OR repeated_player OR bad_formation"
-    )
+    return checked.where("repeated_rows > 0 OR unknown_players > 0 OR bad_slots OR repeated_player OR bad_formation")
 
 
 def sort_out_picks(picks: DataFrame, faulty: DataFrame) -> DataFrame:

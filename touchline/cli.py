@@ -76,7 +76,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
-    spark, started = build_session(given.master), time.monotonic()
+    spark, started = build_session(given.master, shared.get("session")), time.monotonic()
     result = jobs[given.job](spark, **settings)
     if "target" in shared and "target" not in signature.parameters:
         result = Output(spark, shared["target"]).table(f"reports/{given.job}", result)

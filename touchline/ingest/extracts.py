@@ -100,9 +100,7 @@ FIXTURES = Extract(
     },
 )
 TRANSACTIONS = Extract("league_transactions", documents.TRANSACTIONS, "transactions", schemas.TRANSACTION)
-LEAGUES = Extract(
-    "leagues", documents.LEAGUE_DETAILS, "league", {"id": BIGINT, "name": TEXT, "start_event": INT}
-)
+LEAGUES = Extract("leagues", documents.LEAGUE_DETAILS, "league", {"id": BIGINT, "name": TEXT, "start_event": INT})
 LEAGUE_ENTRIES = Extract(
     "league_entries",
     documents.LEAGUE_DETAILS,

@@ -64,9 +64,7 @@ def league_manifest(leagues: DataFrame) -> DataFrame:
 def manager_manifest(managers: DataFrame, first_gameweek: int, last_gameweek: int) -> DataFrame:
     """Each manager's history, and their picks for each gameweek of the range."""
     squads = managers.withColumn("event", _each_gameweek(first_gameweek, last_gameweek))
-    return stack(
-        [_documents_for(managers, documents.MANAGER_HISTORY), _documents_for(squads, documents.MANAGER_PICKS)]
-    )
+    return stack([_documents_for(managers, documents.MANAGER_HISTORY), _documents_for(squads, documents.MANAGER_PICKS)])
 
 
 def backlog(league_files: DataFrame, managers: DataFrame, last_gameweek: int) -> DataFrame:

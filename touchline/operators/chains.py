@@ -64,9 +64,7 @@ def _by_doubling(rows: DataFrame, within: Sequence[str]) -> DataFrame:
         jumped = {name: F.col(f"onward.{name}") for name in ("next", "last", "time")}
         advanced = links.join(onward, "next").withColumns({**jumped, "hops": F.expr("hops + onward.hops")})
         links = materialize(stack([links.where(F.col("next").isNull()), advanced.drop("onward")]))
-    return links.where(F.col("chain_id").isNotNull()).select(
-        *within, "chain_id", "first", "hops", "last", "time"
-    )
+    return links.where(F.col("chain_id").isNotNull()).select(*within, "chain_id", "first", "hops", "last", "time")
 
 
 def _link_to_next(rows: DataFrame, within: Sequence[str]) -> DataFrame:

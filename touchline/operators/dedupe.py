@@ -42,8 +42,6 @@ def top_per_group(
     return frame.withColumn(place, number).where(F.col(place) <= count)
 
 
-def first_per_group(
-    frame: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]
-) -> DataFrame:
+def first_per_group(frame: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each group in the given order."""
     return top_per_group(frame, keys, order, 1, "_place").drop("_place")

@@ -71,9 +71,7 @@ def describe(frame: DataFrame, keys: Sequence[str], statistics: Statistics = DEF
     return by_group_size(frame, keys, small=from_sorted_values, large=from_frequencies)
 
 
-def describe_subsets(
-    frame: DataFrame, keys: Sequence[str], statistics: Statistics = DEFAULT_STATISTICS
-) -> DataFrame:
+def describe_subsets(frame: DataFrame, keys: Sequence[str], statistics: Statistics = DEFAULT_STATISTICS) -> DataFrame:
     """The statistics for every non-empty subset of ``keys``, which should not be nearly unique.
 
     Values are counted once, for all keys together. Those counts are partitioned by value and only

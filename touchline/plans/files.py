@@ -71,6 +71,7 @@ def json_unpack_tables(
     names: Sequence[str] | None = None,
     prefix: bool = True,
     kinds: Sequence[str] = UNPACKED_KINDS,
+    export_csv: bool = False,
 ) -> DataFrame:
     """Write a table with inferred columns for each top-level key; return each one's size and fields.
 
@@ -78,7 +79,7 @@ def json_unpack_tables(
     """
     chosen = [documents.KINDS_BY_NAME[name] for name in kinds]
     current = current_documents(landed_files(spark, source, chosen), *chosen)
-    written = write_unpacked(table_records(current, keys, names, prefix), Output(spark, target))
+    written = write_unpacked(table_records(current, keys, names, prefix), Output(spark, target, export_csv))
     rows = [
         unpacked.table.select(
             F.lit(name).alias("table_name"), F.lit(",".join(sorted(unpacked.fields))).alias("column_names")
@@ -122,9 +123,7 @@ def export_members(spark: SparkSession, source: str, target: str | None = None)
     return written.select(*schemas.TABLES["league_entries"])
 
 
-def export_trades(
-    spark: SparkSession, source: str, target: str | None = None, key: str = "offered_entry"
-) -> DataFrame:
+def export_trades(spark: SparkSession, source: str, target: str | None = None, key: str = "offered_entry") -> DataFrame:
     """Export trades and offers as CSV led by ``key``; return the rows read back, with their items counted."""
     trades = extracts.TRADES
     rows = trades.rows(current_documents(landed_files(spark, source, [trades.kind]), trades.kind))

@@ -33,9 +33,7 @@ def approx_player_owners(spark: SparkSession, source: str) -> DataFrame:
     return popularity.estimate_owners(Tables(spark, source).manager_picks)
 
 
-def frequent_player_pairs(
-    spark: SparkSession, source: str, min_share: float = popularity.MIN_PAIR_SHARE
-) -> DataFrame:
+def frequent_player_pairs(spark: SparkSession, source: str, min_share: float = popularity.MIN_PAIR_SHARE) -> DataFrame:
     """The pairs of footballers most often held in the same squad."""
     return popularity.held_together(Tables(spark, source).manager_picks, min_share)
 

@@ -3,6 +3,7 @@
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from touchline.plans.extract import extract_all
 from touchline.plans.layout import PLACEMENTS
 from touchline.plans.wrangle import wrangle_run
 from touchline.sources import documents
+from touchline.sources.filesystem import StoragePath
 from touchline.sources.landing import landed_files, landing_signature
 from touchline.sources.output import Output
 
@@ -21,33 +23,40 @@ log = logging.getLogger(__name__)
 STAGES = ("extracts", "processed", "charts")
 
 
+@dataclass(frozen=True)
+class SeasonSettings:
+    """What a run covers: by default all leagues, and the picks of all gameweeks."""
+
+    leagues: Sequence[int] | None = None
+    first_gameweek: int | None = None
+    last_gameweek: int | None = None
+    excluded_gameweeks: Sequence[int] | None = CANCELLED_GAMEWEEKS
+    export_csv: bool = True
+
+    def select(self, files: DataFrame) -> DataFrame:
+        """The fetches that this run takes in."""
+        chosen, is_other_kind = documents.tag(files), ~documents.is_kind(documents.MANAGER_PICKS).eqNullSafe(True)
+        if self.leagues is not None:
+            chosen = chosen.where(F.col("league_id").isNull() | F.col("league_id").isin(list(self.leagues)))
+        if self.first_gameweek is not None:
+            chosen = chosen.where(is_other_kind | (F.col("event") >= self.first_gameweek))
+        if self.last_gameweek is not None:
+            chosen = chosen.where(is_other_kind | (F.col("event") <= self.last_gameweek))
+        return chosen.select(*files.columns)
+
+
 class SeasonRun:
     """One pass from the documents in ``source`` to a folder per stage in ``target``.
 
     Each stage reads only what the stage before it wrote. It is finished once its marker holds the
     fingerprint of this run's settings and input. Markers are blanked before a stage writes, so
     half-written or outdated output never counts as finished.
-
-    ``leagues`` limits the run to some leagues, and the gameweek range limits which picks are taken.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        source: str,
-        target: str | None = None,
-        leagues: Sequence[int] | None = None,
-        first_gameweek: int | None = None,
-        last_gameweek: int | None = None,
-        excluded_gameweeks: Sequence[int] | None = CANCELLED_GAMEWEEKS,
-        export_csv: bool = True,
-    ):
-        self.spark, self.source, self.folder = spark, str(source), Output(spark, target).folder
-        self.leagues = None if leagues is None else sorted(leagues)
-        self.first_gameweek, self.last_gameweek = first_gameweek, last_gameweek
-        self.excluded_gameweeks, self.export_csv = excluded_gameweeks and sorted(excluded_gameweeks), export_csv
-        settings = [self.leagues, first_gameweek, last_gameweek, self.excluded_gameweeks, export_csv]
-        self.fingerprint = json.dumps([self.source, landing_signature(spark, source), settings])
+    def __init__(self, spark: SparkSession, source: str, target: str, settings: SeasonSettings = SeasonSettings()):
+        self.spark, self.source, self.settings = spark, str(source), settings
+        self.folder = StoragePath(spark, str(target))
+        self.fingerprint = json.dumps([self.source, landing_signature(spark, source), asdict(settings)])
 
     def is_finished(self, stage: str) -> bool:
         marker = self._marker(stage)
@@ -75,30 +84,21 @@ class SeasonRun:
             raise FileNotFoundError(f"The analysis in {self.folder} is not finished.")
         return self.spark.read.parquet(str(self.folder / "processed" / PLACEMENTS["manager_summary"].folder))
 
-    def _marker(self, stage: str):
+    def _marker(self, stage: str) -> StoragePath:
         return self.folder / "_finished" / stage
 
-    def _stage_folder(self, stage: str) -> str:
+    def _stage(self, stage: str) -> str:
         return str(self.folder / stage)
 
     def _extract(self) -> None:
-        files = documents.tag(landed_files(self.spark, self.source))
-        is_other_kind = ~F.col("document").eqNullSafe(documents.MANAGER_PICKS.name)
-        if self.leagues is not None:
-            files = files.where(F.col("league_id").isNull() | F.col("league_id").isin(self.leagues))
-        if self.first_gameweek is not None:
-            files = files.where(is_other_kind | (F.col("event") >= self.first_gameweek))
-        if self.last_gameweek is not None:
-            files = files.where(is_other_kind | (F.col("event") <= self.last_gameweek))
-        output = Output(self.spark, self._stage_folder("extracts"), self.export_csv)
-        extract_all(files.select(*documents.FILE_COLUMNS), output)
+        files = self.settings.select(landed_files(self.spark, self.source))
+        extract_all(files, Output(self.spark, self._stage("extracts"), self.settings.export_csv))
 
     def _analyse(self) -> None:
-        wrangle_run(self.spark, self._stage_folder("extracts"), self._stage_folder("processed"), self.export_csv)
+        wrangle_run(self.spark, self._stage("extracts"), self._stage("processed"), self.settings.export_csv)
 
     def _chart(self) -> None:
-        source, target = self._stage_folder("processed"), self._stage_folder("charts")
-        chart_tables_run(self.spark, source, target, self.excluded_gameweeks)
+        chart_tables_run(self.spark, self._stage("processed"), self._stage("charts"), self.settings.excluded_gameweeks)
 
 
 def season_refresh(
@@ -117,8 +117,8 @@ def season_refresh(
     takes the same path as a restart after a crash.
     """
     folder = str(Output(spark, target).folder)
-    settings = (leagues, first_gameweek, last_gameweek, excluded_gameweeks, export_csv)
-    SeasonRun(spark, source, folder, *settings).run(through="extracts")
-    resumed = SeasonRun(spark, source, folder, *settings)
+    settings = SeasonSettings(leagues, first_gameweek, last_gameweek, excluded_gameweeks, export_csv)
+    SeasonRun(spark, source, folder, settings).run(through="extracts")
+    resumed = SeasonRun(spark, source, folder, settings)
     resumed.run()
     return resumed.summary()

@@ -82,9 +82,7 @@ def annotated_history(spark: SparkSession, source: str, target: str | None = Non
 def current_owners(spark: SparkSession, source: str) -> DataFrame:
     """Who owns each footballer in each league in the latest gameweek."""
     tables = Tables(spark, source)
-    return ownership.latest_owners(
-        tables.player_history, tables.manager_picks, tables.elements, tables.league_entries
-    )
+    return ownership.latest_owners(tables.player_history, tables.manager_picks, tables.elements, tables.league_entries)
 
 
 def ownership_spells(spark: SparkSession, source: str) -> DataFrame:

@@ -15,9 +15,7 @@ def transfer_log(spark: SparkSession, source: str, target: str | None = None) ->
     return write_processed(Output(spark, target), "transfer_log", log)
 
 
-def transfer_success(
-    spark: SparkSession, source: str, target: str | None = None, keep_zero: bool = False
-) -> DataFrame:
+def transfer_success(spark: SparkSession, source: str, target: str | None = None, keep_zero: bool = False) -> DataFrame:
     """Write each league's attempted and successful transfers by gameweek, by manager and by both."""
     tables = Tables(spark, source)
     rates = transfers.success_rates(tables.league_transactions, tables.league_entries, keep_zero)

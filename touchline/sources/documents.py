@@ -73,12 +73,8 @@ OWNERSHIP = DocumentKind(
     "league/player_ownership/player_ownership.json",
     "element_status",
 )
-DRAFT = DocumentKind(
-    "choices", "draft/{league_id}/choices", "league/draft_picks/initial_draft_picks.json", "choices"
-)
-TRADES = DocumentKind(
-    "trades", "draft/league/{league_id}/trades", "league/trades/current_trades.json", "trades"
-)
+DRAFT = DocumentKind("choices", "draft/{league_id}/choices", "league/draft_picks/initial_draft_picks.json", "choices")
+TRADES = DocumentKind("trades", "draft/league/{league_id}/trades", "league/trades/current_trades.json", "trades")
 MANAGER_HISTORY = DocumentKind(
     "history", "entry/{entry}/history", "manager/overall_history/manager_{entry}.json", "history"
 )

@@ -37,6 +37,10 @@ class StoragePath:
         store, path = self._resolve()
         return store.getFileStatus(path).isDirectory()
 
+    def modified_millis(self) -> int:
+        store, path = self._resolve()
+        return store.getFileStatus(path).getModificationTime()
+
     def children(self) -> list[str]:
         """The sorted names inside this folder; none if it is missing."""
         store, path = self._resolve()

@@ -17,16 +17,17 @@ def table_stream(tables: Tables, name: str, staging: StoragePath, batches: int =
     """Stream a table, working through what it already holds in about ``batches`` micro-batches.
 
     A table that is a folder is followed in place, so files added to it later arrive too. A table
-    that is one Parquet file is first cut into pieces under ``staging``, once.
+    that is one Parquet file is first cut into pieces under ``staging``, and arrives again in
+    full whenever the file is replaced.
     """
     table, folder = tables.read(name), tables.path(name)
     reader = tables.spark.readStream.schema(table.schema)
     if folder.is_folder():
         batch_bytes = min(ceil(input_bytes(table) / batches), MAX_BATCH_BYTES)
         return reader.option("maxBytesPerTrigger", batch_bytes or MAX_BATCH_BYTES).parquet(str(folder))
-    pieces = staging / name
+    pieces = staging / name / str(folder.modified_millis())
     if not (pieces / "_SUCCESS").exists():
         piece_rows = min(ceil(table.count() / batches), MAX_PIECE_ROWS)
         table.write.mode("overwrite").option("maxRecordsPerFile", piece_rows).parquet(str(pieces))
     files = sum(child.startswith("part-") for child in pieces.children())
-    return reader.option("maxFilesPerTrigger", max(ceil(files / batches), 1)).parquet(str(pieces))
+    return reader.option("maxFilesPerTrigger", max(ceil(files / batches), 1)).parquet(str(staging / name / "*"))
