@@ -86,6 +86,14 @@ def test_output_replaces_only_earlier_tables(spark, tmp_path):
     assert (tmp_path / "mine/notes.txt").read_text() == "keep"
 
 
+def test_a_rerun_leaves_no_stale_subfolder_whatever_the_session_prefers(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    for rows in (3, 1):
+        written = Output(session, tmp_path).table("parts", session.range(rows).selectExpr("id", "id AS part"), ["part"])
+    assert rows_of(written) == [(0, 0)]
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = StoragePath(spark, shared_folder(spark)).absolute().removeprefix("file:")
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())

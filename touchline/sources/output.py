@@ -74,4 +74,5 @@ class Output:
         folder = self.folder / name
         if not _holds_only_a_table(folder):
             raise FileExistsError(f"{folder} holds files that are not an earlier table; not replacing it.")
-        return frame.write.mode("overwrite").partitionBy(*partition_by).option("path", str(folder))
+        writer = frame.write.mode("overwrite").partitionBy(*partition_by)
+        return writer.options(path=str(folder), partitionOverwriteMode="static")
