@@ -49,7 +49,9 @@ def test_tied_values_share_their_mean_position(either):
 def test_ranks_and_totals_match_pandas(either):
     columns = [
         Rank("in_group", F.col("v")),
+        Rank("reversed", -F.col("v")),
         Rank("in_week", F.col("v") / 2, per=("week",)),
+        Rank("signed_zeros", F.col("v") * F.signum(F.col("id") - 60.5), per=("week",)),
         Total("top", F.max("v"), per=("week",)),
         Total("rows", F.count("*")),
     ]
@@ -57,6 +59,9 @@ def test_ranks_and_totals_match_pandas(either):
     groups, weeks = got.groupby("g", dropna=False).v, got.groupby(["g", "week"], dropna=False).v
     np.testing.assert_array_equal(got.in_group, groups.rank(ascending=False))
     np.testing.assert_array_equal(got.in_week, weeks.rank(ascending=False))
+    np.testing.assert_array_equal(got.reversed, groups.rank())
+    signed = (got.v * np.sign(got.index - 60.5)).groupby([got.g, got.week], dropna=False)
+    np.testing.assert_array_equal(got.signed_zeros, signed.rank(ascending=False))
     np.testing.assert_array_equal(got.top, weeks.transform("max"))
     np.testing.assert_array_equal(got.rows, groups.transform("size"))
 

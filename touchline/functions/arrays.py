@@ -25,6 +25,20 @@ def first_per(records: Column, field: str) -> Column:
     return F.filter(records, lambda record, i: ~record[field].eqNullSafe(F.get(records, i - 1)[field]))
 
 
+def run_ends(ordered: Column | str) -> Column:
+    """For each distinct value of a sorted array, its last position, from 1. Nulls must come last and get none.
+
+    As in :func:`first_per`, pass a column rather than a costly expression.
+    """
+    places = F.sequence(F.lit(1), F.size(ordered))
+    return F.filter(places, lambda place: ~F.get(ordered, place - 1).eqNullSafe(F.get(ordered, place)))
+
+
+def items_at(items: Column | str, places: Column | str) -> Column:
+    """The items at the given positions, from 1."""
+    return F.transform(places, lambda place: F.get(items, place - 1))
+
+
 def fill_quotas(candidates: Mapping[str, Column], quotas: Mapping[str, Quota], size: int) -> Column:
     """Choose the best ``size`` items while keeping every category within its quota.
 

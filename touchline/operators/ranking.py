@@ -1,16 +1,19 @@
 """Ranks and group totals next to every row, exact for groups of any size.
 
-Ordinary groups share one shuffle and are served by windows. For an oversized group the rows stay
+Ordinary groups share one shuffle and are sorted in place. For an oversized group the rows stay
 where they are: its distinct values are counted and ranked, and the ranks are joined back.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.arrays import items_at, run_ends
+from touchline.functions.numbers import or_zero
 from touchline.operators.frequencies import frequencies
 from touchline.operators.joins import join_null_safe, join_summary
 from touchline.operators.sizing import by_group_size, gather
@@ -48,7 +51,7 @@ def with_group_columns(
     return by_group_size(
         frame,
         within,
-        small=partial(_by_window, within=within, columns=columns),
+        small=partial(_in_one_task, within=within, columns=columns),
         large=partial(_by_lookup, within=within, columns=columns),
         sized_by=sized_by,
     )
@@ -63,56 +66,40 @@ def _of_type(kind: type, columns: Sequence[Rank | Total]) -> list:
     return [spec for spec in columns if isinstance(spec, kind)]
 
 
-def _narrowing(ranks: Sequence[Rank]) -> list[str]:
-    return list(dict.fromkeys(key for rank in ranks for key in rank.per))
-
-
-def _cells(ranks: Sequence[Rank]) -> tuple[Column, list[str]]:
-    """A generator of one ``_value`` per rank, and its columns that tell the rankings of a group apart.
-
-    In this long form any number of ranks share one sort and one window.
-    """
-    narrowing = _narrowing(ranks)
-    cells = [
-        F.struct(
-            F.lit(number).alias("_number"),
-            *[(F.col(key) if key in rank.per else F.lit(None)).alias(f"_per_{key}") for key in narrowing],
-            rank.value.alias("_value"),
-        )
-        for number, rank in enumerate(ranks)
-    ]
-    return F.inline(F.array(*cells)), ["_number", *[f"_per_{key}" for key in narrowing]]
-
-
-def _mean_position(value: Column, group: Sequence[str]) -> Column:
-    ordered = Window.partitionBy(*group).orderBy(value.desc_nulls_last())
+def _rank_by_window(rows: DataFrame, keys: Sequence[str], rank: Rank) -> DataFrame:
+    ordered = Window.partitionBy(*keys).orderBy(rank.value.desc_nulls_last())
     first_tied, last_tied = F.rank().over(ordered), F.count("*").over(ordered)
-    return F.when(value.isNotNull(), (first_tied + last_tied) / 2)
+    return rows.withColumn(rank.name, F.when(rank.value.isNotNull(), (first_tied + last_tied) / 2))
 
 
-def _several_ranks(gathered: DataFrame, within: Sequence[str], ranks: Sequence[Rank]) -> DataFrame:
-    """Unfold each row into a cell per rank, rank the cells, and fold them back, all inside one task.
+def _ranks_by_arrays(rows: DataFrame, keys: Sequence[str], ranks: Sequence[Rank]) -> DataFrame:
+    """Rank several values of the same groups. A window each would sort the whole rows again and again.
 
-    Sorting the rows first leaves the many more cells nearly in order.
+    Only the bare values are sorted. Each row then finds its value among the distinct ones, and
+    reads off where that value's run of ties begins and ends.
     """
-    cells, ranking = _cells(ranks)
-    folded = [F.max(F.when(F.col("_number") == n, F.col("_rank"))).alias(rank.name) for n, rank in enumerate(ranks)]
-    return (
-        gathered.sortWithinPartitions(*within, *_narrowing(ranks))
-        .withColumn("_row", F.monotonically_increasing_id())
-        .select("*", cells)
-        .withColumn("_rank", _mean_position(F.col("_value"), [*within, *ranking]))
-        .groupBy("_row", *gathered.columns)
-        .agg(*folded)
+    names, others = [rank.name for rank in ranks], [name for name in rows.columns if name not in keys]
+    groups = (
+        rows.groupBy(*keys)
+        .agg(F.collect_list(F.struct(*others, *[rank.value.alias(rank.name) for rank in ranks])).alias("_rows"))
+        .withColumns({f"_values_{name}": F.sort_array(F.col("_rows")[name], asc=False) for name in names})
+        .withColumns({f"_ends_{name}": run_ends(f"_values_{name}") for name in names})
+        .withColumns({f"_values_{name}": items_at(f"_values_{name}", f"_ends_{name}") for name in names})
     )
 
+    def mean_position(name: str) -> Column:
+        run, ends = F.array_position(f"_values_{name}", F.col(name)).cast("int"), f"_ends_{name}"
+        first_tied, last_tied = or_zero(F.get(ends, run - 2)) + 1, F.get(ends, run - 1)
+        return ((first_tied + last_tied) / 2).alias(name)
 
-def _by_window(frame: DataFrame, within: Sequence[str], columns: Sequence[Rank | Total]) -> DataFrame:
+    return groups.select("*", F.inline("_rows")).select(*rows.columns, *map(mean_position, names))
+
+
+def _in_one_task(frame: DataFrame, within: Sequence[str], columns: Sequence[Rank | Total]) -> DataFrame:
     rows, ranks = gather(frame, within), _of_type(Rank, columns)
-    if len(ranks) > 1:
-        rows = _several_ranks(rows, within, ranks)
-    elif ranks:
-        rows = rows.withColumn(ranks[0].name, _mean_position(ranks[0].value, [*within, *ranks[0].per]))
+    for per in dict.fromkeys(rank.per for rank in ranks):
+        keys, alike = [*within, *per], [rank for rank in ranks if rank.per == per]
+        rows = _ranks_by_arrays(rows, keys, alike) if len(alike) > 1 else _rank_by_window(rows, keys, *alike)
     for total in _of_type(Total, columns):
         rows = rows.withColumn(total.name, total.aggregate.over(Window.partitionBy(*within, *total.per)))
     return rows.select(*frame.columns, *[spec.name for spec in columns])
@@ -129,16 +116,20 @@ def _by_lookup(frame: DataFrame, within: Sequence[str], columns: Sequence[Rank |
     for number, rank in enumerate(ranks):
         keys = [*within, *rank.per]
         own = ranked_values.where(F.col("_number") == number)
-        lookup = own.select(*within, *[f"_per_{key}" for key in rank.per], "_value", "_rank")
-        same_value = rank.value == F.col("_value")
-        rows = join_null_safe(rows, lookup.toDF(*keys, "_value", rank.name), keys, "left", same_value).drop("_value")
+        lookup = own.select(*keys, "_value", F.col("_rank").alias(rank.name))
+        rows = join_null_safe(rows, lookup, keys, "left", rank.value == F.col("_value")).drop("_value")
     return rows.select(*frame.columns, *[spec.name for spec in columns])
 
 
 def _rank_distinct_values(frame: DataFrame, within: Sequence[str], ranks: Sequence[Rank]) -> DataFrame:
-    """The rank of each distinct value, from its count. The window never sees a value twice."""
-    cells, ranking = _cells(ranks)
-    group = [*within, *ranking]
+    """The rank of each distinct value from its count, for all ``ranks`` in one pass."""
+    narrowing = dict.fromkeys(key for rank in ranks for key in rank.per)
+
+    def cell(number: int, rank: Rank) -> Column:
+        keys = [(F.col(key) if key in rank.per else F.lit(None)).alias(key) for key in narrowing]
+        return F.struct(F.lit(number).alias("_number"), *keys, rank.value.alias("_value"))
+
+    cells, group = F.inline(F.array(*starmap(cell, enumerate(ranks)))), [*within, "_number", *narrowing]
     counted = frequencies(frame.select(*within, cells).dropna(subset="_value"), group, F.col("_value"))
     last_tied = F.sum("_rows").over(Window.partitionBy(*group).orderBy(F.desc("_value")))
     return counted.select(*group, "_value", (last_tied - (F.col("_rows") - 1) / 2).alias("_rank"))
