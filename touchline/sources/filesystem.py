@@ -4,9 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def open_store(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path behind an absolute location, for use inside tasks, which have no session."""
+    if location.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+
+
 @dataclass(frozen=True)
 class StoragePath:
     """A path on local disk, HDFS or an object store, resolved as Spark's readers resolve it."""

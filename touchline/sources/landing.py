@@ -7,7 +7,6 @@ import posixpath
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +25,7 @@ from touchline.sources.documents import (
     newest_first,
     tag,
 )
-from touchline.sources.filesystem import StoragePath
+from touchline.sources.filesystem import StoragePath, open_store
 from touchline.sources.tables import Tables
 
 # Paths come from the data, so only those that cannot climb out of the tree or hide from a scan are written.
@@ -112,7 +111,7 @@ def write_files(files: DataFrame, folder: StoragePath) -> int:
     root = folder.absolute()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = _open_store(root)
+        store, base = open_store(root)
         for batch in batches:
             paths = [posixpath.join(base, place) for place in batch["place"].to_pylist()]
             for parent in set(map(posixpath.dirname, paths)):
@@ -125,9 +124,3 @@ def write_files(files: DataFrame, folder: StoragePath) -> int:
     written = files.select("place", "body").mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0]
     (folder / "_SUCCESS").write_text("")
     return written or 0
-
-
-def _open_store(root: str) -> tuple[fs.FileSystem, str]:
-    if root.startswith("file:"):
-        return fs.LocalFileSystem(), root.removeprefix("file:")
-    return fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
