@@ -16,7 +16,7 @@ from touchline.llm.files import CorruptDataError
 BLOCK_TOKENS = 4096
 MAX_ALPHABET = 2**20
 
-_GROUPS = 128
+_GROUPS = 64
 _SLOTS = 1024
 _REFRESH_STEPS = 256
 _ORDER0_BITS = 21
@@ -47,6 +47,11 @@ class CodedIds(NamedTuple):
         return CodedIds(*self[:3], *per_block, self.words[starts[first] : starts[end]])
 
 
+def _below(values: np.ndarray, limits: np.ndarray | int) -> np.ndarray:
+    """A mask with all bits set where a 32-bit value is below its limit."""
+    return values - limits >> 31
+
+
 class _Order0:
     """Each block's symbol frequencies: the file's overall ones at first, moving toward what the block has seen.
 
@@ -56,6 +61,7 @@ class _Order0:
     def __init__(self, group_sizes: np.ndarray, group_counts: np.ndarray, lanes: int):
         self.sizes = group_sizes.astype(np.int64)
         self.group_of = np.repeat(np.arange(_GROUPS), self.sizes)
+        self.first_symbol = offsets_of(self.sizes).astype(np.int32)
         self.first_cell = np.arange(lanes) * _GROUPS
         self.prior = (group_counts.astype(np.int64) << 16) // group_counts.sum(dtype=np.int64)
         self.recent = np.zeros((lanes, _GROUPS), np.int64)
@@ -69,8 +75,9 @@ class _Order0:
         widths = 1 + scaled // np.maximum(self.sizes, 1)
         masses = widths * self.sizes
         starts = np.cumsum(masses, axis=1) - masses
-        self.widths, self.starts = widths.ravel(), starts.ravel()
-        self.origins = (starts - offsets_of(self.sizes)[:-1] * widths).ravel()
+        # An origin is where symbol 0 would start at its group's width. It may wrap; the sums made from it wrap back.
+        tables = widths, starts, starts - offsets_of(self.sizes)[:-1] * widths
+        self.widths, self.starts, self.origins = (table.astype(np.int32).ravel() for table in tables)
 
     def cells(self, symbols: np.ndarray) -> np.ndarray:
         return self.group_of.take(symbols) + self.first_cell
@@ -82,9 +89,9 @@ class _Order0:
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
         cells, step = self.first_cell.copy(), _GROUPS
         while step := step >> 1:
-            cells += (self.starts[step:].take(cells) <= points) * step
-        symbols = (points - self.origins.take(cells)) // self.widths.take(cells)
-        return np.minimum(symbols, len(self.group_of) - 1)
+            cells += (self.starts[step:].take(cells) <= points).view(np.uint8) * np.uint8(step)
+        inside = (points - self.starts.take(cells)) // self.widths.take(cells)
+        return np.minimum(self.first_symbol.take(cells - self.first_cell) + inside, len(self.group_of) - 1)
 
     def learn(self, cells: np.ndarray) -> None:
         self.pending.append(cells)
@@ -107,19 +114,19 @@ class _Mixture:
         self.order0 = _Order0(group_sizes, group_counts, lanes)
         owners = np.arange(2 * lanes).reshape(2, lanes)
         self.first_slot, self.first_state = owners * _SLOTS, owners * _STATES
-        self.memory = np.zeros(2 * lanes * _SLOTS, np.int32)
+        self.memory = np.zeros(2 * lanes * _SLOTS, np.min_scalar_type(4 * int(group_sizes.sum())))
         states = np.arange(_STATES)
-        trust_by_streak = np.array([0, 2000, 10000, 20000])
+        trust_by_streak = np.array([0, 2000, 10000, 20000], np.int32)
         self.weights = np.repeat(trust_by_streak[[states >> 3, states >> 1 & 3]], lanes, axis=0).ravel()
-        self.contexts = np.zeros((2, lanes), np.int64)
+        self.contexts = np.zeros((2, lanes), np.int32)
         self._predict()
 
     def _predict(self) -> None:
-        self.slots = (self.contexts & _SLOTS - 1) + self.first_slot
-        remembered = self.memory.take(self.slots).astype(np.int64)
+        self.slots = (self.contexts & _SLOTS - 1).astype(np.intp) + self.first_slot
+        remembered = self.memory.take(self.slots).astype(np.int32)
         self.guesses, self.streaks = remembered >> 2, remembered & 3
-        agree = self.guesses[0] == self.guesses[1]
-        self.states = self.first_state + (self.streaks[0] * 8 + self.streaks[1] * 2 + agree)
+        agree = (self.guesses[0] == self.guesses[1]).astype(np.int32)
+        self.states = self.first_state + (self.streaks[0] * 8 + self.streaks[1] * 2 + agree).astype(np.intp)
         self.trust = self.weights.take(self.states)
         shares = self.trust >> 16 - _SHARE_BITS
         self.spikes, self.scale = shares << _ORDER0_BITS, (1 << _SHARE_BITS) - shares[0] - shares[1]
@@ -127,9 +134,9 @@ class _Mixture:
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold these points: take out the guesses' weights and ask order 0."""
         starts = self.order0.interval(self.guesses, self.order0.cells(self.guesses))[0] * self.scale
-        is_order2_first = self.guesses[0] <= self.guesses[1]
-        starts[1] += self.spikes[0] * is_order2_first
-        starts[0] += self.spikes[1] * ~is_order2_first
+        is_order1_first = _below(self.guesses[1], self.guesses[0])
+        starts[0] += self.spikes[1] & is_order1_first
+        starts[1] += self.spikes[0] & ~is_order1_first
         passed = np.minimum(np.maximum(points - starts, 0), self.spikes)
         return self.order0.symbols_at((points - passed[0] - passed[1]) // self.scale)
 
@@ -137,18 +144,20 @@ class _Mixture:
         """Return the start and width of each symbol's interval, then learn from the symbols."""
         cells = self.order0.cells(symbols)
         start, width = self.order0.interval(symbols, cells)
-        hits = self.guesses == symbols
-        below, at = self.spikes * (self.guesses < symbols), self.spikes * hits
+        hits = _below(self.guesses ^ symbols, 1)
+        below, at = self.spikes & _below(self.guesses, symbols), self.spikes & hits
         start, width = start * self.scale + below[0] + below[1], width * self.scale + at[0] + at[1]
 
         self.order0.learn(cells)
-        self.memory[self.slots] = (np.minimum(self.streaks * hits, 2) + (symbols * 4 + 1)).astype(np.int32)
+        remembered = np.minimum(self.streaks, hits & 2) + (symbols * 4 + 1)
+        self.memory[self.slots.ravel()] = remembered.astype(self.memory.dtype).ravel()
         hits[0] &= ~hits[1]
-        self.weights[self.states] = self.trust + (hits * _FULL_WEIGHT - self.trust >> _LEARNING_SHIFT)
+        self.trust += (hits & _FULL_WEIGHT) - self.trust >> _LEARNING_SHIFT
+        self.weights[self.states.ravel()] = self.trust.ravel()
         self.contexts[0] = self.contexts[1] * 773 + symbols
         self.contexts[1] = symbols
         self._predict()
-        return start.view(np.uint64), width.view(np.uint64)
+        return start.astype(np.uint64), width.astype(np.uint64)
 
 
 def _group_sizes(counts: np.ndarray) -> np.ndarray:
@@ -171,7 +180,7 @@ def encode_ids(ids: np.ndarray, block_tokens: int = BLOCK_TOKENS) -> CodedIds:
     steps, lanes = min(block_tokens, len(ids)), -(-len(ids) // block_tokens)
     counts = np.bincount(ids)
     by_frequency = np.argsort(-counts, kind="stable")
-    alphabet, symbol_of = by_frequency[: np.count_nonzero(counts)], np.argsort(by_frequency)
+    alphabet, symbol_of = by_frequency[: np.count_nonzero(counts)], np.argsort(by_frequency).astype(np.int32)
     group_sizes = _group_sizes(counts[alphabet])
     group_counts = np.diff(offsets_of(counts[alphabet])[offsets_of(group_sizes)])
     padded = np.pad(ids, (0, lanes * steps - len(ids)), mode="edge").reshape(lanes, steps)
@@ -209,10 +218,10 @@ def decode_ids(coded: CodedIds) -> np.ndarray:
     spans = np.full(lanes, 2**64 - 1, np.uint64)
     padded = np.empty((lanes, steps), np.uint32)
     for first in range(0, steps, 64):
-        decoded = np.empty((min(64, steps - first), lanes), np.int64)
+        decoded = np.empty((min(64, steps - first), lanes), np.int32)
         for symbols in decoded:
             unit = spans >> _TOTAL_BITS
-            symbols[:] = model.symbols_at((codes // unit).view(np.int64))
+            symbols[:] = model.symbols_at((codes // unit).astype(np.int32) & 2**_TOTAL_BITS - 1)
             start, width = model.advance(symbols)
             codes -= start * unit
             spans = width * unit
