@@ -21,37 +21,36 @@ _SAMPLES_AT_ONCE = 32
 _TERMS_AT_ONCE = 1024
 # The increment and the two multipliers of the SplitMix64 generator.
 _STRIDE, _FIRST, _SECOND = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
-_UNIFORM_BITS = 21
+_UNIFORMS = 5
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ values >> 30) * _FIRST
-    values = (values ^ values >> 27) * _SECOND
-    return values ^ values >> 31
+    values ^= values >> 27
+    values *= _SECOND
+    values ^= values >> 31
+    return values
 
 
-def _uniform(bits: np.ndarray, field: int) -> np.ndarray:
-    """One of three independent numbers strictly between 0 and 1 that 64 random bits hold."""
-    whole = (bits >> field * _UNIFORM_BITS).astype(np.int32) & 2**_UNIFORM_BITS - 1
-    return (whole.astype(np.float32) + 0.5) * 2.0**-_UNIFORM_BITS
-
-
-def draw_samples(terms: np.ndarray, weights: np.ndarray, samples: range) -> np.ndarray:
-    """Each weighted term's bid in each sample; the lowest bid of a bag wins. ``terms`` are 64-bit hashes.
+def draw_bids(terms: np.ndarray, weights: np.ndarray, group: int) -> np.ndarray:
+    """Each weighted term's bid in one group of 32 samples; a bag's lowest bid wins. ``terms`` are 64-bit hashes.
 
     The random numbers depend on the term and the sample alone, which makes the sampling consistent. A bid's upper
     half orders it, and its lower half identifies the term together with the step of its weight.
     """
-    first = _scramble(terms[:, None] + (np.array(samples, np.uint64) + 1) * _STRIDE)
-    second = _scramble(first)
+    words = _UNIFORMS * _SAMPLES_AT_ONCE // 4
+    counters = np.arange(group * words + 1, (group + 1) * words + 1, dtype=np.uint64).reshape(_UNIFORMS, 1, -1)
+    uniform = _scramble(terms[:, None] + counters * _STRIDE).view("<u2").astype(np.float32)
+    uniform += 0.5
+    uniform *= 2.0**-16
     # r and c follow Gamma(2, 1), the sum of two exponentials.
-    r = -np.log(_uniform(first, 0) * _uniform(first, 1))
-    c = -np.log(_uniform(second, 0) * _uniform(second, 1))
-    beta = _uniform(first, 2)
+    r, c = -np.log(uniform[:2] * uniform[2:4])
+    beta = uniform[4]
     step = np.floor(np.log(weights, dtype=np.float32)[:, None] / r + beta)
-    bid = c * np.exp(r * (beta - step - 1))
-    identity = (second + step.astype(np.int64).view(np.uint64)) * _STRIDE >> 32
-    return bid.view(np.uint32).astype(np.uint64) << 32 | identity
+    bids = np.empty((*step.shape, 2), "<i4")
+    bids[..., 0] = step.astype(np.int32) + terms.astype(np.int32)[:, None]
+    bids[..., 1] = (c * np.exp(r * (beta - step - 1))).view(np.int32)
+    return bids.view("<u8")[..., 0]
 
 
 def _signatures(texts: pa.Array, samples: int) -> pa.Array:
@@ -65,18 +64,18 @@ def _signatures(texts: pa.Array, samples: int) -> pa.Array:
     weighted, places = np.unique(keys << 32 | counts, return_inverse=True)
     terms, weights = hashes[weighted >> 32], weighted & 2**32 - 1
 
-    winners = np.full((len(texts), samples), 2**64 - 1, np.uint64)
-    for low in range(0, samples, _SAMPLES_AT_ONCE):
-        some = range(low, min(samples, low + _SAMPLES_AT_ONCE))
-        bids = np.empty((len(terms), len(some)), np.uint64)
+    winners = np.full((-(-samples // _SAMPLES_AT_ONCE), len(texts), _SAMPLES_AT_ONCE), 2**64 - 1, np.uint64)
+    bids = np.empty((len(terms), _SAMPLES_AT_ONCE), np.uint64)
+    for group, lowest_bids in enumerate(winners):
         for first in range(0, len(terms), _TERMS_AT_ONCE):
             rows = slice(first, first + _TERMS_AT_ONCE)
-            bids[rows] = draw_samples(terms[rows], weights[rows], some)
-        for lowest, start, end in zip(winners[:, some.start : some.stop], offsets, offsets[1:]):
+            bids[rows] = draw_bids(terms[rows], weights[rows], group)
+        for lowest, start, end in zip(lowest_bids, offsets, offsets[1:]):
             for first in range(start, end, _TERMS_AT_ONCE):
                 held = bids.take(places[first : min(end, first + _TERMS_AT_ONCE)], axis=0)
                 np.minimum(lowest, held.min(axis=0), out=lowest)
-    return as_binary(winners.astype(_SAMPLE_TYPE).ravel(), np.arange(len(texts) + 1) * samples)
+    marks = _scramble(np.hstack(winners)[:, :samples] << 32 | np.arange(samples, dtype=np.uint64))
+    return as_binary(marks.astype(_SAMPLE_TYPE).ravel(), np.arange(len(texts) + 1) * samples)
 
 
 def signature(text: Column | str = "text", samples: int = SAMPLES) -> Column:
