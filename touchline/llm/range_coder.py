@@ -27,6 +27,7 @@ _FULL_WEIGHT = 254 << 8
 _LEARNING_SHIFT = 5
 _STATES = 32
 _WORD = 2**32
+_COUNTED_AT_ONCE = 2**19
 
 
 class CodedIds(NamedTuple):
@@ -178,7 +179,9 @@ def encode_ids(ids: np.ndarray, block_tokens: int = BLOCK_TOKENS) -> CodedIds:
     if ids.max() >= MAX_ALPHABET:
         raise ValueError(f"Token ids must be below {MAX_ALPHABET}.")
     steps, lanes = min(block_tokens, len(ids)), -(-len(ids) // block_tokens)
-    counts = np.bincount(ids)
+    counts = np.zeros(ids.max() + 1, np.int64)
+    for first in range(0, len(ids), _COUNTED_AT_ONCE):
+        counts += np.bincount(ids[first : first + _COUNTED_AT_ONCE], minlength=len(counts))
     by_frequency = np.argsort(-counts, kind="stable")
     alphabet, symbol_of = by_frequency[: np.count_nonzero(counts)], np.argsort(by_frequency).astype(np.int32)
     group_sizes = _group_sizes(counts[alphabet])
