@@ -88,10 +88,10 @@ def signature(text: Column | str = "text", samples: int = SAMPLES) -> Column:
 
 def similarity(left: Column | str, right: Column | str) -> Column:
     """The share of samples in which two signatures agree; null if either is null or their lengths differ."""
-    width = F.lit(_SAMPLE_TYPE.itemsize)
-    places = F.sequence(F.lit(1), F.length(left), width)
-    agreed = F.filter(places, lambda place: F.substr(left, place, width) == F.substr(right, place, width))
-    return F.when(F.length(left) == F.length(right), F.size(agreed) * width / F.length(left))
+    digits = F.lit("." * 2 * _SAMPLE_TYPE.itemsize)
+    ours, theirs = (F.regexp_extract_all(F.hex(side), digits, 0) for side in (left, right))
+    agreed = F.size(F.array_remove(F.zip_with(ours, theirs, lambda our, their: our == their), False))
+    return F.when(F.length(left) == F.length(right), F.try_divide(agreed * _SAMPLE_TYPE.itemsize, F.length(left)))
 
 
 def fingerprint_documents(documents: DataFrame, samples: int = SAMPLES) -> DataFrame:
