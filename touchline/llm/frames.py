@@ -14,9 +14,17 @@ from touchline.runtime import materialize
 
 # A join key that holds a third of all rows is dealt over this many tasks.
 SALTS = 1024
+BATCH_BYTES = 4 * 2**20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SAMPLE_RESOLUTION = 2**52
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Unless somebody chose a size, send rows to Python in batches of a few megabytes instead of 10,000 long texts."""
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, str(BATCH_BYTES)))
+
+
 def utf8(text: Column | str = "text") -> Column:
     """A text as bytes, empty if null. Tasks get bytes so that malformed UTF-8 cannot fail them."""
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).cast("binary")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import bpe, language_model, neighbours, packing, quality, simhash, token_files, toxicity, warc
+from touchline.llm.frames import bound_batches
 from touchline.llm.lattice import Vocabulary, read_piece_scores
 from touchline.llm.tokenizer import vocabulary_path
 from touchline.sources.tables import Tables
@@ -20,6 +21,7 @@ LIKELIHOOD_FOLD = (7, 2)
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(str(Tables(spark, source).path(name)))
 
 

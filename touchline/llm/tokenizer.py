@@ -1,9 +1,10 @@
 """Tokenizing whole batches of text at the price of tokenizing their distinct fragments."""
 
 import os
+import re
 from array import array
 from collections.abc import Callable
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +15,15 @@ from touchline.llm.buffers import as_binary, factorize, flat
 # Token ids travel between steps as binary values: little-endian unsigned 32-bit integers, end to end.
 ID_TYPE = np.dtype("<u4")
 
-MAX_REMEMBERED = 1_000_000
+MAX_REMEMBERED = 600_000
 MAX_REMEMBERED_BYTES = 48
 
+# The letters of ASCII and Latin-1.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 # Made-up text with every kind of cut, on which a tokenizer must show that it does not look across them.
-_PROBE = "It's a well-known, e.g. X2 case:\n\n  don't \u00a0 cafe\u0301 été 12 345 <|endoftext|> snake_case.\r\nEnd\t? "
+_PROBE = "It's well-known, e.g. X2:\n\n  don't \u00a0 cafe\u0301 été 12 345 <|endoftext|> a_b.\r\nOne.\nEnd\t? "
 
 Convert = Callable[[list[str]], list[list]]
 
@@ -33,12 +36,14 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 def fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts into word-like fragments that join up to them again; also each text's offsets into those.
 
-    A cut falls between an ASCII letter and an ASCII character that is none, and before a space that leads a word.
+    A cut falls between an ASCII letter and an ASCII character that is none, before a space that leads a word, and
+    between a line feed that follows a visible ASCII character and an ASCII letter.
     """
     data, offsets = flat(texts)
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    is_cut[2:-1] |= (data[:-2].view(np.int8) > 0x20) & (data[1:-1] == ord("\n")) & is_letter[2:]
     spaces = np.flatnonzero((data[:-1] == 0x20) & ~is_cut[:-2])
     is_cut[spaces] = ~_MAY_BEGIN_SPACE[data[spaces + 1]]
     is_cut[offsets] = True
@@ -74,7 +79,8 @@ class FragmentEncoder:
 
     def _look_up(self, pieces: np.ndarray) -> pa.Array:
         if len(self.remembered) > MAX_REMEMBERED:
-            self.remembered.clear()
+            # The fragments that were met first are the common ones, so they stay.
+            self.remembered = dict(islice(self.remembered.items(), MAX_REMEMBERED * 2 // 3))
         found = list(map(self.remembered.get, pieces))
         new = [place for place, numbers in enumerate(found) if numbers is None]
         for place, numbers in zip(new, self.convert([piece.decode(errors="replace") for piece in pieces[new]])):
@@ -84,16 +90,39 @@ class FragmentEncoder:
         return pa.array(found, pa.large_binary())
 
 
+def _word_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How the tokenizer spells a plain word for its model, character by character; None if it does more to it."""
+
+    def spelled(text: str) -> str:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return "|".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+
+    if not tokenizer.pre_tokenizer or not all(token.special for token in tokenizer.get_added_tokens_decoder().values()):
+        return None
+    spelling = {ord(character): spelled(character) for character in f" {_LETTERS}"}
+    probes = (_LETTERS, f" {_LETTERS}", f" {_LETTERS[::-1]}")
+    return spelling if all(spelled(word) == word.translate(spelling) for word in probes) else None
+
+
 def load_tokenizer(path: str) -> FragmentEncoder:
-    """An encoder for a ``tokenizers`` JSON file. It adds no special tokens and reads their names as plain text."""
+    """An encoder for a ``tokenizers`` JSON file. It adds no special tokens and reads their names as plain text.
+
+    A plain word goes straight to the tokenizer's model, because the steps before it cost three times as much.
+    """
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    spelling, plain_word = _word_spelling(tokenizer), re.compile(f" ?[{_LETTERS}]{{1,{len(_LETTERS)}}}")
 
     def convert(texts: list[str]) -> list[list[int]]:
-        # Spark runs one task per core already; and pickling forgets the second setting.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        # Pickling forgets this setting.
         tokenizer.encode_special_tokens = True
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        split_word, is_plain = tokenizer.model.tokenize, plain_word.fullmatch
+        return [
+            [token.id for token in split_word(text.translate(spelling))]
+            if spelling and is_plain(text)
+            else tokenizer.encode(text, add_special_tokens=False).ids
+            for text in texts
+        ]
 
     return FragmentEncoder(convert, respects_cuts(convert))
