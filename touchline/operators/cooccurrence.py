@@ -1,57 +1,47 @@
 """Exact counts of the pairs of items that often share a basket."""
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.runtime import materialize
 
-# A task holds one counter for each two frequent items: at most 512 MB.
-MAX_FREQUENT_ITEMS = 8_192
-_BASKETS_PER_PRODUCT = 2_048
+# A task sums this many occurrences of pairs at a time, however many different items there are.
+PAIRS_AT_ONCE = 4_000_000
 _COUNTS = "item_a bigint, item_b bigint, baskets bigint"
 
 
 def frequent_pairs(baskets: DataFrame, min_share: float) -> DataFrame:
     """The pairs ``item_a < item_b`` found in at least ``min_share`` of all baskets.
 
-    ``baskets`` has one column, an array of distinct integers. Returns each pair's ``baskets`` and
-    ``total_baskets``. Only items that are frequent themselves can be in a frequent pair, and there
-    are at most mean basket size / ``min_share`` of them. Each task multiplies its basket-by-item
-    matrix with itself, so pairs are counted without ever becoming rows.
+    ``baskets`` has one column, a short array of distinct integers. Returns each pair's ``baskets``
+    and ``total_baskets``. Each task counts the pairs of many baskets before any becomes a row.
     """
-    baskets = materialize(baskets.toDF("items"))
+    baskets = materialize(baskets.toDF("items").select(F.sort_array("items").alias("items")))
     total = baskets.count()
-    is_frequent = F.try_divide("baskets", F.lit(total)) >= min_share
-    singles = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("baskets"))
-    frequent = singles.where(is_frequent).take(MAX_FREQUENT_ITEMS + 1)
-    if len(frequent) > MAX_FREQUENT_ITEMS:
-        raise ValueError(f"Over {MAX_FREQUENT_ITEMS} items reach a share of {min_share}; raise it.")
-    items = np.sort(np.array([row.item for row in frequent], dtype=np.int64))
     return (
-        baskets.mapInArrow(partial(_count_pairs, items), _COUNTS)
+        baskets.mapInArrow(_count_pairs, _COUNTS)
         .groupBy("item_a", "item_b")
         .agg(F.sum("baskets").alias("baskets"))
-        .where(is_frequent)
+        .where(F.try_divide("baskets", F.lit(total)) >= min_share)
         .withColumn("total_baskets", F.lit(total).cast("bigint"))
     )
 
 
-def _count_pairs(items: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    together = np.zeros((len(items), len(items)), dtype=np.int64)
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, _BASKETS_PER_PRODUCT):
-            lists = batch.column(0).slice(start, _BASKETS_PER_PRODUCT)
-            values = lists.flatten().to_numpy()
-            basket = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
-            counted = np.isin(values, items)
-            holds = np.zeros((len(lists), len(items)), dtype=np.float32)
-            holds[basket[counted], np.searchsorted(items, values[counted])] = 1
-            together += (holds.T @ holds).astype(np.int64)
-    first, second = np.nonzero(np.triu(together, 1))
-    yield pa.record_batch({"item_a": items[first], "item_b": items[second], "baskets": together[first, second]})
+        items, places = np.unique(batch["items"].flatten().to_numpy().astype(np.int64), return_inverse=True)
+        basket = np.append(batch["items"].value_parent_indices().to_numpy(), -1)
+        firsts, gap, pairs = np.arange(len(places)), 0, []
+        while len(firsts):
+            gap += 1
+            firsts = firsts[basket[firsts] == basket[firsts + gap]]
+            pairs.append(places[firsts] * len(items) + places[firsts + gap])
+            if not len(firsts) or sum(map(len, pairs)) > PAIRS_AT_ONCE:
+                pair, counts = np.unique(np.concatenate(pairs), return_counts=True)
+                first, second = items[np.stack(np.divmod(pair, len(items)))]
+                yield pa.record_batch({"item_a": first, "item_b": second, "baskets": counts})
+                pairs = []

@@ -1,76 +1,56 @@
 """Weighted PageRank, run to convergence."""
 
-import numpy as np
-import pyarrow as pa
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.numbers import or_zero
+from touchline.functions.numbers import sum_or_zero
 from touchline.runtime import materialize
 
 DAMPING = 0.85
-TOLERANCE = 1e-12
-MAX_MATRIX_NODES = 2_000
+TOLERANCE = 1e-10
+STEPS_PER_JOB = 5
+# What is still wrong after these jobs mostly shrinks by the damping alone, so its limit can be jumped to.
+EXTRAPOLATED_JOBS = (3, 6, 9)
 
 
-def page_rank(
-    links: DataFrame,
-    damping: float = DAMPING,
-    tolerance: float = TOLERANCE,
-    max_matrix_nodes: int = MAX_MATRIX_NODES,
-) -> DataFrame:
+def page_rank(links: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """One row per ``node`` with its ``incoming`` and ``outgoing`` link counts and its ``score``.
 
     ``links`` has one row per link, with ``source`` and ``target``; parallel links add weight. A node
     without outgoing links shares its score among all nodes, and the scores sum to 1.
 
     Links are first summed per pair of nodes, which is the only step that grows with their number.
-    If there are at most ``max_matrix_nodes`` nodes, the sums form a small matrix and the scores
-    solve one linear system. Larger graphs iterate with joins until the scores move by less than
-    ``tolerance`` in all.
+    Each job then takes several steps of a join and a sum and stores the result, until a whole job
+    moves the scores by less than ``tolerance`` in all.
     """
     edges = materialize(links.groupBy("source", "target").agg(F.count("*").alias("weight")))
     weight, nothing = F.col("weight"), F.lit(0).cast("bigint")
     ends = F.stack(F.lit(2), "target", weight, nothing, "source", nothing, weight)
-    nodes = (
+    nodes = materialize(
         edges.select(ends.alias("node", "incoming", "outgoing"))
         .groupBy("node")
         .agg(F.sum("incoming").alias("incoming"), F.sum("outgoing").alias("outgoing"))
     )
-    size = nodes.count()
-    if size == 0:
-        return nodes.withColumn("score", F.lit(0.0))
-    if size <= max_matrix_nodes:
-        return nodes.join(F.broadcast(_solve(edges, damping)), "node")
-    return _iterate(edges, nodes, size, damping, tolerance)
-
-
-def _solve(edges: DataFrame, damping: float) -> DataFrame:
-    cells = edges.toArrow()
-    ends = np.concatenate([cells["source"].to_numpy(), cells["target"].to_numpy()])
-    names, indices = np.unique(ends, return_inverse=True)
-    source, target = np.split(indices, 2)
-    flow = np.zeros((len(names), len(names)))
-    flow[target, source] = cells["weight"].to_numpy()
-    flow /= np.maximum(flow.sum(axis=0), 1)
-    # Teleporting and dead ends both add the same amount to every node, so they only set the scale.
-    scores = np.linalg.solve(np.eye(len(names)) - damping * flow, np.ones(len(names)))
-    return edges.sparkSession.createDataFrame(pa.table({"node": names, "score": scores / scores.sum()}))
-
-
-def _iterate(edges: DataFrame, nodes: DataFrame, size: int, damping: float, tolerance: float) -> DataFrame:
-    scores = materialize(nodes.withColumns({"score": F.lit(1 / size), "moved": F.lit(1.0)}))
-    stranded = F.when(F.col("outgoing") == 0, F.col("score")).otherwise(0.0)
-    while True:
-        moved, dead_ends = scores.agg(F.sum("moved"), F.sum(stranded)).first()
+    senders = nodes.select(F.col("node").alias("source"), "outgoing")
+    flows = edges.join(senders, "source").select("source", "target", (weight / F.col("outgoing")).alias("share"))
+    flows, size = materialize(flows), max(nodes.count(), 1)
+
+    scores = nodes.withColumns({"score": F.lit(1 / size), "before": F.lit(0.0)})
+    for job in count(1):
+        score, stranded = F.col("score"), F.when(F.col("outgoing") == 0, F.col("score"))
+        total, dead_ends, moved = scores.agg(*map(sum_or_zero, [score, stranded, F.abs(score - scores.before)])).first()
+        scores = scores.select(*nodes.columns, (score / total).alias("score"))
         if moved < tolerance:
-            return scores.drop("moved")
-        shares = scores.select(F.col("node").alias("source"), F.try_divide("score", "outgoing").alias("share"))
-        received = (
-            edges.join(shares, "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("share") * F.col("weight")).alias("received"))
-        )
-        updated = (1 - damping + damping * dead_ends) / size + damping * or_zero("received")
-        stepped = scores.join(received, "node", "left").withColumn("moved", F.abs(updated - F.col("score")))
-        scores = materialize(stepped.withColumn("score", updated).drop("received"))
+            return scores
+        # What every node gets from teleports and dead ends is held still during a job.
+        base, stepped = (1 - damping + damping * dead_ends / total) / size, scores.select("node", "score")
+        for _ in range(STEPS_PER_JOB):
+            sent = flows.join(stepped.toDF("source", "score"), "source", "left").fillna({"score": base})
+            stepped = sent.groupBy("target").agg(base + damping * F.sum(F.col("share") * score))
+        both = scores.withColumnRenamed("score", "before").join(stepped.toDF("node", "score"), "node", "left")
+        scores = materialize(both.fillna({"score": base}))
+        if job in EXTRAPOLATED_JOBS:
+            left = damping**STEPS_PER_JOB
+            scores = scores.withColumn("score", (score - left * scores.before) / (1 - left))
