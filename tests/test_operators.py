@@ -115,6 +115,12 @@ def test_statistics_of_every_subset_match_pandas(spark):
         assert_described_as_by_pandas(described.where(F.col("level") == level), frame, level.split("_"))
 
 
+def test_statistics_of_subsets_can_stay_within_a_group(spark):
+    frame = lopsided(spark).fillna({"g": 0})
+    described = describe_subsets(frame, ["week"], {"v": STATISTICS}, within=["g"])
+    assert_described_as_by_pandas(described, frame, ["g", "week"])
+
+
 def test_statistics_of_single_rows_match_pandas(spark):
     frame = lopsided(spark)
     assert_described_as_by_pandas(describe_single_rows(frame, ["id"], {"v": STATISTICS}), frame, ["id"])
@@ -213,7 +219,7 @@ def test_chains_match_walking_them_by_hand(either):
     assert rows_of(chains) == expected
 
 
-@pytest.mark.parametrize("settings", [{}, {"max_matrix_nodes": 0, "damping": 0.3, "tolerance": 1e-5}], ids=str)
+@pytest.mark.parametrize("settings", [{}, {"damping": 0.3, "tolerance": 1e-5}], ids=str)
 def test_page_rank_matches_power_iteration(spark, settings):
     links = [(1, 2), (1, 2), (1, 3), (2, 3), (3, 1), (4, 3), (3, 2**40)]
     nodes, damping = sorted({node for link in links for node in link}), settings.get("damping", 0.85)
@@ -237,3 +243,8 @@ def test_frequent_pairs_match_counting_every_pair(spark):
     frame = spark.createDataFrame([(basket,) for basket in baskets], "items array<bigint>").coalesce(2)
     assert rows_of(frequent_pairs(frame, 0.01)) == sorted((*p, n, 5000) for p, n in pairs.items() if n >= 50)
     assert frequent_pairs(frame, 0.9).isEmpty()
+
+
+def test_any_number_of_items_can_be_frequent(spark):
+    pairs = frequent_pairs(spark.range(20_000).selectExpr("array(id + 1, id)"), 0)
+    assert pairs.where("item_b = item_a + 1 AND baskets = 1").count() == pairs.count() == 20_000

@@ -11,6 +11,7 @@ from touchline.analytics.players import annotate_players
 from touchline.ingest.extracts import MANAGER_PICKS
 from touchline.operators import sizing
 from touchline.operators.ranking import Rank, with_group_columns
+from touchline.operators.statistics import describe
 from touchline.plans import audits, players, views
 from touchline.plans import squads as squad_reports
 from touchline.plans.managers import summary_inputs
@@ -106,3 +107,11 @@ def test_the_rows_of_an_oversized_group_are_ranked_without_a_shuffle(cramped, sm
     ranked = with_group_columns(Tables(cramped, small_season).draft_choices, ["league_id"], [Rank("r", F.col("pick"))])
     oversized_branch = plan(ranked).split("\n   +- ", 1)[1]
     assert "LeftSemi" in oversized_branch and "Window" not in oversized_branch and not shuffles(oversized_branch)
+
+
+def test_more_measures_of_oversized_groups_cost_no_more_scans_or_shuffles(cramped, small_season, plan):
+    def steps(*measures: str) -> list[int]:
+        physical = plan(describe(Tables(cramped, small_season).player_history.select("event", *measures), ["event"]))
+        return [physical.count(step) for step in ("FileScan", "Exchange hash", "Window ")]
+
+    assert steps("bonus") == steps("bonus", "minutes", "saves", "assists", "ict_index", "detail")

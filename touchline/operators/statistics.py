@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from touchline.functions.numbers import or_zero, sum_or_zero
-from touchline.operators.frequencies import frequencies, quantile, with_running_count
-from touchline.operators.reshape import stack
+from touchline.operators.frequencies import quantile, with_running_count
 from touchline.operators.sizing import by_group_size, gather
 
 # These fit in a fixed-size buffer, whatever the size of the group.
@@ -54,37 +53,44 @@ def sum_subsets(
     return with_levels(frame, all_subsets(keys)).groupBy("level", *within, *keys).agg(*sums)
 
 
-def describe(frame: DataFrame, keys: Sequence[str], statistics: Statistics = DEFAULT_STATISTICS) -> DataFrame:
+def describe(
+    frame: DataFrame,
+    keys: Sequence[str],
+    statistics: Statistics = DEFAULT_STATISTICS,
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
     """The statistics of each group.
 
     Medians and distinct counts of ordinary groups come from the group's sorted values, and those
-    of oversized groups from frequency tables.
+    of oversized groups from one frequency table. If only groups with certain keys can be oversized,
+    give a table of just those key columns as ``sized_by``, and it is counted instead.
     """
     frame, wanted = _prepare(frame, keys, statistics)
     if all(statistic in _RUNNING for listed in wanted.values() for statistic in listed):
         return frame.groupBy(*keys).agg(*_columns(wanted, _RUNNING))
 
     def from_frequencies(rows: DataFrame) -> DataFrame:
-        return _from_frequencies({name: frequencies(rows, keys, F.col(name)) for name in wanted}, keys, wanted)
+        return _from_frequencies(*_count_values(rows, keys, wanted), keys, wanted)
 
     from_sorted_values = partial(_from_sorted_values, keys=keys, wanted=wanted)
-    return by_group_size(frame, keys, small=from_sorted_values, large=from_frequencies)
+    sized_keys = keys if sized_by is None else sized_by.columns
+    return by_group_size(frame, sized_keys, from_sorted_values, from_frequencies, sized_by)
 
 
-def describe_subsets(frame: DataFrame, keys: Sequence[str], statistics: Statistics = DEFAULT_STATISTICS) -> DataFrame:
-    """The statistics for every non-empty subset of ``keys``, which should not be nearly unique.
+def describe_subsets(
+    frame: DataFrame, keys: Sequence[str], statistics: Statistics = DEFAULT_STATISTICS, within: Sequence[str] = ()
+) -> DataFrame:
+    """The statistics for every non-empty subset of ``keys``; ``within`` is part of every group.
 
-    Values are counted once, for all keys together. Those counts are partitioned by value and only
-    then repeated for each subset, so the repeats are summed without another shuffle.
+    Values are counted once, for all keys together, which should not be nearly unique. Those counts
+    are partitioned by value and only then repeated for each subset, so the repeats are summed without
+    another shuffle.
     """
-    frame, wanted = _prepare(frame, keys, statistics)
-    group = ["level", *keys]
-
-    def counted(name: str) -> DataFrame:
-        finest = gather(frequencies(frame, keys, F.col(name)), ["_value"])
-        return with_levels(finest, all_subsets(keys)).groupBy(*group, "_value").agg(F.sum("_rows").alias("_rows"))
-
-    return _from_frequencies({name: counted(name) for name in wanted}, group, wanted)
+    frame, wanted = _prepare(frame, [*within, *keys], statistics)
+    finest, slots = _count_values(frame, [*within, *keys], wanted)
+    group, value = ["level", *within, *keys], ["_measure", *dict.fromkeys(slots.values())]
+    repeated = with_levels(gather(finest, [*within, *value]), all_subsets(keys))
+    return _from_frequencies(repeated.groupBy(*group, *value).agg(F.sum("_rows").alias("_rows")), slots, group, wanted)
 
 
 def describe_single_rows(
@@ -154,26 +160,46 @@ def _from_sorted_values(frame: DataFrame, keys: Sequence[str], wanted: _Wanted)
     return groups.select("*", *from_lists).select(*keys, *_names(wanted))
 
 
-def _from_frequencies(counted: Mapping[str, DataFrame], keys: Sequence[str], wanted: _Wanted) -> DataFrame:
-    """Each measure is summarized from its own frequency table, and the summaries are laid side by side."""
-    value, rows, group = F.col("_value"), F.col("_rows"), Window.partitionBy(*keys)
-    size, mass = F.sum(rows), F.sum(value.cast("double") * rows)
-    weighted = {
-        "sum": sum_or_zero(value * rows),
-        "max": F.max(value),
-        "min": F.min(value),
-        "count": size,
-        "mean": F.try_divide(mass, size),
-        "std": F.sqrt(F.try_divide(F.sum((value - F.col("_mean")) ** 2 * rows), size - 1)),
-        "median": quantile(0.5),
-        "nunique": F.count(value),
-    }
+def _count_values(frame: DataFrame, keys: Sequence[str], wanted: _Wanted) -> tuple[DataFrame, dict[str, str]]:
+    """One frequency table for all measures, and the column in it, one per type, that holds each measure's values."""
+    type_of = {name: frame.schema[name].dataType for name in wanted}
+    slot_of = {data_type: f"_value_{number}" for number, data_type in enumerate(dict.fromkeys(type_of.values()))}
 
-    def summarized(name: str) -> DataFrame:
-        table = with_running_count(counted[name], keys) if "median" in wanted[name] else counted[name]
-        if "std" in wanted[name]:
-            table = table.withColumn("_mean", F.try_divide(mass.over(group), size.over(group)))
-        return table.groupBy(*keys).agg(*[weighted[kind].alias(f"{name}_{kind}") for kind in wanted[name]])
+    def cell(name: str) -> Column:
+        values = {slot: F.col(name) if own == type_of[name] else F.lit(None).cast(own) for own, slot in slot_of.items()}
+        parts = {"_measure": F.lit(name), "_is_filled": F.isnotnull(name), **values}
+        return F.struct(*[part.alias(label) for label, part in parts.items()])
 
-    side_by_side = [F.max(name).alias(name) for name in _names(wanted)]
-    return stack(map(summarized, wanted)).groupBy(*keys).agg(*side_by_side)
+    cells = frame.select(*keys, F.inline(F.array(*map(cell, wanted))))
+    counted = cells.groupBy(*keys, "_measure", *slot_of.values()).agg(F.count_if("_is_filled").alias("_rows"))
+    return counted, {name: slot_of[data_type] for name, data_type in type_of.items()}
+
+
+def _from_frequencies(counted: DataFrame, slots: Mapping[str, str], keys: Sequence[str], wanted: _Wanted) -> DataFrame:
+    """All measures are summarized in one pass over their frequency table, and then laid side by side."""
+
+    def wanting(*statistics: str) -> list[str]:
+        return [name for name, listed in wanted.items() if not set(listed).isdisjoint(statistics)]
+
+    measure, value, rows = F.col("_measure"), F.col("_value"), F.col("_rows")
+    per_measure = Window.partitionBy(*keys, measure)
+    numbers = [F.col(slots[name]).cast("double") for name in wanting("mean", "std", "median")]
+    size, mass = F.sum(rows), F.sum(value * rows)
+    table = counted.withColumn("_value", F.coalesce(*numbers, F.lit(None).cast("double")))
+    table = with_running_count(table, [*keys, "_measure"])
+    table = table.withColumn("_mean", F.try_divide(mass.over(per_measure), size.over(per_measure)))
+    weighted = {
+        "sum": lambda slot: sum_or_zero(F.when(measure.isin(wanting("sum")), F.col(slot) * rows)),
+        "max": F.max,
+        "min": F.min,
+        "count": lambda _: size,
+        "mean": lambda _: F.try_divide(mass, size),
+        "std": lambda _: F.sqrt(F.try_divide(F.sum((value - F.col("_mean")) ** 2 * rows), size - 1)),
+        "median": lambda _: quantile(0.5),
+        "nunique": F.count,
+    }
+    pairs = [(name, kind) for name, listed in wanted.items() for kind in listed]
+    needed = {f"{slots[name]}_{kind}": weighted[kind](slots[name]) for name, kind in pairs}
+    summaries = table.groupBy(*keys, measure).agg(*[summary.alias(label) for label, summary in needed.items()])
+    side_by_side = [F.max(F.when(measure == name, F.col(f"{slots[name]}_{kind}"))) for name, kind in pairs]
+    return summaries.groupBy(*keys).agg(*side_by_side).toDF(*keys, *_names(wanted))

@@ -37,14 +37,16 @@ def transaction_profile(
     source: str,
     keys: Sequence[str] = PROFILE_KEYS,
     statistics: Statistics = PROFILE_STATISTICS,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Statistics of all leagues' transactions for every non-empty subset of ``keys``.
 
-    A plain list of ``statistics`` applies to ``priority``, ``entry`` and ``added``.
+    A plain list of ``statistics`` applies to ``priority``, ``entry`` and ``added``. With
+    ``within=["league_id"]``, each league is profiled on its own.
     """
     measures = statistics if isinstance(statistics, Mapping) else PROFILE_STATISTICS
-    once = _transactions(spark, source, *dict.fromkeys([*keys, *measures]))
-    return describe_subsets(once.drop("id"), keys, statistics)
+    once = _transactions(spark, source, *dict.fromkeys([*within, *keys, *measures]))
+    return describe_subsets(once.drop("id"), keys, statistics, within)
 
 
 def league_week_points(spark: SparkSession, source: str) -> DataFrame:
