@@ -1,21 +1,38 @@
 """A stored result that follows a keyed table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.incremental.keyed_table import KeyedTable
-from touchline.operators.joins import join_summary
+from touchline.operators.joins import join_null_safe
 from touchline.operators.sizing import Transform
+from touchline.runtime import materialize, scratch_tables
 from touchline.sources.filesystem import StoragePath
 
+# From all rows of the source and those that changed, the rows of the result that must be written again.
+Update = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def touched(rows: DataFrame, changed: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The rows that share their ``scope`` with a changed row.
+
+    The changes' range in each column reaches the scan, which skips the files and row groups outside it.
+    """
+    scopes = materialize(changed.select(*scope).distinct())
+    for name, (low, high) in zip(scope, scopes.agg(*[F.array(F.min(name), F.max(name)) for name in scope]).first()):
+        rows = rows.where(F.col(name).between(low, high) | F.col(name).isNull())
+    return join_null_safe(rows, scopes, scope, "left_semi")
+
 
 class DerivedTable:
     """Keeps ``compute(source)`` in ``folder``, where each ``scope`` depends only on its own source rows.
 
     Its versions carry the numbers of the source versions they reflect. So it knows after any stop
     which scopes are out of date, and computes only those again. Where one scope can have very many
-    rows and none ever disappears, give their ``key``, so that they are replaced one by one.
+    rows and none ever disappears, give their ``key``, so that they are replaced one by one. Give an
+    ``update`` if a change reaches fewer rows than its scope, or more.
     """
 
     def __init__(
@@ -25,8 +42,10 @@ class DerivedTable:
         scope: Sequence[str],
         compute: Transform,
         key: Sequence[str] | None = None,
+        update: Update | None = None,
     ):
-        self.source, self.scope, self.compute = source, scope, compute
+        self.source, self.compute = source, compute
+        self.update = update or (lambda rows, changed: compute(touched(rows, changed, scope)))
         self.table = KeyedTable(folder, key or scope)
 
     def catch_up(self) -> DataFrame:
@@ -35,9 +54,9 @@ class DerivedTable:
         if reflected < latest:
             rows = self.source.read()
             changed = self.source.patched_since(reflected) if self.table.exists() else None
-            if changed is None:
-                self.table.write_full(self.compute(rows), latest)
-            else:
-                outdated = join_summary(rows, changed.select(*self.scope).distinct(), self.scope, "left_semi")
-                self.table.write_patch(self.compute(outdated), latest)
+            with scratch_tables():
+                if changed is None:
+                    self.table.write_full(self.compute(rows), latest)
+                else:
+                    self.table.write_patch(self.update(rows, changed), latest)
         return self.table.read() if self.table.exists() else self.compute(self.source.read())

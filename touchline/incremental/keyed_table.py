@@ -3,7 +3,8 @@
 Every write goes to a numbered subfolder and counts only once its marker file exists, so a reader
 sees the table as it was before a write or after it, never in between. A *full* version holds the
 whole table. A *patch* holds all current rows of the keys it touches, so an update writes only the
-change. Readers combine the last full version with the patches after it.
+change. Readers combine the last full version with the patches after it. Files are sorted by key, and
+folded versions also cut by it, so a reader of some keys skips most of the others.
 """
 
 import json
@@ -104,7 +105,7 @@ class KeyedTable:
         """Fold the patches into a full version once there are more than ``max_patches`` of them."""
         patches = [version for version in self.versions() if not version.is_full]
         if len(patches) > max_patches:
-            self._commit(self._current_rows(), Version(patches[-1].number, is_full=True))
+            self._commit(self._current_rows().repartitionByRange(*self.key), Version(patches[-1].number, is_full=True))
 
     def _next_or(self, number: int | None) -> int:
         return self.last_number() + 1 if number is None else number
@@ -113,7 +114,7 @@ class KeyedTable:
         folder = self.folder / version.folder_name
         if (folder / MARKER).exists():
             raise FileExistsError(f"{folder} is already committed.")
-        rows.write.mode("overwrite").parquet(str(folder))
+        rows.sortWithinPartitions(*self.key).write.mode("overwrite").parquet(str(folder))
         (folder / KEY_FILE).write_text(json.dumps(self.key))
         (folder / MARKER).write_text("")
         self.schema = self.schema or rows.schema

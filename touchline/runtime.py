@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,6 +29,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch: ContextVar[list[StoragePath] | None] = ContextVar("scratch", default=None)
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults; ``settings`` override them."""
@@ -75,15 +78,31 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
 
     This cuts the lineage in a way that outlives executors, and it tells Spark the true size of
     the result, so that a later join broadcasts it only if it is small. The table is dropped when
-    the application ends.
+    the application ends, or an enclosing ``scratch_tables`` block.
     """
     spark = frame.sparkSession
     folder = new_work_folder(spark, "step")
     frame.write.partitionBy(*partition_by).parquet(str(folder))
-    folder.discard_on_exit()
+    if (made := _scratch.get()) is None:
+        folder.discard_on_exit()
+    else:
+        made.append(folder)
     return spark.read.schema(frame.schema).parquet(str(folder))
 
 
+@contextmanager
+def scratch_tables() -> Iterator[None]:
+    """Drop the tables that this thread materializes inside the block when it ends, for work that recurs."""
+    made: list[StoragePath] = []
+    outer = _scratch.set(made)
+    try:
+        yield
+    finally:
+        _scratch.reset(outer)
+        for folder in made:
+            folder.discard()
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` cached while several jobs read it."""

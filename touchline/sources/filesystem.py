@@ -72,6 +72,11 @@ class StoragePath:
         finally:
             stream.close()
 
+    def discard(self) -> None:
+        """Drop this folder now. Only for folders that this run created."""
+        store, path = self._resolve()
+        store.delete(path, True)
+
     def discard_on_exit(self) -> None:
         """Drop this folder when the application ends. Only for folders that this run created."""
         store, path = self._resolve()

@@ -5,12 +5,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.incremental.derived import DerivedTable
+from touchline.incremental.derived import DerivedTable, Update
 from touchline.incremental.keyed_table import MAX_PATCHES, KeyedTable
 from touchline.operators.sizing import Transform
 from touchline.runtime import fit_partitions_to_machine
 from touchline.sources.filesystem import StoragePath
 
+# A season's state outgrows the heap, so it is kept on disk and only its changes are uploaded. A session's own
+# settings win, and a checkpoint stays with the store that began it.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+STATE_DEFAULTS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class LiveTable:
     """Keeps the newest rows per ``key`` of an update-mode stream in ``folder``.
@@ -27,10 +35,15 @@ class LiveTable:
         self.derived: list[DerivedTable] = []
 
     def derive(
-        self, folder: StoragePath, scope: Sequence[str], compute: Transform, key: Sequence[str] | None = None
+        self,
+        folder: StoragePath,
+        scope: Sequence[str],
+        compute: Transform,
+        key: Sequence[str] | None = None,
+        update: Update | None = None,
     ) -> DerivedTable:
         """Add a table that is computed from this one."""
-        self.derived.append(DerivedTable(self.table, folder, scope, compute, key))
+        self.derived.append(DerivedTable(self.table, folder, scope, compute, key, update))
         return self.derived[-1]
 
     def catch_up(self) -> DataFrame:
@@ -55,7 +68,10 @@ class LiveTable:
     def _start(self, write: Callable[[DataFrame, int], None], **trigger) -> StreamingQuery:
         if self.table.exists() and not self.checkpoint.exists():
             raise FileNotFoundError(f"{self.checkpoint} is gone, so the table cannot be continued; use a new folder.")
-        fit_partitions_to_machine(self.updates.sparkSession)
+        spark = self.updates.sparkSession
+        fit_partitions_to_machine(spark)
+        for setting, default in STATE_DEFAULTS.items():
+            spark.conf.set(setting, spark.conf.get(setting, default))
         writer = self.updates.writeStream.outputMode("update").option("checkpointLocation", str(self.checkpoint))
         return writer.trigger(**trigger).foreachBatch(write).start()
 
