@@ -4,11 +4,15 @@ import json
 from hashlib import md5
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.tables import fetches, read_table, write_tables
+from touchline.ingest import extracts, unpack
+from touchline.operators.reshape import stack
 from touchline.plans import extract, files, views
 from touchline.plans.common_sql import current_files
+from touchline.runtime import materialize
 from touchline.sources import documents
 from touchline.sources.filesystem import StoragePath
 from touchline.sources.landing import landed_files, lay_out
@@ -176,3 +180,57 @@ def test_leagues_in_a_tree_come_from_folders_and_kinds(spark, tmp_path):
         (tmp_path / place).write_text("{}")
     found = rows_of(landed_files(spark, tmp_path), "league_id", "path")
     assert found == [(None, "bootstrap.json"), (0, "manager_1.json"), (7, "manager_2.json")]
+
+
+def test_each_key_gives_rows_only_in_its_declared_shape(spark, tmp_path):
+    values, everything = [{}, {"id": 1}, [{"id": 1}, {"id": 2}], 7], (*extracts.ALL_EXTRACTS, extracts.TRADES)
+    names = {each.kind.pattern("1") for each in everything}
+    bodies = [dict.fromkeys((each.key for each in everything), value) for value in values]
+    landed = fetches(*[(f"{case}/{name}", body) for case, body in enumerate(bodies) for name in names])
+    source = write_tables(tmp_path, league_files=landed)
+    screened = materialize(documents.screen(landed_files(spark, source)))
+    found = stack(each.rows(screened).select(F.lit(each.name).alias("table"), "file_id") for each in everything)
+    counts = found.join(screened, "file_id").groupBy("table", F.left("path", F.lit(1))).count()
+    objects = ("leagues", "manager_entries")
+    from_arrays = [(each.name, "2", 2) for each in everything if each.name not in objects]
+    assert rows_of(counts) == sorted([*from_arrays, *((name, case, 1) for name in objects for case in "01")])
+    assert rows_of(extract.extract_run(spark, source, export_csv=False), "row_count", "file_count") == [(4, 3)] * 15
+
+
+def test_the_archive_changes_nothing_but_escapes_beyond_ascii(spark, tmp_path):
+    untouched = r'"big": [123456789012345678901234567890123456789012, 1e400], "other": "\\u00e9 \u0022 \ud83d \n"'
+    body = r'{"picks": "\u00C5\ud83d\ude00\\\u00e9", ' + untouched + "}"
+    archived = files.json_sink(spark, write_tables(tmp_path, league_files=fetches((PICKS, body))))
+    assert archived.first().body == r'{"picks": "Å😀\\é", ' + untouched + "}"
+
+
+def test_nested_names_that_differ_only_in_case_unpack_in_any_number_of_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(unpack, "TABLES_AT_ONCE", 2)
+    clashing = {"id": 1, "ID": 2}
+    document = {"transactions": [{"id": 1, "meta": {"deep": [clashing]}}], "b": [[clashing]], "c": {}}
+    source = write_tables(tmp_path / "in", league_files=fetches(("transactions.json", document)))
+    unpacked = files.json_unpack_tables(spark, source, tmp_path / "out", prefix=False)
+    assert rows_of(unpacked) == [("b", 1, ""), ("c", 1, ""), ("transactions", 1, "id,meta")]
+    meta = spark.read.parquet(str(tmp_path / "out/transactions.parquet")).select(F.to_json("meta")).first()[0]
+    assert json.loads(meta) == {"deep": [clashing]} and len(list((tmp_path / "out").iterdir())) == 3
+
+
+def test_undeclared_fields_get_columns_of_their_own_type(spark, tmp_path):
+    picks = [
+        {"element": 1, "position": 2, "locked": True, "cost": 4, "odd": 1.5, "Element": "x", "event": 9},
+        {"element": 3, "locked": False, "cost": 0.5, "odd": True, "slot": {}, "never": None},
+        {"odd": "7", "slot": {"a": [1]}},
+    ]
+    source = write_tables(tmp_path / "in", league_files=fetches((PICKS, {"picks": picks})))
+    report = extract.extract_all_fields(spark, source, tmp_path / "out")
+    assert rows_of(report, "field", "filled", "true_count", "number_sum") == [
+        ("Element", 1, 0, None),
+        ("cost", 2, 0, 4.5),
+        ("element", 2, 0, 4),
+        ("locked", 2, 1, None),
+        ("odd", 3, 1, 1.5),
+        ("position", 1, 0, 2),
+        ("slot", 2, 0, None),
+    ]
+    types = dict(spark.read.parquet(str(tmp_path / "out/manager_picks.parquet")).dtypes)
+    assert {"slot": "int", "locked": "boolean", "cost": "double", "slot_": "variant"}.items() <= types.items()

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.analytics.basics import members
+from touchline.analytics.managers import SUMMARY_COLUMNS
 from touchline.functions.game import bench_label
 from touchline.operators.histogram import histogram
 from touchline.operators.joins import join_summary
-from touchline.operators.reshape import axis_values, pivot_values, stack, with_zero_period
+from touchline.operators.reshape import along_axis, pivot_values, stack, with_zero_period
 from touchline.operators.sizing import broadcast_if_small
 from touchline.rules import GAMEWEEK_COLUMNS, LEAGUE, LEAGUE_WEEK, MANAGER, SQUAD
 
@@ -36,6 +37,17 @@ def line(summary: DataFrame, *columns: str) -> DataFrame:
     return summary.select(*SQUAD, "manager", *columns)
 
 
+def chosen_lines(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One line per manager and ``column_name``. The axis of a rank within the gameweek is ``inverted``."""
+    if not columns or not set(columns) <= set(SUMMARY_COLUMNS):
+        unknown = ", ".join(sorted(set(columns) - set(SUMMARY_COLUMNS))) or "nothing"
+        raise ValueError(f"Cannot chart {unknown}; choose from {', '.join(SUMMARY_COLUMNS)}.")
+    values = [F.col(name).cast("double") for name in dict.fromkeys(columns)]
+    lines = summary.select(*SQUAD, "manager", *values).unpivot([*SQUAD, "manager"], None, "column_name", "value")
+    inverted = F.col("column_name").contains("_rank_").alias("inverted")
+    return lines.select("column_name", *SQUAD, "manager", "value", inverted)
+
+
 def points_lines(summary: DataFrame) -> DataFrame:
     """Each manager's running total by gameweek, from a common start of 0 in gameweek 0."""
     lines = with_zero_period(line(summary, "total_points"), [*MANAGER, "manager"])
@@ -77,7 +89,7 @@ def ownership_timeline(
     owned = held.groupBy(*SQUAD).agg(bench_label(F.min("slot")).alias("bench_label"))
     owners = join_summary(owned, leagues, LEAGUE, "left_semi").join(members(entries), MANAGER, "left")
     # Not one outer join, which would bring all of a huge league's owners in a gameweek to one task.
-    league_weeks = leagues.withColumn("event", F.explode(axis_values(matches.where(is_player), "event")))
+    league_weeks = along_axis(leagues, "event", seen_in=matches.where(is_player))
     unowned = league_weeks.join(held.select(*LEAGUE_WEEK).distinct(), LEAGUE_WEEK, "left_anti")
     return (
         stack([owners, unowned])

@@ -2,11 +2,13 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 VALID = "valid"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A run of escaped characters beyond ASCII, any other escape, or plain text. Half a surrogate pair has no plain form.
+_TOKEN = r"(?is)(?:\\ud[89ab]..\\ud[c-f]..|\\u(?!00[0-7]|d[89a-f])....)++|\\.|[^\\]++"
 
 
 def _is_one_value(text: Column) -> Column:
@@ -36,26 +38,37 @@ def shape_verdict(body: Column, required_key: Column) -> Column:
     )
 
 
-def json_records(body: Column, key: str, record: StructType) -> Column:
-    """The records under a top-level key: one per item of an array, one for an object, else none.
+def _under_key(body: Column, key: str, data_type: DataType) -> Column:
+    return F.try_variant_get(F.try_parse_json(body), f"$['{key}']", data_type.simpleString())
+
+
+def json_items(body: Column, key: str, item: DataType, otherwise: Column | None = None) -> Column:
+    """The items of the array under a top-level key. Any other value gives none, or the array ``otherwise``.
 
     An array of objects takes the fast typed parser; only other shapes go through the variant type.
     """
-    records = ArrayType(record)
-    document, path = F.try_parse_json(body), f"$['{key}']"
-    return F.coalesce(
-        F.from_json(body, StructType([StructField(key, records)]))[key],
-        F.try_variant_get(document, path, records.simpleString()),
-        F.array_compact(F.array(F.try_variant_get(document, path, record.simpleString()))),
-    )
+    items = ArrayType(item)
+    typed = F.from_json(body, StructType([StructField(key, items)]))[key]
+    return F.coalesce(typed, _under_key(body, key, items), F.array() if otherwise is None else otherwise)
+
+
+def json_object(body: Column, key: str, record: DataType) -> Column:
+    """The object under a top-level key as an array of one record. Any other value gives none."""
+    return F.array_compact(F.array(_under_key(body, key, record)))
 
 
 def without_escapes(body: Column) -> Column:
-    """The same JSON value with non-ASCII characters unescaped. A document without escapes stays as it is."""
-    return F.when(body.contains("\\u"), F.to_json(F.parse_json(body))).otherwise(body)
+    """The same JSON text with non-ASCII characters unescaped. Nothing else changes, so numbers keep every digit."""
+
+    def plain(token: Column) -> Column:
+        characters = F.decode(F.unhex(F.replace(token, F.lit("\\u"))), "UTF-16BE")
+        return F.when(token.startswith("\\u") & (F.length(token) > 2), characters).otherwise(token)
+
+    tokens = F.regexp_extract_all(body, F.lit(_TOKEN), 0)
+    return F.when(body.contains("\\u"), F.array_join(F.transform(tokens, plain), "")).otherwise(body)
 
 
 def json_item_count(body: Column, key: Column) -> Column:
     """The length of the array under a top-level key; null if it holds anything else."""
-    items = F.try_variant_get(F.try_parse_json(body), F.format_string("$['%s']", key), "array<boolean>")
+    items = F.try_variant_get(F.try_parse_json(body), F.concat(F.lit("$['"), key, F.lit("']")), "array<boolean>")
     return F.array_size(items).cast("bigint")

@@ -1,6 +1,6 @@
 """Names, codes and times held as text."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,17 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def distinct_names(names: Iterable[str], taken: Iterable[str]) -> list[str]:
+    """The names as column names. Spark does not tell ``id`` from ``ID``, so a clash gets underscores appended."""
+    used, distinct = {"", *map(str.lower, taken)}, []
+    for name in names:
+        while name.lower() in used:
+            name += "_"
+        used.add(name.lower())
+        distinct.append(name)
+    return distinct
+
+
 def file_name(path: Column | str = "path") -> Column:
     """The last segment of a path."""
     return F.substring_index(path, "/", -1)

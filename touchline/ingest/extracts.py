@@ -1,32 +1,64 @@
 """The raw tables, each declared as the records under one key of one kind of document."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import Literal, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, MapType
 
 from touchline.functions.game import is_starter
-from touchline.functions.json_text import json_records
+from touchline.functions.json_text import json_items, json_object
 from touchline.sources import documents, schemas
 from touchline.sources.documents import DocumentKind
 from touchline.sources.schemas import BIGINT, BOOLEAN, DOUBLE, INT, TEXT, Columns, as_struct
 
+_ANY_RECORD = MapType(TEXT, schemas.JSON)
+
+
+class FurtherField(NamedTuple):
+    """A field that was found in the documents, and the column that holds it."""
+
+    field: str
+    column: str
+    data_type: DataType
+
 
 @dataclass(frozen=True, eq=False)
 class Extract:
     """How to turn documents of one kind into a table.
 
-    ``fields`` are read from each record. ``beside`` maps further columns to JSON paths elsewhere
-    in the same document, and ``finish`` derives the rest.
+    The value under ``key`` gives records only if it has the declared ``shape``: an array one per item,
+    an object one. ``fields`` are read from each record, and those in ``left_out`` never are. ``beside``
+    maps further columns to JSON paths elsewhere in the same document, and ``derive`` adds the rest.
     """
 
     name: str
     kind: DocumentKind
     key: str
     fields: Columns
+    shape: Literal["array", "object", "either"] = "array"
+    left_out: tuple[str, ...] = ()
+    renamed: Mapping[str, str] = field(default_factory=dict)
+    further: tuple[FurtherField, ...] = ()
     beside: Mapping[str, str] = field(default_factory=dict)
-    finish: Callable[[DataFrame], DataFrame] | None = None
+    derive: Callable[[DataFrame], DataFrame] | None = None
+
+    @property
+    def columns(self) -> dict[str, str]:
+        """The column of each field that comes from the records."""
+        declared = {name: self.renamed.get(name, name) for name in self.fields}
+        return declared | {found.field: found.column for found in self.further}
+
+    def where(self, condition: Column) -> Self:
+        """The same extract with only the rows that meet ``condition``."""
+        return replace(self, derive=lambda table: (self.derive(table) if self.derive else table).where(condition))
+
+    def raw_records(self, screened: DataFrame) -> DataFrame:
+        """Each ``record`` as a map of all its fields."""
+        own = screened.where(documents.is_kind(self.kind))
+        return own.select(F.explode(self._records(_ANY_RECORD)).alias("record"))
 
     def rows(self, screened: DataFrame) -> DataFrame:
         """One row per record of the valid documents given, without a shuffle.
@@ -41,29 +73,40 @@ class Extract:
         tags = {**scope, **ids, **beside}
         # The game sends decimals in quotes.
         as_sent = {name: TEXT if kind == DOUBLE else kind for name, kind in self.fields.items()}
-        records = json_records(F.col("body"), self.key, as_struct(as_sent))
+        records, record = self._records(as_struct(as_sent)), F.col("record")
+        further = [record["all"][found.field].try_cast(found.data_type).alias(found.column) for found in self.further]
+        if further:
+            records = F.arrays_zip(records.alias("declared"), self._records(_ANY_RECORD).alias("all"))
+            record = record["declared"]
         table = (
             screened.where(documents.is_kind(self.kind))
             .withColumns(tags)
             .select(*tags, "file_id", "fetched_at", F.posexplode(records).alias("place", "record"))
             .select(
                 *tags,
-                *map(self._typed, self.fields),
+                *[record[name].try_cast(data_type).alias(name) for name, data_type in self.fields.items()],
+                *further,
                 "file_id",
                 "fetched_at",
                 (F.col("place") + 1).alias("item_number"),
             )
         )
-        return self.finish(table) if self.finish else table
+        return self.finish(table)
+
+    def finish(self, table: DataFrame) -> DataFrame:
+        """Give the fields their column names, and add what is derived from them."""
+        named = table.withColumnsRenamed(dict(self.renamed))
+        return self.derive(named) if self.derive else named
 
-    def _typed(self, name: str) -> Column:
-        value = F.col("record")[name]
-        return (value.try_cast(DOUBLE) if self.fields[name] == DOUBLE else value).alias(name)
+    def _records(self, record: DataType) -> Column:
+        single = json_object(F.col("body"), self.key, record)
+        if self.shape == "object":
+            return single
+        return json_items(F.col("body"), self.key, record, otherwise=single if self.shape == "either" else None)
 
 
-def _with_slots(picks: DataFrame) -> DataFrame:
-    slotted = picks.withColumnRenamed("position", "slot")
-    return slotted.withColumn("played", F.coalesce(is_starter(), F.lit(False)))
+def _with_played(picks: DataFrame) -> DataFrame:
+    return picks.withColumn("played", F.coalesce(is_starter(), F.lit(False)))
 
 
 def _with_sequence(subs: DataFrame) -> DataFrame:
@@ -82,9 +125,14 @@ PLAYER_HISTORY = Extract(
     documents.PLAYER,
     "history",
     {name: kind for name, kind in schemas.MATCH.items() if name != "element"},
+    left_out=("element",),
 )
 PLAYER_FIXTURES = Extract(
-    "player_fixtures", documents.PLAYER, "fixtures", {**_FIXTURE, "is_home": BOOLEAN, "opponent": BIGINT}
+    "player_fixtures",
+    documents.PLAYER,
+    "fixtures",
+    {**_FIXTURE, "is_home": BOOLEAN, "opponent": BIGINT},
+    left_out=("element",),
 )
 FIXTURES = Extract(
     "fixtures",
@@ -100,7 +148,9 @@ FIXTURES = Extract(
     },
 )
 TRANSACTIONS = Extract("league_transactions", documents.TRANSACTIONS, "transactions", schemas.TRANSACTION)
-LEAGUES = Extract("leagues", documents.LEAGUE_DETAILS, "league", {"id": BIGINT, "name": TEXT, "start_event": INT})
+LEAGUES = Extract(
+    "leagues", documents.LEAGUE_DETAILS, "league", {"id": BIGINT, "name": TEXT, "start_event": INT}, shape="object"
+)
 LEAGUE_ENTRIES = Extract(
     "league_entries",
     documents.LEAGUE_DETAILS,
@@ -131,15 +181,21 @@ MANAGER_ENTRIES = Extract(
         "started_event": INT,
         "favourite_team": BIGINT,
     },
+    shape="object",
+    left_out=("league_set",),
 )
 MANAGER_PICKS = Extract(
     "manager_picks",
     documents.MANAGER_PICKS,
     "picks",
     {"position": INT, "element": BIGINT, **schemas.CAPTAINCY},
-    finish=_with_slots,
+    left_out=("entry", "event"),
+    renamed={"position": "slot"},
+    derive=_with_played,
+)
+AUTO_SUBS = Extract(
+    "auto_subs", documents.MANAGER_PICKS, "subs", _SWAP, left_out=("entry", "event"), derive=_with_sequence
 )
-AUTO_SUBS = Extract("auto_subs", documents.MANAGER_PICKS, "subs", _SWAP, finish=_with_sequence)
 
 ALL_EXTRACTS = (
     ELEMENTS,

@@ -2,32 +2,26 @@
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from touchline.functions.text import decode, file_name
+from touchline.functions.text import decode, distinct_names, file_name
 from touchline.runtime import materialize, run_together
 from touchline.sources.output import Output
+from touchline.sources.schemas import JSON
 
-MAX_TABLES = 1_000
+TABLES_AT_ONCE = 100
 
 # Rewrites a variant schema as a table schema. Quoted field names are matched so that they are skipped.
 _VARIANT_ONLY_TYPES = re.compile(r"`[^`]*`|OBJECT<>|OBJECT<|\bVOID\b(?!:)")
 _TABLE_TYPES = {"OBJECT<>": "VARIANT", "OBJECT<": "STRUCT<", "VOID": "STRING"}
 
 
-@dataclass(frozen=True)
-class Unpacked:
-    """A written table, and the first-level fields that its records have."""
-
-    table: DataFrame
-    fields: list[str]
-
-
 def table_records(
     documents: DataFrame,
     keys: Sequence[str] | None = None,
@@ -56,8 +50,8 @@ def table_records(
     return entries.select(table_name.alias("table_name"), "league_id", "path", F.explode(records).alias("record"))
 
 
-def write_unpacked(records: DataFrame, output: Output) -> dict[str, Unpacked]:
-    """Write each table that has records, with columns inferred from all of them in one pass.
+def write_unpacked(records: DataFrame, output: Output) -> DataFrame:
+    """Write each table that has records, with columns inferred from all of them; return its size and fields.
 
     Nested values stay nested. Records that are not objects go into a column ``_value``, and
     ``_league_id`` and ``_path`` say where a row came from.
@@ -67,43 +61,48 @@ def write_unpacked(records: DataFrame, output: Output) -> dict[str, Unpacked]:
     record = F.col("record")
     objects, others = F.when(_is_object(record), record), F.when(~_is_object(record), record)
     inferred = records.groupBy("table_name").agg(F.schema_of_variant_agg(objects), F.schema_of_variant_agg(others))
-    shapes = inferred.take(MAX_TABLES + 1)
-    if len(shapes) > MAX_TABLES:
-        raise ValueError(f"The documents have over {MAX_TABLES} different top-level keys; choose some.")
-    tables = run_together(output.spark, [partial(_write, records, output, *shape) for shape in shapes])
-    return {shape.table_name: table for shape, table in zip(shapes, tables)}
+    shapes = inferred.toLocalIterator()
+    while some := list(islice(shapes, TABLES_AT_ONCE)):
+        run_together(output.spark, [partial(_write, records, output, *shape) for shape in some])
+    fields = records.select("table_name", F.posexplode_outer(F.map_keys(record.try_cast("map<string, variant>"))))
+    return fields.groupBy("table_name").agg(
+        F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("row_count"),
+        F.array_join(F.sort_array(F.collect_set("col")), ",").alias("column_names"),
+    )
 
 
 def _is_object(value: Column) -> Column:
     return value.try_cast("struct<>").isNotNull()
 
 
-def _as_column(shape: str) -> Column:
-    table_type = _VARIANT_ONLY_TYPES.sub(lambda match: _TABLE_TYPES.get(match[0], match[0]), shape)
-    return F.col("record").try_cast(table_type)
+def _storable(data_type: DataType) -> DataType:
+    """The type, with any object whose field names differ only in case kept as JSON, since Spark confuses them."""
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_storable(data_type.elementType))
+    if not isinstance(data_type, StructType):
+        return data_type
+    return _storable_fields(data_type) if len(set(map(str.lower, data_type.names))) == len(data_type) else JSON
+
+
+def _storable_fields(record: StructType) -> StructType:
+    return StructType([StructField(field.name, _storable(field.dataType)) for field in record])
 
 
-def _column_names(fields: list[str]) -> list[str]:
-    """JSON tells ``id`` from ``ID`` and Spark does not, so a clashing name gets underscores appended."""
-    taken, names = {"_league_id", "_path", "_value"}, []
-    for name in fields:
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        names.append(name)
-    return names
+def _table_type(rows: DataFrame, shape: str) -> DataType:
+    spelled = _VARIANT_ONLY_TYPES.sub(lambda match: _TABLE_TYPES.get(match[0], match[0]), shape)
+    return rows.select(F.col("record").try_cast(spelled)).schema[0].dataType
 
 
-def _write(records: DataFrame, output: Output, name: str, objects: str, others: str) -> Unpacked:
+def _write(records: DataFrame, output: Output, name: str, objects: str, others: str) -> None:
     rows = records.where((F.col("shelf") == F.xxhash64(F.lit(name))) & (F.col("table_name") == name))
-    columns, fields = {"_league_id": F.col("league_id"), "_path": F.col("path")}, []
+    record, columns, fields = F.col("record"), {"_league_id": F.col("league_id"), "_path": F.col("path")}, []
     if others != "VOID":
-        columns["_value"] = _as_column(others)
+        columns["_value"] = record.try_cast(_storable(_table_type(rows, others)))
     if objects in ("VOID", "OBJECT<>"):
         table = rows.select(*columns.values())
     else:
-        typed = rows.withColumn("fields", _as_column(objects))
+        typed = rows.withColumn("fields", record.try_cast(_storable_fields(_table_type(rows, objects))))
         table, fields = typed.select(*columns.values(), "fields.*"), typed.schema["fields"].dataType.names
     # Table names come from the data; escaping keeps each a visible folder of its own.
     folder = re.sub(r"\A[._]", lambda first: f"%{ord(first[0]):X}", quote(name, safe=""))
-    return Unpacked(output.table(f"{folder}.parquet", table.toDF(*columns, *_column_names(fields))), fields)
+    output.table(f"{folder}.parquet", table.toDF(*columns, *distinct_names(fields, taken=[*columns, "_value"])))

@@ -5,13 +5,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, NumericType
+from pyspark.sql.types import NumericType
 
 from touchline.functions.numbers import or_zero
 from touchline.operators.ranking import Total, with_group_columns
 
-MAX_AXIS_LENGTH = 10_000
-
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name, keeping repeats; a column that a table lacks is null there."""
@@ -23,12 +21,10 @@ def highest(frame: DataFrame, name: str) -> Column:
     return F.lit(frame.agg(F.max(name)).first()[0]).cast(frame.schema[name].dataType)
 
 
-def axis_values(frame: DataFrame, axis: str) -> Column:
-    """The distinct values of a short axis, as a literal array for other rows to unfold."""
-    values = [row[0] for row in frame.select(axis).distinct().take(MAX_AXIS_LENGTH + 1)]
-    if len(values) > MAX_AXIS_LENGTH:
-        raise ValueError(f"{axis} has over {MAX_AXIS_LENGTH} different values, too many for an axis.")
-    return F.lit(values).cast(ArrayType(frame.schema[axis].dataType))
+def along_axis(frame: DataFrame, axis: str, seen_in: DataFrame) -> DataFrame:
+    """Repeat each row for every value that a short axis has in another table."""
+    values = seen_in.agg(F.collect_set(axis)).scalar()
+    return frame.withColumn(axis, values).withColumn(axis, F.explode(axis))
 
 
 def counts_by_code(code: Column, labels: Mapping[str, str]) -> list[Column]:

@@ -64,15 +64,15 @@ def current_files(name: str, key: str | None, per: str = "league_id, path") -> s
     return f"(FROM {valid_files(name, key)} QUALIFY {newest})"
 
 
-def records_of(value: str) -> str:
-    """The list of a JSON array's items, or of a JSON object alone."""
-    return f"""CASE json_type({value}) WHEN 'ARRAY' THEN json_extract({value}, '$[*]')
-        WHEN 'OBJECT' THEN [{value}] ELSE [] END"""
+def records_of(value: str, or_object: bool = False) -> str:
+    """The list of a JSON array's items. Anything else has none, unless ``or_object`` makes an object its own item."""
+    alone = f"WHEN 'OBJECT' THEN [{value}]" if or_object else ""
+    return f"CASE json_type({value}) WHEN 'ARRAY' THEN json_extract({value}, '$[*]') {alone} ELSE [] END"
 
 
-def items(files: str, key: str) -> str:
+def items(files: str, key: str, or_object: bool = False) -> str:
     """One row per record under ``key``, as ``item`` with its ``item_number``."""
-    records = records_of(f"json_extract(doc, '$.{key}')")
+    records = records_of(f"json_extract(doc, '$.{key}')", or_object)
     return f"""(
     SELECT * EXCLUDE (records), unnest(records) AS item, generate_subscripts(records, 1)::INT AS item_number
     FROM (SELECT * EXCLUDE (body, doc), doc ->> '$.league.name' AS league_name, {records} AS records FROM {files})

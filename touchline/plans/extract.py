@@ -5,14 +5,17 @@ and path, and replaces the tables it makes. ``source`` holds the files tables or
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.ingest import extracts
 from touchline.ingest.extracts import Extract
+from touchline.ingest.further_fields import field_report, with_further_fields
 from touchline.ingest.intake import Intake, extract_counts
 from touchline.ingest.unpack import table_records, write_unpacked
+from touchline.runtime import run_together
 from touchline.sources import documents
 from touchline.sources.archive import write_archive
 from touchline.sources.documents import DocumentKind
@@ -21,39 +24,58 @@ from touchline.sources.output import Output
 from touchline.sources.schemas import MATCH, PROVENANCE
 
 NESTED_BOOTSTRAP_KEYS = ("events", "fixtures", "settings")
+# The jobs that write many tables keep a record even if an array came as a lone object, or the other way round.
+ANY_SHAPE = tuple(replace(extract, shape="either") for extract in extracts.ALL_EXTRACTS)
 
 
 def extract_all(
-    files: DataFrame, output: Output, kinds: Sequence[DocumentKind] | None = None, subject: str = "all"
-) -> DataFrame:
-    """Archive the accepted documents of ``kinds`` (default: all), write all their tables, and count the rows."""
-    wanted = [extract for extract in extracts.ALL_EXTRACTS if kinds is None or extract.kind in kinds]
-    intake = Intake(files, kinds)
-    archive = partial(write_archive, intake.current, output, f"raw/{subject}")
-    return extract_counts(intake.write(output, subject, wanted, archive))
+    files: DataFrame,
+    output: Output,
+    wanted: Sequence[Extract] = extracts.ALL_EXTRACTS,
+    kinds: Sequence[DocumentKind] | None = None,
+    subject: str = "all",
+    all_fields: bool = False,
+) -> dict[Extract, DataFrame]:
+    """Archive the accepted documents of ``kinds`` (default: all), and write their ``wanted`` tables.
+
+    With ``all_fields``, a first pass finds the fields that are not declared, and each gets a column.
+    """
+    wanted, intake = [extract for extract in wanted if kinds is None or extract.kind in kinds], Intake(files, kinds)
+    if all_fields:
+        wanted = run_together(output.spark, [partial(with_further_fields, each, intake.current) for each in wanted])
+    return intake.write(output, subject, wanted, partial(write_archive, intake.current, output, f"raw/{subject}"))
+
+
+def _extract_subject(source: str, output: Output, kinds: Sequence[DocumentKind], subject: str) -> DataFrame:
+    return extract_counts(extract_all(landed_files(output.spark, source, kinds), output, ANY_SHAPE, kinds, subject))
 
 
 def extract_run(spark: SparkSession, source: str, target: str | None = None, export_csv: bool = True) -> DataFrame:
     """Check all thirteen kinds of document and write the fifteen raw tables; return row counts per league."""
-    return extract_all(landed_files(spark, source), Output(spark, target, export_csv))
+    return extract_counts(extract_all(landed_files(spark, source), Output(spark, target, export_csv), ANY_SHAPE))
+
+
+def extract_all_fields(
+    spark: SparkSession, source: str, target: str | None = None, export_csv: bool = False
+) -> DataFrame:
+    """Write the fifteen raw tables with every field of the documents, declared or not; return what each field holds."""
+    output = Output(spark, target, export_csv)
+    return field_report(extract_all(landed_files(spark, source), output, ANY_SHAPE, all_fields=True))
 
 
 def ingest_league(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Extract transactions, members, ownership and draft; trades are only checked and archived."""
-    kinds = documents.LEAGUE_WIDE_KINDS
-    return extract_all(landed_files(spark, source, kinds), Output(spark, target), kinds, "leagues")
+    return _extract_subject(source, Output(spark, target), documents.LEAGUE_WIDE_KINDS, "leagues")
 
 
 def ingest_players(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Extract every footballer's past and coming matches; return row counts."""
-    kinds = [documents.PLAYER]
-    return extract_all(landed_files(spark, source, kinds), Output(spark, target), kinds, "players")
+    return _extract_subject(source, Output(spark, target), [documents.PLAYER], "players")
 
 
 def ingest_managers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Extract every manager's scores and profile; return row counts per league."""
-    kinds = [documents.MANAGER_HISTORY]
-    return extract_all(landed_files(spark, source, kinds), Output(spark, target), kinds, "managers")
+    return _extract_subject(source, Output(spark, target), [documents.MANAGER_HISTORY], "managers")
 
 
 def _ingest(source: str, output: Output, extract: Extract, *companions: Extract) -> DataFrame:

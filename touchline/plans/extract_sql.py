@@ -16,15 +16,15 @@ _EXTRACTED = {
 }
 
 
-def current_items(name: str, key: str) -> str:
-    return items(current_files(name, _EXTRACTED[name][0]), key)
+def current_items(name: str, key: str, or_object: bool = False) -> str:
+    return items(current_files(name, _EXTRACTED[name][0]), key, or_object)
 
 
 def _counts(*names: str) -> str:
     return "\nUNION ALL\n".join(
         f"""SELECT '{name}' AS file_name, '{key}' AS json_key, league_id, count(*) AS row_count,
             count(DISTINCT file_id) AS file_count
-        FROM {current_items(name, key)} GROUP BY league_id"""
+        FROM {current_items(name, key, or_object=True)} GROUP BY league_id"""
         for name in names
         for key in _EXTRACTED[name][1]
     )
@@ -37,6 +37,34 @@ LEAGUE_EXTRACT_COUNTS = _counts(
 PLAYER_EXTRACT_COUNTS = _counts("player_N.json")
 MANAGER_EXTRACT_COUNTS = _counts("manager_N.json")
 
+_ALL_RECORDS = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS file_name, '{key}' AS json_key, item FROM {current_items(name, key, or_object=True)}"
+    for name, (_, keys) in _EXTRACTED.items()
+    for key in keys
+)
+FIELD_REPORT = f"""
+WITH cells AS (
+    SELECT *, json_extract(item, '$."' || field || '"') AS value, json_type(value) AS kind
+    FROM (SELECT *, unnest(json_keys(item)) AS field FROM ({_ALL_RECORDS}))
+)
+SELECT file_name, json_key, field, count(*) AS filled,
+    count(*) FILTER (kind = 'BOOLEAN' AND value::TEXT = 'true') AS true_count,
+    sum(TRY_CAST(value ->> '$' AS DOUBLE))
+        FILTER (kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR field = 'ict_index') AS number_sum
+FROM cells
+WHERE kind <> 'NULL' AND field <> 'league_id' AND (json_key, field) <> ('entry', 'league_set')
+    AND (file_name, field) NOT IN
+        (('player_N.json', 'element'), ('manager_N_N.json', 'entry'), ('manager_N_N.json', 'event'))
+GROUP BY ALL
+"""
+
+TEAMS = f"""SELECT {fields("id, name TEXT, short_name TEXT")} FROM {current_items("bootstrap.json", "teams")}"""
+
+ELEMENT_TYPES = f"""
+SELECT {fields("id, singular_name TEXT, singular_name_short TEXT")}
+FROM {current_items("bootstrap.json", "element_types")}
+"""
+
 ELEMENTS = f"""
 SELECT {fields("id, web_name TEXT, first_name TEXT, team, element_type, draft_rank, total_points, minutes")},
     {fields("goals_scored, assists, bonus, ict_index DOUBLE, news TEXT")}

@@ -79,16 +79,7 @@ def json_unpack_tables(
     """
     chosen = [documents.KINDS_BY_NAME[name] for name in kinds]
     current = current_documents(landed_files(spark, source, chosen), *chosen)
-    written = write_unpacked(table_records(current, keys, names, prefix), Output(spark, target, export_csv))
-    rows = [
-        unpacked.table.select(
-            F.lit(name).alias("table_name"), F.lit(",".join(sorted(unpacked.fields))).alias("column_names")
-        )
-        for name, unpacked in written.items()
-    ]
-    labelled = stack(rows) if rows else spark.createDataFrame([], "table_name string, column_names string")
-    counted = labelled.groupBy("table_name", "column_names").agg(F.count("*").alias("row_count"))
-    return counted.select("table_name", "row_count", "column_names")
+    return write_unpacked(table_records(current, keys, names, prefix), Output(spark, target, export_csv))
 
 
 def csv_scan(

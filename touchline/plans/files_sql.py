@@ -18,7 +18,7 @@ _KINDS = {
     "manager_N.json": ("history", "history"),
     "manager_N_N.json": ("picks", "picks"),
 }
-_KIND, _REQUIRED_KEY = (
+_KIND, REQUIRED_KEY = (
     "CASE " + " ".join(f"WHEN {is_named(name)} THEN '{about[part]}'" for name, about in _KINDS.items()) + " END"
     for part in (0, 1)
 )
@@ -39,7 +39,7 @@ SELECT if(league_id IS NULL, 'game_files', 'league_files') AS source_table, file
         WHEN json_type(doc) <> 'OBJECT' THEN 'not_object'
         WHEN required <> '' AND NOT list_contains(json_keys(doc), required) THEN 'missing_key'
         ELSE 'valid' END AS verdict
-FROM (SELECT *, {_REQUIRED_KEY} AS required FROM {FILES})
+FROM (SELECT *, {REQUIRED_KEY} AS required FROM {FILES})
 """
 
 _UNPACKED = "bootstrap transactions league_manager_details player_ownership initial_draft_picks"
@@ -49,7 +49,7 @@ _UNPACKED_FILES = " UNION ALL ".join(
 )
 UNPACKED_TABLES = f"""
 WITH members AS (SELECT *, unnest(json_keys(doc)) AS key FROM ({_UNPACKED_FILES})),
-records AS (SELECT stem || '_' || key AS table_name, unnest({records_of("(doc -> key)")}) AS item FROM members)
+records AS (SELECT stem || '_' || key AS table_name, unnest({records_of("(doc -> key)", True)}) AS item FROM members)
 SELECT table_name, count(*) AS row_count,
     coalesce(array_to_string(list_sort(list_distinct(flatten(list(json_keys(item))))), ','), '') AS column_names
 FROM records GROUP BY table_name

@@ -6,12 +6,13 @@ result never depends on how the rows were cut into batches, or on their order.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.rules import LEAGUE, MANAGER, SQUAD
+from touchline.operators.reshape import stack
+from touchline.rules import LEAGUE, LEAGUE_WEEK, MANAGER, SQUAD
 from touchline.runtime import run_together
 from touchline.sources import documents
 from touchline.sources.output import Output
 from touchline.sources.tables import Tables
-from touchline.streaming import picks, scores, transfers
+from touchline.streaming import live_scores, picks, scores, transfers
 from touchline.streaming.sink import LiveTable
 from touchline.streaming.source import BACKLOG_BATCHES, table_stream
 
@@ -57,8 +58,9 @@ def stream_bench_points(
 ) -> DataFrame:
     """Score picks as they arrive and keep each manager's season totals for starters and bench."""
     job = _Job(spark, source, target, batches)
-    totals = picks.season_totals(job.stream("manager_picks"), job.tables.player_history)
-    return job.keep("bench_points", totals, MANAGER).catch_up()
+    squads = job.keep("squad_scores", picks.squad_scores(job.stream("manager_picks"), job.tables.player_history), SQUAD)
+    squads.catch_up()
+    return squads.derive(job.folder / "season_bench_points", MANAGER, picks.season_totals).catch_up()
 
 
 def stream_squad_changes(
@@ -66,7 +68,24 @@ def stream_squad_changes(
 ) -> DataFrame:
     """Keep track of how each squad differs from the one before: players in, out and promoted."""
     job = _Job(spark, source, target, batches)
-    return job.keep("squad_changes", picks.squad_changes(job.stream("manager_picks")), MANAGER).catch_up()
+    squads = job.keep("squad_members", picks.squad_members(job.stream("manager_picks")), SQUAD)
+    squads.catch_up()
+    changes = squads.derive(job.folder / "weekly_changes", MANAGER, picks.squad_changes, SQUAD, picks.changes_around)
+    return changes.catch_up()
+
+
+def stream_live_scores(
+    spark: SparkSession, source: str, target: str | None = None, batches: int = BACKLOG_BATCHES
+) -> DataFrame:
+    """Score every squad from the gameweeks' live documents as they land, and again when points are corrected."""
+    job = _Job(spark, source, target, batches)
+    kinds = {"game_files": documents.GAMEWEEK, "league_files": documents.MANAGER_PICKS}
+    screened = stack(documents.screen(job.stream(table), [kind]) for table, kind in kinds.items())
+    newest = job.keep("live_documents", live_scores.newest_documents(screened), SQUAD)
+    quarantine = job.keep("live_quarantine", documents.rejected(screened), ["league_id", "file_id"])
+    run_together(spark, [newest.catch_up, quarantine.catch_up])
+    folder = job.folder / "live_scores"
+    return newest.derive(folder, LEAGUE_WEEK, live_scores.score_squads, SQUAD, live_scores.rescore).catch_up()
 
 
 def stream_transfer_success(

@@ -1,6 +1,17 @@
 """What each stream must arrive at, as DuckDB SQL over the whole tables."""
 
-from touchline.plans.common_sql import MEMBERS, PICKS, SCORES, TRANSACTIONS, WEEKLY_POINTS, mean_rank, total
+from touchline.plans.common_sql import (
+    MEMBERS,
+    PICKS,
+    SCORES,
+    TRANSACTIONS,
+    WEEKLY_POINTS,
+    current_files,
+    fields,
+    items,
+    mean_rank,
+    total,
+)
 from touchline.plans.merges_sql import NEWEST_PICKS, NEWEST_SQUAD_FILES
 
 SQUAD_OVERVIEW = f"""
@@ -89,3 +100,25 @@ FROM {TRANSACTIONS}
 LEFT JOIN (SELECT * RENAME (element AS element_in) FROM {PICKS}) p USING (league_id, entry, event, element_in)
 WHERE result = 'a' GROUP BY id, league_id, entry, event, element_in
 """
+
+LIVE_SCORES = f"""
+WITH players AS (
+    SELECT event, key, TRY_CAST(value ->> '$.stats.total_points' AS BIGINT) AS points,
+        TRY_CAST(value ->> '$.stats.minutes' AS BIGINT) AS minutes
+    FROM (
+        SELECT first_number AS event, doc -> 'elements' AS listed
+        FROM {current_files("gw_N.json", "elements", per="first_number")}
+    ), json_each(listed)
+    WHERE json_type(listed) = 'OBJECT'
+),
+scores AS (
+    SELECT league_id, entry, s.event, {total("if(position <= 11, points, 0)")} AS live_points,
+        {total("if(position > 11, points, 0)")} AS bench_points,
+        count(*) FILTER (position <= 11 AND minutes > 0) AS starters_played
+    FROM (SELECT file_id, league_id, first_number AS entry, second_number AS event FROM {NEWEST_SQUAD_FILES}) s
+    LEFT JOIN (SELECT file_id, {fields("element, position")} FROM {items(NEWEST_SQUAD_FILES, "picks")}) USING (file_id)
+    LEFT JOIN players p ON p.event = s.event AND p.key = element::TEXT
+    GROUP BY ALL
+)
+SELECT *, {mean_rank("live_points", "league_id, event")} AS live_rank FROM scores
+"""

@@ -10,7 +10,7 @@ from touchline.analytics.players import annotate_players
 from touchline.analytics.transfers import SWAP, weekly_transfer_counts, with_player_names
 from touchline.functions.arrays import comma_joined
 from touchline.functions.game import bench_label, is_accepted, is_starter, is_waiver
-from touchline.functions.json_text import json_records
+from touchline.functions.json_text import json_items
 from touchline.functions.text import decode
 from touchline.ingest import extracts
 from touchline.operators.reshape import highest, stack, with_zero_period
@@ -158,7 +158,7 @@ def league_names(spark: SparkSession, source: str) -> DataFrame:
 
 def league_rosters(spark: SparkSession, source: str) -> DataFrame:
     """The entries that each details document lists, in order and divided by commas."""
-    listed = json_records(F.col("body"), "league_entries", as_struct({"entry_id": BIGINT}))
+    listed = json_items(F.col("body"), "league_entries", as_struct({"entry_id": BIGINT}))
     entries = comma_joined(listed["entry_id"])
     return _current(spark, source, documents.LEAGUE_DETAILS).select(*FILE_KEY, entries.alias("entries"))
 

@@ -1,13 +1,14 @@
 """Squads from streams of picks and of picks documents."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.analytics.basics import weekly_points
 from touchline.functions.arrays import array_sum, comma_joined
 from touchline.functions.game import is_starter
-from touchline.functions.json_text import json_records
+from touchline.functions.json_text import json_items
 from touchline.functions.numbers import or_zero
+from touchline.incremental.derived import touched
 from touchline.incremental.keyed_table import DELETED
 from touchline.ingest.extracts import AUTO_SUBS, MANAGER_PICKS
 from touchline.rules import MANAGER, PLAYER_WEEK, SQUAD
@@ -21,10 +22,7 @@ def _count(items: Column | str) -> Column:
 
 def newest_squads(screened: DataFrame) -> DataFrame:
     """Updates of each squad's newest valid picks document, keyed by squad."""
-    picks, subs = (
-        json_records(F.col("body"), extract.key, as_struct(extract.fields))
-        for extract in (MANAGER_PICKS, AUTO_SUBS)
-    )
+    picks, subs = (json_items(F.col("body"), part.key, as_struct(part.fields)) for part in (MANAGER_PICKS, AUTO_SUBS))
     parsed = F.struct("fetched_at", "file_id", picks.alias("picks"), _count(subs).alias("sub_count"))
     return accepted(screened).groupBy(*SQUAD).agg(F.max(parsed).alias("newest")).select(*SQUAD, "newest.*")
 
@@ -42,23 +40,23 @@ def squad_overview(squads: DataFrame) -> DataFrame:
     return squads.select(*SQUAD, "file_id", _count("picks").alias("pick_count"), "sub_count", starters)
 
 
-def season_totals(picks: DataFrame, matches: DataFrame) -> DataFrame:
-    """Updates of each manager's season points from starters and bench, keyed by manager.
+def squad_scores(picks: DataFrame, matches: DataFrame) -> DataFrame:
+    """Updates of each squad's points from starters and bench, keyed by squad.
 
-    The state is one set of scored picks per manager, 570 in a full season. It absorbs repeats at a
-    small part of the cost of remembering every pick as a state row of its own.
+    The state is one set of scored slots per squad. It absorbs repeats at a small part of the cost of
+    remembering every pick as a state row of its own.
     """
-    pick = F.struct("event", "slot", or_zero("points").alias("points"))
-    seasons = (
+    pick = F.struct("slot", or_zero("points").alias("points"))
+    squads = (
         picks.join(weekly_points(matches), PLAYER_WEEK, "left")
-        .groupBy(*MANAGER)
+        .groupBy(*SQUAD)
         .agg(
             F.collect_set(F.when(is_starter(), pick))["points"].alias("started"),
             F.collect_set(F.when(~is_starter(), pick))["points"].alias("benched"),
         )
     )
-    return seasons.select(
-        *MANAGER,
+    return squads.select(
+        *SQUAD,
         (_count("started") + _count("benched")).alias("picks"),
         array_sum("started").alias("starter_points"),
         array_sum("benched").alias("points_on_bench"),
@@ -66,31 +64,35 @@ def season_totals(picks: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def squad_changes(picks: DataFrame) -> DataFrame:
-    """Updates of how each squad differs from the manager's squad before, keyed by manager.
+def season_totals(squads: DataFrame) -> DataFrame:
+    """The written :func:`squad_scores` summed per manager."""
+    sums = [F.sum(name).alias(name) for name in ("picks", "starter_points", "points_on_bench")]
+    return squads.groupBy(*MANAGER).agg(*sums, F.max("best_benched").alias("best_benched"))
 
-    The state is the set of a manager's picks. A new pick brings out all their rows again, so a late
-    squad also corrects the row that follows it.
-    """
-    pick = F.struct("event", is_starter().alias("started"), "element")
-    seasons = picks.groupBy(*MANAGER).agg(
-        F.collect_set(pick).alias("picks"), F.sort_array(F.collect_set("event")).alias("events")
+
+def squad_members(picks: DataFrame) -> DataFrame:
+    """Updates of each squad's ``players`` and its ``starters`` among them, keyed by squad."""
+    starter = F.when(is_starter(), F.col("element"))
+    return picks.groupBy(*SQUAD).agg(
+        F.collect_set("element").alias("players"), F.collect_set(starter).alias("starters")
     )
 
-    def squad_in(event: Column) -> Column:
-        return F.filter("picks", lambda it: it["event"] == event)
-
-    def starters(squad: str) -> Column:
-        return F.filter(squad, lambda it: it["started"])["element"]
-
-    squads = seasons.select(*MANAGER, F.transform("events", squad_in).alias("squads"))
-    pairs = squads.select("*", F.posexplode(F.slice("squads", 2, F.size("squads"))).alias("place", "after"))
-    benched_before = F.array_except("before.element", starters("before"))
-    return pairs.withColumn("before", F.get("squads", "place")).select(
-        *MANAGER,
-        F.get("after", 0)["event"].alias("event"),
-        F.get("before", 0)["event"].alias("previous_event"),
-        _count(F.array_except("after.element", "before.element")).alias("players_in"),
-        _count(F.array_except("before.element", "after.element")).alias("players_out"),
-        _count(F.array_intersect(benched_before, starters("after"))).alias("promoted"),
+
+def squad_changes(squads: DataFrame) -> DataFrame:
+    """How each of the written :func:`squad_members` differs from the manager's squad before."""
+    before = F.lag(F.struct("event", "players", "starters")).over(Window.partitionBy(*MANAGER).orderBy("event"))
+    benched_before = F.array_except("before.players", "before.starters")
+    return squads.withColumn("before", before).dropna(subset="before").select(
+        *SQUAD,
+        F.col("before.event").alias("previous_event"),
+        _count(F.array_except("players", "before.players")).alias("players_in"),
+        _count(F.array_except("before.players", "players")).alias("players_out"),
+        _count(F.array_intersect(benched_before, "starters")).alias("promoted"),
     )
+
+
+def changes_around(squads: DataFrame, changed: DataFrame) -> DataFrame:
+    """The :func:`squad_changes` of only the changed squads and of those that follow them."""
+    news = changed.groupBy(*MANAGER).agg(F.collect_set("event").alias("news"))
+    seasons = squad_changes(touched(squads, changed, MANAGER)).join(news, MANAGER)
+    return seasons.where(F.arrays_overlap("news", F.array("event", "previous_event"))).drop("news")
