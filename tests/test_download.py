@@ -2,14 +2,17 @@
 
 import json
 from collections import Counter
+from http import client
+from unittest.mock import Mock
 
 import pytest
 
 from tests.support.compare import rows_of
+from tests.support.tables import fetches, write_tables
 from touchline.ingest.manifest import game_manifest
 from touchline.plans import download, extract
 from touchline.sources.landing import landing_signature
-from touchline.sources.web import Answer, WebService, in_portions
+from touchline.sources.web import WebService, in_portions
 
 SERVED = {
     "game": {"current_event": 2},
@@ -31,34 +34,88 @@ def serve(mirror, documents: dict) -> WebService:
 
 def test_a_download_lands_good_answers_and_resumes_with_the_rest(spark, tmp_path):
     league, target = 2**53 + 1, tmp_path / "out"
-    service = serve(tmp_path / "mirror", SERVED)
-    report = download.download_leagues(spark, [league], service, target)
+    service = serve(tmp_path / "a mirror", SERVED)
+    report = download.download_leagues(spark, [league], service, target, as_files=True)
+    absent = 4 + 38 + 5 + 2 + 3 - 7
     outcomes = Counter(rows_of(report, "status", "verdict"))
-    assert outcomes == {(200, "valid"): 6, (200, "not_object"): 1, (404, "empty"): 4 + 38 + 5 + 2 + 3 - 7}
+    assert outcomes == {(200, "valid"): 6, (200, "not_object"): 1, (404, "empty"): absent}
     assert rows_of(download.refetch_backlog(spark, target)) == [(league, 5, 2, 1, "invalid")]
     signature = landing_signature(spark, target)
 
-    serve(tmp_path / "mirror", {"entry/5/event/1": "Try later.", "entry/5/event/2": {"picks": [{"element": 1}]}})
-    assert rows_of(download.fetch_backlog(spark, target, service), "verdict") == [("valid",)]
+    mended = {
+        "entry/5/event/2": {"picks": [{"element": 1}]},
+        "element-summary/1": {"fixtures": []},
+        "event/38/live": {"elements": {}},
+        f"draft/{league}/choices": {"choices": []},
+    }
+    serve(tmp_path / "a mirror", {"entry/5/event/1": "Try later.", **mended})
+    resumed = download.fetch_backlog(spark, target, service, as_files=True)
+    assert Counter(rows_of(resumed, "status", "verdict")) == {(200, "valid"): 4, (404, "empty"): absent - 3}
     assert landing_signature(spark, target) != signature
-    download.download_leagues(spark, [league], service, target)
+    download.download_leagues(spark, [league], service, target, as_files=True)
     for landed in (target, target / "landed"):
         picks = extract.ingest_picks(spark, landed)
         assert rows_of(picks, "league_id", "event", "element") == [(league, 1, 7), (league, 2, 1)]
 
 
+def test_recorded_fetches_answer_and_a_later_failure_replaces_no_landed_file(spark, tmp_path):
+    def replayed(*recorded: tuple, resume: bool = False) -> list[tuple]:
+        members = [{"id": 1, "league_id": 1, "entry_id": 5}, {"id": 2, "league_id": 2, "entry_id": 5}]
+        source = write_tables(tmp_path / "in", league_entries=members, league_files=fetches(*recorded))
+        report = download.fetch_api_documents(spark, source, tmp_path, leagues=[1], last_gameweek=2, resume=resume)
+        return rows_of(report.where("file_name LIKE 'manager%'"), "file_name", "status", "item_count")
+
+    sound, failed = ("a/manager_5.json", {"history": [{}, {}]}), ("b/manager_5.json", "<html>")
+    others = [("manager_5_1.json", "empty", None), ("manager_5_2.json", "missing", None)]
+    assert replayed(failed, sound, ("manager_5_1.json", None)) == [("manager_5.json", "valid", 2), *others]
+    assert replayed(sound, failed)[0] == ("manager_5.json", "malformed", None)
+    assert replayed(failed, ("manager_5_1.json", ""), resume=True) == [("manager_5.json", "valid", 2), *others]
+    assert [json.loads(path.read_text()) for path in (tmp_path / "landed").rglob("*.json")] == [sound[1]]
+
+
+@pytest.fixture
+def connections(monkeypatch) -> Mock:
+    """Stands in for the standard library's connections, so that no port is opened."""
+    monkeypatch.setattr(client, "HTTPSConnection", Mock())
+    return client.HTTPSConnection
+
+
+def response(status: int | None, location: str | None = None) -> Mock | OSError:
+    if status is None:
+        return ConnectionResetError()
+    return Mock(status=status, read=lambda: "é".encode(), getheader=lambda _: location)
+
+
 @pytest.mark.parametrize(
-    "statuses, expected", [([None, 429, 200], (200, 3)), ([404, 200], (404, 1)), ([503] * 9, (503, 4))]
+    "statuses, expected, opened",
+    [([None, 429, 200], ((200, "é"), 3), 2), ([404, 200], ((404, None), 1), 1), ([503] * 9, ((503, None), 4), 1)],
 )
-def test_only_passing_faults_are_retried(statuses, expected):
-    answers = (Answer(status, None) for status in statuses)
-    answer, attempts = WebService("mirror", backoff=0, request=lambda *_: next(answers)).ask("game")
-    assert (answer.status, attempts) == expected
+def test_only_passing_faults_are_retried_and_only_a_lost_connection_reopened(connections, statuses, expected, opened):
+    connections.return_value.getresponse.side_effect = map(response, statuses)
+    service = WebService("https://game.example/api/", backoff=0)
+    assert service.ask(service.connect(), "game") == expected
+    assert connections.call_count == opened
+    connections.return_value.request.assert_called_with("GET", "/api/game")
+
+
+def test_redirects_are_followed_but_not_for_ever(connections):
+    endless = [response(302, "a")] * 6
+    connections.return_value.getresponse.side_effect = [response(301, "b?c=1"), response(200), *endless]
+    connection = WebService("https://game.example").connect()
+    assert connection.get("https://game.example/a") == (200, "é")
+    connections.return_value.request.assert_called_with("GET", "/b?c=1")
+    assert connection.get("https://game.example/a") == (302, None)
+
+
+@pytest.mark.parametrize("address", ["ftp://game.example", "mirror"])
+def test_an_address_that_cannot_be_read_is_refused_at_once(address):
+    with pytest.raises(ValueError, match="scheme"):
+        WebService(address)
 
 
 def test_the_portions_of_a_long_download_make_up_the_manifest(spark):
-    manifest = game_manifest(spark)
-    portions = [rows_of(part, "path") for part in in_portions(manifest, WebService("mirror", documents_per_commit=15))]
+    manifest, service = game_manifest(spark), WebService("https://game.example", documents_per_commit=15)
+    portions = [rows_of(part, "path") for part in in_portions(manifest, service)]
     assert len(portions) == 3 and sorted(sum(portions, [])) == rows_of(manifest, "path")
 
 

@@ -71,7 +71,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if "service" in settings:
             service = settings["service"]
             settings["service"] = WebService(**service) if isinstance(service, dict) else WebService(service)
-    except TypeError as problem:
+    except (TypeError, ValueError) as problem:
         parser.error(f"{given.job}: {problem}")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")

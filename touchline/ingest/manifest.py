@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.numbers import or_zero
 from touchline.functions.text import file_name
+from touchline.operators.joins import join_null_safe
 from touchline.operators.reshape import stack
 from touchline.rules import GAMEWEEKS, MANAGER, SQUAD
 from touchline.sources import documents
@@ -67,6 +68,12 @@ def manager_manifest(managers: DataFrame, first_gameweek: int, last_gameweek: in
     return stack([_documents_for(managers, documents.MANAGER_HISTORY), _documents_for(squads, documents.MANAGER_PICKS)])
 
 
+def lacking(manifest: DataFrame, files: DataFrame) -> DataFrame:
+    """The documents of a manifest, of any kind, that have no valid copy among the fetched ``files``."""
+    landed = documents.accepted(documents.screen(files)).select("league_id", file_name().alias("file_name"))
+    return join_null_safe(manifest, landed.distinct(), landed.columns, "left_anti")
+
+
 def backlog(league_files: DataFrame, managers: DataFrame, last_gameweek: int) -> DataFrame:
     """The manager documents that have no valid copy of any age, as a manifest.
 

@@ -1,8 +1,9 @@
 """The download job: work out which documents are needed, fetch them, check them and land them.
 
 Every answer is added to the target's ``game_files`` and ``league_files``, which the extract job
-reads. With ``as_files``, the valid ones also become a tree of JSON files under ``landed/``; turn it
-off for more documents than a file system likes. The jobs return each document's status and verdict.
+reads. With ``as_files``, the valid ones also become a tree of JSON files under ``landed/``; leave it
+off for more documents than a file system likes. With ``resume``, a document that the target already
+has a valid copy of is not asked for again.
 """
 
 from collections.abc import Sequence
@@ -10,17 +11,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.json_text import json_item_count
+from touchline.functions.text import file_name
 from touchline.ingest import extracts, manifest
+from touchline.operators.dedupe import first_per_group
+from touchline.operators.joins import join_null_safe
 from touchline.operators.reshape import stack
 from touchline.runtime import materialize
 from touchline.sources import documents
 from touchline.sources.documents import current_documents
 from touchline.sources.filesystem import StoragePath
-from touchline.sources.landing import append_fetches, landed_files, lay_out
+from touchline.sources.landing import append_fetches, has_fetches, landed_files, lay_out
 from touchline.sources.output import Output
 from touchline.sources.tables import Tables
-from touchline.sources.web import WebService, fetch, in_portions
+from touchline.sources.web import WebService, fetch, in_portions, replay
 
+_DOCUMENT = ["league_id", "file_name"]
 _REPORT = ["league_id", "path", "status", "attempts", "verdict"]
 
 
@@ -42,17 +48,19 @@ def _manager_documents(
 def _stored_manifest(
     spark: SparkSession,
     source: str,
-    managers: Sequence[int] | None = None,
-    first_gameweek: int = 1,
-    last_gameweek: int | None = None,
+    leagues: Sequence[int] | None,
+    managers: Sequence[int] | None,
+    first_gameweek: int,
+    last_gameweek: int | None,
 ) -> DataFrame:
     tables, game_files = Tables(spark, source), landed_files(spark, source, [documents.GAME_STATUS])
+    entries = tables.league_entries.where(F.lit(True) if leagues is None else F.col("league_id").isin(list(leagues)))
     return stack(
         [
             manifest.game_manifest(spark, first_gameweek),
             manifest.player_manifest(tables.elements),
-            manifest.league_manifest(tables.league_entries),
-            _manager_documents(tables.league_entries, game_files, managers, first_gameweek, last_gameweek),
+            manifest.league_manifest(entries),
+            _manager_documents(entries, game_files, managers, first_gameweek, last_gameweek),
         ]
     )
 
@@ -64,15 +72,23 @@ def _backlog(spark: SparkSession, source: str) -> DataFrame:
     return manifest.backlog(league_files, manifest.listed_managers(entries), gameweek)
 
 
-def _fetch_and_land(wanted: DataFrame, service: WebService, folder: StoragePath, as_files: bool) -> DataFrame:
-    def land(portion: DataFrame) -> DataFrame:
-        answers = materialize(documents.screen(fetch(portion, service)))
-        append_fetches(answers, folder)
-        if as_files:
-            lay_out(documents.accepted(answers), folder / "landed")
-        return answers
+def _still_wanted(wanted: DataFrame, folder: StoragePath, resume: bool) -> DataFrame:
+    if resume and has_fetches(folder):
+        return manifest.lacking(wanted, landed_files(folder.spark, str(folder)))
+    return wanted
+
+
+def _land(fetched: DataFrame, folder: StoragePath, as_files: bool) -> DataFrame:
+    answers = materialize(documents.screen(fetched))
+    # The tables come last: once they hold a valid copy, a resumed run leaves the document alone.
+    if as_files:
+        lay_out(documents.accepted(answers), folder / "landed")
+    append_fetches(answers, folder)
+    return answers
 
-    return stack(map(land, in_portions(wanted, service)))
+
+def _fetch_and_land(wanted: DataFrame, service: WebService, folder: StoragePath, as_files: bool) -> DataFrame:
+    return stack(_land(fetch(portion, service), folder, as_files) for portion in in_portions(wanted, service))
 
 
 def document_manifest(
@@ -86,8 +102,7 @@ def document_manifest(
 
     By default that is all their managers, up to the current gameweek.
     """
-    wanted = _stored_manifest(spark, source, managers, first_gameweek, last_gameweek)
-    return wanted.select("league_id", "file_name")
+    return _stored_manifest(spark, source, None, managers, first_gameweek, last_gameweek).select(*_DOCUMENT)
 
 
 def refetch_backlog(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -95,18 +110,66 @@ def refetch_backlog(spark: SparkSession, source: str, target: str | None = None)
     return Output(spark, target).table("backlog", _backlog(spark, source)).drop("file_name", "path", "endpoint")
 
 
-def fetch_backlog(spark: SparkSession, source: str, service: WebService, as_files: bool = True) -> DataFrame:
-    """Resume a stopped download into ``source``: fetch only the manager documents without a valid copy."""
-    answers = _fetch_and_land(_backlog(spark, source), service, StoragePath(spark, str(source)), as_files)
-    return answers.select(*_REPORT)
+def fetch_api_documents(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    service: WebService | None = None,
+    leagues: Sequence[int] | None = None,
+    managers: Sequence[int] | None = None,
+    first_gameweek: int = 1,
+    last_gameweek: int | None = None,
+    as_files: bool = True,
+    resume: bool = False,
+) -> DataFrame:
+    """Fetch the whole manifest of the stored leagues; return each document's verdict and number of items.
+
+    Without a ``service``, the fetches recorded in ``source`` answer in its place. A document that got
+    no answer is ``missing``.
+    """
+    folder = Output(spark, target).folder
+    everything = materialize(_stored_manifest(spark, source, leagues, managers, first_gameweek, last_gameweek))
+    wanted = _still_wanted(everything, folder, resume)
+    if service is None:
+        answers = _land(replay(wanted, landed_files(spark, source)), folder, as_files)
+    else:
+        answers = _fetch_and_land(wanted, service, folder, as_files)
+    if resume:
+        fetches = documents.screen(landed_files(spark, str(folder))).withColumn("file_name", file_name())
+        best = first_per_group(fetches, _DOCUMENT, [documents.is_valid().desc(), *documents.newest_first()])
+        answers = join_null_safe(best, everything.select(*_DOCUMENT), _DOCUMENT, "left_semi")
+    return answers.select(
+        "league_id",
+        file_name().alias("file_name"),
+        F.when(F.col("body").isNull(), "missing").otherwise(F.col("verdict")).alias("status"),
+        F.when(documents.is_valid(), json_item_count(F.col("body"), documents.required_key())).alias("item_count"),
+    )
 
 
-def fetch_documents(
-    spark: SparkSession, source: str, service: WebService, target: str | None = None, as_files: bool = True
+def _download(
+    leagues: DataFrame,
+    service: WebService,
+    folder: StoragePath,
+    as_files: bool,
+    resume: bool,
+    managers: Sequence[int] | None = None,
+    first_gameweek: int = 1,
+    last_gameweek: int | None = None,
 ) -> DataFrame:
-    """Fetch the whole manifest of the stored leagues again."""
-    answers = _fetch_and_land(_stored_manifest(spark, source), service, Output(spark, target).folder, as_files)
-    return answers.select(*_REPORT)
+    """The game's and the leagues' own documents come first: they say which players, managers and gameweeks exist."""
+
+    def land(*parts: DataFrame) -> DataFrame:
+        return _fetch_and_land(_still_wanted(stack(parts), folder, resume), service, folder, as_files)
+
+    overviews = land(manifest.game_manifest(folder.spark, first_gameweek), manifest.league_manifest(leagues))
+    files = landed_files(folder.spark, str(folder))
+    sound = current_documents(files, documents.BOOTSTRAP, documents.LEAGUE_DETAILS)
+    entries = extracts.LEAGUE_ENTRIES.rows(sound).join(leagues, "league_id", "left_semi")
+    details = land(
+        manifest.player_manifest(extracts.ELEMENTS.rows(sound)),
+        _manager_documents(entries, files, managers, first_gameweek, last_gameweek),
+    )
+    return stack([overviews, details]).select(*_REPORT)
 
 
 def download_leagues(
@@ -117,23 +180,16 @@ def download_leagues(
     managers: Sequence[int] | None = None,
     first_gameweek: int = 1,
     last_gameweek: int | None = None,
-    as_files: bool = True,
+    as_files: bool = False,
+    resume: bool = False,
 ) -> DataFrame:
-    """Download the given leagues from nothing but their ids.
-
-    The game's and the leagues' own documents come first, because they say which players, managers
-    and gameweeks there are.
-    """
-    folder = Output(spark, target).folder
+    """Download the given leagues from nothing but their ids; return each request's status and verdict."""
     league_ids = spark.createDataFrame([(league,) for league in leagues], "league_id bigint")
-    overviews = stack([manifest.game_manifest(spark, first_gameweek), manifest.league_manifest(league_ids)])
-    first = _fetch_and_land(overviews, service, folder, as_files)
-    sound = documents.accepted(first)
-    entries, game_files = extracts.LEAGUE_ENTRIES.rows(sound), first.select(*documents.FILE_COLUMNS)
-    details = stack(
-        [
-            manifest.player_manifest(extracts.ELEMENTS.rows(sound)),
-            _manager_documents(entries, game_files, managers, first_gameweek, last_gameweek),
-        ]
-    )
-    return stack([first, _fetch_and_land(details, service, folder, as_files)]).select(*_REPORT)
+    folder = Output(spark, target).folder
+    return _download(league_ids, service, folder, as_files, resume, managers, first_gameweek, last_gameweek)
+
+
+def fetch_backlog(spark: SparkSession, source: str, service: WebService, as_files: bool = False) -> DataFrame:
+    """Resume the download in ``source`` for the leagues that it has begun: fetch whatever has no valid copy."""
+    begun = materialize(landed_files(spark, source, documents.LEAGUE_KINDS).select("league_id").dropna().distinct())
+    return _download(begun, service, StoragePath(spark, str(source)), as_files, resume=True)

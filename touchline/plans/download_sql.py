@@ -1,7 +1,8 @@
-"""The manifest and the backlog in DuckDB SQL."""
+"""The manifest, the backlog and a replayed download in DuckDB SQL."""
 
 from touchline.plans.common_sql import FILES, MEMBERS, valid_files
 from touchline.plans.extract_sql import LEAGUE_ENTRIES
+from touchline.plans.files_sql import REQUIRED_KEY, SHAPE_VERDICTS
 
 _GAMEWEEKS_SO_FAR = f"""range(1, 1 + coalesce((
     SELECT TRY_CAST(doc ->> 'current_event' AS INT) FROM {valid_files("overall_game_status.json", None)}
@@ -33,3 +34,17 @@ SELECT league_id, entry, event, count(file_id) AS attempts, if(attempts = 0, 'mi
 FROM needed ANTI JOIN landed USING (league_id, file_name) LEFT JOIN {FILES} USING (league_id, file_name)
 GROUP BY league_id, entry, event
 """
+
+REPLAYED_DOCUMENTS = f"""
+WITH answers AS (
+    SELECT league_id, file_name, verdict,
+        CASE WHEN verdict = 'valid' THEN json_extract(doc, '$."' || nullif({REQUIRED_KEY}, '') || '"') END AS value
+    FROM {FILES} f JOIN ({SHAPE_VERDICTS}) v
+        ON v.file_id = f.file_id AND (source_table = 'game_files') = (league_id IS NULL)
+    QUALIFY row_number() OVER (PARTITION BY league_id, file_name ORDER BY fetched_at DESC, f.file_id DESC) = 1
+)
+SELECT m.league_id, m.file_name, coalesce(verdict, 'missing') AS status,
+    CASE WHEN json_type(value) = 'ARRAY' THEN json_array_length(value)::BIGINT END AS item_count
+FROM ({DOCUMENT_MANIFEST}) m
+LEFT JOIN answers a ON a.file_name = m.file_name AND a.league_id IS NOT DISTINCT FROM m.league_id
+"""

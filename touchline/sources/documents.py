@@ -109,6 +109,11 @@ def tag(files: DataFrame) -> DataFrame:
     return tagged.withColumns({role: number(role) for role in ID_TYPES})
 
 
+def required_key() -> Column:
+    """The top-level key that a tagged file must have; null if any object will do."""
+    return decode(F.col("document"), {kind.name: kind.required_key for kind in ALL_KINDS})
+
+
 def screen(files: DataFrame, kinds: Sequence[DocumentKind] | None = None) -> DataFrame:
     """Tag the files, of the given kinds or all, and give each a ``verdict``.
 
@@ -120,9 +125,8 @@ def screen(files: DataFrame, kinds: Sequence[DocumentKind] | None = None) -> Dat
     tagged = tag(files) if kinds is None else tag(files).where(is_kind(*kinds))
     if not files.isStreaming:
         tagged = spread(tagged, FILE_KEY)
-    required_key = decode(F.col("document"), {kind.name: kind.required_key for kind in ALL_KINDS})
     verdict = F.when(F.col("document").isNull(), "unknown_file")
-    return tagged.withColumn("verdict", verdict.otherwise(shape_verdict(F.col("body"), required_key)))
+    return tagged.withColumn("verdict", verdict.otherwise(shape_verdict(F.col("body"), required_key())))
 
 
 def is_valid() -> Column:

@@ -37,6 +37,11 @@ def _packed(tables: Tables) -> list[StoragePath]:
     return [path for path in map(tables.path, ("game_files", "league_files")) if path.exists()]
 
 
+def has_fetches(folder: StoragePath) -> bool:
+    """Whether ``folder`` holds both files tables."""
+    return len(_packed(Tables(folder.spark, str(folder)))) == 2
+
+
 def landing_signature(spark: SparkSession, folder: str) -> int | None:
     """A hash of the names, sizes and times of the landed files; it changes when anything lands."""
     paths = [str(path) for path in _packed(Tables(spark, folder))] or [str(folder)]

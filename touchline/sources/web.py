@@ -1,28 +1,40 @@
-"""Fetching documents from the game's web service, from many tasks at once."""
+"""Fetching documents from the game's web service, or from a mirror of it, in many tasks at once."""
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, closing
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from http.client import HTTPException
+from http import client
 from math import ceil
+from queue import SimpleQueue
 from typing import NamedTuple
-from urllib.error import HTTPError
-from urllib.request import urlopen
+from urllib.parse import unquote, urljoin, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from touchline.functions.text import file_name
+from touchline.operators.dedupe import first_per_group
+from touchline.operators.joins import join_null_safe
 from touchline.runtime import materialize
-from touchline.sources.documents import FILE_KEY
+from touchline.sources.documents import FILE_KEY, newest_first
+from touchline.sources.filesystem import open_store
 from touchline.sources.schemas import BIGINT, INT, TEXT, TIME, as_struct
 
+FOUND, NOT_FOUND = 200, 404
+WEB_SCHEMES = ("http", "https")
+MIRROR_SCHEMES = ("file", "hdfs", "viewfs", "s3", "s3a", "gs", "abfs", "abfss")
+
 _RESULT = as_struct(
     {"league_id": BIGINT, "path": TEXT, "fetched_at": TIME, "status": INT, "attempts": INT, "body": TEXT}
 )
 _ROWS_PER_BATCH = 200
+_MAX_REDIRECTS = 5
+_MAX_CONNECTIONS_PER_TASK = 4
 
 
 class Answer(NamedTuple):
@@ -37,20 +49,57 @@ class Answer(NamedTuple):
         return self.status is not None and self.status not in (408, 429) and self.status < 500
 
 
-def get(url: str, timeout: float) -> Answer:
-    """One request. A ``file:`` address reads from a mirror of the service on shared storage."""
-    try:
-        with urlopen(url, timeout=timeout) as response:
-            return Answer(response.status or 200, response.read().decode(errors="replace"))
-    except HTTPError as refusal:
-        return Answer(refusal.code, None)
-    except (OSError, HTTPException) as fault:
-        return Answer(404 if isinstance(getattr(fault, "reason", None), FileNotFoundError) else None, None)
+class WebConnection:
+    """Makes one request at a time, and keeps the connection open for the next."""
+
+    def __init__(self, timeout: float):
+        self.timeout = timeout
+        self.by_origin: dict[tuple[str, str], client.HTTPConnection] = {}
+
+    def get(self, url: str, redirects: int = _MAX_REDIRECTS) -> Answer:
+        scheme, host, path, query, _ = urlsplit(url)
+        try:
+            if (scheme, host) not in self.by_origin:
+                connect = client.HTTPSConnection if scheme == "https" else client.HTTPConnection
+                self.by_origin[scheme, host] = connect(host, timeout=self.timeout)
+            self.by_origin[scheme, host].request("GET", f"{path}?{query}" if query else path)
+            response = self.by_origin[scheme, host].getresponse()
+            body = response.read().decode(errors="replace")
+        except (OSError, client.HTTPException):
+            self.close()
+            return Answer(None, None)
+        if response.status // 100 == 3 and redirects and (location := response.getheader("Location")):
+            return self.get(urljoin(url, location), redirects - 1)
+        return Answer(response.status, body if response.status // 100 == 2 else None)
+
+    def close(self) -> None:
+        while self.by_origin:
+            self.by_origin.popitem()[1].close()
+
+
+class MirrorConnection:
+    """Reads each endpoint as the file of that name under a folder on shared storage."""
+
+    def __init__(self, base_url: str):
+        self.base_url = base_url
+        self.store, self.folder = open_store(unquote(base_url) if base_url.startswith("file:") else base_url)
+
+    def get(self, url: str) -> Answer:
+        try:
+            with self.store.open_input_stream(self.folder + url.removeprefix(self.base_url), None) as stream:
+                return Answer(FOUND, stream.read().decode(errors="replace"))
+        except FileNotFoundError:
+            return Answer(NOT_FOUND, None)
+        except OSError:
+            return Answer(None, None)
+
+    def close(self) -> None:
+        """Nothing stays open between reads."""
 
 
 @dataclass(frozen=True)
 class WebService:
-    """Where the service is and how hard to press it.
+    """Where the service or its mirror is, and how hard to press it.
 
     At most ``connections`` requests are in flight, and each connection waits ``pause`` seconds
     between documents. A failed request is repeated after ``backoff`` seconds, doubling each time.
@@ -64,15 +113,22 @@ class WebService:
     backoff: float = 1.0
     timeout: float = 30.0
     documents_per_commit: int = 1_000_000
-    request: Callable[[str, float], Answer] = get
 
-    def ask(self, endpoint: str) -> tuple[Answer, int]:
+    def __post_init__(self):
+        if urlsplit(self.base_url).scheme not in (known := (*WEB_SCHEMES, *MIRROR_SCHEMES)):
+            raise ValueError(f"Cannot fetch from {self.base_url!r}; its scheme must be one of {', '.join(known)}.")
+
+    def connect(self) -> WebConnection | MirrorConnection:
+        is_web = urlsplit(self.base_url).scheme in WEB_SCHEMES
+        return WebConnection(self.timeout) if is_web else MirrorConnection(self.base_url.rstrip("/"))
+
+    def ask(self, connection: WebConnection | MirrorConnection, endpoint: str) -> tuple[Answer, int]:
         """The last answer for one endpoint, and the number of attempts it took."""
         url = f"{self.base_url.rstrip('/')}/{endpoint}"
-        answer, attempts = self.request(url, self.timeout), 1
+        answer, attempts = connection.get(url), 1
         while not answer.is_final and attempts < self.max_attempts:
             time.sleep(self.backoff * 2 ** (attempts - 1))
-            answer, attempts = self.request(url, self.timeout), attempts + 1
+            answer, attempts = connection.get(url), attempts + 1
         if self.pause:
             time.sleep(self.pause)
         return answer, attempts
@@ -89,23 +145,47 @@ def in_portions(manifest: DataFrame, service: WebService) -> list[DataFrame]:
     return [portioned.where(F.col("portion") == number) for number in range(count)]
 
 
+def _as_files(answers: DataFrame) -> DataFrame:
+    return answers.select(*_RESULT.names, F.xxhash64(*FILE_KEY, "fetched_at").alias("file_id"))
+
+
 def fetch(manifest: DataFrame, service: WebService) -> DataFrame:
     """Request every ``endpoint`` of the manifest; gives a files table with ``status`` and ``attempts``.
 
     A failed request is a row with a null body, not a failed job. Every action on the result asks
     the service again, so write it once and read what was written.
     """
-
-    def answered(wanted: dict) -> dict:
-        answer, attempts = service.ask(wanted["endpoint"])
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
-        return {**wanted, "fetched_at": now, "attempts": attempts, "status": answer.status, "body": answer.body}
+    tasks = ceil(service.connections / _MAX_CONNECTIONS_PER_TASK)
+    connections_per_task = service.connections // tasks
 
     def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS_PER_BATCH):
-                wanted = batch.slice(start, _ROWS_PER_BATCH).to_pylist()
-                yield pa.RecordBatch.from_pylist(list(map(answered, wanted)), to_arrow_schema(_RESULT))
-
-    requests = manifest.select(*FILE_KEY, "endpoint").repartition(service.connections, *FILE_KEY)
-    return requests.mapInArrow(download, _RESULT).withColumn("file_id", F.xxhash64(*FILE_KEY, "fetched_at"))
+        idle = SimpleQueue()
+
+        def answered(wanted: dict) -> dict:
+            connection = idle.get()
+            try:
+                answer, attempts = service.ask(connection, wanted["endpoint"])
+            finally:
+                idle.put(connection)
+            now = datetime.now(timezone.utc).replace(tzinfo=None)
+            return {**wanted, "fetched_at": now, "attempts": attempts, "status": answer.status, "body": answer.body}
+
+        with ExitStack() as opened, ThreadPoolExecutor(connections_per_task) as pool:
+            for _ in range(connections_per_task):
+                idle.put(opened.enter_context(closing(service.connect())))
+            for batch in batches:
+                for start in range(0, batch.num_rows, _ROWS_PER_BATCH):
+                    wanted = batch.slice(start, _ROWS_PER_BATCH).to_pylist()
+                    yield pa.RecordBatch.from_pylist(list(pool.map(answered, wanted)), to_arrow_schema(_RESULT))
+
+    return _as_files(manifest.select(*FILE_KEY, "endpoint").repartition(tasks, *FILE_KEY).mapInArrow(download, _RESULT))
+
+
+def replay(manifest: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Like :func:`fetch`, with the newest recorded fetch of each league and file name as the answer, sound or not."""
+    key = ["league_id", "file_name"]
+    newest = first_per_group(recorded.withColumn("file_name", file_name()), key, newest_first())
+    answers = join_null_safe(manifest, newest.select(*key, F.coalesce("body", F.lit("")).alias("body")), key, "left")
+    now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    status = F.when(F.col("body").isNull(), NOT_FOUND).otherwise(FOUND)
+    return _as_files(answers.withColumns({"fetched_at": now, "status": status, "attempts": F.lit(1)}))
