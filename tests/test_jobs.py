@@ -4,12 +4,14 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from touchline.plans import audits, charts, charts_sql, players, season, season_sql, transfers, wrangle, wrangle_sql
 from touchline.plans.layout import PLACEMENTS
 from touchline.plans.season import SeasonRun, SeasonSettings
 from touchline.rules import MANAGER, SQUAD
+from touchline.sources.output import Output
 from touchline.sources.tables import MissingColumnsError, Tables
 
 
@@ -85,6 +87,60 @@ def test_a_season_run_resumes_after_a_crash(spark, awkward, tmp_path, monkeypatc
     assert not resumed.is_finished("charts")
     picks = spark.read.parquet(str(tmp_path / "extracts/manager_picks.parquet"))
     assert set(rows_of(picks, "league_id", "event")) == {(2, 2), (2, 3)}
+    assert narrowed.run() == ["processed", "charts"]
+    measured = [*SQUAD, "gw_points", "points_on_bench", "attempted_transfers"]
+    in_range = f"FROM ({season_sql.LANDED_MANAGER_SUMMARY}) WHERE league_id = 2 AND event BETWEEN 2 AND 3"
+    assert_same_rows(narrowed.summary().select(*measured), run_sql(awkward, in_range).select(measured))
+    assert len(list(tmp_path.glob("charts/csv/*/*"))) == 4
+
+
+@pytest.fixture(scope="module")
+def exports(spark, awkward, tmp_path_factory) -> Output:
+    """The awkward season's raw tables as CSV, with a further column in each and three unsound clubs."""
+    output, tables = Output(spark, tmp_path_factory.mktemp("exports")), Tables(spark, awkward)
+    unsound = spark.createDataFrame([(7, "Elm", ""), (8, "Fir", "FI"), (8, "Oak", "OA")], tables.teams.schema)
+    for name in wrangle.RAW_TABLES:
+        rows = tables.teams.union(unsound) if name == "teams" else tables.read(name).replace("", "?")
+        output.csv(name, rows.withColumn("weight", F.lit(2.5)))
+    return output
+
+
+def test_the_analysis_gives_the_same_from_csv_and_keeps_further_columns(spark, awkward, exports, tmp_path):
+    totals = wrangle.wrangle_csv(spark, exports.folder, tmp_path, export_csv=False)
+    assert_same_rows(totals, run_sql(awkward, wrangle_sql.ANALYSIS_CONTROL_TOTALS))
+    rejected = spark.read.parquet(str(tmp_path / "rejected/teams"))
+    assert rows_of(rejected, "id", "_reason") == [(7, "null_short_name"), (8, "shared_key"), (8, "shared_key")]
+    for name in ("annotated_players", "annotated_history", "transfer_log", "draft_review"):
+        assert set(pq.read_table(tmp_path / PLACEMENTS[name].folder)["weight"].to_pylist()) == {2.5}
+    taken_over = Tables(spark, tmp_path / "accepted").elements
+    assert_same_rows(taken_over, Tables(spark, awkward).elements.replace("", "?"))
+
+
+def test_an_export_without_a_needed_column_stops_the_analysis(spark, awkward, exports, tmp_path):
+    shutil.copytree(str(exports.folder), tmp_path / "in")
+    Output(spark, tmp_path / "in").csv("teams", Tables(spark, awkward).teams.drop("name"))
+    with pytest.raises(MissingColumnsError, match="teams.*name"):
+        wrangle.wrangle_csv(spark, tmp_path / "in", tmp_path / "out")
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_further_column_is_totalled_and_measures_can_be_chosen(spark, altered):
+    source = altered("elements", lambda table: table.append_column("is_fit", table["id"].is_valid()))
+    overview = wrangle.all_measure_totals(spark, source, measures=["is_fit"])
+    in_clubs = Tables(spark, source).elements.where("team IN (1, 2, 3)").count()
+    assert overview.count() == 3
+    assert rows_of(overview.where("level = 'team_name'"), "measure", "total_sum") == [("is_fit", in_clubs)]
+    with pytest.raises(ValueError, match="news"):
+        wrangle.all_measure_totals(spark, source, measures=["news"])
+
+
+def test_line_tables_follow_the_chosen_columns(spark, awkward, tmp_path):
+    charts.summary_line_charts(spark, awkward, tmp_path, columns=["gw_points"])
+    lines = charts.summary_line_charts(spark, tmp_path, tmp_path, columns=["gw_rank_by_gw", "gw_points_rank"])
+    assert set(rows_of(lines, "column_name", "inverted")) == {("gw_rank_by_gw", True), ("gw_points_rank", False)}
+    assert len(list(tmp_path.glob("lines/summary/column_name=*"))) == 2
+    with pytest.raises(ValueError, match="luck"):
+        charts.summary_line_charts(spark, tmp_path, columns=["luck"])
 
 
 def test_every_pick_is_either_clean_or_quarantined_with_its_squad(spark, small_season, tmp_path):

@@ -1,5 +1,7 @@
 """Footballers with their club and position. These tables are game-wide and do not grow with the leagues."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,9 @@ def annotate_players(elements: DataFrame, teams: DataFrame, element_types: DataF
     return with_positions(with_clubs, element_types)
 
 
-def total_players(players: DataFrame) -> DataFrame:
+def total_players(players: DataFrame, figures: Sequence[str] = tuple(SEASON_FIGURES)) -> DataFrame:
     """Season figures of annotated players, summed by position, by club and by both."""
-    return sum_subsets(players, ["position", "team_name"], list(SEASON_FIGURES))
+    return sum_subsets(players, ["position", "team_name"], figures)
 
 
 def positions_of(players: DataFrame) -> DataFrame:

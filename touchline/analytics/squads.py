@@ -1,5 +1,7 @@
 """What squads scored: starters against bench."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,12 +40,11 @@ def rank_benches(picks: DataFrame, matches: DataFrame, entries: DataFrame) -> Da
     return ranked.join(members(entries), MANAGER).select(*SQUAD, "manager", "points_on_bench", "bench_rank")
 
 
-def total_squads(picks: DataFrame, matches: DataFrame) -> DataFrame:
+def total_squads(picks: DataFrame, matches: DataFrame, figures: Sequence[str] = tuple(MATCH_FIGURES)) -> DataFrame:
     """Match figures of starters (``played``), bench (``subs``) and ``all``, by manager, gameweek and both.
 
     ``all`` by gameweek is game-wide: it takes every match once, owned or not, and has no league.
     """
-    figures = list(MATCH_FIGURES)
     sums = [sum_or_zero(name).alias(name) for name in figures]
     weekly = broadcast_if_small(matches.groupBy(*PLAYER_WEEK).agg(*sums))
     halves = (

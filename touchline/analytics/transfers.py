@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from touchline.analytics.basics import distinct_transactions, look_up, members, weekly_points
 from touchline.functions.game import is_accepted, is_waiver
 from touchline.functions.numbers import or_zero, round_half_even
+from touchline.functions.text import column
 from touchline.operators.joins import join_summary
 from touchline.operators.reshape import counts_by_code, fill_grid
 from touchline.operators.sequences import with_row_number
 from touchline.operators.sizing import broadcast_if_small
 from touchline.operators.statistics import all_subsets, with_levels
 from touchline.rules import IN_UNAVAILABLE, LEAGUE, LEAGUE_WEEK, MANAGER, RESULT_NAMES, SQUAD
+from touchline.sources.schemas import PROVENANCE
 
 SWAP = ["element_in", "element_out"]
 REGRET_GAMEWEEKS = 4
@@ -36,8 +38,13 @@ def with_player_names(transactions: DataFrame, elements: DataFrame) -> DataFrame
 
 
 def name_transfers(transactions: DataFrame, entries: DataFrame, elements: DataFrame) -> DataFrame:
-    """Every transaction of a listed manager, with ``manager``, ``player_in`` and ``player_out``."""
-    once = distinct_transactions(transactions, *SQUAD, *SWAP, "kind", "result", "priority", "added")
+    """Every transaction of a listed manager, with ``manager``, ``player_in`` and ``player_out``.
+
+    Further columns pass through; where copies of a transaction differ in them, the greatest value stands.
+    """
+    own = ["id", *SQUAD, *SWAP, "kind", "result", "priority", "added"]
+    further = [F.max(column(name)).alias(name) for name in transactions.columns if name not in (*own, *PROVENANCE)]
+    once = transactions.groupBy(*own).agg(*further) if further else transactions.select(*own).distinct()
     return with_player_names(join_summary(once, members(entries), MANAGER, "inner"), elements)
 
 

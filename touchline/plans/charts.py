@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from touchline.analytics import charts
 from touchline.analytics.basics import distinct_scores, members
 from touchline.analytics.charts import CANCELLED_GAMEWEEKS
-from touchline.analytics.managers import measure_gameweeks
+from touchline.analytics.managers import SUMMARY_COLUMNS, measure_gameweeks
 from touchline.operators.ranking import Rank, with_group_columns
 from touchline.plans.layout import PLACEMENTS, control_totals, write_processed
 from touchline.plans.managers import manager_summary, summary_inputs
@@ -22,6 +22,31 @@ from touchline.sources.tables import Tables
 DEFAULT_TIMELINE_PLAYER = 30
 
 
+def _written_summary(source: str, output: Output) -> DataFrame:
+    stored = StoragePath(output.spark, str(source)) / PLACEMENTS["manager_summary"].folder
+    if not stored.exists():
+        return manager_summary(output.spark, source, str(output.folder))
+    if not (stored / "_SUCCESS").exists():
+        raise FileNotFoundError(f"The manager summary in {stored} was never finished; run the analysis again.")
+    return output.spark.read.parquet(str(stored))
+
+
+def summary_line_charts(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    columns: Sequence[str] = SUMMARY_COLUMNS,
+    export_csv: bool = False,
+) -> DataFrame:
+    """Write a line table, one line per manager, for each of the manager summary's ``columns``.
+
+    ``source`` is the analysis job's output, or raw tables from which the summary is written first.
+    """
+    output = Output(spark, target, export_csv)
+    lines = charts.chosen_lines(_written_summary(source, output), columns)
+    return output.table("lines/summary", lines, partition_by=["column_name"])
+
+
 def chart_tables_run(
     spark: SparkSession,
     source: str,
@@ -35,13 +60,7 @@ def chart_tables_run(
     written to ``target`` first.
     """
     output = Output(spark, target, export_csv)
-    stored = StoragePath(spark, str(source)) / PLACEMENTS["manager_summary"].folder
-    if not stored.exists():
-        summary = manager_summary(spark, source, str(output.folder))
-    elif (stored / "_SUCCESS").exists():
-        summary = spark.read.parquet(str(stored))
-    else:
-        raise FileNotFoundError(f"The manager summary in {stored} was never finished; run the analysis again.")
+    summary = _written_summary(source, output)
     tables = {
         "manager_heatmap": charts.heat_maps(summary),
         "points_race": charts.points_lines(summary),

@@ -1,7 +1,7 @@
 """The chart tables in DuckDB SQL."""
 
 from touchline.plans.common_sql import MEMBERS, SCORES, control_totals, mean_rank
-from touchline.plans.managers_sql import GAMEWEEK_METRICS
+from touchline.plans.managers_sql import GAMEWEEK_METRICS, MANAGER_SUMMARY
 
 LISTED_SCORES = f"""
 SELECT league_id, entry, event, points AS gw_points, total_points, manager
@@ -78,3 +78,13 @@ CHART_CONTROL_TOTALS = control_totals(
     rank_race=(RANK_RACE, "2 * total_points_rank_by_gw"),
     score_distribution=(SCORE_DISTRIBUTION, "bin * frequency"),
 )
+
+SUMMARY_LINES = f"""
+SELECT column_name, league_id, entry, event, manager, value, contains(column_name, '_rank_') AS inverted
+FROM (
+    UNPIVOT (
+        SELECT league_id, entry, event, manager, COLUMNS(* EXCLUDE (league_id, entry, event, manager))::DOUBLE
+        FROM ({MANAGER_SUMMARY})
+    ) ON COLUMNS(* EXCLUDE (league_id, entry, event, manager)) INTO NAME column_name VALUE value
+)
+"""

@@ -5,14 +5,15 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.analytics.charts import CANCELLED_GAMEWEEKS
+from touchline.ingest import extracts
 from touchline.plans.charts import chart_tables_run
 from touchline.plans.extract import extract_all
 from touchline.plans.layout import PLACEMENTS
-from touchline.plans.wrangle import wrangle_run
+from touchline.plans.wrangle import wrangle_csv, wrangle_run
 from touchline.sources import documents
 from touchline.sources.filesystem import StoragePath
 from touchline.sources.landing import landed_files, landing_signature
@@ -25,24 +26,30 @@ STAGES = ("extracts", "processed", "charts")
 
 @dataclass(frozen=True)
 class SeasonSettings:
-    """What a run covers: by default all leagues, and the picks of all gameweeks."""
+    """What a run covers: by default all leagues, all gameweeks and the declared fields."""
 
     leagues: Sequence[int] | None = None
     first_gameweek: int | None = None
     last_gameweek: int | None = None
     excluded_gameweeks: Sequence[int] | None = CANCELLED_GAMEWEEKS
     export_csv: bool = True
+    all_fields: bool = False
 
     def select(self, files: DataFrame) -> DataFrame:
         """The fetches that this run takes in."""
         chosen, is_other_kind = documents.tag(files), ~documents.is_kind(documents.MANAGER_PICKS).eqNullSafe(True)
         if self.leagues is not None:
             chosen = chosen.where(F.col("league_id").isNull() | F.col("league_id").isin(list(self.leagues)))
-        if self.first_gameweek is not None:
-            chosen = chosen.where(is_other_kind | (F.col("event") >= self.first_gameweek))
-        if self.last_gameweek is not None:
-            chosen = chosen.where(is_other_kind | (F.col("event") <= self.last_gameweek))
-        return chosen.select(*files.columns)
+        return chosen.where(is_other_kind | self._is_in_range()).select(*files.columns)
+
+    def raw_tables(self) -> list[extracts.Extract]:
+        """The raw tables. Scores and transactions end where the picks do, or their benches would count as 0."""
+        by_gameweek = (extracts.MANAGER_HISTORY, extracts.TRANSACTIONS)
+        return [each.where(self._is_in_range()) if each in by_gameweek else each for each in extracts.ALL_EXTRACTS]
+
+    def _is_in_range(self) -> Column:
+        is_late_enough = F.lit(True) if self.first_gameweek is None else F.col("event") >= self.first_gameweek
+        return is_late_enough & (F.lit(True) if self.last_gameweek is None else F.col("event") <= self.last_gameweek)
 
 
 class SeasonRun:
@@ -92,13 +99,15 @@ class SeasonRun:
 
     def _extract(self) -> None:
         files = self.settings.select(landed_files(self.spark, self.source))
-        extract_all(files, Output(self.spark, self._stage("extracts"), self.settings.export_csv))
+        output = Output(self.spark, self._stage("extracts"), self.settings.export_csv)
+        extract_all(files, output, self.settings.raw_tables(), all_fields=self.settings.all_fields)
 
     def _analyse(self) -> None:
         wrangle_run(self.spark, self._stage("extracts"), self._stage("processed"), self.settings.export_csv)
 
     def _chart(self) -> None:
-        chart_tables_run(self.spark, self._stage("processed"), self._stage("charts"), self.settings.excluded_gameweeks)
+        folders = self._stage("processed"), self._stage("charts")
+        chart_tables_run(self.spark, *folders, self.settings.excluded_gameweeks, self.settings.export_csv)
 
 
 def season_refresh(
@@ -110,15 +119,20 @@ def season_refresh(
     last_gameweek: int | None = None,
     excluded_gameweeks: Sequence[int] | None = CANCELLED_GAMEWEEKS,
     export_csv: bool = True,
+    all_fields: bool = False,
 ) -> DataFrame:
     """Run or resume extraction, analysis and chart tables; return the written manager summary.
 
-    Extraction is a run of its own, and a second run picks up from its marker. Every refresh thus
-    takes the same path as a restart after a crash.
+    With ``all_fields``, fields that the documents have beyond the declared ones reach the tables too.
     """
-    folder = str(Output(spark, target).folder)
-    settings = SeasonSettings(leagues, first_gameweek, last_gameweek, excluded_gameweeks, export_csv)
-    SeasonRun(spark, source, folder, settings).run(through="extracts")
-    resumed = SeasonRun(spark, source, folder, settings)
-    resumed.run()
-    return resumed.summary()
+    settings = SeasonSettings(leagues, first_gameweek, last_gameweek, excluded_gameweeks, export_csv, all_fields)
+    season = SeasonRun(spark, source, str(Output(spark, target).folder), settings)
+    season.run()
+    return season.summary()
+
+
+def csv_handover_run(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Export the raw tables as CSV, and build all processed tables from those files alone; return control totals."""
+    folder = Output(spark, target).folder
+    extract_all(landed_files(spark, source), Output(spark, str(folder / "extracts"), export_csv=True), all_fields=True)
+    return wrangle_csv(spark, str(folder / "extracts/csv"), str(folder / "processed"))

@@ -1,7 +1,8 @@
-"""The manager summary of the landed documents alone, in DuckDB SQL."""
+"""The results of the landed documents alone, in DuckDB SQL."""
 
 from touchline.plans import extract_sql
 from touchline.plans.managers_sql import MANAGER_SUMMARY
+from touchline.plans.wrangle_sql import ANALYSIS_CONTROL_TOTALS
 
 LANDED_MANAGER_SUMMARY = f"""
 WITH manager_history AS ({extract_sql.MANAGER_HISTORY}),
@@ -11,3 +12,31 @@ league_transactions AS ({extract_sql.LEAGUE_TRANSACTIONS}),
 league_entries AS ({extract_sql.LEAGUE_ENTRIES})
 {MANAGER_SUMMARY}
 """
+
+
+def _sound(rows: str, texts: str, key: str, filled: str = "") -> str:
+    """The distinct rows without empty ``texts``, less those with a gap, less those that then share a key."""
+    emptied = ", ".join(f"nullif({name}, '') AS {name}" for name in texts.split())
+    complete = " AND ".join(f'"{name}" IS NOT NULL' for name in f"{key} {filled}".split())
+    return f"""(
+    FROM (SELECT DISTINCT * {f"REPLACE ({emptied})" if emptied else ""} FROM ({rows}))
+    WHERE {complete} QUALIFY count(*) OVER (PARTITION BY {", ".join(key.split())}) = 1
+)"""
+
+
+_NAMES = "entry_name player_first_name player_last_name"
+_POSITION_NAMES = "singular_name singular_name_short"
+_SQUAD = "league_id entry event"
+HANDED_OVER_CONTROL_TOTALS = f"""
+WITH teams AS {_sound(extract_sql.TEAMS, "name short_name", "id", "name short_name")},
+element_types AS {_sound(extract_sql.ELEMENT_TYPES, _POSITION_NAMES, "id", _POSITION_NAMES)},
+elements AS {_sound(extract_sql.ELEMENTS, "web_name first_name news", "id")},
+player_history AS {_sound(extract_sql.PLAYER_HISTORY, "detail", "id", "element event total_points")},
+league_entries AS {_sound(extract_sql.LEAGUE_ENTRIES, f"{_NAMES} league_name short_name joined_time", "id")},
+manager_picks AS {_sound(extract_sql.MANAGER_PICKS, "", f"{_SQUAD} slot", "element")},
+manager_history AS {_sound(extract_sql.MANAGER_HISTORY, "", _SQUAD, "id points total_points")},
+league_transactions AS
+    {_sound(extract_sql.LEAGUE_TRANSACTIONS, "kind result added", "id", f"{_SQUAD} element_in element_out kind")},
+draft_choices AS {_sound(extract_sql.DRAFT_CHOICES, f"{_NAMES} choice_time", "id", "entry round pick overall_pick")}
+{ANALYSIS_CONTROL_TOTALS}
+"""

@@ -1,13 +1,16 @@
 """The analysis job: from the nine raw tables to all processed ones."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.analytics import draft, managers, ownership, players, squads, transfers
+from touchline.analytics import draft, managers, ownership, players, squads, totals, transfers
+from touchline.ingest.handover import exported_table, split_sound
 from touchline.plans.layout import control_totals, write_processed
 from touchline.plans.managers import summary_inputs
 from touchline.runtime import run_together
+from touchline.sources.filesystem import StoragePath
 from touchline.sources.output import Output
 from touchline.sources.tables import Tables
 
@@ -68,3 +71,43 @@ def wrangle_run(spark: SparkSession, source: str, target: str | None = None, exp
         ],
     )
     return control_totals(written)
+
+
+def wrangle_csv(spark: SparkSession, source: str, target: str | None = None, export_csv: bool = True) -> DataFrame:
+    """Run the analysis on CSV exports of the nine raw tables, each in a subfolder of ``source`` named after it.
+
+    Rows with a gap in a needed column, or with a key that another row has too, go to ``rejected/``.
+    The others are kept as typed tables in ``accepted/``, and analysed from there.
+    """
+    output, folder = Output(spark, target), StoragePath(spark, str(source))
+    exported = run_together(spark, [partial(exported_table, folder, name) for name in RAW_TABLES])
+
+    def take_over(name: str, table: DataFrame) -> None:
+        sound, rejected = split_sound(table, name)
+        output.parquet(f"accepted/{name}.parquet", sound)
+        output.parquet(f"rejected/{name}", rejected)
+
+    run_together(spark, [partial(take_over, *table) for table in zip(RAW_TABLES, exported)])
+    return wrangle_run(spark, str(output.folder / "accepted"), str(output.folder), export_csv)
+
+
+def all_measure_totals(
+    spark: SparkSession, source: str, target: str | None = None, measures: Sequence[str] | None = None
+) -> DataFrame:
+    """Write the twelve player and squad totals of every numeric column, or of ``measures``; return an overview."""
+    tables, inspected, output = Tables(spark, source), Tables(spark, source, inspect=True), Output(spark, target)
+    subjects = {
+        "players": (inspected.elements, partial(totals.player_measures, tables.teams, tables.element_types)),
+        "squads": (inspected.player_history, partial(totals.squad_measures, tables.manager_picks)),
+    }
+    known = {name for table, _ in subjects.values() for name in totals.measures_of(table)}
+    if unknown := sorted(set(measures or ()) - known):
+        raise ValueError(f"Neither players nor matches have the numeric column(s) {', '.join(unknown)}.")
+
+    def write(subject: str) -> totals.Totals:
+        table, add_up = subjects[subject]
+        summed = add_up(table, [name for name in totals.measures_of(table) if measures is None or name in measures])
+        folder = f"{subject}/grouped/measure_totals"
+        return summed._replace(table=output.table(folder, summed.table, partition_by=["scope", "level"]))
+
+    return totals.overview(*run_together(spark, [partial(write, subject) for subject in subjects]))

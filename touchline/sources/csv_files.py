@@ -9,11 +9,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from touchline.functions import csv_text
 from touchline.functions.text import column
 from touchline.operators.sizing import spread
+from touchline.sources.filesystem import StoragePath
 from touchline.sources.schemas import BIGINT, BOOLEAN, DOUBLE, TEXT, Columns
 
 WRITE_OPTIONS = {
@@ -29,7 +30,8 @@ WRITE_OPTIONS = {
 # Left unset, the escape for the escape is the NUL character, which the reader then swallows.
 READ_OPTIONS = {**WRITE_OPTIONS, "multiLine": True, "charToEscapeQuoteEscaping": '"'}
 
-MAX_INFERRED_COLUMNS = 10_000
+# The types that a column can be found to have, narrowest first.
+_INFERRED_TYPES = (BIGINT, DOUBLE, BOOLEAN)
 
 
 def flatten_for_csv(frame: DataFrame) -> DataFrame:
@@ -78,25 +80,35 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return records.where(~_fits_header()).withColumns(counts).drop("header", "fields")
 
 
+def _fit_counts(text: Column) -> Column:
+    """How many values there are, and how many of them fit each inferred type."""
+    return F.array(F.count(text), *[F.count(csv_text.parse(text, data_type)) for data_type in _INFERRED_TYPES])
+
+
+def _narrowest(fit_counts: list[int]) -> DataType:
+    filled, *fits = fit_counts
+    return _INFERRED_TYPES[fits.index(filled)] if filled and filled in fits else TEXT
+
+
 def infer_columns(records: DataFrame) -> Columns:
     """Give each named column the narrowest type that all of its values fit."""
-    candidates = [BIGINT, DOUBLE, BOOLEAN]
     cells = records.where(_fits_header()).select(F.posexplode(F.arrays_zip("header", "fields")))
-    value = F.col("col.fields")
-    fits = [F.count(csv_text.parse(value, data_type)) for data_type in candidates]
     profile = (
         cells.where(F.col("col.header").isNotNull())
         .groupBy(F.col("col.header").alias("name"))
-        .agg(F.min("pos").alias("place"), F.count(value).alias("filled"), F.array(*fits).alias("fits"))
+        .agg(F.min("pos").alias("place"), _fit_counts(F.col("col.fields")).alias("fits"))
         .orderBy("place", "name")
-        .take(MAX_INFERRED_COLUMNS + 1)
     )
-    if len(profile) > MAX_INFERRED_COLUMNS:
-        raise ValueError("The files have too many different column names; do they have headers?")
-    return {
-        row.name: candidates[row.fits.index(row.filled)] if row.filled and row.filled in row.fits else TEXT
-        for row in profile
-    }
+    return {row.name: _narrowest(row.fits) for row in profile.toLocalIterator()}
+
+
+def read_export(folder: StoragePath, declared: Columns) -> DataFrame:
+    """An exported table, whose files share one header. Columns that are not ``declared`` get the type that fits."""
+    texts = folder.spark.read.options(**READ_OPTIONS).csv(str(folder), enforceSchema=False)
+    further = [name for name in texts.columns if name not in declared]
+    fits = texts.agg(*[_fit_counts(column(name)) for name in further]).first() if further else []
+    types = {**declared, **dict(zip(further, map(_narrowest, fits)))}
+    return texts.select(*[csv_text.parse(column(name), types[name]).alias(name) for name in texts.columns])
 
 
 def typed_records(records: DataFrame, columns: Columns | None = None, keep: Sequence[str] = ()) -> DataFrame:

@@ -114,6 +114,12 @@ CHOOSER: Columns = {"entry_name": TEXT, "player_first_name": TEXT, "player_last_
 PROVENANCE = ("file_id", "fetched_at", "item_number")
 # The tables that the analysis expects without copies. It drops those of the others itself.
 COPY_FREE_TABLES = ("teams", "element_types", "elements", "player_history", "draft_choices")
+# What the analysis adds to the rows that it annotates. A further column of such a name gets an underscore.
+ANNOTATIONS = (
+    "league_id", "entry", "slot", "manager", "started", "ideal", "history_id", "web_name", "team_name",
+    "team_short_name", "position", "level", "player", "player_in", "player_out", "current_points",
+    "current_points_rank", "original_owner", "current_owner",
+)
 
 _LEAGUE_ROW: Columns = {"id": BIGINT, "league_id": BIGINT}
 _FETCH: Columns = {"path": TEXT, "fetched_at": TIME, "body": TEXT}
@@ -136,6 +142,7 @@ TABLES: dict[str, Columns] = {
     "manager_history": {**_LEAGUE_ROW, **SCORE, "fetched_at": TIME},
     "league_transactions": {**_LEAGUE_ROW, **TRANSACTION, "fetched_at": TIME},
     "draft_choices": {**_LEAGUE_ROW, **CHOICE, **CHOOSER},
+    "fixture_list": {"id": BIGINT, "event": INT, "kickoff_time": TIME, "team_h": BIGINT, "team_a": BIGINT},
     "game_files": {"file_id": BIGINT, **_FETCH},
     "league_files": {"file_id": BIGINT, "league_id": BIGINT, **_FETCH},
     "csv_extracts": {"file_id": BIGINT, "league_id": BIGINT, "path": TEXT, "body": TEXT},

@@ -5,8 +5,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.text import column, distinct_names
 from touchline.sources.filesystem import StoragePath
-from touchline.sources.schemas import COPY_FREE_TABLES, PROVENANCE, TABLES, as_struct
+from touchline.sources.schemas import ANNOTATIONS, COPY_FREE_TABLES, JSON, PROVENANCE, TABLES, as_struct
 
 
 class MissingColumnsError(ValueError):
@@ -15,7 +16,7 @@ class MissingColumnsError(ValueError):
 
 def require_columns(frame: DataFrame, name: str, columns) -> None:
     """Stop with an error that names the table and every column it lacks."""
-    missing = [column for column in columns if column not in frame.columns]
+    missing = [needed for needed in columns if needed not in frame.columns]
     if missing:
         raise MissingColumnsError(f"Table {name} lacks the needed column(s) {', '.join(missing)}.")
 
@@ -28,8 +29,8 @@ class Tables:
     """Lazy access to the tables of one folder, each with its declared columns and types.
 
     With ``inspect``, the files' own schema is read first: a missing column is an error instead
-    of a column of nulls, columns beyond the declared ones pass through, and an item that a
-    document repeated counts once.
+    of a column of nulls, columns beyond the declared ones pass through (JSON of any shape as
+    text), and an item that a document repeated counts once.
     """
 
     def __init__(self, spark: SparkSession, folder: str, inspect: bool = False):
@@ -46,14 +47,14 @@ class Tables:
             return self.spark.read.schema(as_struct(declared)).parquet(path)
         frame = self.spark.read.parquet(path)
         require_columns(frame, name, declared)
+        further = [field for field in frame.schema if field.name not in declared]
+        names = distinct_names([field.name for field in further], taken=[*declared, *ANNOTATIONS])
+        values = [F.to_json(column(field.name)) if field.dataType == JSON else column(field.name) for field in further]
+        typed = [F.col(own).cast(data_type) for own, data_type in declared.items()]
+        frame = frame.select(*typed, *values).toDF(*declared, *names)
         if name in COPY_FREE_TABLES and set(PROVENANCE) <= set(frame.columns):
-            frame = frame.drop(*PROVENANCE).distinct()
-        retyped = {
-            column: F.col(column).cast(data_type)
-            for column, data_type in declared.items()
-            if frame.schema[column].dataType != data_type
-        }
-        return frame.withColumns(retyped) if retyped else frame
+            return frame.drop(*PROVENANCE).distinct()
+        return frame
 
     teams = _table("teams")
     element_types = _table("element_types")
@@ -64,6 +65,7 @@ class Tables:
     manager_history = _table("manager_history")
     league_transactions = _table("league_transactions")
     draft_choices = _table("draft_choices")
+    fixture_list = _table("fixture_list")
     game_files = _table("game_files")
     league_files = _table("league_files")
     csv_extracts = _table("csv_extracts")
