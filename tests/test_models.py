@@ -1,6 +1,7 @@
 """The models against brute force or held-out accuracy, and against leaks from the future."""
 
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of, run_sql
-from touchline.models import forecasts, recommendations, styles, waivers
+from touchline.models import forecasts, recommendations, styles, title_race, waivers
 from touchline.plans import managers, players, predictions
 from touchline.plans.common_sql import SCORES, TRANSACTIONS
 from touchline.plans.players_sql import EXACT_PLAYER_OWNERS
@@ -119,15 +120,47 @@ def test_match_forecasts_beat_the_mean_without_seeing_their_gameweek(spark, medi
     assert_same_rows(*[frame.where("event <= 18").drop("actual_points") for frame in (altered, forecast)])
 
 
-def test_score_forecasts_beat_the_mean_on_an_unseen_gameweek(spark, medium_season):
-    tables = Tables(spark, medium_season)
-    known = [t.where("event < 20") for t in (tables.manager_history, tables.manager_picks, tables.player_history)]
-    scores = query(medium_season, f"FROM {SCORES} WHERE points <> 0")
-    checked = forecasts.forecast_scores(*known).toPandas().merge(scores, on=[*MANAGER, "event"])
-    error = rmse(checked.predicted_points, checked.points)
-    assert len(checked) > 300 and set(checked.event) == {20}
-    assert error < rmse(scores.points[scores.event < 20].mean(), checked.points)
-    assert error < rmse(checked.mean_points, checked.points)
+@pytest.mark.parametrize("gameweek", [8, 9, 10])
+def test_score_forecasts_recover_the_strength_of_a_side(table, gameweek):
+    chance = np.random.default_rng(1)
+    points = chance.poisson(chance.uniform(1, 9, 60), (11, 60)).tolist()
+    sides = [chance.choice(60, 11, replace=False).tolist() for _ in range(80)]
+    scores = np.array([[sum(week[element] for element in side) for side in sides] for week in points])
+    squads = [(entry, event) for entry in range(80) for event in range(1, gameweek)]
+    slots = [(*squad, *pick) for squad in squads for pick in enumerate(sides[squad[0]], 1)]
+    played = [(event, element, points[event][element]) for event in range(1, gameweek) for element in range(60)]
+    forecast = forecasts.forecast_scores(
+        table("manager_history", "entry event points", [(*squad, scores.T[squad]) for squad in squads]),
+        table("manager_picks", "entry event slot element", slots),
+        table("player_history", "event element total_points", played, id=1, minutes=90),
+    )
+    predicted = np.array(rows_of(forecast, "entry", "predicted_points"))[:, 1]
+    assert rmse(predicted, scores[gameweek]) < 0.85 * rmse(scores[1:gameweek].mean(), scores[gameweek])
+
+
+def test_title_odds_match_listing_every_ending(either):
+    # Per league and entry: the running total, and the points of the gameweeks from 33 on.
+    seasons = {
+        (1, 1): (100, [0, 10, 20, 30]),
+        (1, 2): (110, [0, 0, 30, 30]),
+        (1, 3): (80, [0, 10, 30]),
+        (1, 4): (140, [0, 5, 5, 5, 5, 5, 5]),
+        (1, 5): (140, [0, 0, 0, 0]),
+        (2, 1): (7, [1, 2]),
+    }
+    rows = [(*who, *week, total) for who, (total, points) in seasons.items() for week in enumerate(points, 33)]
+    columns = "league_id long, entry long, event int, points long, total_points long"
+    odds = rows_of(title_race.project_season(either.createDataFrame([*rows, *rows[:3], (3, 1, 1, 0, 0)], columns)))
+
+    rivals = list(seasons.values())[:-1]
+    left = [max(6 - len(points), 0) for _, points in rivals]
+    finals = [[total + sum(run) for run in product(points[1:], repeat=n)] for (total, points), n in zip(rivals, left)]
+    endings = np.array(list(product(*finals)))
+    ends = [endings == extreme(endings, axis=1, keepdims=True) for extreme in (np.max, np.min)]
+    chances = [(end / end.sum(axis=1, keepdims=True)).mean(axis=0) for end in ends]
+    np.testing.assert_allclose([row[3:5] for row in odds[:-1]], np.transpose([left, endings.mean(axis=0)]))
+    np.testing.assert_allclose([row[5:] for row in odds[:-1]], np.transpose(chances), atol=0.012)
+    assert odds[-1] == (2, 1, 7, 4, 13.0, 1.0, 1.0)
 
 
 def test_recommendations_name_players_whom_managers_then_asked_for(spark, medium_season):
@@ -206,6 +239,7 @@ def test_predictions_are_finite_on_awkward_rows(either, awkward, model):
         predictions.player_points_forecast,
         predictions.free_agent_recommendations,
         predictions.manager_style_clusters,
+        predictions.title_odds,
         players.player_demand_rank,
     ],
 )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.models import forecasts, ratings, recommendations, styles, waivers
+from touchline.models import forecasts, ratings, recommendations, styles, title_race, waivers
 from touchline.sources.tables import Tables
 
 
@@ -12,6 +12,11 @@ def manager_ratings(spark: SparkSession, source: str) -> DataFrame:
     return ratings.rate_managers(Tables(spark, source).manager_history)
 
 
+def title_odds(spark: SparkSession, source: str) -> DataFrame:
+    """Project the rest of the season: each manager's chance of winning their league and of finishing last."""
+    return title_race.project_season(Tables(spark, source).manager_history)
+
+
 def manager_style_clusters(spark: SparkSession, source: str, clusters: int = styles.STYLES) -> DataFrame:
     """Group managers into playing styles by their scoring and transfer habits."""
     tables = Tables(spark, source)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.analytics import lineups, ownership, squads
+from touchline.analytics import lineups, outlook, ownership, squads
 from touchline.analytics.players import annotate_players, with_positions
 from touchline.ingest.extracts import AUTO_SUBS
 from touchline.plans.layout import write_processed
@@ -39,6 +39,13 @@ def auto_sub_gains(spark: SparkSession, source: str) -> DataFrame:
     return squads.substitution_gains(AUTO_SUBS.rows(documents), Tables(spark, source).player_history)
 
 
+def squad_fixture_outlook(spark: SparkSession, source: str) -> DataFrame:
+    """Each current squad's matches in every gameweek to come, and whether it can still field a legal side."""
+    tables = Tables(spark, source)
+    players = with_positions(tables.elements, tables.element_types)
+    return outlook.fixture_outlook(tables.manager_picks, players, tables.fixture_list)
+
+
 def best_lineup(spark: SparkSession, source: str) -> DataFrame:
     """The highest-scoring legal eleven that each manager could have fielded in each gameweek."""
     return lineups.best_sides(*lineup_inputs(Tables(spark, source)))

@@ -194,3 +194,29 @@ FULL JOIN (SELECT file_id, league_id, element, owner AS new_owner FROM steps JOI
     USING (file_id, league_id, element)
 WHERE old_owner IS DISTINCT FROM new_owner
 """
+
+FIXTURE_OUTLOOK = f"""
+WITH squads AS (
+    SELECT DISTINCT league_id, entry, element FROM manager_picks
+    QUALIFY event = max(event) OVER (PARTITION BY league_id, entry)
+),
+weeks AS (
+    SELECT *, (SELECT count(*) FROM fixture_list f WHERE f.event = s.event AND team IN (team_h, team_a)) AS games
+    FROM (SELECT *, unnest(range((SELECT max(event) + 1 FROM manager_picks), 39))::INT AS event FROM squads) s
+    LEFT JOIN {PLAYERS} ON id = element
+),
+counted AS (
+    SELECT league_id, entry, event, sum(games)::BIGINT AS matches, count(*) FILTER (games = 0) AS blank_players,
+        count(*) FILTER (games > 1) AS double_players,
+        count(*) FILTER (games > 0 AND position = 'GKP') AS gkp,
+        count(*) FILTER (games > 0 AND position = 'DEF') AS def,
+        count(*) FILTER (games > 0 AND position = 'MID') AS mid,
+        count(*) FILTER (games > 0 AND position = 'FWD') AS fwd
+    FROM weeks GROUP BY ALL
+)
+SELECT * EXCLUDE (gkp, def, mid, fwd), EXISTS (
+    FROM range(3, 6) AS _(d), range(2, 6) AS __(m)
+    WHERE 10 - d - m BETWEEN 1 AND 3 AND gkp >= 1 AND def >= d AND mid >= m AND fwd >= 10 - d - m
+) AS can_field_side
+FROM counted
+"""
