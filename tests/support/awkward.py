@@ -145,6 +145,13 @@ class _Season:
             if entry != 14
         ]
 
+    def fixtures(self) -> list[dict]:
+        events = (None, *range(5, 12), 38)
+        return [
+            {"id": number, "event": self.pick(*events), "team_h": self.pick(1, 2, 3), "team_a": self.pick(1, 2, 3, 9)}
+            for number in range(30)
+        ]
+
     def as_sent(self, rows: list[dict], **match) -> list[dict]:
         """Rows as a document holds them: some fields absent or null, decimals quoted, one item repeated."""
         chosen = [row for row in rows if match.items() <= row.items()][:40]
@@ -179,6 +186,8 @@ class _Season:
         bootstrap |= {"events": {"data": [{"id": 1}], "next": None}, "fixtures": {"9": []}, "settings": {"a": {}}}
         bootstrap |= {"stat_names": ["a", "b"], "notices": [], "version": 2, "mixed": [1, None, {"b c": 1}, {}]}
         fixture = {"id": 1, "event": None, "kickoff_time": "2025-08-01T12:00:00Z", "is_home": True, "team_h": 2}
+        live = {str(n): {"stats": {"total_points": n % 7 - 1, "minutes": n % 3 * 45}} for n in ELEMENTS[2:]}
+        live |= {"1": {"stats": None}, "02": {"stats": {"total_points": 50}}}
         documents = [
             ("summary/overall_game_status.json", {"current_event": 3}, {"current_event": 4}),
             ("summary/current_event_status.json", {}),
@@ -187,9 +196,9 @@ class _Season:
             ("summary/Bootstrap.json", bootstrap),
             ("player/player_N.json", {"fixtures": [fixture]}),
             ("player/player_1.json\n", {"fixtures": [fixture]}),
-            ("gw_info/gw_1.json", {"elements": {}, "fixtures": [fixture, None, {}]}),
+            ("gw_info/gw_1.json", {"elements": live, "fixtures": [fixture, None, {}]}),
             ("gw_info/gw_002.json", {"elements": None, "fixtures": fixture}),
-            ("gw_info/gw_3.json", {"elements": {}, "fixtures": "[{}]"}),
+            ("gw_info/gw_3.json", {"elements": live, "fixtures": "[{}]"}),
             ("gw_info/gw_4.json", {"elements": {}, "fixtures": [7, fixture, [fixture]]}),
         ]
         for element in ELEMENTS:
@@ -283,4 +292,4 @@ def awkward_season(seed: int = 1) -> dict[str, list[dict]]:
         "draft_choices": season.choices(),
     }
     files = {name: getattr(season, name)(tables) for name in ("game_files", "league_files", "csv_extracts")}
-    return tables | files
+    return tables | files | {"fixture_list": season.fixtures()}

@@ -39,12 +39,16 @@ from touchline.plans import (
 
 STATED_IN_SQL = {
     extract.extract_run: extract_sql.EXTRACT_COUNTS,
+    extract.extract_all_fields: extract_sql.FIELD_REPORT,
     wrangle.wrangle_run: wrangle_sql.ANALYSIS_CONTROL_TOTALS,
+    wrangle.all_measure_totals: wrangle_sql.MEASURE_TOTALS,
     charts.chart_tables_run: charts_sql.CHART_CONTROL_TOTALS,
     charts.player_ownership_timeline: charts_sql.PLAYER_OWNERSHIP_TIMELINE,
     season.season_refresh: season_sql.LANDED_MANAGER_SUMMARY,
+    season.csv_handover_run: season_sql.HANDED_OVER_CONTROL_TOTALS,
     download.document_manifest: download_sql.DOCUMENT_MANIFEST,
     download.refetch_backlog: download_sql.REFETCH_BACKLOG,
+    download.fetch_api_documents: download_sql.REPLAYED_DOCUMENTS,
     extract.ingest_bootstrap: extract_sql.ELEMENTS,
     extract.ingest_player_history: extract_sql.PLAYER_HISTORY,
     extract.ingest_player_fixtures: extract_sql.PLAYER_FIXTURES,
@@ -72,6 +76,7 @@ STATED_IN_SQL = {
     squads.bench_points: squads_sql.BENCH_POINTS,
     squads.squad_totals: squads_sql.SQUAD_TOTALS,
     squads.auto_sub_gains: squads_sql.AUTO_SUB_GAINS,
+    squads.squad_fixture_outlook: squads_sql.FIXTURE_OUTLOOK,
     squads.best_lineup: squads_sql.BEST_LINEUP,
     squads.best_free_agent_lineup: squads_sql.BEST_FREE_AGENT_LINEUP,
     squads.lineup_efficiency: squads_sql.LINEUP_EFFICIENCY,
@@ -100,6 +105,7 @@ STATED_IN_SQL = {
     charts.manager_heatmap: charts_sql.MANAGER_HEATMAP,
     charts.points_race: charts_sql.POINTS_RACE,
     charts.rank_race: charts_sql.RANK_RACE,
+    charts.summary_line_charts: charts_sql.SUMMARY_LINES,
     charts.score_distribution: charts_sql.SCORE_DISTRIBUTION,
     audits.manager_score_reconciliation: audits_sql.MANAGER_SCORE_RECONCILIATION,
     audits.player_points_reconciliation: audits_sql.PLAYER_POINTS_RECONCILIATION,
@@ -119,6 +125,7 @@ STATED_IN_SQL = {
     live.stream_waiver_demand: live_sql.WAIVER_DEMAND,
     live.stream_transfer_sessions: live_sql.TRANSFER_SESSIONS,
     live.stream_signing_usage: live_sql.SIGNING_USAGE,
+    live.stream_live_scores: live_sql.LIVE_SCORES,
     views.draft_board: views_sql.DRAFT_BOARD,
     views.member_names: views_sql.MEMBER_NAMES,
     views.picks_without_captaincy: views_sql.PICKS_WITHOUT_CAPTAINCY,

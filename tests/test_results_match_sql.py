@@ -11,6 +11,7 @@ from touchline.plans import charts, draft, leaderboards, live, managers, merges,
 
 SPLITS_OVERSIZED_GROUPS = [
     managers.manager_summary,
+    managers.manager_statistics,
     managers.league_standings,
     managers.all_play_record,
     squads.bench_points,
@@ -31,6 +32,7 @@ KEEPS_TABLES = [
     merges.manager_summary_refresh,
     live.stream_standings,
     live.stream_picks_ingest,
+    live.stream_live_scores,
 ]
 
 
@@ -70,4 +72,6 @@ def results(request):
 def test_result_matches_sql(results, case):
     actual, expected = results[case].result()
     assert_same_rows(actual, expected)
-    assert (actual.num_rows == 0) == (case.folder == "empty_season")
+    # The awkward season has been played to its end, so it has no gameweek to look ahead to.
+    is_empty = case.folder == "empty_season" or case == Case(squads.squad_fixture_outlook, "awkward")
+    assert (actual.num_rows == 0) == is_empty

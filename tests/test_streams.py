@@ -11,14 +11,17 @@ from pyspark.errors import StreamingQueryException
 from tests.support.catalog import STATED_IN_SQL
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.tables import as_arrow, fetches, read_table
+from touchline.incremental.derived import DerivedTable
 from touchline.incremental.keyed_table import KeyedTable
 from touchline.plans import live
+from touchline.runtime import shared_folder
 from touchline.sources.filesystem import StoragePath
 from touchline.streaming.dedupe import once_per_id
 from touchline.streaming.sink import LiveTable
 
 STREAMED_TABLES = {
     live.stream_picks_ingest: ["league_files"],
+    live.stream_live_scores: ["game_files", "league_files"],
     live.stream_standings: ["manager_history"],
     live.stream_bench_points: ["manager_picks"],
     live.stream_squad_changes: ["manager_picks"],
@@ -67,7 +70,8 @@ def test_a_storm_of_redeliveries_is_thinned_before_the_state_store(spark, tmp_pa
     finally:
         query.stop()
     assert rows_of(kept.table.read()) == [(2**53,), (2**53 + 1,), (2**53 + 2,)]
-    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+    metrics = query.recentProgress[0].stateOperators[0].customMetrics
+    assert metrics["numDroppedDuplicateRows"] < 10 and "rocksdbPutCount" in metrics
 
 
 def test_a_replaced_single_file_arrives_again(spark, awkward, tmp_path):
@@ -135,3 +139,49 @@ def test_a_table_without_its_checkpoint_is_not_continued(spark, tmp_path):
     kept.table.write_full(spark.createDataFrame([], kept.table.schema))
     with pytest.raises(FileNotFoundError, match="checkpoint"):
         kept.catch_up()
+
+
+def test_a_squad_rewrites_only_its_own_change_and_the_next(spark, tmp_path):
+    def written_after(*events: int) -> list[tuple]:
+        picks = [{"league_id": 1, "entry": 1, "event": event, "slot": 1, "element": event} for event in events]
+        deliver(tmp_path / "in", "manager_picks", picks)
+        live.stream_squad_changes(spark, tmp_path / "in", tmp_path / "out", batches=1)
+        table = KeyedTable.open(StoragePath(spark, str(tmp_path / "out/weekly_changes")))
+        newest = spark.read.parquet(str(table.folder / table.versions()[-1].folder_name))
+        return rows_of(newest, "event", "previous_event")
+
+    assert written_after(1, 2, 4, 5, 6) == [(2, 1), (4, 2), (5, 4), (6, 5)]
+    assert written_after(7) == [(7, 6)]
+    assert written_after(3) == [(3, 2), (4, 3)]
+
+
+def test_corrected_points_rescore_the_squads_that_came_before(spark, tmp_path):
+    def scores_after(name: str, arrivals: list[dict]) -> list[tuple]:
+        deliver(tmp_path / "in", name, arrivals)
+        return [row[1:] for row in rows_of(live.stream_live_scores(spark, tmp_path / "in", tmp_path / "out", 1))]
+
+    def points(first: int, second: int) -> dict:
+        lines = {"7": {"total_points": first, "minutes": 90}, "8": {"total_points": second}}
+        return {"elements": {element: {"stats": line} for element, line in lines.items()}}
+
+    def side(starter: int, benched: int) -> dict:
+        return {"picks": [{"element": starter, "position": 11}, {"element": benched, "position": 12}]}
+
+    weeks = fetches(("gw_1.json", points(2, 5)), ("gw_1.json", points(6, 5)), ("gw_1.json", "{"))
+    squads = fetches(*[(f"manager_{n}_1.json", body) for n, body in enumerate([side(7, 8), side(8, 7), side(7, 9)])])
+    deliver(tmp_path / "in", "league_files", squads[:2])
+    assert scores_after("game_files", weeks[:1]) == [(0, 1, 2, 5, 1, 2), (1, 1, 5, 2, 0, 1)]
+    assert scores_after("game_files", weeks[1:]) == [(0, 1, 6, 5, 1, 1), (1, 1, 5, 6, 0, 2)]
+    assert scores_after("league_files", squads[2:]) == [(0, 1, 6, 5, 1, 1.5), (1, 1, 5, 6, 0, 3), (2, 1, 6, 0, 1, 1.5)]
+
+
+def test_ten_updates_leave_no_scratch_tables_behind(spark, tmp_path):
+    folder, scratch = StoragePath(spark, str(tmp_path)), StoragePath(spark, shared_folder(spark)) / "touchline"
+    source = KeyedTable(folder / "source", ["id"])
+    derived = DerivedTable(source, folder / "derived", ["id"], lambda rows: rows.selectExpr("id", "-id AS negated"))
+    before = scratch.children()
+    for number in range(10):
+        source.write_patch(spark.range(number, number + 1, numPartitions=1))
+        derived.catch_up()
+    assert scratch.children() == before
+    assert rows_of(derived.table.read()) == [(number, -number) for number in range(10)]
