@@ -1,36 +1,42 @@
 """Byte-level BPE for a whole corpus, in which every distinct word is encoded once, and its decoding.
 
-Texts are cut into pre-tokens, here called words. A block of texts lists each of its words once, under a slot, and
-keeps the positions as a compressed stream of slots. The words of all blocks are shuffled together and encoded, and
-their ids are joined back and laid out by position. So a word is shuffled once per block, however common it is.
+1. Texts are cut into pre-tokens, here called words. A block of texts gives each of its words a slot, and stores
+   which slot stands at which position in the shared folder.
+2. The words of all blocks are shuffled together, each once per block however common it is.
+3. Every distinct word is encoded, and its ids are joined to all its rows.
+4. The ids return to their blocks, and are laid out by position.
 """
 
 import base64
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import count
+from functools import cached_property, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tiktoken
-import xxhash
-import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from touchline.llm.buffers import PORTION_BYTES, as_binary, flat, offsets_of, portions, runs, sizes_of
-from touchline.llm.frames import repeatable, share, texts_of
-from touchline.llm.tokenizer import ID_TYPE, FragmentEncoder, respects_cuts
+from touchline.llm.buffers import PORTION_BYTES, as_binary, factorize, flat, offsets_of, portions, runs, sizes_of
+from touchline.llm.files import read_part, write_whole
+from touchline.llm.frames import repeatable, share, shuffle_partitions, texts_of
+from touchline.llm.tokenizer import ID_TYPE, fragments, respects_cuts
+from touchline.runtime import new_work_folder
 
 # The usual split for byte-level ranks: English contractions, then runs of letters, digits, other signs and spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 32 * 2**20
 MAX_TOKENS = 2**22
 
+_FRAGMENTS_AT_ONCE = 20_000
+# Each byte of the slots is a column of its own, because the upper ones are mostly zero and compress to nothing.
+_LAYOUT = pa.schema({"doc_id": pa.int64(), **{f"byte_{place}": pa.binary() for place in range(ID_TYPE.itemsize)}})
+
 
 @dataclass(frozen=True)
 class Ranks:
@@ -59,53 +65,93 @@ class Ranks:
         return spark.createDataFrame(pa.table({"id": list(self.ids.values()), "bytes": list(self.ids)}))
 
 
-class _Block:
-    """Consecutive texts as slots into their own list of distinct words."""
-
-    def __init__(self, split: Callable[[str], list[str]], cut: bool):
-        slot_of = self.slot_of = defaultdict(count().__next__)
-        self.encoder = FragmentEncoder(lambda texts: [[slot_of[word] for word in split(text)] for text in texts], cut)
-        self.doc_ids, self.lengths, self.slots, self.size = [], [], [], 0
-
-    def add(self, batch: pa.RecordBatch) -> None:
-        slots, offsets = self.encoder.encode(batch["text"])
-        self.doc_ids += batch["doc_id"].to_pylist()
-        self.lengths += np.diff(offsets).tolist()
-        self.slots.append(slots)
-        self.size += sizes_of(batch["text"]).sum() + 16 * batch.num_rows
-
-    def close(self) -> tuple[int, pa.Array, np.ndarray]:
-        """The block's number, which is a hash of all it holds; its words, the commonest first; and its slots."""
-        slots = np.concatenate(self.slots)
-        order = np.argsort(-np.bincount(slots), kind="stable")
-        words = pa.array(list(self.slot_of), pa.string()).take(order)
-        digest = xxhash.xxh64(repr((self.doc_ids, self.lengths)).encode())
-        for part in (slots, *flat(words)):
-            digest.update(part)
-        return digest.intdigest() >> 1, words, np.argsort(order).astype(ID_TYPE).take(slots)
-
-
-def _blocks(batches: Iterator[pa.RecordBatch], pattern: str, block_bytes: int) -> Iterator[_Block]:
-    split = regex.compile(pattern).findall
-    cut = respects_cuts(lambda texts: list(map(split, texts)))
-    block = _Block(split, cut)
+def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[list[pa.RecordBatch]]:
+    block, size = [], 0
     for batch in portions(batches, "text", min(PORTION_BYTES, block_bytes)):
-        block.add(batch)
-        if block.size >= block_bytes:
+        block.append(batch)
+        size += batch.nbytes
+        if size >= block_bytes:
             yield block
-            block = _Block(split, cut)
-    if block.doc_ids:
+            block, size = [], 0
+    if block:
         yield block
 
 
-def _squeeze(slots: np.ndarray) -> list[bytes]:
-    """Compress each byte of the slots apart, since the upper ones are mostly zero."""
-    return [zstandard.compress(plane.tobytes(), 1) for plane in slots.view(np.uint8).reshape(-1, ID_TYPE.itemsize).T]
-
+def _lay_out(block: list[pa.RecordBatch], split: Callable[[str], list[str]], cut: bool) -> tuple[pa.Array, pa.Buffer]:
+    """A block's distinct words, the commonest first, and its layout: its texts as slots into those words.
 
-def _unsqueeze(planes: list[bytes]) -> np.ndarray:
-    columns = [np.frombuffer(zstandard.decompress(plane), np.uint8) for plane in planes]
-    return np.column_stack(columns).ravel().view(ID_TYPE)
+    The pattern runs once per distinct fragment, not over all the text. The block is emptied on the way.
+    """
+    parts, dictionaries = [], []
+    while block:
+        batch = block.pop(0)
+        pieces, first_piece = fragments(batch["text"]) if cut else (batch["text"], np.arange(batch.num_rows + 1))
+        parts.append((batch["doc_id"].to_pylist(), first_piece))
+        dictionaries.append(pieces.dictionary_encode())
+    dictionaries = pa.chunked_array(dictionaries).unify_dictionaries().chunks
+    distinct, found = dictionaries[0].dictionary, []
+    for first in range(0, len(distinct) + 1, _FRAGMENTS_AT_ONCE):
+        some = distinct.slice(first, _FRAGMENTS_AT_ONCE).to_numpy(zero_copy_only=False)
+        found.append(pa.array([split(piece.decode(errors="replace")) for piece in some], pa.list_(pa.string())))
+    words_of = pa.concat_arrays(found)
+    slots, words = factorize(words_of.values)
+    uses = sum(np.bincount(part.indices.to_numpy(), minlength=len(distinct)) for part in dictionaries)
+    order = np.argsort(-np.bincount(slots, uses[words_of.value_parent_indices().to_numpy()]), kind="stable")
+    slots_of = as_binary(np.argsort(order).astype(ID_TYPE)[slots], words_of.offsets.to_numpy())
+
+    layout = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(layout, _LAYOUT, options=options) as stream:
+        for (doc_ids, first_piece), part in zip(parts, dictionaries):
+            positions, offsets = flat(slots_of.take(part.indices), ID_TYPE)
+            planes = positions.view(np.uint8).reshape(-1, ID_TYPE.itemsize).T
+            stream.write(pa.record_batch([doc_ids, *(as_binary(p, offsets[first_piece]) for p in planes)], _LAYOUT))
+    return words.take(order), layout.getvalue()
+
+
+def _list_words(batches: Iterator[pa.RecordBatch], folder: str, pattern: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Each block's words by slot. The empty word closes the list, so even a block without words has a row."""
+    split = regex.compile(pattern).findall
+    cut = respects_cuts(lambda texts: list(map(split, texts)))
+    for block in _blocks(batches, size):
+        words, layout = _lay_out(block, split, cut)
+        words, number = pa.concat_arrays([words, pa.array([""])]), xxh64_intdigest(layout)
+        number = xxh64_intdigest(flat(words)[0], xxh64_intdigest(flat(words)[1], number)) >> 1
+        write_whole(folder, str(number), layout)
+        yield pa.record_batch({"word": words, "block": np.full(len(words), number), "slot": np.arange(len(words))})
+        pa.default_memory_pool().release_unused()
+
+
+def _encode_words(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Join rows that are sorted by word to their word's ids, and bundle the answers for each block."""
+    # A word's rows can run on into the next batch, which then begins with the word that was encoded last.
+    encode, narrow = lru_cache(1)(ranks.value.merger.encode_ordinary), ranks.value.narrow_type
+    for batch in batches:
+        places, distinct = factorize(batch["word"])
+        encoded = pa.array(list(map(encode, distinct.to_numpy(zero_copy_only=False))), pa.list_(pa.uint32()))
+        order = np.argsort(batch["block"].to_numpy())
+        blocks, rows = np.unique(batch["block"].to_numpy(), return_counts=True)
+        joined, bounds = encoded.take(places[order]), offsets_of(rows)
+        answers = {
+            "slots": as_binary(batch["slot"].to_numpy()[order].astype(ID_TYPE), bounds),
+            "lengths": as_binary(np.diff(joined.offsets).astype(ID_TYPE), bounds),
+            "ids": as_binary(joined.values.to_numpy().astype(narrow), joined.offsets.to_numpy()[bounds]),
+        }
+        yield pa.record_batch({"block": blocks, **answers})
+
+
+def _reassemble(answers: pa.Table, folder: str, narrow: np.dtype) -> Iterator[pa.RecordBatch]:
+    """One block's documents. Blocks that are equal in everything share a number, and come out once for each."""
+    slots, lengths = (flat(answers[name].combine_chunks(), ID_TYPE)[0] for name in ("slots", "lengths"))
+    _, first_answer = np.unique(slots, return_index=True)
+    ids_of_slot = as_binary(flat(answers["ids"].combine_chunks(), narrow)[0], offsets_of(lengths)).take(first_answer)
+    for part in pa.ipc.open_stream(read_part(folder, str(answers["block"][0]))):
+        doc_ids, *planes = part.columns
+        positions = np.column_stack([flat(plane)[0] for plane in planes]).ravel().view(ID_TYPE)
+        ids, offsets = flat(ids_of_slot.take(positions), narrow)
+        starts = offsets[flat(planes[0])[1]]
+        columns = {"doc_id": doc_ids, "n_tokens": np.diff(starts), "ids": as_binary(ids.astype(ID_TYPE), starts)}
+        yield from [pa.record_batch(columns)] * (len(slots) // len(first_answer))
 
 
 def encode_documents(
@@ -115,46 +161,21 @@ def encode_documents(
 
     A null or empty text has no ids, and bytes that are not UTF-8 are read as U+FFFD.
     """
-    texts, shared, narrow = repeatable(texts_of(documents)), share(documents.sparkSession, ranks), ranks.narrow_type
-
-    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, pattern, block_bytes):
-            number, words, _ = block.close()
-            slots = np.arange(len(words), dtype=np.int32)
-            yield pa.record_batch({"word": words, "block": np.full(len(words), number), "slot": slots})
-
-    def list_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, pattern, block_bytes):
-            number, words, slots = block.close()
-            layout = {"doc_ids": pa.array([block.doc_ids], pa.list_(pa.int64())), "lengths": [block.lengths]}
-            yield pa.record_batch({"block": [number], "words": [len(words)], **layout, "slots": [_squeeze(slots)]})
-
-    def merge(words: pa.Array) -> pa.Array:
-        encoded = pa.array(map(shared.value.merger.encode_ordinary, words.to_pylist()), pa.list_(pa.uint32()))
-        return as_binary(encoded.values.to_numpy().astype(narrow), encoded.offsets.to_numpy())
-
-    def reassemble(layouts: pa.Table, answers: pa.Table) -> pa.Table:
-        slots_answered, first_answer = np.unique(answers["slot"].to_numpy(), return_index=True)
-        if not layouts.num_rows or layouts["words"][0].as_py() != len(slots_answered):
-            raise RuntimeError("The documents changed while they were being encoded.")
-        ids_of_slot, batches = answers["ids"].combine_chunks().take(first_answer), []
-        for layout in layouts.to_pylist():
-            slots, offsets = _unsqueeze(layout["slots"]), offsets_of(layout["lengths"])
-            for run in runs(layout["lengths"], PORTION_BYTES):
-                bounds = offsets[run.start : run.stop + 1]
-                ids, word_offsets = flat(ids_of_slot.take(slots[bounds[0] : bounds[-1]]), narrow)
-                starts, doc_ids = word_offsets[bounds - bounds[0]], pa.array(layout["doc_ids"][run], pa.int64())
-                columns = {"n_tokens": np.diff(starts), "ids": as_binary(ids.astype(ID_TYPE), starts)}
-                batches.append(pa.record_batch({"doc_id": doc_ids, **columns}))
-        return pa.Table.from_batches(batches)
-
-    words = texts.mapInArrow(list_words, "word string, block long, slot int")
-    layouts = texts.mapInArrow(
-        list_positions, "block long, words long, doc_ids array<long>, lengths array<long>, slots array<binary>"
+    spark, narrow = documents.sparkSession, ranks.narrow_type
+    layouts, tasks = new_work_folder(spark, "layouts"), shuffle_partitions(spark)
+    (layouts / "_STARTED").write_text("")
+    layouts.discard_on_exit()
+    folder = layouts.absolute()
+
+    def reassemble(answers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _reassemble(pa.Table.from_batches(answers), folder, narrow)
+
+    list_words = partial(_list_words, folder=folder, pattern=pattern, size=block_bytes)
+    words = repeatable(texts_of(documents)).mapInArrow(list_words, "word string, block long, slot long")
+    answers = words.repartition(tasks, "word").sortWithinPartitions("word").mapInArrow(
+        partial(_encode_words, ranks=share(spark, ranks)), "block long, slots binary, lengths binary, ids binary"
     )
-    encoded = words.select("word").distinct().withColumn("ids", F.arrow_udf(merge, "binary")("word"))
-    answers = words.join(encoded, "word").drop("word")
-    blocks = layouts.groupBy("block").cogroup(answers.groupBy("block"))
+    blocks = answers.repartition(tasks, "block").groupBy("block")
     return blocks.applyInArrow(reassemble, "doc_id long, n_tokens long, ids binary")
 
 
@@ -171,7 +192,7 @@ def decode_documents(encoded: DataFrame, tokens: DataFrame) -> DataFrame:
 
     def decode(rows: pa.Array) -> pa.Array:
         (keys, values), parts = shared.value, []
-        for run in runs(sizes_of(rows), 4 * PORTION_BYTES):
+        for run in runs(sizes_of(rows), PORTION_BYTES):
             ids, offsets = flat(rows[run], ID_TYPE)
             matches = pc.index_in(ids, keys)
             if matches.null_count:

@@ -25,18 +25,20 @@ def claim_folder(spark: SparkSession, folder: str | None, label: str) -> str:
     return path.absolute()
 
 
-def write_part(folder: str, number: int, suffix: str, content: bytes) -> str:
-    """Write the running task's ``number``-th file and return its name.
-
-    The file appears whole or not at all, and a retried task takes the same names, so no record is left twice.
-    """
+def write_whole(folder: str, name: str, content: bytes) -> None:
+    """Write a file that appears whole or not at all."""
     store, base = open_store(folder)
-    name = f"part-{TaskContext.get().partitionId():07d}-{number:05d}{suffix}"
     draft = posixpath.join(base, f".{name}.{uuid.uuid4().hex}")
     store.create_dir(base)
     with store.open_output_stream(draft, compression=None) as stream:
         stream.write(content)
     store.move(draft, posixpath.join(base, name))
+
+
+def write_part(folder: str, number: int, suffix: str, content: bytes) -> str:
+    """Write the running task's ``number``-th file and return its name, which a retried task takes again."""
+    name = f"part-{TaskContext.get().partitionId():07d}-{number:05d}{suffix}"
+    write_whole(folder, name, content)
     return name
 
 
