@@ -1,13 +1,14 @@
 """Folding, matching and held-out accuracy. The insults, plain and disguised, are made up for the tests."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, in_order, labels, prose
 from tests.support.compare import rows_of
-from touchline.llm.lexicon import Matcher, fold, pattern_of
+from touchline.llm.lexicon import Matcher, fold, patterns_of
 from touchline.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity, score_toxicity
 
 INVENTED_INSULTS = ["grolf", "snarg", *(f"blorp{ending}" for ending in "a e o u an en ig us ot ak".split())]
@@ -32,17 +33,18 @@ def test_numbers_and_accents_are_not_disguises():
 
 def test_the_automaton_finds_what_a_plain_scan_finds():
     chance = random.Random(1)
-    patterns = list(map(pattern_of, ["a", "ab", "ab*", "b a", "a a", "b ab*", "ba"]))
+    patterns = patterns_of("a", "ab*", "b a", "a a", "b ab*", "ba")
     for _ in range(200):
         words = chance.choices(["a", "b", "ab", "ba", "abb"], k=chance.randint(0, 12))
         text = f" {' '.join(words)} "
-        found = (n for n, pattern in enumerate(patterns) for at in range(len(text)) if text.startswith(pattern, at))
+        searches = [pattern if pattern.endswith(" ") else pattern + r"\S" for pattern in patterns]
+        found = (number for number, search in enumerate(searches) for _ in re.finditer(f"(?={search})", text))
         assert Matcher(patterns, []).count(words) == Counter(found)
     assert not Matcher([], []).count(["a"])
 
 
 def test_exceptions_excuse_only_the_match_inside_them():
-    matcher = Matcher([pattern_of("trash")], map(pattern_of, ["trash can*", "take out the trash"]))
+    matcher = Matcher(patterns_of("trash"), patterns_of("trash can*", "take out the trash"))
     assert matcher.count(fold("Take out the TRASH, you trash; mind the trash cans. Trashy.")) == {0: 1}
 
 

@@ -52,9 +52,13 @@ def fold(text: str) -> list[str]:
     return spaced.encode().translate(_TO_LETTERS).decode().split()
 
 
-def pattern_of(entry: str) -> str:
-    """What an entry looks like in folded text. It matches whole words; with a final ``*`` its last word is a stem."""
-    return " " + " ".join(fold(entry)) + ("" if entry.endswith("*") else " ")
+def patterns_of(*entries: str) -> list[str]:
+    """What entries look like in folded text. An entry matches whole words; after a final ``*`` its last may go on.
+
+    A pattern that ends in a space is a whole word or phrase. Any other is a stem, which matches longer words only.
+    """
+    stems = [" " + " ".join(fold(entry)) for entry in entries]
+    return [f"{stem} " for stem in stems] + [stem for stem, entry in zip(stems, entries) if entry.endswith("*")]
 
 
 class Matcher:
@@ -68,7 +72,9 @@ class Matcher:
 
     def count(self, words: list[str]) -> Counter:
         """How often each pattern, by its number, occurs in the folded words."""
-        found = list(self.automaton.iter(f" {' '.join(words)} ")) if len(self.automaton) else []
+        text = f" {' '.join(words)} "
+        matches = self.automaton.iter(text) if len(self.automaton) else []
+        found = [(end, match) for end, match in matches if text[end] == " " or text[end + 1] != " "]
         excused = sorted((end - length, end) for end, (number, length) in found if number is None)
         starts, reach = [start for start, _ in excused], [-1, *accumulate((end for _, end in excused), max)]
         return Counter(number for end, (number, length) in found if reach[bisect_right(starts, end - length)] < end)

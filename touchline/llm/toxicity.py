@@ -1,4 +1,4 @@
-"""Toxicity from a weighted lexicon: the weight of a text's matches per word, turned into a probability."""
+"""Toxicity from a weighted lexicon: the weight of a text's matches, normalised by length, as a probability."""
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from touchline.llm.buffers import portions
 from touchline.llm.fitting import descend, sigmoid
 from touchline.llm.frames import labelled_sample, map_texts, share
-from touchline.llm.lexicon import Matcher, fold, pattern_of
+from touchline.llm.lexicon import Matcher, fold, patterns_of
 from touchline.runtime import materialize
 
 THRESHOLD = 0.7
@@ -35,16 +35,19 @@ _PADDING_WORDS = 100
 _STEM_LENGTHS = range(3, 9)
 _MAX_ENTRY_CHARACTERS = 40
 _SEED_WEIGHT, _START_BIAS = 5.0, -4.0
-_RIDGE, _SPARSITY = 0.005, 0.05
+_RIDGE, _SPARSITY = 0.001, 0.01
+# A pattern that only one toxic text holds is a candidate if it is this dense there.
+_LONE_DENSITY = 1.0
 
 
 def _scale(words: int) -> float:
-    return _PADDING_WORDS / (words + _PADDING_WORDS)
+    """What one match counts in a text of this length. The root keeps a long clean tail from hiding abuse."""
+    return (_PADDING_WORDS / (words + _PADDING_WORDS)) ** 0.5
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights by pattern (see ``lexicon.pattern_of``), the patterns of exception phrases, and a bias."""
+    """Weights by pattern (see ``lexicon.patterns_of``), the patterns of exception phrases, and a bias."""
 
     weights: dict[str, float]
     exceptions: tuple[str, ...]
@@ -74,7 +77,7 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         for words in _folded(batch["text"]):
             held = Counter()
             for word, count in Counter(words).items():
-                stems = [f" {word[:length]}" for length in _STEM_LENGTHS if length <= len(word)]
+                stems = [f" {word[:length]}" for length in _STEM_LENGTHS if length < len(word)]
                 for pattern in stems + [f" {word} "] * (len(word) <= _MAX_ENTRY_CHARACTERS):
                     held[pattern] += count
             toxic.update(held.keys())
@@ -104,7 +107,8 @@ def _candidates(sample: DataFrame, exceptions: Sequence[str], entries: int) -> l
     columns = "pattern string, toxic bigint, exposure double"
     counted = sample.where("label = 1").mapInArrow(_document_frequencies, columns).groupBy("pattern")
     totals = counted.agg(F.sum("toxic").alias("toxic"), F.round(F.sum("exposure"), 6).alias("exposure"))
-    frequent = totals.where("toxic > 1").orderBy(F.desc("exposure"), "pattern").limit(10 * entries).toArrow()
+    supported = totals.where((F.col("toxic") > 1) | (F.col("exposure") >= _LONE_DENSITY))
+    frequent = supported.orderBy(F.desc("exposure"), "pattern").limit(10 * entries).toArrow()
     patterns = frequent["pattern"].to_pylist()
     in_clean = _matches(sample.where("label = 0"), patterns, exceptions).select(F.explode("entries").alias("entry"))
     clean = dict(in_clean.groupBy("entry").count().collect())
@@ -126,7 +130,7 @@ def fit_toxicity(
     negative, so that a word that merely accompanies insults gets none. Without labels the seed lexicon is returned.
     """
     sample = materialize(labelled_sample(documents, labels, sample_documents))
-    seeds, exceptions = set(map(pattern_of, seed_terms)), tuple(map(pattern_of, exception_phrases))
+    seeds, exceptions = set(patterns_of(*seed_terms)), tuple(patterns_of(*exception_phrases))
     patterns = sorted(seeds.union(_candidates(sample, exceptions, lexicon_entries)))
     found = _matches(sample, patterns, exceptions).toArrow().combine_chunks()
     start = np.array([_SEED_WEIGHT * (pattern in seeds) for pattern in patterns] + [_START_BIAS])
