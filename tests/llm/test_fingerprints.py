@@ -51,7 +51,8 @@ def test_a_signature_depends_on_nothing_but_the_words(odd_documents):
 
 def test_signatures_that_cannot_be_compared_give_null(spark):
     missing, short = F.lit(None).cast("binary"), F.lit(b"ab")
-    assert rows_of(spark.range(1).select(similarity(missing, short), similarity(short, F.lit(b"abcd")))) == [(None, None)]
+    compared = spark.range(1).select(similarity(missing, short), similarity(short, F.lit(b"abcd")))
+    assert rows_of(compared) == [(None, None)]
 
 
 def test_no_documents_give_no_signatures(no_documents):

@@ -14,7 +14,7 @@ from touchline.llm.language_model import score_documents
 from touchline.llm.lattice import Lattice, Vocabulary, read_piece_scores
 from touchline.llm.tokenizer import vocabulary_path
 
-SMALL = Vocabulary({" ": -2, "a": -1, "b": -2, "ab": -1.5, " a": -3, " ab": -4, "bab": -2, "é": -3, "a b": -1, "aé": -5})
+SMALL = Vocabulary({" ": -2, "a": -1, "b": -2, "ab": -1, " a": -3, " ab": -4, "bab": -2, "é": -3, "a b": -1, "aé": -5})
 WORDS = ["a", "ab", "abab", "bababab", "aéb", "zé", "a" * 9]
 
 

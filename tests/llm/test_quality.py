@@ -10,7 +10,7 @@ from tests.support.compare import rows_of
 from touchline.llm.crf import ChainModel, fit_chains
 from touchline.llm.quality import THRESHOLD, drop_low_quality, fit_quality, label_lines, score_quality
 
-SPOILERS = [lambda word: word.upper() + "!!", lambda word: word + "###", lambda word: f"{word} |", lambda word: f"{word} " * 6]
+SPOILERS = [lambda word: word.upper() + "!!", "{}###".format, "{} |".format, ("{0} " * 6).format]
 
 
 def junk(seed: int, words: int) -> str:

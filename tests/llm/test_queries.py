@@ -1,8 +1,6 @@
 """The jobs and the pipeline on the sample corpus, and the pipeline on odd rows."""
 
-import os
 import zlib
-from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -10,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from tests.conftest import sample_folder
 from tests.llm.corpus import ODD_ROWS, documents
 from tests.support.compare import assert_same_rows, rows_of
 from touchline.llm import queries, queries_sql
@@ -18,7 +17,7 @@ from touchline.runtime import materialize
 
 @pytest.fixture(scope="module")
 def corpus() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.mark.parametrize(

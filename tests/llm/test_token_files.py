@@ -9,7 +9,7 @@ from pyspark.errors import PythonException
 
 from tests.llm.corpus import ODD_ROWS, documents, in_order, unpack_ids
 from touchline.llm.files import CorruptDataError
-from touchline.llm.range_coder import MAX_ALPHABET, decode_ids, encode_ids
+from touchline.llm.range_coder import MAX_ALPHABET, decode_block, encode_block
 from touchline.llm.token_files import file_content, parse_file, read_token_files, write_token_files
 from touchline.llm.tokenizer import vocabulary_path
 
@@ -17,9 +17,9 @@ VOCABULARY = "byte_bpe_50k.json"
 CHANCE = np.random.default_rng(5)
 STREAMS = {
     "one id": [7],
-    "one value": [MAX_ALPHABET - 1] * 700,
-    "uniform": CHANCE.integers(0, MAX_ALPHABET, 3000),
-    "skewed": CHANCE.zipf(1.3, 5000) % 50_000,
+    "one value": [200_000] * 700,
+    "uniform": CHANCE.integers(0, 200_000, 30_000),
+    "skewed": CHANCE.zipf(1.3, 300_001) % 50_000,
     "runs": np.repeat(CHANCE.integers(0, 3, 40), 90),
     "one surprise": [0] * 2000 + [9] + [0] * 50,
 }
@@ -30,39 +30,45 @@ def as_ids(values) -> np.ndarray:
 
 
 def bits_per_id(values) -> float:
-    return 32 * len(encode_ids(as_ids(values)).words) / len(values)
+    return 32 * len(encode_block(as_ids(values)).words) / len(values)
 
 
-@pytest.mark.parametrize("block_tokens", [1, 100, 600])
+@pytest.mark.parametrize("length", [1, 2, 3, 5, 255, 257, None])
 @pytest.mark.parametrize("name", STREAMS)
-def test_ids_come_back_exactly(name, block_tokens):
-    ids = as_ids(STREAMS[name])
-    assert np.array_equal(decode_ids(encode_ids(ids, block_tokens)), ids)
+def test_ids_come_back_exactly(name, length):
+    ids = as_ids(STREAMS[name][:length])
+    assert np.array_equal(decode_block(encode_block(ids)), ids)
+
+
+def test_an_id_beyond_any_vocabulary_is_refused():
+    with pytest.raises(ValueError, match="below"):
+        encode_block(as_ids([MAX_ALPHABET]))
 
 
 def test_each_order_of_context_pays_off():
     chance = np.random.default_rng(1)
-    # Sixteen ids are equally frequent each time, so four bits is the cost without any context.
-    assert 4 < bits_per_id(chance.integers(0, 16, 8192)) < 4.2
-    four_ids_per_block = chance.integers(0, 4, 4 * 4096) + 4 * np.repeat(range(4), 4096)
-    assert bits_per_id(four_ids_per_block) < 2.8
-    assert bits_per_id(np.tile(np.arange(16), 512)) < 0.3
+    # No pair comes twice here, so only order 0 can learn that 4,096 of 65,536 ids are in use.
+    assert bits_per_id(16 * chance.integers(0, 4096, 100_000)) < 14
+    # Sixteen ids are equally frequent in the others, so four bits is the cost without any context.
+    assert 4 < bits_per_id(chance.integers(0, 16, 100_000)) < 4.4
+    assert bits_per_id(np.cumsum(chance.integers(0, 2, 100_000)) % 16) < 1.4
     every_pair_once = [symbol for a in range(16) for symbol in [a, *np.ravel([(a, b) for b in range(a + 1, 16)])]]
-    assert bits_per_id(every_pair_once * 32) < 1.5
+    assert bits_per_id([*every_pair_once, 0] * 390) < 1
 
 
-def test_a_damaged_block_is_named_and_the_others_still_decode():
-    ids = as_ids(STREAMS["skewed"])
-    coded = encode_ids(ids, 1000)
-    coded.words[coded.block_words[0] + 5] ^= 1 << 20
-    with pytest.raises(CorruptDataError, match=r"\[1\]"):
-        decode_ids(coded)
-    assert np.array_equal(decode_ids(coded.blocks(2, 4)), ids[2000:4000])
+def test_a_damaged_block_is_refused_and_the_others_still_decode():
+    ids = as_ids(STREAMS["skewed"][:3000])
+    first, second, third = parse_file(file_content(pa.array([1]), np.array([3000]), ids, block_tokens=1000))[2]
+    for word in range(0, 60, 3):
+        damaged = second.words ^ (np.arange(len(second.words)) == word) * np.uint32(1 << 31)
+        with pytest.raises(CorruptDataError, match="checksum"):
+            decode_block(second._replace(words=damaged))
+    assert np.array_equal(decode_block(first), ids[:1000]) and np.array_equal(decode_block(third), ids[2000:])
 
 
 @pytest.mark.parametrize("damage", [lambda b: b[:-4], lambda b: b[:9], lambda b: b[:20] + b"?" + b[21:], bytes.lower])
 def test_a_damaged_index_or_a_short_file_is_refused(damage):
-    content = file_content(pa.array([1, None]), np.array([2, 1]), encode_ids(as_ids([5, 2, 2])))
+    content = file_content(pa.array([1, None]), np.array([2, 1]), as_ids([5, 2, 2]))
     assert parse_file(content)[0].to_pylist() == [1, None]
     with pytest.raises(CorruptDataError):
         parse_file(damage(content))

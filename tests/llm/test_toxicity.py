@@ -50,7 +50,7 @@ def test_exceptions_excuse_only_the_match_inside_them():
 
 def test_matches_count_by_the_length_of_the_text(spark, seed_model):
     insult, long = "you stup1d, worthless cl0wn", prose(1, 5000)
-    texts = [insult, f"{long} {insult}", f"{long} {f'{insult} ' * 50}", "the circus clown found pond scum in a trash can"]
+    texts = [insult, f"{long} {insult}", f"{long} {f'{insult} ' * 50}", "a circus clown saw pond scum in a trash can"]
     scores = [score for _, score in rows_of(score_toxicity(documents(spark, enumerate(texts)), seed_model))]
     assert [score >= THRESHOLD for score in scores] == [True, False, True, False]
 

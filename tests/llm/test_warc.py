@@ -75,10 +75,8 @@ def test_a_record_needs_only_its_offset_and_the_leading_frame(spark, archive):
 
 def test_the_dictionary_makes_unseen_records_smaller():
     markup = "<html><head><title>{}</title><link rel=stylesheet href=/site.css></head><body><p>{}</p></body></html>"
-    records = [
-        format_record({"page_id": n, "url": b"http://a.example", "payload": markup.format(n, prose(n, 40)).encode()}, "")
-        for n in range(600)
-    ]
+    payloads = [markup.format(number, prose(number, 40)).encode() for number in range(600)]
+    records = [format_record({"page_id": 1, "url": b"http://a.example", "payload": each}, "") for each in payloads]
     (frames,) = compress_archives(records[300:], build_dictionary(records[:300]), 3, 2**30)
     assert sum(map(len, frames[1:])) < 0.6 * sum(len(zstandard.compress(record)) for record in records[300:])
 

@@ -1,241 +1,242 @@
 """An adaptive context-mixing range coder for token ids.
 
-Ids are coded in blocks. Every block starts from the same fresh model and carries a checksum, so any block decodes
-without the others. That also lets all blocks of a file advance together, one NumPy operation per step for all of
-them. Only integer arithmetic is used, so a file decodes alike on every machine.
+Ids are coded in blocks. Every block starts from an empty model and carries a checksum, so any block decodes without
+the others. A block is cut into lanes, each with a range coder of its own, that advance together, one NumPy operation
+per step for all of them. The lanes share the model, which encoder and decoder alike estimate again from all steps so
+far whenever those have grown fourfold. Only integer arithmetic is used, so a block decodes alike on every machine.
 """
 
 import zlib
+from collections.abc import Iterator
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
 
-from touchline.llm.buffers import offsets_of
+from touchline.llm.buffers import offsets_of, sum_by_row
 from touchline.llm.files import CorruptDataError
 
-BLOCK_TOKENS = 4096
-MAX_ALPHABET = 2**20
-
-_GROUPS = 64
-_SLOTS = 1024
-_REFRESH_STEPS = 256
-_ORDER0_BITS = 21
-_SHARE_BITS = 8
-_TOTAL_BITS = _ORDER0_BITS + _SHARE_BITS
-# Weights have 16 bits. Those of orders 1 and 2 never add up to more than this, so order 0 always keeps a share.
-_FULL_WEIGHT = 254 << 8
-_LEARNING_SHIFT = 5
-_STATES = 32
+BLOCK_TOKENS = 2**22
+MAX_ALPHABET = 2**22
+
+_GROWTH = 4
+_STEPS_AT_ONCE = 8
+_MAX_BOOST = 2**26
 _WORD = 2**32
-_COUNTED_AT_ONCE = 2**19
+_GOLDEN_RATIO = 0x9E3779B97F4A7C15
+# The columns of a mixture's table.
+_LOW, _HIGH, _CONTEXT, _ID, _BASE, _TOTAL, _MARK, _BOOST = range(8)
+_ALL = slice(None)
 
 
-class CodedIds(NamedTuple):
-    """Coded blocks, and what their decoder starts from. A symbol is an id's place in ``alphabet``."""
+class Block(NamedTuple):
+    """Coded ids, all below ``alphabet``. The 32-bit ``words`` of the lanes lie end to end."""
 
-    alphabet: np.ndarray
-    group_sizes: np.ndarray
-    group_counts: np.ndarray
-    block_tokens: np.ndarray
-    block_words: np.ndarray
-    block_checksums: np.ndarray
+    tokens: int
+    alphabet: int
+    checksum: int
+    lane_words: np.ndarray
     words: np.ndarray
 
-    def blocks(self, first: int, end: int) -> "CodedIds":
-        """Only the blocks from ``first`` up to ``end``."""
-        starts = offsets_of(self.block_words)
-        per_block = (values[first:end] for values in self[3:6])
-        return CodedIds(*self[:3], *per_block, self.words[starts[first] : starts[end]])
 
+def _pairs(steps: np.ndarray) -> np.ndarray:
+    """Each value and the next in its lane as one 64-bit key."""
+    keys = np.left_shift(steps[:-1], 32, dtype=np.int64)
+    keys |= steps[1:]
+    return keys
 
-def _below(values: np.ndarray, limits: np.ndarray | int) -> np.ndarray:
-    """A mask with all bits set where a 32-bit value is below its limit."""
-    return values - limits >> 31
 
+def _count_pairs(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys = _pairs(steps).ravel()
+    keys.sort()
+    firsts = np.flatnonzero(np.concatenate([keys[:1] >= 0, keys[1:] != keys[:-1]]))
+    return keys[firsts], np.diff(firsts, append=len(keys))
 
-class _Order0:
-    """Each block's symbol frequencies: the file's overall ones at first, moving toward what the block has seen.
 
-    Frequent symbols are counted singly and rarer ones in groups whose members are equally likely.
-    """
+class _PairIndex:
+    """Finds keys in a sorted array: the frequent ones through a hash table, the few others by bisection."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        self.keys, self.shift = np.append(keys, 2**62), 62 - len(keys).bit_length()
+        self.guesses, rare_first = np.zeros(2 ** (64 - self.shift), np.int32), np.argsort(counts)
+        self.guesses[self._slots(keys[rare_first])] = rare_first
 
-    def __init__(self, group_sizes: np.ndarray, group_counts: np.ndarray, lanes: int):
-        self.sizes = group_sizes.astype(np.int64)
-        self.group_of = np.repeat(np.arange(_GROUPS), self.sizes)
-        self.first_symbol = offsets_of(self.sizes).astype(np.int32)
-        self.first_cell = np.arange(lanes) * _GROUPS
-        self.prior = (group_counts.astype(np.int64) << 16) // group_counts.sum(dtype=np.int64)
-        self.recent = np.zeros((lanes, _GROUPS), np.int64)
-        self.pending: list[np.ndarray] = []
-        self._rebuild()
-
-    def _rebuild(self) -> None:
-        counts = self.recent + self.prior
-        spare = (1 << _ORDER0_BITS) - len(self.group_of)
-        scaled = counts * ((spare << 20) // counts.sum(axis=1, keepdims=True)) >> 20
-        widths = 1 + scaled // np.maximum(self.sizes, 1)
-        masses = widths * self.sizes
-        starts = np.cumsum(masses, axis=1) - masses
-        # An origin is where symbol 0 would start at its group's width. It may wrap; the sums made from it wrap back.
-        tables = widths, starts, starts - offsets_of(self.sizes)[:-1] * widths
-        self.widths, self.starts, self.origins = (table.astype(np.int32).ravel() for table in tables)
-
-    def cells(self, symbols: np.ndarray) -> np.ndarray:
-        return self.group_of.take(symbols) + self.first_cell
-
-    def interval(self, symbols: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        widths = self.widths.take(cells)
-        return self.origins.take(cells) + symbols * widths, widths
-
-    def symbols_at(self, points: np.ndarray) -> np.ndarray:
-        cells, step = self.first_cell.copy(), _GROUPS
-        while step := step >> 1:
-            cells += (self.starts[step:].take(cells) <= points).view(np.uint8) * np.uint8(step)
-        inside = (points - self.starts.take(cells)) // self.widths.take(cells)
-        return np.minimum(self.first_symbol.take(cells - self.first_cell) + inside, len(self.group_of) - 1)
-
-    def learn(self, cells: np.ndarray) -> None:
-        self.pending.append(cells)
-        if len(self.pending) == _REFRESH_STEPS:
-            seen = np.bincount(np.concatenate(self.pending), minlength=self.recent.size)
-            self.recent = (self.recent >> 1) + (seen.reshape(self.recent.shape) << 8)
-            self.pending = []
-            self._rebuild()
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * _GOLDEN_RATIO >> self.shift).view(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's place, or -1."""
+        places = self.guesses.take(self._slots(keys)).astype(np.int64)
+        missed = np.flatnonzero(self.keys.take(places) != keys)
+        wanted = keys.take(missed)
+        nearest = np.searchsorted(self.keys, wanted)
+        places.put(missed, np.where(self.keys.take(nearest) == wanted, nearest, -1))
+        return places
 
 
 class _Mixture:
-    """Each block's prediction of its next symbol: a weighted sum of orders 0, 1 and 2.
+    """Predictions of orders 0, 1 and 2, estimated from ``history`` (steps by lanes) and mixed into one table.
+
+    The ids that have followed an id share its range, by their order-1 counts less a discount that is handed out by
+    order 0. What is left of the discount is an escape, after which order 0 codes the id alone. Order 2 widens the
+    interval of the id that most often followed the last two, by as much as the lower orders underrate it.
 
-    Orders 1 and 2 put all their weight on the symbol that last followed the same one or two symbols. Their weights
-    are learned separately for every state: how often in a row each has been right there, and whether they agree.
-    Arrays with two rows hold order 2 first.
+    Row i of ``table`` is the escape after id i, and the later rows are the pairs of ids that have been seen. A row
+    holds its own interval and, since it also stands for the last one or two ids, the prediction for the next.
     """
 
-    def __init__(self, group_sizes: np.ndarray, group_counts: np.ndarray, lanes: int):
-        self.order0 = _Order0(group_sizes, group_counts, lanes)
-        owners = np.arange(2 * lanes).reshape(2, lanes)
-        self.first_slot, self.first_state = owners * _SLOTS, owners * _STATES
-        self.memory = np.zeros(2 * lanes * _SLOTS, np.min_scalar_type(4 * int(group_sizes.sum())))
-        states = np.arange(_STATES)
-        trust_by_streak = np.array([0, 2000, 10000, 20000], np.int32)
-        self.weights = np.repeat(trust_by_streak[[states >> 3, states >> 1 & 3]], lanes, axis=0).ravel()
-        self.contexts = np.zeros((2, lanes), np.int32)
-        self._predict()
-
-    def _predict(self) -> None:
-        self.slots = (self.contexts & _SLOTS - 1).astype(np.intp) + self.first_slot
-        remembered = self.memory.take(self.slots).astype(np.int32)
-        self.guesses, self.streaks = remembered >> 2, remembered & 3
-        agree = (self.guesses[0] == self.guesses[1]).astype(np.int32)
-        self.states = self.first_state + (self.streaks[0] * 8 + self.streaks[1] * 2 + agree).astype(np.intp)
-        self.trust = self.weights.take(self.states)
-        shares = self.trust >> 16 - _SHARE_BITS
-        self.spikes, self.scale = shares << _ORDER0_BITS, (1 << _SHARE_BITS) - shares[0] - shares[1]
-
-    def symbols_at(self, points: np.ndarray) -> np.ndarray:
-        """The symbols whose intervals hold these points: take out the guesses' weights and ask order 0."""
-        starts = self.order0.interval(self.guesses, self.order0.cells(self.guesses))[0] * self.scale
-        is_order1_first = _below(self.guesses[1], self.guesses[0])
-        starts[0] += self.spikes[1] & is_order1_first
-        starts[1] += self.spikes[0] & ~is_order1_first
-        passed = np.minimum(np.maximum(points - starts, 0), self.spikes)
-        return self.order0.symbols_at((points - passed[0] - passed[1]) // self.scale)
-
-    def advance(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return the start and width of each symbol's interval, then learn from the symbols."""
-        cells = self.order0.cells(symbols)
-        start, width = self.order0.interval(symbols, cells)
-        hits = _below(self.guesses ^ symbols, 1)
-        below, at = self.spikes & _below(self.guesses, symbols), self.spikes & hits
-        start, width = start * self.scale + below[0] + below[1], width * self.scale + at[0] + at[1]
-
-        self.order0.learn(cells)
-        remembered = np.minimum(self.streaks, hits & 2) + (symbols * 4 + 1)
-        self.memory[self.slots.ravel()] = remembered.astype(self.memory.dtype).ravel()
-        hits[0] &= ~hits[1]
-        self.trust += (hits & _FULL_WEIGHT) - self.trust >> _LEARNING_SHIFT
-        self.weights[self.states.ravel()] = self.trust.ravel()
-        self.contexts[0] = self.contexts[1] * 773 + symbols
-        self.contexts[1] = symbols
-        self._predict()
-        return start.astype(np.uint64), width.astype(np.uint64)
-
-
-def _group_sizes(counts: np.ndarray) -> np.ndarray:
-    """Split symbols, most frequent first, into groups that share the square roots of the counts evenly."""
-    reach = np.cumsum(np.sqrt(counts))
-    ends = np.searchsorted(reach, reach[-1] * (np.arange(1, _GROUPS) / _GROUPS) ** 2)
-    ends = np.minimum(np.maximum(ends, np.arange(1, _GROUPS)), len(counts))
-    return np.diff(ends, prepend=0, append=len(counts))
-
-
-def _checksums(ids: np.ndarray, block_tokens: np.ndarray) -> np.ndarray:
-    starts = offsets_of(block_tokens)
-    return np.array([zlib.crc32(ids[first:end]) for first, end in zip(starts, starts[1:])], np.uint32)
-
-
-def encode_ids(ids: np.ndarray, block_tokens: int = BLOCK_TOKENS) -> CodedIds:
-    """Code a non-empty array of unsigned 32-bit ids, each below ``MAX_ALPHABET``."""
-    if ids.max() >= MAX_ALPHABET:
-        raise ValueError(f"Token ids must be below {MAX_ALPHABET}.")
-    steps, lanes = min(block_tokens, len(ids)), -(-len(ids) // block_tokens)
-    counts = np.zeros(ids.max() + 1, np.int64)
-    for first in range(0, len(ids), _COUNTED_AT_ONCE):
-        counts += np.bincount(ids[first : first + _COUNTED_AT_ONCE], minlength=len(counts))
-    by_frequency = np.argsort(-counts, kind="stable")
-    alphabet, symbol_of = by_frequency[: np.count_nonzero(counts)], np.argsort(by_frequency).astype(np.int32)
-    group_sizes = _group_sizes(counts[alphabet])
-    group_counts = np.diff(offsets_of(counts[alphabet])[offsets_of(group_sizes)])
-    padded = np.pad(ids, (0, lanes * steps - len(ids)), mode="edge").reshape(lanes, steps)
-
-    # Row n holds each block's n-th 32-bit digit. Carries pile up in the upper halves and are settled at the end.
-    digits = np.zeros((steps + 2) * lanes, np.uint64)
-    model, cursors = _Mixture(group_sizes, group_counts, lanes), np.arange(lanes)
-    spans = np.full(lanes, 2**64 - 1, np.uint64)
-    for first in range(0, steps, 64):
-        for symbols in symbol_of.take(padded[:, first : first + 64].copy().T):
-            start, width = model.advance(symbols)
-            unit = spans >> _TOTAL_BITS
-            rise, spans = start * unit, width * unit
-            np.add.at(digits, cursors, rise >> 32)
-            np.add.at(digits[lanes:], cursors, rise & _WORD - 1)
-            narrow = np.flatnonzero(spans < _WORD)
-            spans[narrow] <<= 32
-            cursors[narrow] += lanes
-
-    block_words = cursors // lanes + 2
-    digits = digits.reshape(-1, lanes)[: block_words.max()]
-    for row in range(len(digits) - 1, 0, -1):
-        digits[row - 1] += digits[row] >> 32
-    words = digits.astype(np.uint32).T[np.arange(len(digits)) < block_words[:, None]]
-    lengths = np.minimum(steps, len(ids) - np.arange(lanes) * steps)
-    tables = (alphabet, group_sizes, group_counts, lengths, block_words, _checksums(ids, lengths), words)
-    return CodedIds(*(table.astype(np.uint32, copy=False) for table in tables))
-
-
-def decode_ids(coded: CodedIds) -> np.ndarray:
-    """The ids of all blocks, end to end. Raises ``CorruptDataError`` naming the blocks that fail their checksum."""
-    steps, lanes = int(coded.block_tokens[0]), len(coded.block_tokens)
-    model, cursors = _Mixture(coded.group_sizes, coded.group_counts, lanes), offsets_of(coded.block_words)[:-1] + 2
-    codes = coded.words[cursors - 2].astype(np.uint64) << 32 | coded.words[cursors - 1]
-    spans = np.full(lanes, 2**64 - 1, np.uint64)
-    padded = np.empty((lanes, steps), np.uint32)
-    for first in range(0, steps, 64):
-        decoded = np.empty((min(64, steps - first), lanes), np.int32)
-        for symbols in decoded:
-            unit = spans >> _TOTAL_BITS
-            symbols[:] = model.symbols_at((codes // unit).astype(np.int32) & 2**_TOTAL_BITS - 1)
-            start, width = model.advance(symbols)
-            codes -= start * unit
-            spans = width * unit
-            narrow = np.flatnonzero(spans < _WORD)
-            codes[narrow] = codes[narrow] << 32 | coded.words.take(cursors[narrow], mode="clip")
-            spans[narrow] <<= 32
-            cursors[narrow] += 1
-        padded[:, first : first + 64] = coded.alphabet.take(decoded).T
-
-    ids = padded.ravel()[: coded.block_tokens.sum(dtype=np.int64)]
-    broken = np.flatnonzero(_checksums(ids, coded.block_tokens) != coded.block_checksums)
-    if len(broken):
-        raise CorruptDataError(f"Block(s) {broken.tolist()} do not match their checksum.")
+    def __init__(self, history: np.ndarray, alphabet: int):
+        self.alphabet = alphabet
+        pairs, counts = _count_pairs(history)
+        self.pairs, (firsts, seconds) = _PairIndex(pairs, counts), (pairs >> 32, pairs & _WORD - 1)
+        singles = np.ones(alphabet, np.int64)
+        np.add.at(singles, seconds, 4 * counts)
+        self.order0 = offsets_of(singles)
+
+        followers = np.bincount(firsts, minlength=alphabet)
+        by_first, lent = offsets_of(followers), followers[firsts] * singles[seconds] // self.order0[-1]
+        widths = np.concatenate([followers + 1 - sum_by_row(lent, by_first), 2 * counts - 1 + lent])
+        order = np.insert(np.arange(alphabet, len(widths), dtype=np.int32), by_first[:-1], np.arange(alphabet))
+        self.row_at, starts = np.repeat(order, widths[order]), np.empty_like(widths)
+        starts[order] = offsets_of(widths[order])[:-1]
+        bases, totals = starts[:alphabet], np.diff(starts[:alphabet], append=len(self.row_at))
+        contexts, last_ids = (np.concatenate([np.arange(alphabet), ids]) for ids in (firsts, seconds))
+        lows = starts - bases[contexts]
+
+        marks, boosts = np.zeros((2, len(widths)), np.int64)
+        states, seen, favourites, hits = self._favourites(history)
+        excess = (hits - 1) * totals[contexts[favourites]] - (seen + 1) * widths[favourites]
+        marks[states], boosts[states] = lows[favourites], np.clip(excess // (seen - hits + 3), 0, _MAX_BOOST)
+        columns = lows, lows + widths, contexts, last_ids, bases[last_ids], totals[last_ids] + boosts, marks, boosts
+        self.table = np.stack(columns, axis=1, dtype=np.int32)
+
+    def _favourites(self, history: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each pair's row, how often an id followed it, the row that did so most often, and how often that was."""
+        triples, counts = _count_pairs(np.fromiter(self.pair_rows(history), (np.int32, history.shape[1:])))
+        first = np.flatnonzero(np.diff(triples >> 32, prepend=-1))
+        best = np.maximum.reduceat(counts << 32 | triples & _WORD - 1, first)
+        return triples[first] >> 32, np.add.reduceat(counts, first), best & _WORD - 1, best >> 32
+
+    def pair_rows(self, steps: np.ndarray) -> Iterator[np.ndarray]:
+        """Step by step, the row of each id together with the one before; below ``alphabet`` for a pair never seen."""
+        for first in range(0, len(steps) - 1, _STEPS_AT_ONCE):
+            yield from self.pairs.find(_pairs(steps[first : first + _STEPS_AT_ONCE + 1])) + self.alphabet
+
+    def read(self, rows: np.ndarray) -> np.ndarray:
+        return self.table.take(rows, axis=0)
+
+
+def _widened(rows: np.ndarray, marks: np.ndarray, boosts: np.ndarray) -> np.ndarray:
+    """The bounds of the rows' intervals after order 2 has put its weight in at a mark."""
+    bounds = rows.T[: _HIGH + 1].copy()
+    return bounds + (boosts & marks - bounds >> 31)
+
+
+class _Encoder:
+    """One range coder per lane. Carries pile up above the 32-bit digits, and are settled at the end."""
+
+    def __init__(self, lanes: int):
+        self.spans = np.full(lanes, 2**64 - 1, np.uint64)
+        self.lows, self.carries = np.zeros(lanes, np.uint64), np.zeros(lanes, bool)
+        self.emitted: list[tuple[np.ndarray, ...]] = []
+
+    def put(self, bounds: np.ndarray, totals: np.ndarray, lanes: np.ndarray | slice = _ALL) -> None:
+        low, high = bounds.astype(np.uint64) * (self.spans[lanes] // totals.astype(np.uint64))
+        self.spans[lanes] = high - low
+        self.lows[lanes] += low
+        self.carries[lanes] |= self.lows[lanes] < low
+        self._shift(np.flatnonzero(self.spans < _WORD))
+
+    def _shift(self, lanes: np.ndarray) -> None:
+        lows = self.lows.take(lanes)
+        self.emitted.append((lanes.astype(np.uint16), (lows >> 32).astype(np.uint32), self.carries.take(lanes)))
+        self.lows[lanes], self.spans[lanes], self.carries[lanes] = lows << 32, self.spans.take(lanes) << 32, False
+
+    def finish(self) -> tuple[np.ndarray, np.ndarray]:
+        """How many words each lane has, and all words."""
+        for _ in range(2):
+            self._shift(np.arange(len(self.spans)))
+        lanes, words, carries = map(np.concatenate, zip(*self.emitted))
+        order = np.argsort(lanes, kind="stable")
+        words, carried = words[order], np.flatnonzero(carries[order])
+        while len(carried := carried - 1):
+            words[carried] += 1
+            carried = carried[words[carried] == 0]
+        return np.bincount(lanes).astype(np.uint32), words
+
+
+class _Decoder:
+    def __init__(self, block: Block):
+        self.words, self.cursors = block.words, offsets_of(block.lane_words)[:-1] + 2
+        self.codes = self.words[self.cursors - 2].astype(np.uint64) << 32 | self.words[self.cursors - 1]
+        self.spans = np.full(len(self.cursors), 2**64 - 1, np.uint64)
+
+    def points(self, totals: np.ndarray, lanes: np.ndarray | slice = _ALL) -> np.ndarray:
+        """Where each lane's code lies in a range of its total."""
+        self.units = self.spans[lanes] // totals.astype(np.uint64)
+        return (self.codes[lanes] // self.units).astype(np.int32)
+
+    def take(self, bounds: np.ndarray, lanes: np.ndarray | slice = _ALL) -> None:
+        """Narrow the ranges to the intervals that hold the last ``points``."""
+        low, high = bounds.astype(np.uint64) * self.units
+        self.codes[lanes] -= low
+        self.spans[lanes] = high - low
+        narrow = np.flatnonzero(self.spans < _WORD)
+        cursors = self.cursors.take(narrow)
+        self.codes[narrow] = self.codes.take(narrow) << 32 | self.words.take(cursors, mode="clip")
+        self.spans[narrow], self.cursors[narrow] = self.spans.take(narrow) << 32, cursors + 1
+
+
+def _epochs(grid: np.ndarray, alphabet: int) -> Iterator[tuple[_Mixture, int, int]]:
+    """Each model with the rows of ``grid`` that it codes. Row 0 is the context before a lane's first id."""
+    first = 1
+    while first < len(grid):
+        end = min(first * _GROWTH, len(grid))
+        end = len(grid) if len(grid) - end < first else end
+        yield _Mixture(grid[:first], alphabet), first, end
+        first = end
+
+
+def encode_block(ids: np.ndarray) -> Block:
+    """Code 1 to ``BLOCK_TOKENS`` unsigned 32-bit ids, each below ``MAX_ALPHABET``."""
+    alphabet, lanes = int(ids.max()) + 1, min(2 * isqrt(len(ids)), len(ids) // 256 + 1)
+    if alphabet > MAX_ALPHABET or len(ids) > BLOCK_TOKENS:
+        raise ValueError(f"A block holds at most {BLOCK_TOKENS} ids below {MAX_ALPHABET}.")
+    grid = np.zeros((-(-len(ids) // lanes) + 1, lanes), np.uint32)
+    grid[1:] = np.pad(ids, (0, grid[1:].size - len(ids)), mode="edge").reshape(lanes, -1).T
+
+    encoder = _Encoder(lanes)
+    for model, first, end in _epochs(grid, alphabet):
+        before = model.read(grid[first - 1])
+        steps = grid[first - 1 : end]
+        for previous, step, rows in zip(steps, steps[1:], model.pair_rows(steps)):
+            escaped = np.flatnonzero(rows < alphabet)
+            rows[escaped], novel = previous.take(escaped), step.take(escaped)
+            (totals, marks, boosts), before = before.T[_TOTAL:].copy(), model.read(rows)
+            encoder.put(_widened(before, marks, boosts), totals)
+            encoder.put(model.order0.take([novel, novel + 1]), model.order0[-1:], escaped)
+            before[escaped] = model.read(novel)
+    return Block(len(ids), alphabet, zlib.crc32(ids), *encoder.finish())
+
+
+@np.errstate(divide="ignore")
+def decode_block(block: Block) -> np.ndarray:
+    """The ids of a block. Raises ``CorruptDataError`` if they do not match its checksum."""
+    decoder, lanes = _Decoder(block), len(block.lane_words)
+    grid = np.zeros((-(-block.tokens // lanes) + 1, lanes), np.uint32)
+    for model, first, end in _epochs(grid, block.alphabet):
+        now = model.read(grid[first - 1])
+        for step in grid[first:end]:
+            bases, totals, marks, boosts = now.T[_BASE:].copy()
+            points = decoder.points(totals)
+            rows = model.row_at.take(bases + np.minimum(points, np.maximum(marks, points - boosts)), mode="clip")
+            now, escaped = model.read(rows), np.flatnonzero(rows < block.alphabet)
+            decoder.take(_widened(now, marks, boosts))
+            novel = np.searchsorted(model.order0[1:-1], decoder.points(model.order0[-1:], escaped), "right")
+            decoder.take(model.order0.take([novel, novel + 1]), escaped)
+            now[escaped] = model.read(novel)
+            step[:] = now[:, _ID]
+    ids = grid[1:].T.ravel()[: block.tokens]
+    if zlib.crc32(ids) != block.checksum:
+        raise CorruptDataError("A block does not match its checksum.")
     return ids

@@ -3,8 +3,9 @@
 A file holds whole documents. In little-endian order it has:
 
 - the magic bytes, then the size and the CRC-32 of the index, 32 bits each;
-- the index, compressed with zlib: the number of items in each of its nine arrays (64 bits each), then the arrays.
-  They are the documents' ids, null flags and token counts, and the six tables of ``range_coder.CodedIds``;
+- the index, compressed with zlib: the number of items in each of its five arrays (64 bits each), then the arrays.
+  They are the documents' ids, null flags and token counts; each block's tokens, alphabet, CRC-32 and lanes; and the
+  number of words in each lane;
 - the coded blocks, as 32-bit words.
 """
 
@@ -21,27 +22,30 @@ from pyspark.sql import functions as F
 from touchline.llm.buffers import PORTION_BYTES, as_binary, offsets_of, portions, runs
 from touchline.llm.files import CorruptDataError, claim_folder, read_manifest, read_part, write_manifest, write_part
 from touchline.llm.frames import share, shuffle_partitions, texts_of
-from touchline.llm.range_coder import BLOCK_TOKENS, CodedIds, decode_ids, encode_ids
+from touchline.llm.range_coder import BLOCK_TOKENS, Block, decode_block, encode_block
 from touchline.llm.tokenizer import load_tokenizer
 from touchline.runtime import materialize
 
-FILE_TOKENS = 10_000_000
+FILE_TOKENS = 7_500_000
 
 _MAGIC = b"TOKENS01"
 _HEADER = "<8sII"
 _HEADER_BYTES = struct.calcsize(_HEADER)
-_INDEX_TYPES = ("<i8", "?", "<i8", *["<u4"] * 6)
+_INDEX_TYPES = ("<i8", "?", "<i8", "<u4", "<u4")
 
 
-def file_content(doc_ids: pa.Array, lengths: np.ndarray, coded: CodedIds) -> bytes:
-    documents = (doc_ids.fill_null(0), doc_ids.is_null(), lengths)
-    arrays = [np.asarray(values, kind) for values, kind in zip((*documents, *coded[:-1]), _INDEX_TYPES)]
+def file_content(doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray, block_tokens: int = BLOCK_TOKENS) -> bytes:
+    """The file for documents whose ``ids`` lie end to end, in equal blocks of at most ``block_tokens``."""
+    blocks = list(map(encode_block, np.array_split(ids, -(-len(ids) // block_tokens))))
+    heads = [number for block in blocks for number in (*block[:3], len(block.lane_words))]
+    tables = doc_ids.fill_null(0), doc_ids.is_null(), lengths, heads, np.concatenate([b.lane_words for b in blocks])
+    arrays = [np.asarray(values, kind) for values, kind in zip(tables, _INDEX_TYPES)]
     index = zlib.compress(b"".join([np.array(list(map(len, arrays)), "<i8"), *arrays]))
-    return b"".join([struct.pack(_HEADER, _MAGIC, len(index), zlib.crc32(index)), index, coded.words])
+    return b"".join([struct.pack(_HEADER, _MAGIC, len(index), zlib.crc32(index)), index, *(b.words for b in blocks)])
 
 
-def parse_file(content: bytes) -> tuple[pa.Array, np.ndarray, CodedIds]:
-    """The inverse of ``file_content``."""
+def parse_file(content: bytes) -> tuple[pa.Array, np.ndarray, list[Block]]:
+    """A file's document ids, their numbers of tokens, and its blocks."""
     magic, size, checksum = struct.unpack(_HEADER, content[: _HEADER_BYTES].ljust(_HEADER_BYTES))
     packed, words = content[_HEADER_BYTES : _HEADER_BYTES + size], content[_HEADER_BYTES + size :]
     if magic != _MAGIC or zlib.crc32(packed) != checksum:
@@ -50,11 +54,15 @@ def parse_file(content: bytes) -> tuple[pa.Array, np.ndarray, CodedIds]:
     for kind, count in zip(_INDEX_TYPES, np.frombuffer(index, "<i8", len(_INDEX_TYPES))):
         arrays.append(np.frombuffer(index, kind, count, position))
         position += arrays[-1].nbytes
-    doc_ids, is_null, lengths, *tables = arrays
-    coded = CodedIds(*tables, np.frombuffer(words, "<u4", len(words) // 4))
-    if len(coded.words) != coded.block_words.sum():
+    doc_ids, is_null, lengths, heads, lane_words = arrays
+    if len(words) != 4 * lane_words.sum():
         raise CorruptDataError("The token file is cut short.")
-    return pa.array(doc_ids.copy(), mask=is_null), lengths, coded
+    blocks, position = [], 0
+    for *head, lanes in heads.reshape(-1, 4).tolist():
+        own, lane_words = np.split(lane_words, [lanes])
+        blocks.append(Block(*head, own, np.frombuffer(words, "<u4", own.sum(), position)))
+        position += blocks[-1].words.nbytes
+    return pa.array(doc_ids.copy(), mask=is_null), lengths, blocks
 
 
 def write_token_files(
@@ -91,7 +99,7 @@ def write_token_files(
             doc_ids = pa.array([doc_id for part in held for doc_id in part[0]], pa.int64())
             lengths, ids = (np.concatenate([part[field] for part in held]) for field in (1, 2))
             held.clear()
-            content = file_content(doc_ids, lengths, encode_ids(ids, block_tokens))
+            content = file_content(doc_ids, lengths, ids, block_tokens)
             name = write_part(root, number, ".tokens", content)
             sizes = {"documents": len(lengths), "tokens": len(ids), "bytes": len(content)}
             yield pa.RecordBatch.from_pylist([{"file": name, "task": task, "start": start, **sizes}])
@@ -120,8 +128,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (row for batch in batches for row in batch.to_pylist()):
             try:
-                doc_ids, lengths, coded = parse_file(read_part(root, file["file"]))
-                ids, offsets = decode_ids(coded), offsets_of(lengths)
+                doc_ids, lengths, blocks = parse_file(read_part(root, file["file"]))
+                ids, offsets = np.concatenate(list(map(decode_block, blocks))), offsets_of(lengths)
             except CorruptDataError as damage:
                 raise CorruptDataError(f"{file['file']}: {damage}") from None
             columns = {"start": offsets[:-1] + file["start"], "n_tokens": np.diff(offsets)}
