@@ -145,7 +145,7 @@ def test_player_points_reconciliation(result):
 
 def test_squad_fixture_outlook(result):
     # Both goalkeepers play for club 1, and everybody else for club 2.
-    slots = [*((1, 35, slot, slot) for slot in range(1, 16)), (2, 3, 1, 3), (2, 30, 1, 1), (2, 30, 2, 1), (2, 30, 3, 99)]
+    slots = [*((1, 35, n, n) for n in range(1, 16)), (2, 3, 1, 3), (2, 30, 1, 1), (2, 30, 2, 1), (2, 30, 3, 99)]
     assert result(
         squads.squad_fixture_outlook,
         manager_picks=rows("entry event slot element", *slots),
