@@ -47,8 +47,8 @@ def test_an_id_beyond_any_vocabulary_is_refused():
 
 def test_each_order_of_context_pays_off():
     chance = np.random.default_rng(1)
-    # No pair comes twice here, so only order 0 can learn that 4,096 of 65,536 ids are in use.
-    assert bits_per_id(16 * chance.integers(0, 4096, 100_000)) < 14
+    # Hardly a pair comes twice here, so only order 0 can get below the 16 bits of 65,536 ids, of which 4,096 occur.
+    assert bits_per_id(16 * chance.integers(0, 4096, 400_000)) < 14
     # Sixteen ids are equally frequent in the others, so four bits is the cost without any context.
     assert 4 < bits_per_id(chance.integers(0, 16, 100_000)) < 4.4
     assert bits_per_id(np.cumsum(chance.integers(0, 2, 100_000)) % 16) < 1.4
