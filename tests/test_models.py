@@ -138,6 +138,18 @@ def test_score_forecasts_recover_the_strength_of_a_side(table, gameweek):
     assert rmse(predicted, scores[gameweek]) < 0.85 * rmse(scores[1:gameweek].mean(), scores[gameweek])
 
 
+def test_score_forecasts_foresee_a_double_gameweek(spark, medium_season):
+    tables = Tables(spark, medium_season)
+    double = query(medium_season, "SELECT mode(event) FROM fixture_list WHERE event BETWEEN 10 AND 20").iloc[0, 0]
+    inputs = tables.manager_history, tables.manager_picks, tables.player_history
+    known = [rows.where(f"event < {double}") for rows in inputs]
+    scores = query(medium_season, f"FROM {SCORES} WHERE points <> 0")
+    checked = forecasts.forecast_scores(*known, tables.fixture_list).toPandas().merge(scores, on=[*MANAGER, "event"])
+    plain_mean = scores.points[scores.event < double].mean()
+    assert len(checked) > 300
+    assert rmse(checked.predicted_points, checked.points) < 0.9 * rmse(plain_mean, checked.points)
+
+
 def test_title_odds_match_listing_every_ending(either):
     # Per league and entry: the running total, and the points of the gameweeks from 33 on.
     seasons = {

@@ -1,6 +1,6 @@
 """Forecasts of footballers' match points and of managers' gameweek scores."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.analytics.basics import distinct_picks, distinct_scores
@@ -55,13 +55,24 @@ def _manager_weeks(history: DataFrame, picks: DataFrame, matches: DataFrame) ->
     )
 
 
-def forecast_scores(history: DataFrame, picks: DataFrame, matches: DataFrame) -> DataFrame:
+def _schedule_effect(weeks: DataFrame, fixtures: DataFrame, coming: Column) -> Column:
+    """How far the coming gameweek's number of fixtures moves the mean score, going by the gameweeks so far."""
+    load = fixtures.groupBy("event").agg(F.count("*").alias("fixtures"))
+    past = weeks.groupBy("event").agg(F.avg("points").alias("points")).join(load, "event")
+    slope, usual = past.agg(F.regr_slope("points", "fixtures"), F.regr_avgx("points", "fixtures")).first()
+    return or_zero((load.where(F.col("event") == coming).select("fixtures").scalar() - F.lit(usual)) * F.lit(slope))
+
+
+def forecast_scores(
+    history: DataFrame, picks: DataFrame, matches: DataFrame, fixtures: DataFrame | None = None
+) -> DataFrame:
     """Predict every manager's score in the gameweek after the last one on record.
 
     A good or bad week for the whole game cannot be foreseen, so the model learns only each manager's
     edge over that week's average, from the form of their latest side and their own ``mean_points``.
-    The edge is added to the game's mean score. A score of 0 means a cancelled gameweek or a stale
-    download, and counts neither as form nor as an outcome.
+    The edge is added to the game's mean score, which the schedule of ``fixtures`` raises for a double
+    gameweek and lowers for a blank one. A score of 0 means a cancelled gameweek or a stale download,
+    and counts neither as form nor as an outcome.
     """
     weeks, features = materialize(_manager_weeks(history, picks, matches)), [*SIDE_FEATURES, "mean_points"]
     centred = [*features, "next_points"]
@@ -70,9 +81,12 @@ def forecast_scores(history: DataFrame, picks: DataFrame, matches: DataFrame) ->
         {f"{name}_edge": or_zero(F.col(name) - F.col("par")[name]) for name in centred}
     )
     edge = fit_amount(edges.dropna(subset="next_points"), [f"{name}_edge" for name in features], "next_points_edge")
+    coming, level = highest(weeks, "event") + 1, or_zero(weeks.agg(F.avg("points")).scalar())
+    if fixtures is not None:
+        level += _schedule_effect(weeks, fixtures, coming)
     return edges.where("is_latest").select(
         *MANAGER,
-        (highest(weeks, "event") + 1).alias("event"),
+        coming.alias("event"),
         or_zero("mean_points").alias("mean_points"),
-        (or_zero(weeks.agg(F.avg("points")).scalar()) + edge).alias("predicted_points"),
+        (level + edge).alias("predicted_points"),
     )

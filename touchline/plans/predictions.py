@@ -36,9 +36,10 @@ def player_points_forecast(spark: SparkSession, source: str) -> DataFrame:
 
 
 def gameweek_score_forecast(spark: SparkSession, source: str) -> DataFrame:
-    """Forecast every manager's next gameweek score from their side and their past results."""
+    """Forecast every manager's next gameweek score from their side, their past results and any fixture list."""
     tables = Tables(spark, source)
-    return forecasts.forecast_scores(tables.manager_history, tables.manager_picks, tables.player_history)
+    fixtures = tables.fixture_list if tables.path("fixture_list").exists() else None
+    return forecasts.forecast_scores(tables.manager_history, tables.manager_picks, tables.player_history, fixtures)
 
 
 def free_agent_recommendations(spark: SparkSession, source: str, gameweek: int | None = None) -> DataFrame:
