@@ -41,7 +41,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def fit_partitions_to_machine(spark: SparkSession) -> None:
