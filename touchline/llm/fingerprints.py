@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from touchline.llm.buffers import as_binary, factorize, split_words
-from touchline.llm.frames import map_texts
+from touchline.llm.buffers import as_binary, as_lists, factorize, runs, sizes_of, split_words
+from touchline.llm.frames import utf8
 
 SAMPLES = 128
 
@@ -53,7 +53,7 @@ def draw_bids(terms: np.ndarray, weights: np.ndarray, group: int) -> np.ndarray:
     return bids.view("<u8")[..., 0]
 
 
-def _signatures(texts: pa.Array, samples: int) -> pa.Array:
+def _sign(texts: pa.Array, samples: int) -> pa.Array:
     words, word_offsets = split_words(texts)
     word_ids, distinct = factorize(words)
     hashes = np.fromiter(map(xxh64_intdigest, distinct.to_numpy(zero_copy_only=False)), np.uint64)
@@ -78,12 +78,24 @@ def _signatures(texts: pa.Array, samples: int) -> pa.Array:
     return as_binary(marks.astype(_SAMPLE_TYPE).ravel(), np.arange(len(texts) + 1) * samples)
 
 
+def signatures(*texts: Column | str, samples: int = SAMPLES) -> Column:
+    """An array of the signatures of a row's texts. Texts that share words share the work of drawing for them."""
+
+    def sign(*columns: pa.Array) -> pa.Array:
+        width, rows = len(columns), len(columns[0])
+        by_row = pa.concat_arrays(columns).take(np.arange(width * rows).reshape(width, rows).T.ravel())
+        signed = pa.concat_arrays([_sign(by_row[run], samples) for run in runs(sizes_of(by_row), _PORTION_BYTES)])
+        return as_lists(signed, np.arange(rows + 1) * width)
+
+    return F.arrow_udf(sign, "array<binary>")(*map(utf8, texts))
+
+
 def signature(text: Column | str = "text", samples: int = SAMPLES) -> Column:
     """A binary value of 16 bits per sample. Words lie between ASCII white space, with A to Z lower-cased.
 
     Equal bags of words have equal signatures; so have all texts that are null or without words.
     """
-    return map_texts(lambda texts: _signatures(texts, samples), text, "binary", _PORTION_BYTES)
+    return signatures(text, samples=samples)[0]
 
 
 def similarity(left: Column | str, right: Column | str) -> Column:
