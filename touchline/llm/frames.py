@@ -99,7 +99,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int) -> DataF
     ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1 and labels without a document are ignored.
     Copies of a text count once, and where the labels of an id or a text disagree, 1 wins.
     """
-    usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
+    usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").try_cast("double").isin(0, 1))
     per_id = usable.groupBy("doc_id").agg(F.max(F.col("label").cast("int")).alias("label"))
     chosen = texts_of(documents).join(F.broadcast(bounded_sample(per_id, "doc_id", rows)), "doc_id")
     one_text_per_id = chosen.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
