@@ -6,7 +6,6 @@ import pytest
 
 from tests.llm.corpus import with_clashes
 from tests.support.compare import rows_of
-from touchline.llm import neighbours
 from touchline.llm.kmeans_tree import KMeansTree
 from touchline.llm.neighbours import build_index, calibrate, nearest_neighbours, search
 
@@ -54,13 +53,12 @@ def test_calibrated_visits_reach_the_recall_on_all_queries_and_skip_most_leaves(
     assert len(found) == len(truth) and len(truth.intersection(found)) >= 0.92 * len(truth)
 
 
-def test_copies_are_split_over_tiles_and_tie_by_id(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "_HELD_CANDIDATES", 200)
+def test_copies_are_split_over_cells_and_tie_by_id(spark):
     vectors = clustered(300)
     vectors[::3] = vectors[0] * 3
     frame = table(spark, enumerate(vectors))
-    index = build_index(frame, leaf_rows=20, tile_rows=16)
-    assert index.tiles.selectExpr("max(size(members))").first()[0] < 32
+    index = build_index(frame, leaf_rows=20, cell_rows=16)
+    assert index.vectors.groupBy("cell").count().selectExpr("max(count)").first()[0] < 32
     found = search(index, frame.where("vec_id % 20 = 0"), visits=10**6, k=5)
     assert rows_of(found) == brute_force(vectors, range(0, 300, 20), 5)
 

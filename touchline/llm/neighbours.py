@@ -7,16 +7,19 @@ that share an id are separate candidates, but make one query, that of the greate
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.buffers import as_lists, offsets_of
-from touchline.llm.frames import bounded_sample, share
+from touchline.llm.buffers import offsets_of
+from touchline.llm.frames import bounded_sample, share, shuffle_partitions
 from touchline.llm.kmeans_tree import KMeansTree
+from touchline.operators.dedupe import top_per_group
+from touchline.operators.reshape import stack
 from touchline.runtime import materialize
 
 NEIGHBOURS = 20
@@ -25,26 +28,28 @@ SAMPLE_VECTORS = 50_000
 CALIBRATION_QUERIES = 256
 BRANCHING = 32
 LEAF_ROWS = 128
-TILE_ROWS = 1024
+CELL_ROWS = 8192
 
 _LEAST_SAMPLE_PER_LEAF = 4
 _WIDENING = 1.1
-_QUERIES_AT_ONCE = 1024
+_QUERIES_AT_ONCE = 256
 _PAIRS_AT_ONCE = 4096
-_HELD_CANDIDATES = 1_000_000
-_MERGE_GROUPS = 64
-_CANDIDATE = np.dtype([("query_id", "i8"), ("loss", "f8"), ("vec_id", "i8"), ("leaf", "i8")])
-_LISTS = "query_id long, best array<struct<loss: double, vec_id: long, leaf: long>>"
+_TRIPS = "vec_id long, embedding array<double>, cell long, leaves array<long>"
+_FOUND = "query_id long, vec_id long, score double, leaf long"
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The tree, how many vectors and tiles each of its nodes holds, and the stored tiles themselves."""
+    """The tree, how many vectors each of its nodes holds, and the stored vectors with their ``leaf`` and ``cell``.
+
+    Leaves lie end to end, siblings together, and are cut into cells of about ``cell_rows`` vectors. So a cell holds
+    several small leaves, or a part of one that many copies have made large.
+    """
 
     tree: KMeansTree
     rows: np.ndarray
-    parts: np.ndarray
-    tiles: DataFrame
+    cell_rows: int
+    vectors: DataFrame
 
 
 def _usable(vectors: DataFrame, dimensions: int | None = None) -> DataFrame:
@@ -55,7 +60,8 @@ def _usable(vectors: DataFrame, dimensions: int | None = None) -> DataFrame:
 
 
 def _queries(queries: DataFrame, index: VectorIndex) -> DataFrame:
-    return _usable(queries, index.tree.centres.shape[1]).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    answerable = _usable(queries, index.tree.centres.shape[1]).where(F.lit(bool(index.rows.any())))
+    return answerable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
 
 def _matrix(embeddings: pa.Array) -> np.ndarray:
@@ -67,12 +73,11 @@ def build_index(
     sample_vectors: int = SAMPLE_VECTORS,
     branching: int = BRANCHING,
     leaf_rows: int = LEAF_ROWS,
-    tile_rows: int = TILE_ROWS,
+    cell_rows: int = CELL_ROWS,
 ) -> VectorIndex:
-    """Fit the tree on at most ``sample_vectors`` vectors, and store every vector in a tile of its leaf.
+    """Fit the tree on at most ``sample_vectors`` vectors, and store every vector under its leaf.
 
-    Leaves aim at ``leaf_rows`` vectors as far as the sample can tell them apart. A leaf with more than ``tile_rows``,
-    such as one of many copies, is dealt over several tiles.
+    Leaves aim at ``leaf_rows`` vectors, as far as the sample can tell them apart.
     """
     lengths = _usable(vectors).groupBy(F.size("embedding").alias("size")).count()
     dimensions, total = lengths.orderBy(F.desc("count"), "size").first() or (1, 0)
@@ -86,69 +91,72 @@ def build_index(
         return pa.array(shared.value.leaves_of(_matrix(embeddings)))
 
     placed = materialize(rows.withColumn("leaf", F.arrow_udf(leaf_of, "long")("embedding")))
-    sizes = placed.groupBy("leaf").agg(F.count("*").alias("rows"), F.ceil(F.count("*") / tile_rows).alias("parts"))
-    listed, per_node = sizes.toArrow(), np.zeros((2, len(tree.children)), np.int64)
-    per_node[:, listed["leaf"].to_numpy()] = listed["rows"].to_numpy(), listed["parts"].to_numpy()
-    part = F.pmod(F.xxhash64("vec_id", "embedding"), "parts").alias("part")
-    grouped = placed.join(F.broadcast(sizes), "leaf").groupBy("leaf", part)
-    tiles = grouped.agg(F.collect_list(F.struct("vec_id", "embedding")).alias("members"))
-    return VectorIndex(tree, *per_node, materialize(tiles))
+    sizes, per_node = placed.groupBy("leaf").count().toArrow(), np.zeros(len(tree.children), np.int64)
+    per_node[sizes["leaf"].to_numpy()] = sizes["count"].to_numpy()
+    spans = pa.table({"leaf": np.arange(len(per_node)), "first": offsets_of(per_node)[:-1], "rows": per_node})
+    place = F.col("first") + F.pmod(F.xxhash64("vec_id", F.monotonically_increasing_id()), "rows")
+    spanned = placed.join(F.broadcast(vectors.sparkSession.createDataFrame(spans)), "leaf")
+    in_cells = spanned.select("vec_id", "embedding", "leaf", F.floor(place / cell_rows).alias("cell"))
+    return VectorIndex(tree, per_node, cell_rows, in_cells)
 
 
-def _best(candidates: np.ndarray, k: int) -> np.ndarray:
-    """Each query's ``k`` best candidates, by query and then best first."""
-    ordered = candidates[np.lexsort([candidates[name] for name in ("vec_id", "loss", "query_id")])]
-    place = np.arange(len(ordered)) - np.searchsorted(ordered["query_id"], ordered["query_id"])
-    return ordered[place < k]
+def _runs_of(values: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each run of equal, non-negative values, with that value."""
+    bounds = np.flatnonzero(np.diff(values, prepend=-1, append=-1)).tolist()
+    return ((values[first], slice(first, end)) for first, end in pairwise(bounds))
 
 
-def _search_tile(visitors: pa.StructArray, members: pa.StructArray, leaf: int, k: int) -> np.ndarray:
-    """The ``k`` best of a tile for each visiting query.
+def _best(visitors: pa.RecordBatch, members: pa.RecordBatch, rough: np.ndarray, k: int) -> pa.RecordBatch:
+    """Each visiting query's ``k`` best members, given ``rough`` scores that are minus infinity where it did not look.
 
-    A matrix product finds all that could be among them. Those are multiplied again one by one, so that a score does
-    not depend on the tile and equal vectors tie exactly.
+    All that could be among the best are multiplied again one by one, so that a score does not depend on how the
+    matrices were cut, and equal vectors tie exactly.
     """
-    query_ids, vec_ids = (side.field("vec_id").to_numpy() for side in (visitors, members))
-    queries, vectors = (_matrix(side.field("embedding")) for side in (visitors, members))
-    is_other = query_ids[:, None] != vec_ids
-    rough, last = np.where(is_other, queries @ vectors.T, -np.inf), -min(k, len(vectors))
-    rounding = 1e-12 * np.abs(queries).sum(axis=1) * np.abs(vectors).max()
-    rows, columns = np.nonzero(is_other & (rough >= (np.partition(rough, last, axis=1)[:, last] - rounding)[:, None]))
-    found = np.empty(len(rows), _CANDIDATE)
-    found["query_id"], found["vec_id"], found["leaf"] = query_ids[rows], vec_ids[columns], leaf
+    query_ids, vec_ids = (side["vec_id"].to_numpy() for side in (visitors, members))
+    queries, vectors = (_matrix(side["embedding"]) for side in (visitors, members))
+    rough[query_ids[:, None] == vec_ids] = -np.inf
+    rounding, last = 1e-12 * np.abs(queries).sum(axis=1) * np.abs(vectors).max(), -min(k, len(vectors))
+    lowest = np.maximum(np.partition(rough, last, axis=1)[:, last] - rounding, np.finfo(float).min)
+    rows, columns = np.divmod(np.flatnonzero(rough >= lowest[:, None]), len(vectors))
+    scores = np.zeros(len(rows))
     for first in range(0, len(rows), _PAIRS_AT_ONCE):
         pairs = slice(first, first + _PAIRS_AT_ONCE)
-        found["loss"][pairs] = -(queries[rows[pairs]] * vectors[columns[pairs]]).sum(axis=1)
-    return found
-
-
-def _search_tiles(meetings: Iterator[tuple], k: int) -> Iterator[pa.RecordBatch]:
-    """Search ``(visitors, members, leaf)`` one after another, merging each query's finds in bounded memory."""
-
-    def as_batch(found: np.ndarray) -> pa.RecordBatch:
-        query_ids, counts = np.unique(found["query_id"], return_counts=True)
-        items = pa.StructArray.from_arrays([found[name] for name in _CANDIDATE.names[1:]], _CANDIDATE.names[1:])
-        return pa.record_batch({"query_id": query_ids, "best": as_lists(items, offsets_of(counts))})
-
-    held, size = [], 0
-    for meeting in meetings:
-        held.append(_search_tile(*meeting, k))
-        size += len(held[-1])
-        if size > _HELD_CANDIDATES:
-            yield as_batch(_best(np.concatenate(held), k))
-            held, size = [], 0
-    if size:
-        yield as_batch(_best(np.concatenate(held), k))
-
-
-def _ranked(lists: DataFrame, k: int) -> DataFrame:
-    """Merge the tasks' lists in two steps, so that no query gathers one from every task at once."""
-    merged: Column = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best")
-    group = F.pmod(F.xxhash64("best"), F.lit(_MERGE_GROUPS))
-    best = lists.groupBy("query_id", group).agg(merged).groupBy("query_id").agg(merged)
-    found = best.select("query_id", F.posexplode("best"))
-    score = (0.0 - F.col("col.loss")).alias("score")
-    return found.select("query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", score, "col.leaf")
+        scores[pairs] += (queries[rows[pairs]] * vectors[columns[pairs]]).sum(axis=1)
+    kept = np.lexsort([vec_ids[columns], -scores, rows])[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+    found = {"vec_id": vec_ids[columns[kept]], "score": scores[kept], "leaf": members["leaf"].take(columns[kept])}
+    return pa.record_batch({"query_id": query_ids[rows[kept]], **found})
+
+
+def _search_cell(visitors: pa.RecordBatch, members: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """Multiply each leaf of a cell with just the queries that visit it."""
+    queries, vectors = (_matrix(side["embedding"]) for side in (visitors, members))
+    visited, visitor = visitors["leaves"].flatten().to_numpy(), visitors["leaves"].value_parent_indices().to_numpy()
+    rough = np.full((len(queries), len(vectors)), -np.inf)
+    for leaf, columns in _runs_of(members["leaf"].to_numpy()):
+        rows = visitor[visited == leaf]
+        rough[rows, columns] = queries[rows] @ vectors[columns].T
+    return _best(visitors, members, rough, k)
+
+
+def _search_cells(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Rows come by cell, its vectors first. Those are held, and any number of queries streams past them."""
+    parts = (
+        (kind, batch[run])
+        for batch in batches
+        for kind, run in _runs_of(2 * batch["cell"].to_numpy() + np.asarray(batch["leaf"].is_null()))
+    )
+    for _, of_cell in groupby(parts, lambda part: part[0] // 2):
+        members = []
+        for kind, rows in of_cell:
+            if kind % 2 == 0:
+                members = [pa.concat_batches([*members, rows])]
+            elif members:
+                for first in range(0, rows.num_rows, _QUERIES_AT_ONCE):
+                    yield _search_cell(rows.slice(first, _QUERIES_AT_ONCE), *members, k)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    return top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
 
 
 def calibrate(
@@ -166,13 +174,14 @@ def calibrate(
     probes = bounded_sample(_queries(queries, index), "vec_id", calibration_queries).toArrow()
     if not probes.num_rows:
         return 1, 1.0
-    shared = share(queries.sparkSession, probes.to_struct_array().combine_chunks())
+    shared = share(queries.sparkSession, probes.combine_chunks().to_batches(_QUERIES_AT_ONCE))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tiles = (tile for batch in batches for tile in zip(batch["members"], batch["leaf"].to_pylist()))
-        return _search_tiles(((shared.value, members.values, leaf) for members, leaf in tiles), k)
+        for members in batches:
+            for visitors in shared.value:
+                yield _best(visitors, members, _matrix(visitors["embedding"]) @ _matrix(members["embedding"]).T, k)
 
-    truth = _ranked(index.tiles.mapInArrow(scan, _LISTS), k).groupBy("query_id").agg(F.collect_list("leaf"))
+    truth = _ranked(index.vectors.mapInArrow(scan, _FOUND), k).groupBy("query_id").agg(F.collect_list("leaf"))
     vector_of, needed = dict(zip(probes["vec_id"].to_pylist(), _matrix(probes["embedding"].combine_chunks()))), []
     for query_id, leaves in truth.collect():
         order = (leaf for leaf in index.tree.best_bins_first(vector_of[query_id]) if index.rows[leaf])
@@ -190,35 +199,34 @@ def search(index: VectorIndex, queries: DataFrame, visits: int, k: int = NEIGHBO
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the best found in each query's first leaves.
 
     A query visits more than ``visits`` leaves if those cannot hold ``k`` answers. Ties go to the smaller ``vec_id``.
-    Queries travel to the tiles in blocks; the indexed vectors are never repeated.
+    A query travels once to each cell that holds any of its leaves; the indexed vectors are never repeated.
     """
-    shared = share(queries.sparkSession, (index.tree, index.rows.tolist(), index.parts))
+    spark, cell_rows = queries.sparkSession, index.cell_rows
+    shared = share(spark, (index.tree, index.rows.tolist(), offsets_of(index.rows).tolist()))
+
+    def leaves_by_cell(query: np.ndarray) -> dict[int, list[int]]:
+        (tree, rows, firsts), wanted, seen = shared.value, {}, 0
+        for visit, leaf in enumerate(filter(rows.__getitem__, tree.best_bins_first(query)), 1):
+            for cell in range(firsts[leaf] // cell_rows, (firsts[leaf + 1] - 1) // cell_rows + 1):
+                wanted.setdefault(cell, []).append(leaf)
+            seen += rows[leaf]
+            if visit >= visits and seen > k:
+                break
+        return wanted
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, rows, parts = shared.value
         for batch in batches:
             for first in range(0, batch.num_rows, _QUERIES_AT_ONCE):
-                block, visitors_of = batch.slice(first, _QUERIES_AT_ONCE).to_struct_array(), {}
-                for number, query in enumerate(_matrix(block.field("embedding"))):
-                    seen = 0
-                    for visit, leaf in enumerate(filter(rows.__getitem__, tree.best_bins_first(query)), 1):
-                        visitors_of.setdefault(leaf, []).append(number)
-                        seen += rows[leaf]
-                        if visit >= visits and seen > k:
-                            break
-                for leaf, numbers in visitors_of.items():
-                    visitors = as_lists(block.take(numbers), np.array([0, len(numbers)]))
-                    yield pa.record_batch({"leaf": [leaf], "parts": [parts[leaf]], "visitors": visitors})
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = (pair for batch in batches for pair in zip(*batch.columns))
-        return _search_tiles(((visitors.values, members.values, leaf.as_py()) for visitors, members, leaf in pairs), k)
-
-    columns = "leaf long, parts long, visitors array<struct<vec_id: long, embedding: array<double>>>"
-    routed = _queries(queries, index).mapInArrow(route, columns)
-    visiting = routed.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    meetings = visiting.join(index.tiles, ["leaf", "part"]).select("visitors", "members", "leaf")
-    return _ranked(meetings.mapInArrow(meet, _LISTS), k).drop("leaf")
+                some = batch.slice(first, _QUERIES_AT_ONCE)
+                wanted = enumerate(map(leaves_by_cell, _matrix(some["embedding"])))
+                rows, cells, leaves = zip(*((row, *trip) for row, trips in wanted for trip in trips.items()))
+                yield some.take(list(rows)).append_column("cell", cells).append_column("leaves", leaves)
+
+    trips = _queries(queries, index).mapInArrow(route, _TRIPS)
+    dealt = stack([index.vectors, trips]).repartition(shuffle_partitions(spark), "cell")
+    ordered = dealt.sortWithinPartitions("cell", F.asc_nulls_last("leaf"))
+    found = ordered.mapInArrow(lambda batches: _search_cells(batches, k), _FOUND)
+    return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_neighbours(
