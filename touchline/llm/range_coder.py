@@ -219,7 +219,6 @@ def encode_block(ids: np.ndarray) -> Block:
     return Block(len(ids), alphabet, zlib.crc32(ids), *encoder.finish())
 
 
-@np.errstate(divide="ignore")
 def decode_block(block: Block) -> np.ndarray:
     """The ids of a block. Raises ``CorruptDataError`` if they do not match its checksum."""
     decoder, lanes = _Decoder(block), len(block.lane_words)
