@@ -1,11 +1,17 @@
 """Connected components of a graph given as links, inside one task and across the cluster."""
 
+from collections.abc import Iterator
+from math import ceil
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.runtime import materialize
 
+LINKS_PER_TASK = 500_000
+
 
 def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect the same nodes as the given ones do, one from each node to the smallest that it reaches."""
@@ -26,21 +32,26 @@ def _renamed(frame: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_parent", column)).select(*frame.columns)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if held := list(batches):
+        links = pa.concat_batches(held)
+        yield pa.record_batch(dict(zip("ab", spanning_links(links["a"].to_numpy(), links["b"].to_numpy()))))
+
+
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``node`` and ``root``, the smallest node that it reaches over the links ``a``-``b``. Roots get no row.
 
-    In each pass every node points to its smallest neighbour, pointers are doubled until they end, and the trees so
-    found become single nodes. Both loops take logarithmically many steps. A node with very many links meets only
-    partial minima and joins that Spark can split.
+    In each pass, links are dealt evenly over tasks, which flatten theirs into stars. Every node then points to its
+    smallest neighbour, pointers are doubled until they end, and the trees so found become single nodes. Both loops
+    take logarithmically many steps. A node with very many links meets only partial minima and joins that Spark splits.
     """
-    links = materialize(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
+    links = materialize(links.where("a != b"))
     roots = links.limit(0).toDF("node", "root")
-    while not links.isEmpty():
-        nearest = links.groupBy("a").agg(F.min("b").alias("b"))
-        parents = materialize(_renamed(nearest, "b", nearest))
-        while not parents.join(parents.select(F.col("a").alias("b")), "b", "left_semi").isEmpty():
+    while count := links.count():
+        stars = materialize(links.repartition(ceil(count / links_per_task)).mapInArrow(_as_stars, "a long, b long"))
+        parents = materialize(stars.groupBy("a").agg(F.min("b").alias("b")))
+        while parents.join(parents.select(F.col("a").alias("b")), "b", "left_semi").count():
             parents = materialize(_renamed(parents, "b", parents))
         roots = _renamed(roots, "root", parents).union(parents)
-        merged = _renamed(_renamed(links, "a", parents), "b", parents).where("a != b")
-        links = materialize(merged.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+        links = materialize(_renamed(_renamed(stars, "a", parents), "b", parents).where("a != b"))
     return roots
