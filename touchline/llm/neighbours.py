@@ -77,7 +77,8 @@ def build_index(
 ) -> VectorIndex:
     """Fit the tree on at most ``sample_vectors`` vectors, and store every vector under its leaf.
 
-    Leaves aim at ``leaf_rows`` vectors, as far as the sample can tell them apart.
+    Leaves aim at ``leaf_rows`` vectors, as far as the sample can tell them apart. Cells are equal, and hold about
+    ``cell_rows`` at most.
     """
     lengths = _usable(vectors).groupBy(F.size("embedding").alias("size")).count()
     dimensions, total = lengths.orderBy(F.desc("count"), "size").first() or (1, 0)
@@ -96,6 +97,7 @@ def build_index(
     spans = pa.table({"leaf": np.arange(len(per_node)), "first": offsets_of(per_node)[:-1], "rows": per_node})
     place = F.col("first") + F.pmod(F.xxhash64("vec_id", F.monotonically_increasing_id()), "rows")
     spanned = placed.join(F.broadcast(vectors.sparkSession.createDataFrame(spans)), "leaf")
+    cell_rows = ceil(total / ceil(total / cell_rows)) if total else 1
     in_cells = spanned.select("vec_id", "embedding", "leaf", F.floor(place / cell_rows).alias("cell"))
     return VectorIndex(tree, per_node, cell_rows, in_cells)
 
