@@ -112,7 +112,7 @@ def _lay_out(block: list[pa.RecordBatch], split: Callable[[str], list[str]], cut
 def _list_words(batches: Iterator[pa.RecordBatch], folder: str, pattern: str, size: int) -> Iterator[pa.RecordBatch]:
     """Each block's words by slot. The empty word closes the list, so even a block without words has a row."""
     split = regex.compile(pattern).findall
-    cut = respects_cuts(lambda texts: list(map(split, texts)))
+    cut = respects_cuts(split)
     for block in _blocks(batches, size):
         words, layout = _lay_out(block, split, cut)
         words, number = pa.concat_arrays([words, pa.array([""])]), xxh64_intdigest(layout)

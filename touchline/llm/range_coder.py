@@ -17,7 +17,8 @@ from touchline.llm.buffers import offsets_of, sum_by_row
 from touchline.llm.files import CorruptDataError
 
 BLOCK_TOKENS = 2**22
-MAX_ALPHABET = 2**22
+ID_BITS = 21
+MAX_ALPHABET = 2**ID_BITS
 
 _GROWTH = 4
 _STEPS_AT_ONCE = 8
@@ -26,7 +27,6 @@ _WORD = 2**32
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 # The columns of a mixture's table.
 _LOW, _HIGH, _CONTEXT, _ID, _BASE, _TOTAL, _MARK, _BOOST = range(8)
-_ALL = slice(None)
 
 
 class Block(NamedTuple):
@@ -39,38 +39,45 @@ class Block(NamedTuple):
     words: np.ndarray
 
 
-def _pairs(steps: np.ndarray) -> np.ndarray:
-    """Each value and the next in its lane as one 64-bit key."""
-    keys = np.left_shift(steps[:-1], 32, dtype=np.int64)
-    keys |= steps[1:]
+def _keys(steps: np.ndarray, length: int) -> np.ndarray:
+    """Each run of ``length`` ids in a lane as one number."""
+    keys = steps[: 1 - length].astype(np.int64)
+    for later in range(1, length):
+        keys <<= ID_BITS
+        keys |= steps[later : later + len(keys)]
     return keys
 
 
-def _count_pairs(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys = _pairs(steps).ravel()
-    keys.sort()
-    firsts = np.flatnonzero(np.concatenate([keys[:1] >= 0, keys[1:] != keys[:-1]]))
-    return keys[firsts], np.diff(firsts, append=len(keys))
+def _split(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys without their last id, and that id."""
+    return keys >> ID_BITS, keys & MAX_ALPHABET - 1
 
 
-class _PairIndex:
-    """Finds keys in a sorted array: the frequent ones through a hash table, the few others by bisection."""
+def _run_starts(ordered: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.concatenate([ordered[:1] >= 0, ordered[1:] != ordered[:-1]]))
+
+
+class _KeyIndex:
+    """A hash table of distinct keys, where the more frequent of two keys gets the slot and the other overflows."""
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray):
         self.keys, self.shift = np.append(keys, 2**62), 62 - len(keys).bit_length()
-        self.guesses, rare_first = np.zeros(2 ** (64 - self.shift), np.int32), np.argsort(counts)
-        self.guesses[self._slots(keys[rare_first])] = rare_first
+        self.places, rare_first = np.full(2 ** (64 - self.shift), -1, np.int32), np.argsort(counts)
+        self.places[self._slots(keys[rare_first])] = rare_first
+        self.overflows = np.bincount(self._slots(keys), minlength=len(self.places)) > 1
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         return (keys.view(np.uint64) * _GOLDEN_RATIO >> self.shift).view(np.int64)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        """Each key's place, or -1."""
-        places = self.guesses.take(self._slots(keys)).astype(np.int64)
+        """Each key's place among the sorted keys, or -1."""
+        slots = self._slots(keys)
+        places = self.places.take(slots)
         missed = np.flatnonzero(self.keys.take(places) != keys)
-        wanted = keys.take(missed)
-        nearest = np.searchsorted(self.keys, wanted)
-        places.put(missed, np.where(self.keys.take(nearest) == wanted, nearest, -1))
+        places.put(missed, -1)
+        doubtful = missed[self.overflows.take(slots.take(missed))]
+        nearest = np.searchsorted(self.keys, keys.take(doubtful))
+        places.put(doubtful, np.where(self.keys.take(nearest) == keys.take(doubtful), nearest, -1))
         return places
 
 
@@ -78,7 +85,7 @@ class _Mixture:
     """Predictions of orders 0, 1 and 2, estimated from ``history`` (steps by lanes) and mixed into one table.
 
     The ids that have followed an id share its range, by their order-1 counts less a discount that is handed out by
-    order 0. What is left of the discount is an escape, after which order 0 codes the id alone. Order 2 widens the
+    order 0. What is left of the discount is an escape for other ids, which order 0 codes alone. Order 2 widens the
     interval of the id that most often followed the last two, by as much as the lower orders underrate it.
 
     Row i of ``table`` is the escape after id i, and the later rows are the pairs of ids that have been seen. A row
@@ -86,9 +93,13 @@ class _Mixture:
     """
 
     def __init__(self, history: np.ndarray, alphabet: int):
-        self.alphabet = alphabet
-        pairs, counts = _count_pairs(history)
-        self.pairs, (firsts, seconds) = _PairIndex(pairs, counts), (pairs >> 32, pairs & _WORD - 1)
+        triples = _keys(history, 3).ravel()
+        triples.sort()
+        runs = _run_starts(triples)
+        triples, repeats = triples[runs], np.diff(runs, append=len(triples))
+        by_pair = _run_starts(triples >> ID_BITS)
+        self.pairs, counts = triples[by_pair] >> ID_BITS, np.add.reduceat(repeats, by_pair)
+        self.alphabet, self.counts, (firsts, seconds) = alphabet, counts, _split(self.pairs)
         singles = np.ones(alphabet, np.int64)
         np.add.at(singles, seconds, 4 * counts)
         self.order0 = offsets_of(singles)
@@ -103,24 +114,23 @@ class _Mixture:
         contexts, last_ids = (np.concatenate([np.arange(alphabet), ids]) for ids in (firsts, seconds))
         lows = starts - bases[contexts]
 
+        hits, favourites = _split(np.maximum.reduceat(repeats << ID_BITS | _split(triples)[1], by_pair))
+        sure = np.flatnonzero(hits > 1)
+        expected = alphabet + np.searchsorted(self.pairs[:-1], seconds[sure] << ID_BITS | favourites[sure])
+        excess = (hits[sure] - 1) * totals[seconds[sure]] - (counts[sure] + 1) * widths[expected]
         marks, boosts = np.zeros((2, len(widths)), np.int64)
-        states, seen, favourites, hits = self._favourites(history)
-        excess = (hits - 1) * totals[contexts[favourites]] - (seen + 1) * widths[favourites]
-        marks[states], boosts[states] = lows[favourites], np.clip(excess // (seen - hits + 3), 0, _MAX_BOOST)
+        marks[alphabet + sure] = lows[expected]
+        boosts[alphabet + sure] = np.clip(excess // (counts[sure] - hits[sure] + 3), 0, _MAX_BOOST)
         columns = lows, lows + widths, contexts, last_ids, bases[last_ids], totals[last_ids] + boosts, marks, boosts
-        self.table = np.stack(columns, axis=1, dtype=np.int32)
-
-    def _favourites(self, history: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each pair's row, how often an id followed it, the row that did so most often, and how often that was."""
-        triples, counts = _count_pairs(np.fromiter(self.pair_rows(history), (np.int32, history.shape[1:])))
-        first = np.flatnonzero(np.diff(triples >> 32, prepend=-1))
-        best = np.maximum.reduceat(counts << 32 | triples & _WORD - 1, first)
-        return triples[first] >> 32, np.add.reduceat(counts, first), best & _WORD - 1, best >> 32
+        self.table = np.array(columns, np.int32).T.copy()
 
-    def pair_rows(self, steps: np.ndarray) -> Iterator[np.ndarray]:
-        """Step by step, the row of each id together with the one before; below ``alphabet`` for a pair never seen."""
-        for first in range(0, len(steps) - 1, _STEPS_AT_ONCE):
-            yield from self.pairs.find(_pairs(steps[first : first + _STEPS_AT_ONCE + 1])) + self.alphabet
+    def pair_rows(self, steps: np.ndarray) -> np.ndarray:
+        """The row of each id together with the one before it; below ``alphabet`` for a pair that was never seen."""
+        index, rows = _KeyIndex(self.pairs, self.counts), np.empty(steps[1:].shape, np.int32)
+        for first in range(0, len(rows), _STEPS_AT_ONCE):
+            pairs = _keys(steps[first : first + _STEPS_AT_ONCE + 1], 2)
+            rows[first : first + _STEPS_AT_ONCE] = index.find(pairs) + self.alphabet
+        return rows
 
     def read(self, rows: np.ndarray) -> np.ndarray:
         return self.table.take(rows, axis=0)
@@ -133,18 +143,19 @@ def _widened(rows: np.ndarray, marks: np.ndarray, boosts: np.ndarray) -> np.ndar
 
 
 class _Encoder:
-    """One range coder per lane. Carries pile up above the 32-bit digits, and are settled at the end."""
+    """One range coder per lane. A carry is noted beside the word that it leaves, and settled at the end."""
 
     def __init__(self, lanes: int):
         self.spans = np.full(lanes, 2**64 - 1, np.uint64)
         self.lows, self.carries = np.zeros(lanes, np.uint64), np.zeros(lanes, bool)
         self.emitted: list[tuple[np.ndarray, ...]] = []
 
-    def put(self, bounds: np.ndarray, totals: np.ndarray, lanes: np.ndarray | slice = _ALL) -> None:
-        low, high = bounds.astype(np.uint64) * (self.spans[lanes] // totals.astype(np.uint64))
-        self.spans[lanes] = high - low
-        self.lows[lanes] += low
-        self.carries[lanes] |= self.lows[lanes] < low
+    def put(self, bounds: np.ndarray, totals: np.ndarray) -> None:
+        """Narrow each lane's range to an interval of its total."""
+        low, high = bounds.astype(np.uint64) * (self.spans // totals.astype(np.uint64))
+        self.spans = high - low
+        self.lows += low
+        self.carries |= self.lows < low
         self._shift(np.flatnonzero(self.spans < _WORD))
 
     def _shift(self, lanes: np.ndarray) -> None:
@@ -171,32 +182,72 @@ class _Decoder:
         self.codes = self.words[self.cursors - 2].astype(np.uint64) << 32 | self.words[self.cursors - 1]
         self.spans = np.full(len(self.cursors), 2**64 - 1, np.uint64)
 
-    def points(self, totals: np.ndarray, lanes: np.ndarray | slice = _ALL) -> np.ndarray:
+    def points(self, totals: np.ndarray) -> np.ndarray:
         """Where each lane's code lies in a range of its total."""
-        self.units = self.spans[lanes] // totals.astype(np.uint64)
-        return (self.codes[lanes] // self.units).astype(np.int32)
+        self.units = self.spans // totals.astype(np.uint64)
+        return (self.codes // self.units).astype(np.int32)
 
-    def take(self, bounds: np.ndarray, lanes: np.ndarray | slice = _ALL) -> None:
+    def take(self, bounds: np.ndarray) -> None:
         """Narrow the ranges to the intervals that hold the last ``points``."""
         low, high = bounds.astype(np.uint64) * self.units
-        self.codes[lanes] -= low
-        self.spans[lanes] = high - low
+        self.codes -= low
+        self.spans = high - low
         narrow = np.flatnonzero(self.spans < _WORD)
         cursors = self.cursors.take(narrow)
         self.codes[narrow] = self.codes.take(narrow) << 32 | self.words.take(cursors, mode="clip")
         self.spans[narrow], self.cursors[narrow] = self.spans.take(narrow) << 32, cursors + 1
 
 
-def _epochs(grid: np.ndarray, alphabet: int) -> Iterator[tuple[_Mixture, int, int]]:
-    """Each model with the rows of ``grid`` that it codes. Row 0 is the context before a lane's first id."""
+def _epochs(grid: np.ndarray, alphabet: int) -> Iterator[tuple[_Mixture, np.ndarray]]:
+    """Each model with the steps that it codes, led by the step before them. Step 0 of ``grid`` is only context."""
     first = 1
     while first < len(grid):
         end = min(first * _GROWTH, len(grid))
         end = len(grid) if len(grid) - end < first else end
-        yield _Mixture(grid[:first], alphabet), first, end
+        yield _Mixture(grid[:first], alphabet), grid[first - 1 : end]
         first = end
 
 
+def _encode_epoch(encoder: _Encoder, model: _Mixture, steps: np.ndarray) -> None:
+    """Code all steps but the first. The ids that escape go ahead, dealt over all lanes, after the steps they fill."""
+    rows, lanes = model.pair_rows(steps), steps.shape[1]
+    escaped = np.flatnonzero(rows < model.alphabet)
+    novel = np.resize(steps[1:].take(escaped), (-(-len(escaped) // lanes), lanes))
+    is_first = np.arange(lanes) == 0
+    encoder.put(len(novel) * is_first + [[0], [1]], len(rows) * is_first + 1)
+    for ids in novel:
+        encoder.put(model.order0.take([ids, ids + 1]), model.order0[-1:])
+
+    rows.put(escaped, steps.take(escaped))
+    before, ends = model.read(steps[0]), np.searchsorted(escaped, lanes * np.arange(1, len(rows)))
+    for step, own, others in zip(steps[1:], rows, np.split(escaped % lanes, ends)):
+        (totals, marks, boosts), before = before.T[_TOTAL:].copy(), model.read(own)
+        encoder.put(_widened(before, marks, boosts), totals)
+        before[others] = model.read(step.take(others))
+
+
+def _decode_epoch(decoder: _Decoder, model: _Mixture, steps: np.ndarray) -> None:
+    """Fill in all steps but the first."""
+    is_first = np.arange(steps.shape[1]) == 0
+    filled = decoder.points((len(steps) - 1) * is_first + 1)
+    decoder.take(filled + [[0], [1]])
+    id_at = np.repeat(np.arange(model.alphabet, dtype=np.int32), np.diff(model.order0))
+    novel = np.zeros((filled[0] % len(steps) + 1, steps.shape[1]), np.int32)
+    for ids in novel[:-1]:
+        ids[:] = id_at.take(decoder.points(model.order0[-1:]), mode="clip")
+        decoder.take(model.order0.take([ids, ids + 1]))
+
+    now, used = model.read(steps[0]), 0
+    for step in steps[1:]:
+        bases, totals, marks, boosts = now.T[_BASE:].copy()
+        points = decoder.points(totals)
+        rows = model.row_at.take(bases + np.minimum(points, np.maximum(marks, points - boosts)), mode="clip")
+        now, escaped = model.read(rows), np.flatnonzero(rows < model.alphabet)
+        decoder.take(_widened(now, marks, boosts))
+        now[escaped] = model.read(novel.take(np.arange(used, used := used + len(escaped)), mode="clip"))
+        step[:] = now[:, _ID]
+
+
 def encode_block(ids: np.ndarray) -> Block:
     """Code 1 to ``BLOCK_TOKENS`` unsigned 32-bit ids, each below ``MAX_ALPHABET``."""
     alphabet, lanes = int(ids.max()) + 1, min(2 * isqrt(len(ids)), len(ids) // 256 + 1)
@@ -206,16 +257,8 @@ def encode_block(ids: np.ndarray) -> Block:
     grid[1:] = np.pad(ids, (0, grid[1:].size - len(ids)), mode="edge").reshape(lanes, -1).T
 
     encoder = _Encoder(lanes)
-    for model, first, end in _epochs(grid, alphabet):
-        before = model.read(grid[first - 1])
-        steps = grid[first - 1 : end]
-        for previous, step, rows in zip(steps, steps[1:], model.pair_rows(steps)):
-            escaped = np.flatnonzero(rows < alphabet)
-            rows[escaped], novel = previous.take(escaped), step.take(escaped)
-            (totals, marks, boosts), before = before.T[_TOTAL:].copy(), model.read(rows)
-            encoder.put(_widened(before, marks, boosts), totals)
-            encoder.put(model.order0.take([novel, novel + 1]), model.order0[-1:], escaped)
-            before[escaped] = model.read(novel)
+    for model, steps in _epochs(grid, alphabet):
+        _encode_epoch(encoder, model, steps)
     return Block(len(ids), alphabet, zlib.crc32(ids), *encoder.finish())
 
 
@@ -223,18 +266,8 @@ def decode_block(block: Block) -> np.ndarray:
     """The ids of a block. Raises ``CorruptDataError`` if they do not match its checksum."""
     decoder, lanes = _Decoder(block), len(block.lane_words)
     grid = np.zeros((-(-block.tokens // lanes) + 1, lanes), np.uint32)
-    for model, first, end in _epochs(grid, block.alphabet):
-        now = model.read(grid[first - 1])
-        for step in grid[first:end]:
-            bases, totals, marks, boosts = now.T[_BASE:].copy()
-            points = decoder.points(totals)
-            rows = model.row_at.take(bases + np.minimum(points, np.maximum(marks, points - boosts)), mode="clip")
-            now, escaped = model.read(rows), np.flatnonzero(rows < block.alphabet)
-            decoder.take(_widened(now, marks, boosts))
-            novel = np.searchsorted(model.order0[1:-1], decoder.points(model.order0[-1:], escaped), "right")
-            decoder.take(model.order0.take([novel, novel + 1]), escaped)
-            now[escaped] = model.read(novel)
-            step[:] = now[:, _ID]
+    for model, steps in _epochs(grid, block.alphabet):
+        _decode_epoch(decoder, model, steps)
     ids = grid[1:].T.ravel()[: block.tokens]
     if zlib.crc32(ids) != block.checksum:
         raise CorruptDataError("A block does not match its checksum.")

@@ -4,18 +4,18 @@ import os
 import re
 from array import array
 from collections.abc import Callable
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from touchline.llm.buffers import as_binary, factorize, flat
+from touchline.llm.buffers import as_binary, flat
 
 # Token ids travel between steps as binary values: little-endian unsigned 32-bit integers, end to end.
 ID_TYPE = np.dtype("<u4")
 
-MAX_REMEMBERED = 600_000
+MAX_REMEMBERED = 1_200_000
 MAX_REMEMBERED_BYTES = 48
 
 # The letters of ASCII and Latin-1.
@@ -25,7 +25,7 @@ _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3
 # Made-up text with every kind of cut, on which a tokenizer must show that it does not look across them.
 _PROBE = "It's well-known, e.g. X2:\n\n  don't \u00a0 cafe\u0301 été 12 345 <|endoftext|> a_b.\r\nOne.\nEnd\t? "
 
-Convert = Callable[[list[str]], list[list]]
+Convert = Callable[[str], list]
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -54,40 +54,46 @@ def fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def respects_cuts(convert: Convert) -> bool:
     """Whether converting the fragments of a text one by one gives the same as converting it whole."""
     pieces, _ = fragments(pa.array([_PROBE.encode()]))
-    return list(chain.from_iterable(convert(pieces.cast(pa.string()).to_pylist()))) == convert([_PROBE])[0]
+    return list(chain.from_iterable(map(convert, pieces.cast(pa.string()).to_pylist()))) == convert(_PROBE)
+
+
+class _Memory(dict):
+    """The packed ids of each fragment, converted when it is first asked for."""
+
+    def __init__(self, convert: Convert):
+        self.convert = convert
+
+    def __missing__(self, piece: bytes) -> bytes:
+        ids = array("I", self.convert(piece.decode("utf-8", "replace"))).tobytes()
+        if len(piece) <= MAX_REMEMBERED_BYTES:
+            self[piece] = ids
+        return ids
+
+    def make_room(self) -> None:
+        """Forget the newest third once full; the fragments that were met first are the common ones."""
+        for _ in range(len(self) - MAX_REMEMBERED * 2 // 3 if len(self) > MAX_REMEMBERED else 0):
+            self.popitem()
 
 
 class FragmentEncoder:
-    """Turns texts into numbers with ``convert``, which is asked only about fragments that it has not just seen.
+    """Turns texts into ids with ``convert``, which is asked only about fragments that it has not just seen.
 
     Without ``cut``, whole texts take the place of fragments.
     """
 
     def __init__(self, convert: Convert, cut: bool):
-        self.convert, self.cut = convert, cut
-        self.remembered: dict[bytes, bytes] = {}
+        self.remembered, self.cut = _Memory(convert), cut
 
-    def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """All texts' numbers end to end, each text followed by ``end_id`` if given, and each text's offsets."""
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' ids end to end, each text followed by ``end_id``, and each text's offsets."""
         pieces, first_piece = fragments(texts) if self.cut else (texts, np.arange(len(texts) + 1))
-        places, distinct = factorize(pieces)
-        numbers, offsets = flat(self._look_up(distinct.to_numpy(zero_copy_only=False)).take(places), ID_TYPE)
-        offsets = offsets[first_piece]
-        if end_id is None:
-            return numbers, offsets
-        return np.insert(numbers, offsets[1:], end_id), offsets + np.arange(len(offsets))
-
-    def _look_up(self, pieces: np.ndarray) -> pa.Array:
-        if len(self.remembered) > MAX_REMEMBERED:
-            # The fragments that were met first are the common ones, so they stay.
-            self.remembered = dict(islice(self.remembered.items(), MAX_REMEMBERED * 2 // 3))
-        found = list(map(self.remembered.get, pieces))
-        new = [place for place, numbers in enumerate(found) if numbers is None]
-        for place, numbers in zip(new, self.convert([piece.decode(errors="replace") for piece in pieces[new]])):
-            found[place] = array("I", numbers).tobytes()
-            if len(pieces[place]) <= MAX_REMEMBERED_BYTES:
-                self.remembered[pieces[place]] = found[place]
-        return pa.array(found, pa.large_binary())
+        encoded = pieces.dictionary_encode()
+        self.remembered.make_room()
+        found = list(map(self.remembered.__getitem__, encoded.dictionary.to_numpy(zero_copy_only=False)))
+        places = np.insert(encoded.indices.to_numpy(), first_piece[1:], len(found))
+        found.append(array("I", [end_id]).tobytes())
+        ids, offsets = flat(pa.array(found, pa.large_binary()).take(places), ID_TYPE)
+        return ids, offsets[first_piece + np.arange(len(first_piece))]
 
 
 def _word_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
@@ -112,17 +118,14 @@ def load_tokenizer(path: str) -> FragmentEncoder:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    spelling, plain_word = _word_spelling(tokenizer), re.compile(f" ?[{_LETTERS}]{{1,{len(_LETTERS)}}}")
+    model, spelling = tokenizer.model, _word_spelling(tokenizer)
+    plain_word = re.compile(f" ?[{_LETTERS}]{{1,{len(_LETTERS)}}}")
 
-    def convert(texts: list[str]) -> list[list[int]]:
+    def convert(text: str) -> list[int]:
+        if spelling and plain_word.fullmatch(text):
+            return [token.id for token in model.tokenize(text.translate(spelling))]
         # Pickling forgets this setting.
         tokenizer.encode_special_tokens = True
-        split_word, is_plain = tokenizer.model.tokenize, plain_word.fullmatch
-        return [
-            [token.id for token in split_word(text.translate(spelling))]
-            if spelling and is_plain(text)
-            else tokenizer.encode(text, add_special_tokens=False).ids
-            for text in texts
-        ]
+        return tokenizer.encode(text, add_special_tokens=False).ids
 
     return FragmentEncoder(convert, respects_cuts(convert))
