@@ -35,8 +35,8 @@ ODD_TEXTS = [
     "one",
     "Two Words",
     "It's 12,345.6 -- we'll  see\n\n\tthere's   MORE!!  ",
-    "ÉCOLE Straße İ café   x  　y \x1c\x1d \x85 z",
-    "漢字かな交じり文 😀👩‍👩‍👧 \x00 nul",
+    "ÉCOLE Straße İ cafe\u0301 \u00a0 x\u2003 \u3000y \x1c\x1d \x85 z",
+    "漢字かな交じり文 😀👩\u200d👩\u200d👧 \x00 nul",
     "<|endoftext|> and <|startoftext|>",
     "a" * 3000,
     "same words " * 40,

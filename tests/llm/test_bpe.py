@@ -37,7 +37,7 @@ def test_bytes_that_are_not_utf8_become_replacement_characters(spark, ranks):
     # A damaged text, made up for the test.
     damaged = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"ab \xff cd").cast("string").alias("text"))
     result = decode_documents(encode_documents(damaged, ranks), ranks.token_table(spark))
-    assert result.first().decoded.decode() == "ab � cd"
+    assert result.first().decoded.decode() == "ab \ufffd cd"
 
 
 def test_decoding_keeps_nulls_and_refuses_unknown_ids(spark, ranks):

@@ -20,7 +20,8 @@ def seed_model(spark, no_documents):
 
 
 @pytest.mark.parametrize(
-    "disguised", ["IDIOT LOSER", "1d10t l0$3r", "іdіоt 1οѕеr", "ｉｄｉｏｔ 𝐥𝐨𝐬𝐞𝐫", "id​iot, lo­ser!!", "id!ot$$$ loser"]
+    "disguised",
+    ["IDIOT LOSER", "1d10t l0$3r", "іdіоt 1οѕеr", "ｉｄｉｏｔ 𝐥𝐨𝐬𝐞𝐫", "id\u200biot, lo\u00adser!!", "id!ot$$$ loser"],
 )
 def test_disguises_fold_away(disguised):
     assert fold(disguised) == fold("idiot loser")
