@@ -55,12 +55,14 @@ def test_a_dense_group_gives_far_fewer_links_than_pairs(spark):
     assert len(links) < 10 * len(fingerprints)
 
 
-def test_components_of_long_chains_and_a_star(spark):
+@pytest.mark.parametrize("links_per_task", [25, 1000])
+def test_components_of_long_chains_and_a_star(spark, links_per_task):
     shuffled = random.Random(2).sample(range(100, 160), 60)
     links = [*zip(range(40), range(1, 41)), *zip(shuffled, shuffled[1:]), *((999, leaf) for leaf in range(500, 600))]
     frame = spark.createDataFrame(pa.table(dict(zip("ab", zip(*links, (7, 7), (1, 0))))))
     expected = smallest_reachable({node for link in links for node in link}, links)
-    assert rows_of(connected_components(frame)) == sorted(item for item in expected.items() if item[0] != item[1])
+    roots = rows_of(connected_components(frame, links_per_task))
+    assert roots == sorted(item for item in expected.items() if item[0] != item[1])
 
 
 def test_groups_of_odd_rows_and_near_copies(spark):
@@ -81,5 +83,13 @@ def test_groups_of_odd_rows_and_near_copies(spark):
     assert rows_of(kept, "doc_id", "text") == in_order({row for row in rows if row[0] == first_id(row[1])})
 
 
+def test_texts_cross_one_shuffle_when_rows_are_dropped(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    drop_near_duplicates(documents(session, ODD_ROWS[:5])).explain()
+    down_to_the_documents = capsys.readouterr().out.split("Scan")[0]
+    assert "SortMergeJoin" in down_to_the_documents and down_to_the_documents.count("Exchange") == 1
+
+
 def test_no_documents_give_no_groups(no_documents):
     assert near_duplicate_groups(no_documents).isEmpty() and drop_near_duplicates(no_documents).isEmpty()

@@ -142,5 +142,8 @@ def drop_near_duplicates(
     key = unused_name(documents, "identity")
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest")).alias(key)
     rows = documents.select(identity, simhash("text", shingle_words).alias("fingerprint"))
-    kept = _with_groups(rows, key, radius, tile_rows)[1].select(F.col("first").alias(key)).distinct()
-    return documents.select("*", identity).dropDuplicates([key]).join(kept, key, "left_semi").drop(key)
+    _, groups = _with_groups(rows, key, radius, tile_rows)
+    # As plain text the key needs no cast in the join, which then reuses the one shuffle of the documents.
+    kept = groups.select(F.col("first").cast("string").alias(key)).distinct()
+    once = documents.withColumn(key, identity.cast("string")).dropDuplicates([key])
+    return once.join(kept, key, "left_semi").drop(key)
