@@ -182,24 +182,33 @@ def _from_frequencies(counted: DataFrame, slots: Mapping[str, str], keys: Sequen
         return [name for name, listed in wanted.items() if not set(listed).isdisjoint(statistics)]
 
     measure, value, rows = F.col("_measure"), F.col("_value"), F.col("_rows")
-    per_measure = Window.partitionBy(*keys, measure)
     numbers = [F.col(slots[name]).cast("double") for name in wanting("mean", "std", "median")]
-    size, mass = F.sum(rows), F.sum(value * rows)
-    table = counted.withColumn("_value", F.coalesce(*numbers, F.lit(None).cast("double")))
-    table = with_running_count(table, [*keys, "_measure"])
+    number = F.coalesce(*numbers, F.lit(None).cast("double"))
+    pairs = [(name, kind) for name, listed in wanted.items() for kind in listed]
+    labels = {f"{slots[name]}_{kind}": (slots[name], kind) for name, kind in pairs}
+
+    # Only medians and deviations need the single values. Those of other measures are summed before any sort.
+    def weighted_sum(slot: str) -> Column:
+        return F.sum(F.when(measure.isin(wanting("sum")), F.col(slot) * rows))
+
+    begin = {"sum": weighted_sum, "max": F.max, "min": F.min, "nunique": F.count}
+    begun = [begin[kind](slot).alias(label) for label, (slot, kind) in labels.items() if kind in begin]
+    single = F.when(measure.isin(wanting("median", "std")), number).alias("_value")
+    totals = F.sum(rows).alias("_rows"), F.sum(number * rows).alias("_mass")
+    table = with_running_count(counted.groupBy(*keys, measure, single).agg(*totals, *begun), [*keys, "_measure"])
+
+    size, mass, per_measure = F.sum(rows), F.sum("_mass"), Window.partitionBy(*keys, measure)
     table = table.withColumn("_mean", F.try_divide(mass.over(per_measure), size.over(per_measure)))
-    weighted = {
-        "sum": lambda slot: sum_or_zero(F.when(measure.isin(wanting("sum")), F.col(slot) * rows)),
+    finish = {
+        "sum": sum_or_zero,
         "max": F.max,
         "min": F.min,
+        "nunique": F.sum,
         "count": lambda _: size,
         "mean": lambda _: F.try_divide(mass, size),
         "std": lambda _: F.sqrt(F.try_divide(F.sum((value - F.col("_mean")) ** 2 * rows), size - 1)),
         "median": lambda _: quantile(0.5),
-        "nunique": F.count,
     }
-    pairs = [(name, kind) for name, listed in wanted.items() for kind in listed]
-    needed = {f"{slots[name]}_{kind}": weighted[kind](slots[name]) for name, kind in pairs}
-    summaries = table.groupBy(*keys, measure).agg(*[summary.alias(label) for label, summary in needed.items()])
+    finished = [finish[kind](label).alias(label) for label, (_, kind) in labels.items()]
     side_by_side = [F.max(F.when(measure == name, F.col(f"{slots[name]}_{kind}"))) for name, kind in pairs]
-    return summaries.groupBy(*keys).agg(*side_by_side).toDF(*keys, *_names(wanted))
+    return table.groupBy(*keys, measure).agg(*finished).groupBy(*keys).agg(*side_by_side).toDF(*keys, *_names(wanted))
