@@ -209,7 +209,10 @@ def _epochs(grid: np.ndarray, alphabet: int) -> Iterator[tuple[_Mixture, np.ndar
 
 
 def _encode_epoch(encoder: _Encoder, model: _Mixture, steps: np.ndarray) -> None:
-    """Code all steps but the first. The ids that escape go ahead, dealt over all lanes, after the steps they fill."""
+    """Code all steps but the first.
+
+    The ids that escape go ahead, dealt evenly over the lanes. The first lane says how many steps they fill.
+    """
     rows, lanes = model.pair_rows(steps), steps.shape[1]
     escaped = np.flatnonzero(rows < model.alphabet)
     novel = np.resize(steps[1:].take(escaped), (-(-len(escaped) // lanes), lanes))
