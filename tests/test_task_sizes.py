@@ -52,3 +52,10 @@ def test_annotated_squads_are_not_shuffled_again_for_their_managers(season, caps
     assert not re.search(r"Exchange hash[^\n]*\n[^\n]*collect_set", plan_of(history, capsys))
     counted = history.groupBy("element", "ideal").agg(F.count("*"))
     assert rows_of(counted) == [(1, False, 2 * MANAGERS), (12, True, 2 * MANAGERS)]
+
+
+def test_spells_are_found_in_tasks_of_bounded_size(season):
+    spells = ownership.holding_spells(season.manager_picks, season.player_history)
+    assert most_rows_in_a_task(spells) <= TASK_ROWS
+    each = [(1, 1, 2, 2, 2, 0, True), (12, 1, 2, 0, 0, 24, True)]
+    assert rows_of(spells) == [(1, entry, *spell) for entry in range(MANAGERS) for spell in each]
