@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import rows_of
 from tests.support.tables import write_tables
-from touchline.analytics import ownership
+from touchline.analytics import ownership, squads
 from touchline.analytics.players import annotate_players
 from touchline.operators import sizing
 from touchline.sources.tables import Tables
@@ -59,3 +59,13 @@ def test_spells_are_found_in_tasks_of_bounded_size(season):
     assert most_rows_in_a_task(spells) <= TASK_ROWS
     each = [(1, 1, 2, 2, 2, 0, True), (12, 1, 2, 0, 0, 24, True)]
     assert rows_of(spells) == [(1, entry, *spell) for entry in range(MANAGERS) for spell in each]
+
+
+def test_squads_are_totalled_in_tasks_of_bounded_size(season):
+    summed = squads.total_squads(season.manager_picks, season.player_history, ["total_points"])
+    assert most_rows_in_a_task(summed.where("level = 'entry'")) <= 2 * TASK_ROWS
+    assert rows_of(summed.groupBy("level", "scope", "total_points").count()) == [
+        *[("entry", scope, points, MANAGERS) for scope, points in (("all", 26), ("played", 2), ("subs", 24))],
+        *[("entry_event", scope, points, 2 * MANAGERS) for scope, points in (("all", 13), ("played", 1), ("subs", 12))],
+        *[("event", scope, points, 2) for scope, points in (("all", 13), ("played", 200), ("subs", 2400))],
+    ]

@@ -10,9 +10,9 @@ from touchline.functions.game import is_starter
 from touchline.functions.numbers import or_zero, sum_or_zero
 from touchline.operators.ranking import Rank, with_group_columns
 from touchline.operators.reshape import stack
-from touchline.operators.sizing import broadcast_if_small
+from touchline.operators.sizing import broadcast_if_small, tasks_for
 from touchline.operators.statistics import sum_subsets
-from touchline.rules import BY_SQUAD, LEAGUE, LEAGUE_WEEK, MANAGER, PLAYER_WEEK, SQUAD
+from touchline.rules import LEAGUE, LEAGUE_WEEK, MANAGER, PLAYER_WEEK, SQUAD
 from touchline.sources.schemas import MATCH_FIGURES
 
 
@@ -44,20 +44,25 @@ def total_squads(picks: DataFrame, matches: DataFrame, figures: Sequence[str] =
     """Match figures of starters (``played``), bench (``subs``) and ``all``, by manager, gameweek and both.
 
     ``all`` by gameweek is game-wide: it takes every match once, owned or not, and has no league.
+
+    Each task gets a range of managers. It finishes their totals without another shuffle, and most
+    leagues lie in one task, so that little is left to add up by gameweek.
     """
     sums = [sum_or_zero(name).alias(name) for name in figures]
     weekly = broadcast_if_small(matches.groupBy(*PLAYER_WEEK).agg(*sums))
     halves = (
-        distinct_picks(picks, BY_SQUAD)
+        picks.select(*SQUAD, "slot", "element")
+        .repartitionByRange(tasks_for(picks), *MANAGER)
+        .distinct()
         .join(weekly, PLAYER_WEEK)
-        .groupBy(*SQUAD, F.when(is_starter(), "played").otherwise("subs").alias("half"))
+        .groupBy(*SQUAD, F.when(is_starter(), "played").otherwise("subs").alias("scope"))
         .agg(*sums)
-        .withColumn("scope", F.explode(F.array("half", F.lit("all"))))
     )
-    per_league = sum_subsets(halves, ["entry", "event"], figures, within=["scope", *LEAGUE])
+    scopes, within = halves.withColumn("scope", F.explode(F.array("scope", F.lit("all")))), ["scope", *LEAGUE]
+    per_manager = sum_subsets(scopes, ["entry", "event"], figures, within, subsets=[["entry"], ["entry", "event"]])
+    per_league = sum_subsets(halves, ["event"], figures, within)
     game_wide = matches.groupBy("event").agg(F.lit("all").alias("scope"), F.lit("event").alias("level"), *sums)
-    is_game_wide = (F.col("scope") == "all") & (F.col("level") == "event")
-    return stack([per_league.where(~is_game_wide), game_wide]).select("scope", "level", *SQUAD, *figures)
+    return stack([per_manager, per_league, game_wide]).select("scope", "level", *SQUAD, *figures)
 
 
 def substitution_gains(substitutions: DataFrame, matches: DataFrame) -> DataFrame:

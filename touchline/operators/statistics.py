@@ -37,7 +37,10 @@ def with_levels(frame: DataFrame, subsets: Sequence[Sequence[str]]) -> DataFrame
     expanded = frame.withColumn("level", F.explode(F.lit(list(levels))))
     for key in dict.fromkeys(key for subset in subsets for key in subset):
         used = F.col("level").isin([level for level, subset in levels.items() if key in subset])
-        expanded = expanded.where(~used | F.col(key).isNotNull()).withColumn(key, F.when(used, F.col(key)))
+        expanded = expanded.where(~used | F.col(key).isNotNull())
+        # A key of every level stays untouched, so that Spark still knows how the rows are partitioned.
+        if not all(key in subset for subset in subsets):
+            expanded = expanded.withColumn(key, F.when(used, F.col(key)))
     return expanded
 
 
@@ -46,11 +49,15 @@ def all_subsets(keys: Sequence[str]) -> list[tuple[str, ...]]:
 
 
 def sum_subsets(
-    frame: DataFrame, keys: Sequence[str], measures: Sequence[str], within: Sequence[str] = ()
+    frame: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    within: Sequence[str] = (),
+    subsets: Sequence[Sequence[str]] | None = None,
 ) -> DataFrame:
-    """Sum ``measures`` for every non-empty subset of ``keys``; ``within`` is part of every group."""
+    """Sum ``measures`` for ``subsets`` of ``keys``, by default all non-empty ones; ``within`` is in every group."""
     sums = [sum_or_zero(measure).alias(measure) for measure in measures]
-    return with_levels(frame, all_subsets(keys)).groupBy("level", *within, *keys).agg(*sums)
+    return with_levels(frame, subsets or all_subsets(keys)).groupBy("level", *within, *keys).agg(*sums)
 
 
 def describe(
