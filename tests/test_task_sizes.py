@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import rows_of
 from tests.support.tables import write_tables
-from touchline.analytics import ownership, squads
+from touchline.analytics import ownership, squads, totals
 from touchline.analytics.players import annotate_players
 from touchline.operators import sizing
 from touchline.sources.tables import Tables
@@ -69,3 +69,11 @@ def test_squads_are_totalled_in_tasks_of_bounded_size(season):
         *[("entry_event", scope, points, 2 * MANAGERS) for scope, points in (("all", 13), ("played", 1), ("subs", 12))],
         *[("event", scope, points, 2) for scope, points in (("all", 13), ("played", 200), ("subs", 2400))],
     ]
+
+
+def test_measures_become_rows_only_after_they_are_summarized(spark, capsys):
+    rows = [("all", "entry", 1, 2.0, None), ("all", "entry", 1, 5.0, None)]
+    table = spark.createDataFrame(rows, "scope string, level string, league_id bigint, bonus double, event_ double")
+    overview = totals.overview(totals.Totals(table, {"bonus": "bonus", "event": "event_"}))
+    assert not re.search(r"keys=\[[^\]]*measure#", plan_of(overview, capsys))
+    assert rows_of(overview) == [("all", "entry", 1, "bonus", 2, 7.0, 2.0, 5.0)]

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
@@ -13,6 +13,8 @@ from touchline.functions.text import column, distinct_names
 from touchline.operators.reshape import stack
 from touchline.rules import PLAYER_WEEK
 
+_EXTENTS = "map<string, struct<group_count: bigint, total_sum: double, total_min: double, total_max: double>>"
+
 
 class Totals(NamedTuple):
     """A grouped table, and its column for each measure. A measure named like a key has an underscore appended."""
@@ -57,14 +59,19 @@ def squad_measures(picks: DataFrame, matches: DataFrame, measures: Sequence[str]
 
 
 def overview(*totals: Totals) -> DataFrame:
-    """Per scope, level, league and measure: the number of groups, and the sum and extremes of their totals."""
+    """Per scope, level, league and measure: the number of groups, and the sum and extremes of their totals.
+
+    The tables must differ in their scopes. Measures are summarized side by side and only then become rows.
+    """
+
+    def extent(name: str) -> Column:
+        return F.struct(*[aggregate(column(name)) for aggregate in (F.count, F.sum, F.min, F.max)])
 
-    def cells(table: DataFrame, columns: dict[str, str]) -> DataFrame:
+    def summarize(table: DataFrame, columns: dict[str, str]) -> DataFrame:
         league = F.col("league_id") if "league_id" in table.columns else F.lit(None).cast("bigint")
-        by_measure = F.create_map(*[part for item, name in columns.items() for part in (F.lit(item), column(name))])
-        each = F.explode(by_measure.cast("map<string, double>")).alias("measure", "total")
-        return table.select("scope", "level", league.alias("league_id"), each)
+        by_measure = F.create_map(*[part for item, name in columns.items() for part in (F.lit(item), extent(name))])
+        groups = table.groupBy("scope", "level", league.alias("league_id")).agg(by_measure.cast(_EXTENTS).alias("all"))
+        return groups.select("scope", "level", "league_id", F.explode("all").alias("measure", "extent"))
 
-    extent = [aggregate("total").alias(f"total_{aggregate.__name__}") for aggregate in (F.sum, F.min, F.max)]
-    summed = stack(cells(*each) for each in totals).where(F.col("total").isNotNull())
-    return summed.groupBy("scope", "level", "league_id", "measure").agg(F.count("*").alias("group_count"), *extent)
+    summed = stack(summarize(*each) for each in totals)
+    return summed.select("scope", "level", "league_id", "measure", "extent.*").where(F.col("group_count") > 0)
