@@ -11,6 +11,7 @@ from tests.support.tables import write_tables
 from touchline.analytics import ownership, squads, totals
 from touchline.analytics.players import annotate_players
 from touchline.operators import sizing
+from touchline.operators.statistics import describe_subsets
 from touchline.sources.tables import Tables
 
 MANAGERS = 200
@@ -77,3 +78,11 @@ def test_measures_become_rows_only_after_they_are_summarized(spark, capsys):
     overview = totals.overview(totals.Totals(table, {"bonus": "bonus", "event": "event_"}))
     assert not re.search(r"keys=\[[^\]]*measure#", plan_of(overview, capsys))
     assert rows_of(overview) == [("all", "entry", 1, "bonus", 2, 7.0, 2.0, 5.0)]
+
+
+def test_the_tasks_that_repeat_values_for_each_subset_grow_with_the_rows(season, capsys):
+    frame = season.spark.range(10 * TASK_ROWS).selectExpr("id % 2 AS a", "id % 5 AS b", "id AS v")
+    described = describe_subsets(frame, ["a", "b"], {"v": ["nunique"]})
+    sized = re.findall(r"hashpartitioning\(_measure#[^)]*, (\d+)\), REPARTITION_BY_NUM", plan_of(described, capsys))
+    assert sized == [str(max(30, season.spark.sparkContext.defaultParallelism))]
+    assert set(rows_of(described, "level", "v_nunique")) == {("a", 100), ("b", 40), ("a_b", 20)}

@@ -15,7 +15,7 @@ from pyspark.sql.types import BooleanType, NumericType
 
 from touchline.functions.numbers import or_zero, sum_or_zero
 from touchline.operators.frequencies import quantile, with_running_count
-from touchline.operators.sizing import by_group_size, gather
+from touchline.operators.sizing import by_group_size, gather, tasks_for
 
 # These fit in a fixed-size buffer, whatever the size of the group.
 _RUNNING = {"sum": sum_or_zero, "max": F.max, "min": F.min, "count": F.count, "mean": F.avg, "std": F.std}
@@ -85,18 +85,25 @@ def describe(
 
 
 def describe_subsets(
-    frame: DataFrame, keys: Sequence[str], statistics: Statistics = DEFAULT_STATISTICS, within: Sequence[str] = ()
+    frame: DataFrame,
+    keys: Sequence[str],
+    statistics: Statistics = DEFAULT_STATISTICS,
+    within: Sequence[str] = (),
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """The statistics for every non-empty subset of ``keys``; ``within`` is part of every group.
 
     Values are counted once, for all keys together, which should not be nearly unique. Those counts
     are partitioned by value and only then repeated for each subset, so the repeats are summed without
-    another shuffle.
+    another shuffle. The number of tasks allows for the repeats. If ``frame`` is costly to count, pass
+    a plain table with at least as many rows as ``sized_by``.
     """
     frame, wanted = _prepare(frame, [*within, *keys], statistics)
     finest, slots = _count_values(frame, [*within, *keys], wanted)
     group, value = ["level", *within, *keys], ["_measure", *dict.fromkeys(slots.values())]
-    repeated = with_levels(gather(finest, [*within, *value]), all_subsets(keys))
+    subsets = all_subsets(keys)
+    tasks = tasks_for(frame if sized_by is None else sized_by, row_weight=len(wanted) * len(subsets))
+    repeated = with_levels(finest.repartition(tasks, *within, *value), subsets)
     return _from_frequencies(repeated.groupBy(*group, *value).agg(F.sum("_rows").alias("_rows")), slots, group, wanted)
 
 

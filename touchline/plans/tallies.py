@@ -12,6 +12,7 @@ from touchline.functions.numbers import round_half_even, truncate
 from touchline.operators.dedupe import first_per_group
 from touchline.operators.histogram import histogram
 from touchline.operators.reshape import counts_by_code, fill_grid, pivot_values
+from touchline.operators.sizing import deal
 from touchline.operators.statistics import Statistics, describe, describe_subsets
 from touchline.rules import GAMEWEEK_COLUMNS, LEAGUE, LEAGUE_WEEK, MANAGER, RESULT_NAMES, SQUAD
 from touchline.sources.tables import Tables
@@ -45,8 +46,9 @@ def transaction_profile(
     ``within=["league_id"]``, each league is profiled on its own.
     """
     measures = statistics if isinstance(statistics, Mapping) else PROFILE_STATISTICS
-    once = _transactions(spark, source, *dict.fromkeys([*within, *keys, *measures]))
-    return describe_subsets(once.drop("id"), keys, statistics, within)
+    transactions = Tables(spark, source).league_transactions
+    once = distinct_transactions(deal(transactions, ["id"]), *dict.fromkeys([*within, *keys, *measures]))
+    return describe_subsets(once.drop("id"), keys, statistics, within, sized_by=transactions)
 
 
 def league_week_points(spark: SparkSession, source: str) -> DataFrame:
