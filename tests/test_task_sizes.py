@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support.compare import rows_of
-from tests.support.tables import write_tables
+from tests.support.tables import fetches, write_tables
 from touchline.analytics import ownership, squads, totals
 from touchline.analytics.players import annotate_players
+from touchline.ingest.intake import Intake
 from touchline.operators import sizing
 from touchline.operators.statistics import describe_subsets
 from touchline.sources.tables import Tables
@@ -86,3 +87,12 @@ def test_the_tasks_that_repeat_values_for_each_subset_grow_with_the_rows(season,
     sized = re.findall(r"hashpartitioning\(_measure#[^)]*, (\d+)\), REPARTITION_BY_NUM", plan_of(described, capsys))
     assert sized == [str(max(30, season.spark.sparkContext.defaultParallelism))]
     assert set(rows_of(described, "level", "v_nunique")) == {("a", 100), ("b", 40), ("a_b", 20)}
+
+
+def test_documents_are_sorted_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    body = '{"picks": []}'
+    monkeypatch.setattr(sizing, "TEXT_BYTES_PER_TASK", TASK_ROWS * len(body), raising=False)
+    landed = [(f"manager_{entry}_1.json", body) for entry in range(MANAGERS)]
+    current = Intake(Tables(spark, write_tables(tmp_path, league_files=fetches(*landed, *landed))).league_files).current
+    assert max(rows for _, rows in current.groupBy(F.input_file_name()).count().collect()) <= TASK_ROWS
+    assert rows_of(current, "file_id") == [(MANAGERS + number,) for number in range(1, MANAGERS + 1)]
