@@ -1,5 +1,6 @@
 """More input must make more tasks, not larger ones, and wide rows must stay out of shuffles."""
 
+import json
 import re
 
 import pytest
@@ -13,6 +14,9 @@ from touchline.analytics.players import annotate_players
 from touchline.ingest.intake import Intake
 from touchline.operators import sizing
 from touchline.operators.statistics import describe_subsets
+from touchline.plans.extract import ingest_managers
+from touchline.sources.archive import read_archive
+from touchline.sources.filesystem import StoragePath
 from touchline.sources.tables import Tables
 
 MANAGERS = 200
@@ -96,3 +100,11 @@ def test_documents_are_sorted_in_tasks_of_bounded_size(spark, tmp_path, monkeypa
     current = Intake(Tables(spark, write_tables(tmp_path, league_files=fetches(*landed, *landed))).league_files).current
     assert max(rows for _, rows in current.groupBy(F.input_file_name()).count().collect()) <= TASK_ROWS
     assert rows_of(current, "file_id") == [(MANAGERS + number,) for number in range(1, MANAGERS + 1)]
+
+
+def test_the_archive_of_an_extraction_is_whole_but_far_smaller_than_its_documents(spark, tmp_path):
+    body = json.dumps({"history": [{"id": event, "event": event, "total_points": 50} for event in range(500)]})
+    ingest_managers(spark, write_tables(tmp_path / "in", league_files=fetches(("manager_5.json", body))), tmp_path)
+    archive = tmp_path / "raw/managers"
+    assert rows_of(read_archive(StoragePath(spark, str(archive))), "body") == [(body,)]
+    assert sum(path.stat().st_size for path in archive.rglob("part-*")) < len(body) / 4
