@@ -11,8 +11,10 @@ from tests.support.compare import rows_of
 from tests.support.tables import fetches, write_tables
 from touchline.analytics import ownership, squads, totals
 from touchline.analytics.players import annotate_players
+from touchline.ingest import handover
 from touchline.ingest.intake import Intake
 from touchline.operators import sizing
+from touchline.operators.dedupe import first_per_group
 from touchline.operators.statistics import describe_subsets
 from touchline.plans.extract import ingest_managers
 from touchline.sources.archive import read_archive
@@ -108,3 +110,20 @@ def test_the_archive_of_an_extraction_is_whole_but_far_smaller_than_its_document
     archive = tmp_path / "raw/managers"
     assert rows_of(read_archive(StoragePath(spark, str(archive))), "body") == [(body,)]
     assert sum(path.stat().st_size for path in archive.rglob("part-*")) < len(body) / 4
+
+
+def test_a_handover_sorts_only_the_rows_whose_key_repeats(table, monkeypatch):
+    compared = []
+
+    def counting(frame, keys, order):
+        compared.append(frame.count())
+        return first_per_group(frame, keys, order)
+
+    monkeypatch.setattr(handover, "first_per_group", counting)
+    alone, rivals = [(1, "a", "A"), (2, "b", None)], [(3, "c", "C"), (3, "d", "D")]
+    copies = [(4, "e", "E"), (None, "f", "F")] * 2
+    sound, rejected = handover.split_sound(table("teams", "id name short_name", alone + rivals + copies), "teams")
+    assert compared == [len(rivals + copies)]
+    assert rows_of(sound, "id") == [(1,), (4,)]
+    reasons = [("b", "null_short_name"), ("c", "shared_key"), ("d", "shared_key"), ("f", "null_id")]
+    assert rows_of(rejected, "name", "_reason") == reasons

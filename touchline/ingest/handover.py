@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions.text import column
 from touchline.operators.dedupe import first_per_group
-from touchline.operators.joins import join_summary
+from touchline.operators.joins import join_null_safe, join_summary
+from touchline.operators.reshape import stack
 from touchline.rules import SQUAD
 from touchline.runtime import materialize
 from touchline.sources.csv_files import read_export
@@ -41,7 +42,7 @@ _ALSO_COMPARED = ("league_name", "joined_time")
 
 def exported_table(folder: StoragePath, name: str) -> DataFrame:
     """The CSV export of a raw table, typed, with all its columns. Only ``fetched_at`` may be absent."""
-    table = read_export(folder / name, TABLES[name]).drop("file_id", "item_number")
+    table = read_export(folder / name, TABLES[name], left_out=("file_id", "item_number"))
     require_columns(table, name, [needed for needed in TABLES[name] if needed != "fetched_at"])
     if "fetched_at" not in TABLES[name]:
         return table.drop("fetched_at")
@@ -49,13 +50,18 @@ def exported_table(folder: StoragePath, name: str) -> DataFrame:
 
 
 def split_sound(table: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """The rows that keep the table's guarantee, and the others with their ``_reason``. Copies count once."""
+    """The rows that keep the table's guarantee, and the others with their ``_reason``. Copies count once.
+
+    Only rows whose key repeats can be copies or rivals, so only they are sorted and compared.
+    """
     key, filled = GUARANTEES[name]
     compared = [c for c in table.columns if c in (*TABLES[name], *_ALSO_COMPARED) and c not in _NOT_COMPARED]
-    once = first_per_group(table, compared, [F.xxhash64(*map(column, table.columns))])
     gap = F.coalesce(*[F.when(F.col(needed).isNull(), f"null_{needed}") for needed in (*key, *filled)])
-    checked = materialize(once.withColumn("_reason", gap))
-    complete = checked.where(F.col("_reason").isNull()).drop("_reason")
+    checked = materialize(table.withColumn("_reason", gap))
+    repeated = materialize(checked.groupBy(*key).count().where("count > 1").select(*key))
+    alone, doubtful = (join_null_safe(checked, repeated, key, how) for how in ("left_anti", "left_semi"))
+    once = materialize(first_per_group(doubtful, compared, [F.xxhash64(*map(column, table.columns))]))
+    complete = once.where(F.col("_reason").isNull()).drop("_reason")
     shared = complete.groupBy(*key).count().where("count > 1").select(*key, F.lit("shared_key").alias("_reason"))
-    judged = join_summary(complete, shared, key, "left").unionByName(checked.where(F.col("_reason").isNotNull()))
+    judged = stack([alone, join_summary(complete, shared, key, "left"), once.where(F.col("_reason").isNotNull())])
     return judged.where(F.col("_reason").isNull()).drop("_reason"), judged.where(F.col("_reason").isNotNull())
