@@ -127,3 +127,10 @@ def test_a_handover_sorts_only_the_rows_whose_key_repeats(table, monkeypatch):
     assert rows_of(sound, "id") == [(1,), (4,)]
     reasons = [("b", "null_short_name"), ("c", "shared_key"), ("d", "shared_key"), ("f", "null_id")]
     assert rows_of(rejected, "name", "_reason") == reasons
+
+
+def test_the_many_fetches_of_one_path_are_shared_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TEXT_BYTES_PER_TASK", 2 * TASK_ROWS)
+    files = spark.range(10 * TASK_ROWS).selectExpr("id AS file_id", "'game.json' AS path", "'{}' AS body")
+    dealt = sizing.deal_texts(files, ["path"], "body", "file_id")
+    assert dealt.count() == 10 * TASK_ROWS and most_rows_in_a_task(dealt) <= 2 * TASK_ROWS
