@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.text import column
@@ -59,9 +59,16 @@ def split_sound(table: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     gap = F.coalesce(*[F.when(F.col(needed).isNull(), f"null_{needed}") for needed in (*key, *filled)])
     checked = materialize(table.withColumn("_reason", gap))
     repeated = materialize(checked.groupBy(*key).count().where("count > 1").select(*key))
+    order = F.xxhash64(*map(column, table.columns))
+    judged = checked if repeated.isEmpty() else _settle_repeats(checked, repeated, compared, order)
+    return judged.where(F.col("_reason").isNull()).drop("_reason"), judged.where(F.col("_reason").isNotNull())
+
+
+def _settle_repeats(checked: DataFrame, repeated: DataFrame, compared: list[str], order: Column) -> DataFrame:
+    """Among the rows of ``repeated`` keys, keep the first copy in ``order`` and give rivals their ``_reason``."""
+    key = repeated.columns
     alone, doubtful = (join_null_safe(checked, repeated, key, how) for how in ("left_anti", "left_semi"))
-    once = materialize(first_per_group(doubtful, compared, [F.xxhash64(*map(column, table.columns))]))
+    once = materialize(first_per_group(doubtful, compared, [order]))
     complete = once.where(F.col("_reason").isNull()).drop("_reason")
     shared = complete.groupBy(*key).count().where("count > 1").select(*key, F.lit("shared_key").alias("_reason"))
-    judged = stack([alone, join_summary(complete, shared, key, "left"), once.where(F.col("_reason").isNotNull())])
-    return judged.where(F.col("_reason").isNull()).drop("_reason"), judged.where(F.col("_reason").isNotNull())
+    return stack([alone, join_summary(complete, shared, key, "left"), once.where(F.col("_reason").isNotNull())])
