@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from tests.support.awkward import awkward_season
 from tests.support.compare import assert_same_rows, rows_of, run_sql
-from tests.support.tables import SEASON_START, write_tables
+from tests.support.tables import SEASON_START, fetches, write_tables
 from touchline.incremental.keyed_table import KeyedTable
 from touchline.plans import merges
 from touchline.plans.managers_sql import MANAGER_SUMMARY
@@ -65,6 +65,21 @@ def test_merging_the_same_input_again_changes_nothing(spark, awkward, tmp_path,
     assert set(second["change"].to_pylist()) in ({"unchanged"}, {"kept", "replaced"})
 
 
+def test_squads_with_gaps_and_many_copies_merge_like_any_other(either, tmp_path):
+    rows = [(None, 2, 7), (None, None, 8), (None, 1, None), (1, 1, 5), (3, 1, 6), (3, 1, 4), *[(2, 1, 9)] * 10]
+    picks = [{"league_id": 1, "event": 1, **dict(zip(("entry", "slot", "element"), row))} for row in rows]
+    twice, unusable = {"picks": [{"position": 1, "element": 3}] * 2}, {"picks": [{"position": 1}]}
+    landed = fetches(("manager_1_1.json", twice), ("manager_3_1.json", unusable), ("manager_4_1.json", twice))
+    source = write_tables(tmp_path / "in", manager_picks=picks, league_files=landed)
+    assert rows_of(merges.squad_replace_merge(either, source, tmp_path / "out").drop("league_id", "event")) == [
+        (None, 3, "8,7", "kept"),
+        (1, 2, "3,3", "replaced"),
+        (2, 1, "9", "kept"),
+        (3, 2, "4,6", "kept"),
+        (4, 2, "3,3", "added"),
+    ]
+
+
 def test_a_refresh_after_a_long_pause_misses_nothing(spark, awkward, tmp_path):
     season = awkward_season()
     for name in ("manager_history", "manager_picks", "league_transactions"):

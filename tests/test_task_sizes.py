@@ -3,6 +3,7 @@
 import json
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from touchline.ingest.intake import Intake
 from touchline.operators import sizing
 from touchline.operators.dedupe import first_per_group
 from touchline.operators.statistics import describe_subsets
+from touchline.plans import merges
 from touchline.plans.extract import ingest_managers
 from touchline.sources.archive import read_archive
 from touchline.sources.filesystem import StoragePath
@@ -134,3 +136,17 @@ def test_the_many_fetches_of_one_path_are_shared_among_tasks(spark, monkeypatch)
     files = spark.range(10 * TASK_ROWS).selectExpr("id AS file_id", "'game.json' AS path", "'{}' AS body")
     dealt = sizing.deal_texts(files, ["path"], "body", "file_id")
     assert dealt.count() == 10 * TASK_ROWS and most_rows_in_a_task(dealt) <= 2 * TASK_ROWS
+
+
+def test_stored_and_landed_picks_are_merged_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10 * TASK_ROWS)
+    slots = range(1, 16)
+    picks = [{"league_id": 1, "entry": n, "event": 1, "slot": s, "element": s} for n in range(MANAGERS) for s in slots]
+    body = {"picks": [{"position": slot, "element": slot} for slot in slots]}
+    landed = fetches(*[(f"manager_{entry}_2.json", body) for entry in range(MANAGERS)])
+    source = write_tables(tmp_path / "in", manager_picks=picks, league_files=landed)
+    merged = merges.squad_replace_merge(spark, source, tmp_path / "out")
+    written = (tmp_path / "out/manager_picks").rglob("part-*")
+    assert max(pq.read_metadata(path).num_rows for path in written) <= 20 * TASK_ROWS
+    squad = ",".join(map(str, slots))
+    assert rows_of(merged.groupBy("change", "squad").count()) == [("added", squad, MANAGERS), ("kept", squad, MANAGERS)]

@@ -9,6 +9,8 @@ from touchline.incremental.keyed_table import KeyedTable
 from touchline.operators.changes import UNCHANGED, changed_rows
 from touchline.operators.dedupe import first_per_group
 from touchline.operators.joins import join_null_safe, replace_keys
+from touchline.operators.sizing import Transform
+from touchline.runtime import materialize
 from touchline.sources.documents import newest_first
 
 ADDED, REPLACED, KEPT = "added", "replaced", "kept"
@@ -30,13 +32,14 @@ def upsert(table: KeyedTable, updates: DataFrame, compared: Mapping[str, Sequenc
     return replace_keys(stored.withColumn("change", F.lit(UNCHANGED)), patch, table.key)
 
 
-def replace_groups(table: KeyedTable, groups: DataFrame) -> DataFrame:
+def replace_groups(table: KeyedTable, groups: DataFrame, summarize: Transform = lambda rows: rows) -> DataFrame:
     """Exchange all stored rows of each key in ``groups`` for the rows given there.
 
-    Returns the whole merged table with ``change``: ``added``, ``replaced`` or ``kept``.
+    Returns the whole merged table with ``change``: ``added``, ``replaced`` or ``kept``. If ``summarize``
+    turns each key's written rows into one, only those are sorted, matched and returned.
     """
     stored = table.read()
+    patch = table.write_patch(groups.select(*stored.columns))
     known = stored.select(*table.key).distinct().withColumn("change", F.lit(REPLACED))
-    labelled = join_null_safe(groups.select(*stored.columns), known, table.key, "left")
-    patch = table.write_patch(labelled.fillna({"change": ADDED}))
-    return replace_keys(stored.withColumn("change", F.lit(KEPT)), patch, table.key)
+    labelled = materialize(join_null_safe(summarize(patch), known, table.key, "left").fillna({"change": ADDED}))
+    return replace_keys(summarize(stored).withColumn("change", F.lit(KEPT)), labelled, table.key)

@@ -20,8 +20,9 @@ from touchline.ingest import extracts
 from touchline.ingest.intake import Intake
 from touchline.operators.changes import UPDATED
 from touchline.operators.dedupe import distinct_within
+from touchline.operators.sizing import Transform, by_group_size, deal, tasks_for
 from touchline.plans.managers import summary_inputs
-from touchline.rules import BY_SQUAD, SQUAD
+from touchline.rules import BY_SQUAD, SQUAD, SQUAD_SIZE
 from touchline.runtime import run_together
 from touchline.sources.documents import FILE_KEY
 from touchline.sources.landing import landed_files
@@ -36,19 +37,26 @@ def _stored_and_landed(
     key: Sequence[str],
     first_rows: DataFrame,
     newest_per: Sequence[str] = FILE_KEY,
+    drop_copies: Transform | None = None,
+    rows_per_document: int | None = None,
 ) -> tuple[KeyedTable, DataFrame]:
-    """The stored table, begun with ``first_rows`` if new, and the rows of the newest valid documents."""
+    """The stored table, begun with ``first_rows`` if new, and the rows of the newest valid documents.
+
+    ``drop_copies`` runs on the first rows only if the table is new. With the usual ``rows_per_document``,
+    the landed rows are partitioned by ``key`` into tasks of bounded size.
+    """
     spark, kinds = output.spark, [extract.kind]
     table = KeyedTable(output.folder / extract.name, key, first_rows.schema.toNullable())
 
     def begin_table() -> None:
         if not table.exists():
-            table.write_full(first_rows)
+            table.write_full(drop_copies(first_rows) if drop_copies else first_rows)
 
     def landed_rows() -> DataFrame:
         intake = Intake(landed_files(spark, source, kinds), kinds, newest_per)
         intake.write(output, extract.kind.name)
-        return extract.rows(intake.current)
+        rows = extract.rows(intake.current)
+        return deal(rows, key, tasks_for(intake.current, rows_per_document)) if rows_per_document else rows
 
     return table, run_together(spark, [landed_rows, begin_table])[0]
 
@@ -69,18 +77,40 @@ def transactions_merge(spark: SparkSession, source: str, target: str | None = No
     return upsert(table, last_word(landed.dropna(subset="id"), ["id"]), {UPDATED: values}).drop("fetched_at")
 
 
+def _picks_once(picks: DataFrame) -> DataFrame:
+    """The distinct picks, in tasks of bounded size. A squad with very many copies is thinned before its shuffle."""
+    return by_group_size(
+        picks,
+        BY_SQUAD,
+        small=lambda rows: distinct_within(deal(rows, BY_SQUAD, tasks_for(picks)), BY_SQUAD),
+        large=lambda rows: distinct_within(rows, BY_SQUAD),
+    )
+
+
+def _list_squads(picks: DataFrame) -> DataFrame:
+    """One row for each squad of a written table, made in tasks of bounded size."""
+    in_slot_order = F.sort_array(F.collect_list(F.struct("slot", "element")))
+    squads = deal(picks, SQUAD).groupBy(*SQUAD)
+    return squads.agg(F.count("*").alias("pick_count"), comma_joined(in_slot_order["element"]).alias("squad"))
+
+
 def squad_replace_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge landed picks documents into the stored picks, whole squads at a time; return one row per squad.
 
     A document without a usable pick leaves the stored squad as it is.
     """
-    output, stored = Output(spark, target), distinct_within(Tables(spark, source).manager_picks, BY_SQUAD)
-    table, landed = _stored_and_landed(source, output, extracts.MANAGER_PICKS, SQUAD, stored, newest_per=SQUAD)
-    merged = replace_groups(table, landed.dropna(subset=["slot", "element"]))
-    in_slot_order = F.sort_array(F.collect_list(F.struct("slot", "element")))
-    squads = merged.groupBy(*SQUAD, "change").agg(
-        F.count("*").alias("pick_count"), comma_joined(in_slot_order["element"]).alias("squad")
+    output, stored = Output(spark, target), Tables(spark, source).manager_picks
+    table, landed = _stored_and_landed(
+        source,
+        output,
+        extracts.MANAGER_PICKS,
+        SQUAD,
+        stored,
+        newest_per=SQUAD,
+        drop_copies=_picks_once,
+        rows_per_document=SQUAD_SIZE,
     )
+    squads = replace_groups(table, landed.dropna(subset=["slot", "element"]), _list_squads)
     return squads.select(*SQUAD, "pick_count", "squad", "change")
 
 
