@@ -35,6 +35,16 @@ def test_a_patch_replaces_all_rows_of_its_keys(spark, keyed):
     assert len(keyed.versions()) == 1 and rows_of(keyed.read()) == expected
 
 
+def test_an_insert_only_table_is_read_without_a_shuffle(spark, tmp_path, capsys):
+    table = KeyedTable(StoragePath(spark, str(tmp_path)), ["id"], max_patches=2, insert_only=True)
+    for number in range(5):
+        table.write_patch(spark.range(number, number + 1, numPartitions=1))
+    assert [version.is_full for version in table.versions()] == [True, False, False]
+    table.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert rows_of(table.read()) == rows_of(KeyedTable.open(table.folder).read()) == [(n,) for n in range(5)]
+
+
 def test_a_write_that_stops_leaves_the_old_table(spark, keyed, tmp_path):
     before = rows_of(keyed.read())
     failing = spark.range(4).selectExpr("1 AS k", "if(id > 2, raise_error('lost'), 'x') AS v")

@@ -97,6 +97,27 @@ def test_a_late_request_joins_two_sessions(spark, tmp_path):
     assert session_sizes() == [3, 1]
 
 
+def test_sessions_keep_only_ids_as_state_and_count_odd_requests_once(spark, tmp_path):
+    def sessions_after(*rows: tuple) -> list[tuple]:
+        arrivals = [{"league_id": 1, **dict(zip(("id", "entry", "added", "result"), row))} for row in rows]
+        deliver(tmp_path / "in", "league_transactions", arrivals)
+        sessions = live.stream_transfer_sessions(spark, tmp_path / "in", tmp_path / "out", batches=1)
+        return rows_of(sessions, "entry", "requests", "accepted")
+
+    early, late = "2025-08-01T10:00:00Z", "2025-08-01T10:05:00Z"
+    unusable = [(None, 1, early, "a"), (3, 1, None, "a"), (4, 1, "soon", "a")]
+    assert sessions_after(*[(1, 1, early, "a")] * 2, (2, None, early, None), *unusable) == [(None, 1, 0), (1, 1, 1)]
+    assert sessions_after((1, 2, late, "di"), (3, 1, late, "a"), (5, None, late, "a")) == [(None, 2, 1), (1, 2, 2)]
+    assert len(list((tmp_path / "out").glob("*/_checkpoint/state/*"))) == 1
+
+
+def test_sessions_whose_requests_are_gone_are_not_continued(spark, tmp_path):
+    KeyedTable(StoragePath(spark, str(tmp_path / "out/transfer_sessions")), ["id"]).write_full(spark.range(1), 5)
+    deliver(tmp_path / "in", "league_transactions", [])
+    with pytest.raises(FileNotFoundError, match="new folder"):
+        live.stream_transfer_sessions(spark, tmp_path / "in", tmp_path / "out")
+
+
 def test_a_document_without_picks_empties_the_squad(spark, tmp_path):
     def kept(name: str):
         return KeyedTable.open(StoragePath(spark, str(tmp_path / "out" / name))).read()

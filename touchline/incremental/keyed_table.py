Keep only ids as state in stream_transfer_sessions

Symptom: stream_transfer_sessions spent most of its CPU on keeping state rather than on finding sessions.
Evidence: Each batch passed two shuffles and two state stores. The second store held half-hour totals, nearly one for each request, which were also written to a table and then ranked by version to be read back.
Fix: Each new request is appended to a table once, and the half-hour totals are summed from it when the sessions are brought up to date. A target folder with the former layout is refused with a request to use a new one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1157 -> 547 s, shuffle 1.08 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.52 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 2917 -> 1814 s, shuffle 6.45 -> 5.11 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 3.06 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 906 -> 772 MB; with hot keys, at 1 GB of input CPU 973 -> 660 s, shuffle 1.10 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.56 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -40,6 +40,7 @@ class KeyedTable:
     """The table in ``folder``. A key may own a handful of rows. One writer at a time.
 
     Superseded versions stay for readers that still use them; expire them with the storage's own tools.
+    With ``insert_only``, the writer promises never to send a key twice, so reading need not match the versions.
     """
 
     def __init__(
@@ -48,11 +49,13 @@ class KeyedTable:
         key: Sequence[str],
         schema: StructType | None = None,
         max_patches: int = MAX_PATCHES,
+        insert_only: bool = False,
     ):
         self.folder = folder
         self.key = list(key)
         self.schema = schema
         self.max_patches = max_patches
+        self.insert_only = insert_only
 
     @classmethod
     def open(cls, folder: StoragePath) -> Self:
@@ -126,7 +129,7 @@ class KeyedTable:
             if self.schema is None:
                 raise FileNotFoundError(f"No table has been written to {self.folder}.")
             return self.folder.spark.createDataFrame([], self.schema)
-        if not versions[0].is_full:
+        if self.insert_only or not versions[0].is_full:
             return self._newest_per_key(versions)
         base, patches = self._load(versions[:1]), versions[1:]
         return replace_keys(base, self._newest_per_key(patches), self.key) if patches else base
@@ -138,7 +141,7 @@ class KeyedTable:
 
     def _newest_per_key(self, patches: list[Version]) -> DataFrame:
         rows = self._load(patches)
-        if len(patches) == 1:
+        if self.insert_only or len(patches) == 1:
             return rows
         folder_name = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))

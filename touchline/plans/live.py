@@ -26,8 +26,8 @@ class _Job:
     def stream(self, name: str) -> DataFrame:
         return table_stream(self.tables, name, self.folder / "staging", self.batches)
 
-    def keep(self, name: str, updates: DataFrame, key: list[str]) -> LiveTable:
-        return LiveTable(updates, key, self.folder / name)
+    def keep(self, name: str, updates: DataFrame, key: list[str], insert_only: bool = False) -> LiveTable:
+        return LiveTable(updates, key, self.folder / name, insert_only=insert_only)
 
 
 def stream_picks_ingest(
@@ -111,9 +111,13 @@ def stream_transfer_sessions(
 ) -> DataFrame:
     """Group each manager's transfer requests into sittings; a late request can join two of them."""
     job = _Job(spark, source, target, batches)
-    bursts = job.keep("bursts", transfers.request_bursts(job.stream("league_transactions")), [*MANAGER, "frame"])
-    bursts.catch_up()
-    return bursts.derive(job.folder / "transfer_sessions", MANAGER, transfers.sessions).catch_up()
+    arrivals = transfers.new_requests(job.stream("league_transactions"))
+    requests = job.keep("requests", arrivals, [*MANAGER, "id"], insert_only=True)
+    sessions = requests.derive(
+        job.folder / "transfer_sessions", MANAGER, lambda rows: transfers.sessions(transfers.request_bursts(rows))
+    )
+    requests.catch_up()
+    return sessions.catch_up()
 
 
 def stream_signing_usage(

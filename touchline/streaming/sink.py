@@ -25,12 +25,19 @@ class LiveTable:
 
     Each micro-batch writes only the keys it changed, as the table version that bears the batch's
     number. A batch that Spark repeats after a stop finds its version committed and writes nothing,
-    and one that was cut short is written afresh.
+    and one that was cut short is written afresh. ``insert_only`` is for a stream that gives each key once.
     """
 
-    def __init__(self, updates: DataFrame, key: Sequence[str], folder: StoragePath, max_patches: int = MAX_PATCHES):
+    def __init__(
+        self,
+        updates: DataFrame,
+        key: Sequence[str],
+        folder: StoragePath,
+        max_patches: int = MAX_PATCHES,
+        insert_only: bool = False,
+    ):
         self.updates = updates
-        self.table = KeyedTable(folder, key, updates.schema.toNullable(), max_patches)
+        self.table = KeyedTable(folder, key, updates.schema.toNullable(), max_patches, insert_only)
         self.checkpoint = folder / "_checkpoint"
         self.derived: list[DerivedTable] = []
 
@@ -66,7 +73,8 @@ class LiveTable:
         return self._start(write_all, processingTime=interval)
 
     def _start(self, write: Callable[[DataFrame, int], None], **trigger) -> StreamingQuery:
-        if self.table.exists() and not self.checkpoint.exists():
+        tables = [self.table, *(derived.table for derived in self.derived)]
+        if any(table.exists() for table in tables) and not self.checkpoint.exists():
             raise FileNotFoundError(f"{self.checkpoint} is gone, so the table cannot be continued; use a new folder.")
         spark = self.updates.sparkSession
         fit_partitions_to_machine(spark)

@@ -47,27 +47,28 @@ def waiver_demand(transactions: DataFrame, length: str = "24 hours", slide: str
     )
 
 
-def request_bursts(transactions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Updates of each manager's requests in fixed time ``frame``s one gap long, keyed by manager and frame.
+def new_requests(transactions: DataFrame) -> DataFrame:
+    """Each request with a readable time, in the first micro-batch that brings its ``id`` and never again."""
+    return _timed_once(transactions, *MANAGER, "result")
 
-    A frame's requests always belong to one session. Unlike sessions, frames keep their key when a
-    late row arrives, so they can be updated in place; Spark's session windows cannot.
+
+def request_bursts(requests: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Sum up each manager's written :func:`new_requests` in fixed time ``frame``s one gap long.
+
+    A frame's requests always belong to one session. So however many requests a manager makes, the
+    task that chains them gets at most one row for each frame of the season.
     """
     frame = F.window("asked", f"{gap // timedelta(microseconds=1)} microseconds")["start"]
-    return (
-        _timed_once(transactions, *MANAGER, "result")
-        .groupBy(*MANAGER, frame.alias("frame"))
-        .agg(
-            F.min("asked").alias("first_asked"),
-            F.max("asked").alias("last_asked"),
-            F.count("*").alias("requests"),
-            F.count_if(is_accepted()).alias("accepted"),
-        )
+    return requests.groupBy(*MANAGER, frame.alias("frame")).agg(
+        F.min("asked").alias("first_asked"),
+        F.max("asked").alias("last_asked"),
+        F.count("*").alias("requests"),
+        F.count_if(is_accepted()).alias("accepted"),
     )
 
 
 def sessions(bursts: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Chain the written :func:`request_bursts` into sittings; a pause longer than ``gap`` starts a new one."""
+    """Chain :func:`request_bursts` into sittings; a pause longer than ``gap`` starts a new one."""
     in_order = Window.partitionBy(*MANAGER).orderBy("frame")
     pause = F.unix_micros("first_asked") - F.unix_micros(F.lag("last_asked").over(in_order))
     return (
